@@ -1,0 +1,120 @@
+"""Folding micro-batches into stored tables.
+
+Here the table is the state. That suits results whose state is as large as the history itself: a
+batch reads and rewrites only the partitions that it touches. Each merge keeps the maximum or the
+union of what it sees, so applying a batch twice changes nothing.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from parcelclock.functions.dates import week_start
+from parcelclock.functions.numbers import total
+from parcelclock.functions.stages import dominant_quantity, dominant_stage, stage_total
+from parcelclock.layout import LAGGING_GAP
+from parcelclock.operators.route_days import ROUTE_DAY, latest_per_key, route_day_rows
+from parcelclock.sinks.partitioned import PartitionedTable
+
+# The live report's columns, by the row number that says how new they are.
+_REPORT_SIDES = {
+    "perf_row_no": ("attainment_pct", "gap_pct"),
+    "delay_row_no": ("missed_qty", "stage_total", "dominant_stage", "dominant_share"),
+}
+
+
+def report_halves(perf: DataFrame, delay: DataFrame) -> DataFrame:
+    """Both streams as one, in which each row fills its own side of a route-day's report line."""
+    perf_half = perf.select(
+        *ROUTE_DAY, F.col("row_no").alias("perf_row_no"), *_REPORT_SIDES["perf_row_no"]
+    )
+    delay_half = delay.select(
+        *ROUTE_DAY,
+        F.col("row_no").alias("delay_row_no"),
+        "missed_qty",
+        stage_total().alias("stage_total"),
+        dominant_stage().alias("dominant_stage"),
+        F.try_divide(dominant_quantity(), stage_total()).alias("dominant_share"),
+    )
+    return route_day_rows(perf_half.unionByName(delay_half, allowMissingColumns=True))
+
+
+def merge_report(report: PartitionedTable, halves: DataFrame) -> None:
+    """Keep the newest row of each side; a delay row waits in the table for its partner."""
+    newest = [
+        F.max_by(name, row_no).alias(name)
+        for row_no, values in _REPORT_SIDES.items()
+        for name in (row_no, *values)
+    ]
+    touched = report.partitions_of(halves)
+    report.replace(report.with_stored(halves, touched).groupBy(*ROUTE_DAY).agg(*newest), touched)
+
+
+def read_report(report: PartitionedTable) -> DataFrame:
+    """The live report: every route-day that has a performance row."""
+    matched = F.col("delay_row_no").isNotNull().alias("matched")
+    perf_values, delay_values = _REPORT_SIDES.values()
+    listed = report.read().filter(F.col("perf_row_no").isNotNull())
+    return listed.select("dt", "route", *perf_values, matched, *delay_values)
+
+
+def board_inputs(perf: DataFrame) -> DataFrame:
+    """What the impact board needs of each performance row."""
+    return route_day_rows(perf).select(*ROUTE_DAY, "row_no", "origin_city", "gap_pct", "impact_qty")
+
+
+def merge_board(route_days: PartitionedTable, board: PartitionedTable, rows: DataFrame) -> None:
+    """Update the counting row of each route-day, then total the touched weeks afresh.
+
+    Both tables are partitioned by week. Totalling again is what takes a restated figure back,
+    also from a city that the newer row no longer names.
+    """
+    weeks = route_days.partitions_of(rows)
+    route_days.replace(latest_per_key(route_days.with_stored(rows, weeks), ROUTE_DAY), weeks)
+    totals = (
+        route_days.read(weeks)
+        .filter(F.col("origin_city").isNotNull())
+        .groupBy("origin_city", week_start("dt").alias("week_start"))
+        .agg(
+            F.count("*").alias("route_days"),
+            F.count_if(F.col("gap_pct") < LAGGING_GAP).alias("lagging_days"),
+            total("impact_qty").alias("impact_qty"),
+        )
+    )
+    board.replace(totals, weeks)
+
+
+def one_day_episodes(delay: DataFrame, heavy_misses: int = 100) -> DataFrame:
+    """Each row with heavy misses as an episode of its own."""
+    return route_day_rows(delay.filter(F.col("missed_qty") >= heavy_misses)).select(
+        "route", F.array("dt").alias("dates"), F.col("missed_qty").alias("peak_missed_qty")
+    )
+
+
+def merge_episodes(episodes: PartitionedTable, rows: DataFrame, max_pause_days: int = 2) -> None:
+    """Chain new and stored heavy days into episodes; a late day may join two of them."""
+    peak = F.max("peak_missed_qty").alias("peak_missed_qty")
+    by_date = Window.partitionBy("route").orderBy("dt")
+    touched = episodes.partitions_of(rows)
+    merged = (
+        episodes.with_stored(rows, touched)
+        .withColumn("dt", F.explode("dates"))
+        .groupBy(*ROUTE_DAY)
+        .agg(peak)
+        .withColumn("pause", F.datediff("dt", F.lag("dt").over(by_date)))
+        .withColumn("episode", F.count_if(F.col("pause") > max_pause_days).over(by_date))
+        .groupBy("route", "episode")
+        .agg(F.collect_list("dt").alias("dates"), peak)
+        .drop("episode")
+    )
+    episodes.replace(merged, touched)
+
+
+def read_episodes(episodes: PartitionedTable) -> DataFrame:
+    """The stored episodes with their first and last date."""
+    return episodes.read().select(
+        "route",
+        F.array_min("dates").alias("start_dt"),
+        F.array_max("dates").alias("end_dt"),
+        F.size("dates").cast("bigint").alias("heavy_days"),
+        "peak_missed_qty",
+    )

@@ -1,0 +1,75 @@
+"""Streams whose state Spark keeps in its state store."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from parcelclock.functions.numbers import total
+from parcelclock.functions.stages import stage_shares
+from parcelclock.layout import LAGGING_GAP, STAGE_QUANTITIES
+from parcelclock.operators.route_days import ROUTE_DAY, route_day_rows
+from parcelclock.plans.progress import with_deadline
+
+
+def daily_stage_totals(delay: DataFrame) -> DataFrame:
+    """The network's reports and stage quantities per date; a row sent twice counts once."""
+    return (
+        route_day_rows(delay)
+        .select(*ROUTE_DAY, *STAGE_QUANTITIES)
+        .dropDuplicates()
+        .groupBy("dt")
+        .agg(F.count("*").alias("reports"), *(total(qty).alias(qty) for qty in STAGE_QUANTITIES))
+    )
+
+
+def sliding_totals(daily_totals: DataFrame, days: int = 7) -> DataFrame:
+    """Each stage's quantity and share in the window that starts on each day.
+
+    Sliding over the daily totals rather than the rows spares copying every row seven times.
+    """
+    return (
+        daily_totals.withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        .groupBy(F.date_sub("dt", "back").alias("window_start"))
+        .agg(*(F.sum(name).alias(name) for name in ("reports", *STAGE_QUANTITIES)))
+        .select("window_start", "reports", stage_shares())
+        .select("window_start", "stage", "reports", "qty", "share")
+    )
+
+
+def route_status(perf: DataFrame) -> DataFrame:
+    """One line per route with the figures of its latest date, however late older rows come."""
+    figures = ("standard", "attainment_pct", "gap_pct")
+    newest = F.max(F.struct("dt", "row_no", *figures))
+    return (
+        route_day_rows(perf)
+        .groupBy("route")
+        .agg(
+            F.min("dt").alias("first_dt"),
+            F.max("dt").alias("last_dt"),
+            *(newest[name].alias(name) for name in figures),
+            F.count("*").alias("rows_seen"),
+            F.min("gap_pct").alias("worst_gap"),
+        )
+    )
+
+
+def last_deadlines(plan: DataFrame) -> DataFrame:
+    """Each route's latest deadline in the filled plan, and who answers for it."""
+    last = F.max(F.struct("due_dt", "row_no", "province", "owner"))
+    return (
+        with_deadline(plan)
+        .dropna(subset=["route", "due_dt"])
+        .groupBy("route")
+        .agg(*(last[name].alias(name) for name in ("due_dt", "province", "owner")))
+    )
+
+
+def relapse_alerts(perf: DataFrame, deadlines: DataFrame) -> DataFrame:
+    """One alert for each date on which a route lags after its last deadline."""
+    return (
+        route_day_rows(perf.filter(F.col("gap_pct") < LAGGING_GAP))
+        .join(deadlines, "route")
+        .withColumn("days_after_due", F.datediff("dt", "due_dt"))
+        .filter(F.col("days_after_due") > 0)
+        .select(*ROUTE_DAY, "due_dt", "days_after_due", "province", "owner")
+        .dropDuplicates(ROUTE_DAY)
+    )

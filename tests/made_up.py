@@ -66,11 +66,12 @@ def csv_bytes(records: Sequence[Sequence], **dialect) -> bytes:
 
 def sheet_xml(records: Sequence[Sequence]) -> str:
     """Records as the content of a worksheet of inline texts."""
-    cell = '<c t="inlineStr"><is><t>{}</t></is></c>'
-    rows = (
-        "".join(cell.format(escape("" if v is None else str(v), {"\r": "&#13;"})) for v in record)
-        for record in records
-    )
+
+    def cell(value) -> str:
+        text = escape("" if value is None else str(value), {"\r": "&#13;", "_x": "_x005F_x"})
+        return f'<c t="inlineStr"><is><t>{text}</t></is></c>'
+
+    rows = ("".join(map(cell, record)) for record in records)
     return "<sheetData>" + "".join(f"<row>{row}</row>" for row in rows) + "</sheetData>"
 
 

@@ -1,8 +1,10 @@
 """Comparing results, and running SQL over a data folder."""
 
+import csv
 import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from datetime import date
 from pathlib import Path
 
 import duckdb
@@ -43,6 +45,21 @@ def current_folder(spark: SparkSession, output_dir: Path, name: str) -> Path:
     return Path(Output(spark, str(output_dir), name).current().path().removeprefix("file:"))
 
 
+def read_csv_report(folder: Path) -> tuple[list[str], list[list[str]]]:
+    """The header and the rows of a report's part files, read in name order."""
+    header, rows = [], []
+    for part in sorted(folder.glob("*.csv")):
+        with part.open(encoding="utf-8", newline="") as lines:
+            header, *records = csv.reader(lines)
+            rows += records
+    return header, rows
+
+
+def as_cells(row: Iterable, midnight: str = "") -> list[str]:
+    """Values as the texts that a written report holds."""
+    return ["" if v is None else f"{v}{midnight if isinstance(v, date) else ''}" for v in row]
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan of ``rows`` after adaptive execution has run it."""
     rows.collect()

@@ -14,16 +14,15 @@ from parcelclock.folders.inputs import RUN, FolderInputs
 from parcelclock.folders.settings import DAILY, PERIOD, Report, Settings
 from parcelclock.functions.paths import contained_path
 from parcelclock.layout import Layout
-from parcelclock.operators.joins import skew_safe_join
 from parcelclock.plans.filling import fill_plan
 from parcelclock.reports import routes
 from parcelclock.reports.review import review_sheet
 from parcelclock.runtime import checkpoint, run_together
 from parcelclock.sinks.releases import Output, Release
 from parcelclock.sinks.sheets import Sheet, write_csv
-from parcelclock.sinks.workbooks import write_workbooks
+from parcelclock.sinks.workbooks import check_sheet_sizes, read_back, write_workbooks
+from parcelclock.sinks.xlsx import cell_text
 from parcelclock.sources.catalog import WORKBOOK, in_job_folders
-from parcelclock.sources.workbooks import read_workbooks
 
 logger = logging.getLogger(__name__)
 
@@ -40,6 +39,7 @@ class FolderReports:
     def write(self, output_format: str) -> None:
         """Write each run's sheets, as one workbook or as one folder of CSV files."""
         if output_format == WORKBOOK:
+            check_sheet_sizes(self.sheets, RUN)
             write_workbooks(self.sheets, self.runs, self._workbook_path())
             return
         for sheet in self.sheets:
@@ -47,12 +47,8 @@ class FolderReports:
 
     def read_back(self) -> DataFrame:
         """The data rows of the written workbooks: ``folder, source, sheet, line_no, cells``."""
-        books = self.runs.withColumn("workbook_path", self._workbook_path())
-        data_rows = read_workbooks(books).filter(F.col("row_no") > 1)
-        cells = F.coalesce(*(F.when(F.col("sheet") == s.title, s.cells_read()) for s in self.sheets))
-        return skew_safe_join(data_rows, books, ["workbook_path"]).select(
-            *RUN, "sheet", (F.col("row_no") - 1).alias("line_no"), cells.alias("cells")
-        )
+        lines = read_back(self.runs.withColumn("workbook_path", self._workbook_path()))
+        return lines.select(*RUN, "sheet", "line_no", F.transform("cells", cell_text).alias("cells"))
 
     def _workbook_path(self) -> Column:
         return F.concat_ws(

@@ -14,6 +14,9 @@ _DATE_TEXT = (
 )
 _AS_ISO = "$1$9-$3$5$7-$4$6$8"
 
+# The most common notation can be cast as it is, which is cheaper than rewriting it.
+_ISO_TEXT = r"^[1-9]\d{3}-\d\d?-\d\d?(?:[ T]|\z)"
+
 
 def read_date(text: Column) -> Column:
     """The date in ``text``, or null if there is none; a time after it is ignored.
@@ -21,7 +24,8 @@ def read_date(text: Column) -> Column:
     Accepts real dates of the years 1000 to 9999 written ``yyyy-M-d``, ``yyyy/M/d``,
     ``yyyy.M.d``, ``yyyyMMdd`` or ``M/d/yyyy``.
     """
-    return F.regexp_replace(text, _DATE_TEXT, _AS_ISO).try_cast("date")
+    rewritten = F.regexp_replace(text, _DATE_TEXT, _AS_ISO)
+    return F.when(text.rlike(_ISO_TEXT), text).otherwise(rewritten).try_cast("date")
 
 
 def is_unreadable_date(text: Column) -> Column:

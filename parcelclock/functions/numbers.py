@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 _NUMBER_TEXT = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 _INTEGER_TEXT = r"^ *[+-]?\d++ *\z"
 
-# Up to here a double holds every whole and half number of hundredths exactly.
-_EXACT_HUNDREDTHS = 1e15
+# Java formats two decimals several times faster for a grouped currency pattern than for any
+# other. So numbers are formatted as dollars, and the result is then reworded.
+_DOLLAR_PATTERN = "¤#,##0.00'%';-#,##0.00'%'"
+_REWORDING = {"$": " ", ",": "", "∞": "inf"}
 
 
 def finite(value: Column) -> Column:
@@ -43,29 +45,15 @@ def total(quantity: Column | str) -> Column:
 def percent_text(points: Column) -> Column:
     """Percentage points as the reports show them: ' 12.50%', '-0.00%', ' inf%' or ' nan%'.
 
-    The exact binary value is rounded half to even, so 3.125 and 2.675 give ' 3.12%' and
-    ' 2.67%'. Arithmetic is right unless scaling lands on a tie; only those few values take the
-    much slower ``format_number``. Pass a plain column, since it is used several times.
+    The exact binary value is rounded half to even, so 3.125 and 2.675 give ' 3.12%' and ' 2.67%'.
+    Of Spark's functions only ``format_number`` does that; the others round the printed value.
     """
-    size = F.abs(points)
-    scaled = size * 100
-    rounded = F.rint(scaled)
-    by_arithmetic = F.concat(
-        (rounded / 100).cast("bigint").cast("string"),
-        F.lit("."),
-        F.substring((rounded.cast("bigint") % 100 + 100).cast("string"), 2, 2),
-    )
-    digits = (
-        F.when((F.abs(scaled - rounded) < 0.5) & (scaled < _EXACT_HUNDREDTHS), by_arithmetic)
-        .when(size < math.inf, F.call_function("format_number", size, F.lit("0.00")))
-        .when(size == math.inf, "inf")
-        .otherwise("nan")
-    )
-    negative_zero = (points == 0) & (F.pow(points, -1) < 0)
-    return F.concat(F.when((points < 0) | negative_zero, "-").otherwise(" "), digits, F.lit("%"))
+    text = F.call_function("format_number", points, F.lit(_DOLLAR_PATTERN))
+    for old, new in _REWORDING.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return F.when(F.isnull(points) | F.isnan(points), " nan%").otherwise(text)
 
 
 def shown_points(text: Column) -> Column:
     """The number that a percent text shows, or 0 if it shows none."""
-    shown = read_number(F.substring_index(text, "%", 1))
-    return F.coalesce(shown, F.lit(0.0))
+    return F.when(text.contains("."), F.substring_index(text, "%", 1).cast("double")).otherwise(0.0)

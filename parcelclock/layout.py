@@ -11,10 +11,12 @@ from dataclasses import dataclass, replace
 
 from parcelclock.errors import SettingsError
 
+PERCENT_TEXT = "percent text"
+
 
 @dataclass(frozen=True)
 class Field:
-    """A column: its name in DataFrames, its header in files and its Spark type."""
+    """A column: its name in DataFrames, its header in files, and a Spark type or percent text."""
 
     name: str
     header: str
@@ -43,7 +45,7 @@ class Stage:
 
     @property
     def share_field(self) -> Field:
-        return Field(self.share, self.header.removesuffix("延误量") + "占比")
+        return Field(self.share, self.header.removesuffix("延误量") + "占比", PERCENT_TEXT)
 
 
 @dataclass(frozen=True)
@@ -122,14 +124,14 @@ REVIEW_FIELDS = (
     Field("province", "省区"),
     Field("dt", "GPT展示日期", "date"),
     Field("route", "城市线路名称"),
-    Field("reported_gap", "与第一差值"),
-    Field("verified_gap_pct", "与第一差值（核实）"),
+    Field("reported_gap", "与第一差值", PERCENT_TEXT),
+    Field("verified_gap_pct", "与第一差值（核实）", PERCENT_TEXT),
     Field("reported_missed_qty", "未达成量", "bigint"),
     Field("verified_missed_qty", "未达成量（核实）", "bigint"),
     Field("reported_delay_qty", "延误量", "bigint"),
     Field("verified_delay_qty", "延误量（核实）", "bigint"),
     Field("reported_delay_share", "延误占比"),
-    Field("verified_delay_share", "延误占比（核实）"),
+    Field("verified_delay_share", "延误占比（核实）", PERCENT_TEXT),
     Field("core_stage", "核心影响环节"),
     Field("main_site", "主要点位"),
     Field("action", "改善举措"),
@@ -137,12 +139,12 @@ REVIEW_FIELDS = (
     Field("owner", "责任人"),
     Field("due_date", "完成日期"),
     Field("review_result", "结果（复盘）"),
-    Field("network_gap", "与第一差值（全量）"),
-    Field("gap_change", "差值变化"),
-    Field("review_gap_pct", "与第一差值（复盘）"),
+    Field("network_gap", "与第一差值（全量）", PERCENT_TEXT),
+    Field("gap_change", "差值变化", PERCENT_TEXT),
+    Field("review_gap_pct", "与第一差值（复盘）", PERCENT_TEXT),
     Field("review_missed_qty", "未达成量（复盘）", "bigint"),
     Field("review_delay_qty", "延误量（复盘）", "bigint"),
-    Field("review_delay_share", "延误占比（复盘）"),
+    Field("review_delay_share", "延误占比（复盘）", PERCENT_TEXT),
 )
 
 # Names of the written reports and of their sheets, and the review's word for "cleared".
@@ -268,5 +270,7 @@ def _pick(list_name: str, wanted: Sequence[str] | None, known: tuple) -> tuple:
 
 def _as_reported(field: Field) -> Field:
     """An export's field as the report shows it: the date parsed, rates as percent text."""
-    dtype = "date" if field.name == "dt" else "string" if field.dtype == "double" else field.dtype
+    dtype = PERCENT_TEXT if field.dtype == "double" else field.dtype
+    if field.name == "dt":
+        dtype = "date"
     return replace(field, header=REPORT_HEADERS.get(field.name, field.header), dtype=dtype)

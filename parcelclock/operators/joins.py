@@ -24,17 +24,12 @@ def skew_safe_join(
     that was just grouped by the same keys would never be split. Joining on a hash of the keys as
     well gives the join shuffles of its own. Spark still broadcasts a side that it finds small.
     """
-    renamed = {key: f"_right_{key}" for key in [*keys, "_hash"]}
+    renamed = {key: f"_right_{key}" for key in ["_hash", *keys]}
+    equals = "<=>" if nulls_match else "="
+    condition = " AND ".join(f"`{key}` {equals} `{other}`" for key, other in renamed.items())
     key_hash = F.xxhash64(*keys)
-    condition = [F.col("_hash") == F.col(renamed["_hash"])]
-    for key in keys:
-        ours, theirs = F.col(key), F.col(renamed[key])
-        condition.append(ours.eqNullSafe(theirs) if nulls_match else ours == theirs)
-    right = right.select(
-        key_hash.alias(renamed["_hash"]),
-        *(F.col(name).alias(renamed[name]) if name in renamed else name for name in right.columns),
-    )
-    joined = left.withColumn("_hash", key_hash).join(right, condition, how)
+    right = right.withColumn("_hash", key_hash).withColumnsRenamed(renamed)
+    joined = left.withColumn("_hash", key_hash).join(right, F.expr(condition), how)
     return joined.drop("_hash", *renamed.values())
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelclock.operators.joins import skew_safe_join
-from parcelclock.runtime import checkpoint
+from parcelclock.runtime import checkpoint, store
 
 SLICE = "_slice"
 POSITION = "_position"
@@ -35,8 +35,8 @@ def number_lines(ordered: DataFrame, name: str, within: Sequence[str] = ()) -> D
     pieces = ordered.groupBy(*keys).agg(F.count("*").alias("_rows"), F.max(POSITION).alias("_last"))
     lines_so_far = F.sum("_rows").over(Window.partitionBy(*within).orderBy(SLICE))
     shifts = pieces.select(*keys, (lines_so_far - F.col("_last")).alias("_shift"))
-    if not within:
-        shifts = F.broadcast(shifts)  # One row per slice.
+    # Without groups there is one row per slice. With them, Spark decides by the stored size.
+    shifts = store(shifts) if within else F.broadcast(shifts)
     return (
         skew_safe_join(ordered, shifts, keys, nulls_match=True)
         .withColumn(name, F.col(POSITION) + F.col("_shift"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelclock.functions.dates import is_unreadable_date
+from parcelclock.functions.stages import quantity_of
 from parcelclock.layout import STAGE_QUANTITIES, STAGES, Stage
 
 _WORST_STAGES = 3
@@ -35,8 +36,8 @@ def split_by_faults(rows: DataFrame, faults: dict[str, Column]) -> tuple[DataFra
 def misstated_worst_stages(delay: DataFrame) -> DataFrame:
     """The rows whose text of the three worst stages disagrees with their own quantities."""
     text = F.col("top3_stages")
-    stated = _stages_by(lambda s: F.when(text.contains(s.keyword), F.instr(text, s.keyword)))
-    measured = _stages_by(lambda s: F.when(F.col(s.qty) > 0, -F.col(s.qty)))
+    stated = _stages_by(lambda stage: F.instr(text, stage.keyword), ascending=True)
+    measured = _stages_by(quantity_of, ascending=False)
     lists = delay.filter(text.isNotNull()).select(
         "row_no", stated.alias("stated"), F.slice(measured, 1, _WORST_STAGES).alias("measured")
     )
@@ -55,11 +56,14 @@ def _common_faults(lowest_count: Column) -> dict[str, Column]:
     }
 
 
-def _stages_by(rank: Callable[[Stage], Column]) -> Column:
-    """The names of the stages that have a rank, lowest first, ties in stage order."""
-    entries = [
-        F.struct(rank(stage).alias("rank"), F.lit(tie).alias("tie"), F.lit(stage.name).alias("name"))
-        for tie, stage in enumerate(STAGES)
-    ]
-    ranked = F.filter(F.array(*entries), lambda entry: entry["rank"].isNotNull())
-    return F.sort_array(ranked)["name"]
+def _stages_by(value: Callable[[Stage], Column], ascending: bool) -> Column:
+    """The names of the stages with a positive value, in its order; ties in stage order.
+
+    Each stage rides in the remainder of a number, since numbers sort much faster than structs.
+    """
+    base = len(STAGES)
+    stages = STAGES if ascending else STAGES[::-1]
+    keys = F.array(*(value(stage).cast("bigint") * base + n for n, stage in enumerate(stages)))
+    ranked = F.sort_array(F.filter(keys, lambda key: key >= base), ascending)
+    stage_names = F.lit([stage.name for stage in stages])
+    return F.transform(ranked, lambda key: F.get(stage_names, (key % base).cast("int")))

@@ -1,16 +1,18 @@
 """The period report as workbooks, one set for each pickup city."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelclock.errors import SettingsError
 from parcelclock.functions.dates import read_date
 from parcelclock.functions.numbers import read_count, total
 from parcelclock.functions.paths import unique_name
 from parcelclock.layout import STANDARD_LAYOUT, names
 from parcelclock.operators.ordering import POSITION, number_lines
 from parcelclock.reports import routes
-from parcelclock.sinks.workbooks import write_workbooks
-from parcelclock.sources.workbooks import read_workbooks
+from parcelclock.sinks.workbooks import read_back, write_workbooks
+from parcelclock.sinks.xlsx import cell_text
+from parcelclock.sources.xlsx import MAX_SHEET_ROWS
 
 
 def write_origin_workbooks(period: DataFrame, folder: str, sheet_rows: int) -> DataFrame:
@@ -19,6 +21,8 @@ def write_origin_workbooks(period: DataFrame, folder: str, sheet_rows: int) -> D
     Lines are numbered across range slices first, so even the busiest city is shared among
     tasks, one sheetful each. Returns ``origin_city, workbook_no, workbook_path``.
     """
+    if not 2 <= sheet_rows <= MAX_SHEET_ROWS:
+        raise SettingsError(f"sheet_rows must lie from 2 to {MAX_SHEET_ROWS}, not {sheet_rows}")
     data_rows = sheet_rows - 1
     ordered = routes.in_period_order(period, ["origin_city"])
     lines = number_lines(ordered, "line_no", within=["origin_city"]).withColumns(
@@ -35,24 +39,29 @@ def write_origin_workbooks(period: DataFrame, folder: str, sheet_rows: int) -> D
     )
     name = F.concat_ws("-", unique_name(F.col("origin_city")), "workbook_no")
     path = F.concat(F.lit(f"{folder}/"), name, F.lit(".xlsx"))
-    return write_workbooks([routes.period_sheet(lines)], books, path, sheet_rows)
+    return write_workbooks([routes.period_sheet(lines)], books, path)
 
 
 def summarise_workbooks(books: DataFrame) -> DataFrame:
     """Open the written workbooks again and total what each of them really holds."""
     columns = names(STANDARD_LAYOUT.report_fields)
-    lines = read_workbooks(books).filter(F.col("row_no") > 1)
-    figures = lines.select(
-        "workbook_path",
-        read_date(F.get("cells", columns.index("dt"))).alias("dt"),
-        read_count(F.get("cells", columns.index("missed_qty"))).alias("missed_qty"),
-    )
-    contents = figures.groupBy("workbook_path").agg(
-        F.count("*").alias("data_rows"),
-        F.min("dt").alias("first_dt"),
-        F.max("dt").alias("last_dt"),
-        total("missed_qty").alias("missed_qty"),
+
+    def text_of(name: str) -> Column:
+        return cell_text(F.get("cells", columns.index(name))).alias(name)
+
+    figures = (
+        read_back(books)
+        .select(*books.columns, text_of("dt"), text_of("missed_qty"))
+        .withColumns({"dt": read_date(F.col("dt")), "missed_qty": read_count(F.col("missed_qty"))})
     )
-    return books.join(contents, "workbook_path").select(
-        "origin_city", "workbook_no", *contents.columns[1:], "workbook_path"
+    summary = {
+        "data_rows": F.count("*"),
+        "first_dt": F.min("dt"),
+        "last_dt": F.max("dt"),
+        "missed_qty": total("missed_qty"),
+    }
+    return (
+        figures.groupBy(*books.columns)
+        .agg(*(value.alias(name) for name, value in summary.items()))
+        .select("origin_city", "workbook_no", *summary, "workbook_path")
     )

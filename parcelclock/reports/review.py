@@ -64,12 +64,8 @@ def compare_with_network(
     gap_now = F.col("gap_bp") / BASIS_POINTS
     gap_then = shown_points(F.col("verified_gap_pct")) / 100
     points = {"network_gap": gap_now * 100, "gap_change": (gap_now - gap_then) * 100}
-    return (
-        left_join_copies(verified, gaps, keys, hot_right=has_hot_key(network, keys))
-        .withColumns(points)
-        .withColumns({name: percent_text(F.col(name)) for name in points})
-        .drop("gap_bp")
-    )
+    joined = left_join_copies(verified, gaps, keys, hot_right=has_hot_key(network, keys))
+    return joined.withColumns({name: percent_text(p) for name, p in points.items()}).drop("gap_bp")
 
 
 def review_sheet(
@@ -88,12 +84,9 @@ def review_sheet(
     )
     rows = _add_follow_up(_add_verified(plan, period_matches, layout), daily_matches, layout)
     rows = compare_with_network(rows, network, scope)
-    ordered = (
-        in_order(rows, [*scope, "row_no", "verified_order", "review_order", "network_order"])
-        .withColumn("reported_gap", read_number(F.col("reported_gap")) * 100)
-        .withColumn("reported_gap", percent_text(F.col("reported_gap")))
-    )
-    return Sheet(REVIEW_SHEET, layout.review_fields, ordered)
+    ordered = in_order(rows, [*scope, "row_no", "verified_order", "review_order", "network_order"])
+    shown = ordered.withColumn("reported_gap", percent_text(read_number(F.col("reported_gap")) * 100))
+    return Sheet(REVIEW_SHEET, layout.review_fields, shown)
 
 
 def unreadable_gaps(plan: DataFrame) -> DataFrame:
@@ -111,10 +104,11 @@ def _find_matches(
     )
     asked = plan.select(*keys).distinct()
     wanted = checkpoint(skew_safe_join(figures, asked, keys, "left_semi", nulls_match=True))
-    whole_row = F.struct(*quantities, stage_total(layout.stages).alias("total"))
+    order = F.col("_order")
     firsts = wanted.groupBy(*keys).agg(
-        F.min_by(whole_row, "_order").alias("_first_row"),
-        F.struct(*(first_known(qty, F.col("_order")) for qty in quantities)).alias("_first_known"),
+        F.min_by(F.array(*quantities), order).alias("_first_row"),
+        F.min_by(stage_total(layout.stages), order).alias("_first_total"),
+        F.array(*(first_known(quantity, order) for quantity in quantities)).alias("_first_known"),
     )
     rows = skew_safe_join(wanted.drop(*quantities), firsts, keys, nulls_match=True)
     return _Matches(rows, keys, has_hot_key(wanted, keys))
@@ -137,19 +131,20 @@ def _add_figures(plan: DataFrame, matches: _Matches, prefix: str, layout: Layout
     match's even if unknown. Both need a plan row with a date, a route and a stage. Texts are null
     without a match, and ' nan%' where a match lacks the figure.
     """
-
-    def blamed(figures: str) -> Column:
-        return of_stage(F.col("stage"), lambda stage: F.col(figures)[stage.qty], layout.stages)
-
     matched = F.col("_order").isNotNull()
-    has_stage = matched & F.isnotnull("dt") & F.isnotnull("route") & F.isnotnull("stage")
-    joined = left_join_copies(plan, matches.rows, matches.keys, hot_right=matches.hot)
-    share = share_points(blamed("_first_row"), F.col("_first_row.total"))
-    return joined.withColumn("_share", share).select(
-        *plan.columns,
-        F.col("_order").alias(f"{prefix}_order"),
-        F.when(matched, percent_text(F.col("gap_pct"))).alias(f"{prefix}_gap_pct"),
-        F.col("missed_qty").alias(f"{prefix}_missed_qty"),
-        F.when(has_stage, blamed("_first_known")).alias(f"{prefix}_delay_qty"),
-        F.when(has_stage, percent_text(F.col("_share"))).alias(f"{prefix}_delay_share"),
+    stage_no = of_stage(F.col("stage"), lambda s: F.lit(layout.stages.index(s)), layout.stages)
+    blamed = F.when(matched & F.isnotnull("dt") & F.isnotnull("route"), stage_no)
+    share = share_points(F.get("_first_row", "_blamed"), F.col("_first_total"))
+    figures = {
+        "order": F.col("_order"),
+        "gap_pct": F.when(matched, percent_text(F.col("gap_pct"))),
+        "missed_qty": F.col("missed_qty"),
+        "delay_qty": F.get("_first_known", "_blamed"),
+        "delay_share": F.when(F.isnotnull("_blamed"), percent_text(F.col("_share"))),
+    }
+    return (
+        left_join_copies(plan, matches.rows, matches.keys, hot_right=matches.hot)
+        .withColumn("_blamed", blamed)
+        .withColumn("_share", share)
+        .select(*plan.columns, *(value.alias(f"{prefix}_{name}") for name, value in figures.items()))
     )

@@ -44,14 +44,10 @@ def period_rows(
 
 def render(rows: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """Add each stage's share of the row's delays, and show shares and rates as percent text."""
-    shares = {s.share: share_points(F.col(s.qty), F.col("_total")) for s in layout.stages}
-    rates = [field.name for field in layout.perf_fields if field.dtype == "double"]
-    return (
-        rows.withColumn("_total", stage_total(layout.stages))
-        .withColumns(shares)
-        .withColumns({name: percent_text(F.col(name)) for name in [*rates, *shares]})
-        .drop("_total")
-    )
+    whole = stage_total(layout.stages)
+    points = {field.name: F.col(field.name) for field in layout.perf_fields if field.dtype == "double"}
+    points |= {stage.share: share_points(F.col(stage.qty), whole) for stage in layout.stages}
+    return rows.withColumns({name: percent_text(value) for name, value in points.items()})
 
 
 def in_daily_order(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

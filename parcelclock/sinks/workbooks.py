@@ -13,37 +13,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelclock.errors import SheetTooLargeError
-from parcelclock.layout import headers
+from parcelclock.layout import headers, names
 from parcelclock.operators.ordering import POSITION
 from parcelclock.runtime import task_count
 from parcelclock.sinks import xlsx
 from parcelclock.sinks.sheets import Sheet
-from parcelclock.storage import create_in_task
+from parcelclock.sources.xlsx import MAX_SHEET_ROWS
+from parcelclock.storage import create_in_task, open_in_task
 
 
-def write_workbooks(
-    sheets: Sequence[Sheet], books: DataFrame, path: Column, max_rows: int = xlsx.MAX_SHEET_ROWS
-) -> DataFrame:
+def check_sheet_sizes(sheets: Sequence[Sheet], keys: Sequence[str]) -> None:
+    """Raise a ``SheetTooLargeError`` if the rows of some value of ``keys`` overfill a sheet."""
+    titled = (sheet.rows.select(*keys, F.lit(sheet.title).alias("title")) for sheet in sheets)
+    sizes = reduce(DataFrame.union, titled).groupBy(*keys, "title").count()
+    too_large = sizes.filter(F.col("count") >= MAX_SHEET_ROWS).first()
+    if too_large:
+        *book, title, data_rows = too_large
+        raise SheetTooLargeError(
+            f"the sheet {title} of {', '.join(map(str, book))} would have {data_rows + 1:,} rows, "
+            f"but a sheet holds {MAX_SHEET_ROWS:,}; write it as CSV instead"
+        )
+
+
+def write_workbooks(sheets: Sequence[Sheet], books: DataFrame, path: Column) -> DataFrame:
     """Write a workbook for each row of ``books``, holding the rows of ``sheets`` with its values.
 
-    The sheets must have the columns of ``books``, and ``path`` must give a distinct qualified
-    path from them. A sheet without rows keeps its header. Raises a ``SheetTooLargeError`` before
-    anything is written if a sheet would have more than ``max_rows`` rows, its header included.
+    The sheets must have the columns of ``books`` and pass ``check_sheet_sizes``, and ``path`` must
+    give a distinct qualified path from those columns. A sheet without rows keeps its header.
     Returns ``books`` with their ``workbook_path``.
     """
     keys = books.columns
-    lines = reduce(DataFrame.union, (_lines(s, number, keys) for number, s in enumerate(sheets)))
-    _check_sizes(lines, sheets, keys, max_rows)
-    openers = books.withColumn("sheet_no", F.explode(F.lit(list(range(len(sheets))))))
-    rendered = [
-        F.when(F.col("sheet_no") == n, xlsx.row_xml(F.col("cells"), [f.dtype for f in s.fields]))
-        for n, s in enumerate(sheets)
-    ]
-    xml = F.when(F.col("cells").isNull(), "").otherwise(F.coalesce(*rendered))
+    lines = books.withColumn("sheet_no", F.explode(F.lit(list(range(len(sheets))))))
+    xml = F.when(F.col(POSITION).isNull(), "")
+    for number, sheet in enumerate(sheets):
+        values = F.struct(*names(sheet.fields)).alias(f"values_{number}")
+        rows = sheet.rows.select(*keys, F.lit(number).alias("sheet_no"), POSITION, values)
+        lines = lines.unionByName(rows, allowMissingColumns=True)
+        rendered = xlsx.row_xml(F.col(f"values_{number}"), sheet.fields)
+        xml = xml.when(F.col("sheet_no") == number, rendered)
     pack = partial(_pack, tabs=[(sheet.title, headers(sheet.fields)) for sheet in sheets])
     (
-        lines.unionByName(openers, allowMissingColumns=True)
-        .repartition(task_count(books.sparkSession), *keys)
+        lines.repartition(task_count(books.sparkSession), *keys)
         .sortWithinPartitions(*keys, "sheet_no", POSITION)
         .select(path.alias("workbook_path"), "sheet_no", xml.alias("xml"))
         .mapInArrow(pack, "workbook_path string")
@@ -52,22 +62,17 @@ def write_workbooks(
     return books.withColumn("workbook_path", path)
 
 
-def _lines(sheet: Sheet, number: int, keys: Sequence[str]) -> DataFrame:
-    cells = F.array(*(F.col(field.name).cast("string") for field in sheet.fields))
-    return sheet.rows.select(*keys, F.lit(number).alias("sheet_no"), POSITION, cells.alias("cells"))
-
+def read_back(books: DataFrame) -> DataFrame:
+    """The data rows of written workbooks: the columns of ``books`` and ``sheet, line_no, cells``.
 
-def _check_sizes(
-    lines: DataFrame, sheets: Sequence[Sheet], keys: Sequence[str], max_rows: int
-) -> None:
-    sizes = lines.groupBy(*keys, "sheet_no").agg((F.count("*") + 1).alias("rows"))
-    too_large = sizes.filter(F.col("rows") > max_rows).first()
-    if too_large:
-        book = ", ".join(str(too_large[key]) for key in keys)
-        raise SheetTooLargeError(
-            f"the sheet {sheets[too_large.sheet_no].title} of {book} would have "
-            f"{too_large.rows:,} rows, but a sheet holds {max_rows:,}; write it as CSV instead"
-        )
+    ``line_no`` counts from 1 below each header, and ``xlsx.cell_text`` decodes one of ``cells``.
+    """
+    schema = books.schema.toNullable().add("sheet", "string").add("line_no", "long")
+    rows = books.repartition(task_count(books.sparkSession)).mapInArrow(
+        _unpack, schema.add("xml", "string")
+    )
+    data_rows = rows.filter(F.col("line_no") > 0)
+    return data_rows.withColumn("cells", xlsx.split_cells(F.col("xml"))).drop("xml")
 
 
 def _pack(
@@ -80,9 +85,25 @@ def _pack(
         yield pa.record_batch([pa.array([path])], ["workbook_path"])
 
 
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, int, str]]:
-    """The XML of each run of rows that a batch holds for one sheet of one workbook."""
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, int, pa.Array]]:
+    """Each run of rows that a batch holds for one sheet of one workbook."""
     for batch in batches:
-        rows = zip(*(column.to_numpy(zero_copy_only=False) for column in batch), strict=True)
-        for (path, sheet_no), run in groupby(rows, itemgetter(0, 1)):
-            yield path, sheet_no, "".join(map(itemgetter(2), run))
+        paths, sheet_numbers, xml = batch.columns
+        start = 0
+        for key, run in groupby(zip(paths.to_pylist(), sheet_numbers.to_pylist(), strict=True)):
+            length = sum(1 for _ in run)
+            yield *key, xml.slice(start, length).cast(pa.string())
+            start += length
+
+
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for books in batches:
+        for index, path in enumerate(books["workbook_path"].to_pylist()):
+            with open_in_task(path) as source:
+                for title, first, rows in xlsx.unpack_rows(source):
+                    yield (
+                        books.take(pa.repeat(index, len(rows)))
+                        .append_column("sheet", pa.repeat(title, len(rows)))
+                        .append_column("line_no", pa.array(range(first, first + len(rows)), "int64"))
+                        .append_column("xml", pa.array(rows, "string"))
+                    )

@@ -1,19 +1,25 @@
-"""The workbook format: Spark renders the rows as XML, and a task packs them into the archive."""
+"""The workbooks that this library writes.
+
+Spark renders rows as XML and reads cells from it again. Python only moves that XML into and out
+of the zip archive, in chunks, so that no sheet is ever held in memory.
+"""
 
 from __future__ import annotations
 
+import io
 import re
 import zipfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import BinaryIO
 from xml.sax.saxutils import escape, quoteattr
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from parcelclock.sources.xlsx import EPOCH_1900, PHANTOM_LEAP_DAY
-
-MAX_SHEET_ROWS = 1_048_576
+from parcelclock.layout import PERCENT_TEXT, Field
+from parcelclock.sources.xlsx import EPOCH_1900, PHANTOM_LEAP_DAY, Workbook, unescape_characters
 
 # Namespaces, content types and fixed parts of the Office Open XML format.
 _SCHEMAS = "http://schemas.openxmlformats.org"
@@ -37,35 +43,54 @@ _SHEET_START = (
 _TEXT_CELL = ('<c t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>")
 _NUMBER_CELL = ("<c><v>", "</v></c>")
 _DATE_CELL = ('<c s="1"><v>', "</v></c>")
+_CHUNK_CHARACTERS = 4 << 20
 
 # Workbooks write characters that XML cannot hold as _xHHHH_, and so must escape look-alikes.
-_ESCAPE_LOOK_ALIKE = re.compile(r"_(?=x[0-9A-Fa-f]{4}[_\x00-\x08\x0b-\x1f\ufffe\uffff])")
-_NOT_XML = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]")
+_NOT_XML = r"\x00-\x08\x0b-\x1f\ufffe\uffff"
+_TO_ESCAPE = re.compile(rf"[{_NOT_XML}]|_(?=x[0-9A-Fa-f]{{4}}[_{_NOT_XML}])")
+_MAY_NEED_ESCAPES = r"[\x00-\x08\x0b-\x1f\x{fffe}\x{ffff}]|_x"  # A fast first look, by Arrow.
+
+
+def row_xml(row: Column, fields: Sequence[Field]) -> Column:
+    """A sheet row from a struct of ``fields``. Counts and dates become real numbers and dates."""
+    cells = [F.coalesce(_cell_xml(row[f.name], f.dtype), F.lit("<c></c>")) for f in fields]
+    return F.concat(F.lit("<row>"), *cells, F.lit("</row>"))
+
 
+def split_cells(xml: Column) -> Column:
+    """The XML of each cell in a row that ``row_xml`` made."""
+    pieces = F.split(xml, "</c>")
+    return F.slice(pieces, 1, F.size(pieces) - 1)
 
-def row_xml(cells: Column, dtypes: Sequence[str]) -> Column:
-    """A sheet row from an array of texts. Counts and dates become real numbers and dates."""
-    rendered = [F.coalesce(_cell_xml(cells[i], t), F.lit("<c/>")) for i, t in enumerate(dtypes)]
-    return F.concat(F.lit("<row>"), *rendered, F.lit("</row>"))
+
+def cell_text(cell: Column) -> Column:
+    """The text of one of ``split_cells``: a date as ``yyyy-MM-dd``, and empty if blank."""
+    value = text = F.regexp_extract(cell, ">([^<]*+)</[tv]>", 1)
+    for character in "<>&":
+        text = F.replace(text, F.lit(escape(character)), F.lit(character))
+    date = F.date_add(F.lit(EPOCH_1900.date()), value.try_cast("int")).cast("string")
+    return F.when(cell.contains(_DATE_CELL[0]), date).otherwise(text)
 
 
 class WorkbookWriter:
-    """Streams sheets into an archive, so that no sheet is ever held in memory."""
+    """Packs sheets, one after the other, into an archive."""
 
     def __init__(self, target: BinaryIO):
         self._archive = zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED, compresslevel=1)
         self._titles: list[str] = []
 
-    def add_sheet(self, title: str, headers: Sequence[str], chunks: Iterable[str]) -> None:
-        """Append a sheet; each of ``chunks`` is a run of rows from ``row_xml``."""
-        self._titles.append(title)
+    def add_sheet(self, title: str, headers: Sequence[str], chunks: Iterable[pa.Array]) -> None:
+        """Append a sheet; each of ``chunks`` holds some rows from ``row_xml``."""
         header = "".join(escape(text).join(_TEXT_CELL) for text in headers)
-        with self._archive.open(f"xl/worksheets/sheet{len(self._titles)}.xml", "w") as part:
+        with self._archive.open(f"xl/{_sheet_part(len(self._titles))}", "w") as part:
             part.write(f"{_DECLARATION}{_SHEET_START}<row>{header}</row>".encode())
-            for chunk in chunks:
-                literal = _ESCAPE_LOOK_ALIKE.sub(_hex_escape, chunk)
-                part.write(_NOT_XML.sub(_hex_escape, literal).encode())
+            for rows in chunks:
+                xml = pc.binary_join(pa.ListArray.from_arrays([0, len(rows)], rows), "")[0]
+                if pc.match_substring_regex(xml, _MAY_NEED_ESCAPES).as_py():
+                    xml = pa.scalar(_TO_ESCAPE.sub(lambda m: f"_x{ord(m[0]):04X}_", xml.as_py()))
+                part.write(xml.as_buffer())
             part.write(b"</sheetData></worksheet>")
+        self._titles.append(title)
 
     def close(self) -> None:
         """Write the parts that tie the sheets together, and finish the archive."""
@@ -75,27 +100,40 @@ class WorkbookWriter:
         self._archive.close()
 
 
-def _cell_xml(text: Column, dtype: str) -> Column:
-    def cell(tags: tuple[str, str], value: Column) -> Column:
-        return F.concat(F.lit(tags[0]), value, F.lit(tags[1]))
+def unpack_rows(source: BinaryIO) -> Iterator[tuple[str, int, list[str]]]:
+    """A written workbook in chunks: the sheet's title, the rows before the chunk, and its rows."""
+    archive = zipfile.ZipFile(source)
+    for title, part in Workbook(source).sheets.items():
+        rows_before, unfinished = 0, ""
+        with io.TextIOWrapper(archive.open(part), encoding="utf-8", newline="") as xml:
+            while chunk := xml.read(_CHUNK_CHARACTERS):
+                *rows, unfinished = (unfinished + chunk).split("</row>")
+                yield title, rows_before, list(map(unescape_characters, rows))
+                rows_before += len(rows)
+
+
+def _cell_xml(value: Column, dtype: str) -> Column:
+    def cell(tags: tuple[str, str], content: Column) -> Column:
+        return F.concat(F.lit(tags[0]), content, F.lit(tags[1]))
 
     if dtype == "bigint":
-        return cell(_NUMBER_CELL, text)
+        return cell(_NUMBER_CELL, value)
     if dtype == "date":
-        serial = F.datediff(text.cast("date"), F.lit(EPOCH_1900.date()))
-        as_date = F.when(serial > PHANTOM_LEAP_DAY, cell(_DATE_CELL, serial.cast("string")))
-        return as_date.otherwise(cell(_TEXT_CELL, text))
-    for character in "&<>":
-        text = F.replace(text, F.lit(character), F.lit(escape(character)))
-    return cell(_TEXT_CELL, text)
+        serial = F.datediff(value, F.lit(EPOCH_1900.date()))
+        as_date = F.when(serial > PHANTOM_LEAP_DAY, cell(_DATE_CELL, serial))
+        return as_date.otherwise(cell(_TEXT_CELL, value))
+    if dtype != PERCENT_TEXT:
+        for character in "&<>":
+            value = F.replace(value, F.lit(character), F.lit(escape(character)))
+    return cell(_TEXT_CELL, value)
 
 
-def _hex_escape(match: re.Match) -> str:
-    return f"_x{ord(match[0]):04X}_"
+def _sheet_part(index: int) -> str:
+    return f"worksheets/sheet{index + 1}.xml"
 
 
 def _frame(titles: Sequence[str]) -> dict[str, str]:
-    parts = {f"worksheets/sheet{n}.xml": "worksheet" for n in range(1, len(titles) + 1)}
+    parts = {_sheet_part(index): "worksheet" for index in range(len(titles))}
     parts["styles.xml"] = "styles"
     tabs = "".join(
         f'<sheet name={quoteattr(title)} sheetId="{number}" r:id="rId{number}"/>'

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +27,8 @@ def open_exports(files: DataFrame, roles: Sequence[Role]) -> DataFrame:
     workbook that could not be converted.
     """
     lines = F.col("lines")
-    title_records = _by_role(roles, lambda role: F.lit(role.title_records))
-    needed = _by_role(roles, lambda role: F.lit(headers(role.fields)))
+    title_records = _by_role(roles, lambda role: role.title_records, "int")
+    needed = _by_role(roles, lambda role: headers(role.fields), "array<string>")
     problem = (
         F.when(F.col("content").isNull(), "not an intact workbook")
         .when(lines.isNull(), "not UTF-8")
@@ -73,24 +75,25 @@ class Exports:
         is no number in a numeric column. Headers are looked up once per file, not per record.
         """
         dtypes = {field.name: field.dtype for role in roles for field in role.fields}
-        is_record = F.col("record_no") > 0
+        by_type = {dtype: [n for n in dtypes if dtypes[n] == dtype] for dtype in dtypes.values()}
+        positions = {f"{dtype}_at": _positions(group, roles) for dtype, group in by_type.items()}
         slots = F.concat(F.lit([""]), F.coalesce("records", F.array()))
-        numbered = (
+        describes_file = F.col("record_no") == 0
+        lines = (
             open_exports(files, roles)
-            .withColumn("positions", F.array(*(_position_of(name, roles) for name in dtypes)))
-            .withColumn("width", F.array_size("header"))
+            .withColumns({"width": F.array_size("header"), **positions})
             .select("*", F.posexplode(slots).alias("record_no", "record"))
             .withColumn("fields", csv_text.split_fields(F.col("record")))
+            .withColumns({f"{dtype}_values": _values_of_type(dtype) for dtype in by_type})
+            .select(
+                *FILE_COLUMNS,
+                F.col("record_no").cast("bigint"),
+                *(F.when(describes_file, F.col(fact)).alias(fact) for fact in _FILE_FACTS),
+                (F.size("fields") > F.col("width")).alias("overlong"),
+                *(F.get(f"{t}_values", by_type[t].index(n)).alias(n) for n, t in dtypes.items()),
+            )
         )
-        texts = numbered.select(
-            *FILE_COLUMNS,
-            F.col("record_no").cast("bigint"),
-            *(F.when(~is_record, F.col(fact)).alias(fact) for fact in _FILE_FACTS),
-            (F.size("fields") > F.col("width")).alias("overlong"),
-            *(F.get("fields", F.col("positions")[i]).alias(name) for i, name in enumerate(dtypes)),
-        )
-        typed = {name: _READERS[dtype](F.col(name)) for name, dtype in dtypes.items()}
-        return cls(texts.withColumns(typed))
+        return cls(lines)
 
     def files(self) -> DataFrame:
         """One row per file and role, with its problem, missing headers and number of records."""
@@ -126,13 +129,24 @@ class Exports:
         ).filter(F.col("reason").isNotNull())
 
 
-def _by_role(roles: Sequence[Role], value: Callable[[Role], Column]) -> Column:
-    return F.coalesce(*(F.when(F.col("role") == role.name, value(role)) for role in roles))
+def _by_role(roles: Sequence[Role], value: Callable[[Role], Any], dtype: str) -> Column:
+    """A constant that depends on the row's role."""
+    constants = json.dumps({role.name: value(role) for role in roles})
+    return F.from_json(F.lit(constants), f"map<string, {dtype}>")[F.col("role")]
+
+
+def _positions(columns: Sequence[str], roles: Sequence[Role]) -> Column:
+    """Where the file's header has each column, from 0; negative or null where it has not."""
+
+    def wanted_headers(role: Role) -> list[str | None]:
+        header_of = {field.name: field.header for field in role.fields}
+        return [header_of.get(name) for name in columns]
+
+    wanted = _by_role(roles, wanted_headers, "array<string>")
+    return F.transform(wanted, lambda header: (F.array_position("header", header) - 1).cast("int"))
 
 
-def _position_of(name: str, roles: Sequence[Role]) -> Column:
-    """Where the file's header has the field, from 0; negative or null where it has not."""
-    header_of = {role.name: f.header for role in roles for f in role.fields if f.name == name}
-    having = [role for role in roles if role.name in header_of]
-    wanted = _by_role(having, lambda role: F.lit(header_of[role.name]))
-    return (F.array_position("header", wanted) - 1).cast("int")
+def _values_of_type(dtype: str) -> Column:
+    """A record's values of one type. Code for each column would be too long for the JIT."""
+    texts = F.transform(f"{dtype}_at", lambda position: F.get("fields", position))
+    return F.transform(texts, _READERS[dtype])

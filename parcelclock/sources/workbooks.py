@@ -6,7 +6,6 @@ import csv
 import io
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,8 +18,6 @@ from parcelclock.sources.catalog import CSV, WORKBOOK
 from parcelclock.sources.xlsx import DAMAGE, Workbook
 from parcelclock.storage import Storage, create_in_task, open_in_task
 
-_ROWS_PER_BATCH = 10_000
-
 
 def stage_workbooks(workbooks: DataFrame, staging_dir: str) -> DataFrame:
     """Copy the active sheet of each catalogued workbook to a CSV file below ``staging_dir``.
@@ -53,13 +50,6 @@ def staged_rows(copies: DataFrame) -> DataFrame:
     )
 
 
-def read_workbooks(paths: DataFrame) -> DataFrame:
-    """The rows of all sheets of the files in ``workbook_path``: ``sheet, row_no, cells``."""
-    spread_out = paths.select("workbook_path").repartition(task_count(paths.sparkSession))
-    schema = "workbook_path string, sheet string, row_no bigint, cells array<string>"
-    return spread_out.mapInArrow(_read, schema)
-
-
 def _convert(batches: Iterable[pa.RecordBatch], staging_root: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file in batch.to_pylist():
@@ -78,18 +68,3 @@ def _stage(workbook: bytes, copy_path: str) -> bytes | None:
         copy.write(text.getvalue().encode())
     with open_in_task(copy_path) as copy:
         return copy.read()
-
-
-def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for path in batch[0].to_pylist() for row in _rows_of(path))
-    while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-        columns = [pa.array(values) for values in zip(*chunk, strict=True)]
-        yield pa.record_batch(columns, ["workbook_path", "sheet", "row_no", "cells"])
-
-
-def _rows_of(path: str) -> Iterator[tuple[str, str, int, list[str]]]:
-    with open_in_task(path) as source:
-        book = Workbook(source)
-        for title in book.sheets:
-            for number, cells in book.rows(title):
-                yield path, title, number, cells

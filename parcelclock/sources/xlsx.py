@@ -6,12 +6,13 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
 from datetime import datetime, timedelta
 from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
+MAX_SHEET_ROWS = 1_048_576
+
 # What the zip and XML readers raise on damaged, encrypted or foreign files.
 DAMAGE = (
     *(zipfile.BadZipFile, zlib.error, EOFError, RuntimeError),
@@ -49,33 +50,27 @@ class Workbook:
             if attribute.endswith("}id")
         }
         tabs = [view.get("activeTab", 0) for view in book.iterfind("{*}bookViews/{*}workbookView")]
-        self.active = list(self.sheets)[int(tabs[0]) if tabs else 0]
+        self._active = list(self.sheets)[int(tabs[0]) if tabs else 0]
         properties = book.iterfind("{*}workbookPr")
         self._from_1904 = any(entry.get("date1904") in ("1", "true") for entry in properties)
         self._strings = [self._text(item) for item in self._optional("xl/sharedStrings.xml")]
         self._date_styles = _date_styles(self._optional("xl/styles.xml"))
 
-    def rows(self, title: str, merges: list[str] | None = None) -> Iterator[tuple[int, list[str]]]:
-        """Stream the rows that hold cells: their number from 1, and their texts from column A.
-
-        The sheet's merged ranges, which follow its rows, are added to ``merges``.
-        """
+    def active_grid(self) -> list[list[str]]:
+        """The active sheet as a rectangle from A1; blank and merged-over cells are empty."""
         row_tag, merge_tag = f"{self._ns}row", f"{self._ns}mergeCell"
-        number = 0
-        with self._archive.open(self.sheets[title]) as part:
+        held, merges, number = {}, [], 0
+        with self._archive.open(self.sheets[self._active]) as part:
             for _, element in ElementTree.iterparse(part):
                 if element.tag == row_tag:
                     number = int(element.get("r", number + 1))
+                    if number > MAX_SHEET_ROWS:
+                        raise ValueError(f"no sheet has a row {number}")
                     if len(element):
-                        yield number, self._cells(element)
+                        held[number] = self._cells(element)
                     element.clear()
-                elif merges is not None and element.tag == merge_tag:
+                elif element.tag == merge_tag:
                     merges.append(element.attrib["ref"])
-
-    def active_grid(self) -> list[list[str]]:
-        """The active sheet as a rectangle from A1; blank and merged-over cells are empty."""
-        merges: list[str] = []
-        held = dict(self.rows(self.active, merges))
         width = max(map(len, held.values()), default=0)
         grid = [held.get(number, []) for number in range(1, max(held, default=0) + 1)]
         for row in grid:
@@ -116,10 +111,7 @@ class Workbook:
         """Plain or rich text, without phonetic hints."""
         text_tag = f"{self._ns}t"
         runs = [item, *item.findall(f"{self._ns}r")]
-        text = "".join([run.findtext(text_tag, "") for run in runs])
-        if "_x" not in text:
-            return text
-        return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+        return unescape_characters("".join([run.findtext(text_tag, "") for run in runs]))
 
     def _date_text(self, serial: str) -> str:
         days = float(serial)
@@ -138,6 +130,13 @@ class Workbook:
         return self._parse(part) if part in self._archive.namelist() else Element("absent")
 
 
+def unescape_characters(text: str) -> str:
+    """Restore the characters that a workbook writes as ``_xHHHH_``."""
+    if "_x" not in text:
+        return text
+    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+
+
 def _date_styles(styles: Element) -> set[str]:
     """The indexes of the cell styles that show a number as a date or time."""
     is_date = dict.fromkeys(_BUILT_IN_DATE_FORMATS, True)

@@ -82,7 +82,7 @@ def stream_delay_episodes(
     job = StreamJob(spark, "stream_delay_episodes", data_dir, output_dir, pace)
     episodes = job.table("episodes", _route_bucket())
     days = merges.one_day_episodes(job.source("stage_delay"))
-    job.apply(days, partial(merges.merge_episodes, episodes), "append")
+    job.apply(days, partial(episodes.fold, condense=merges.chained), "append")
     return merges.read_episodes(episodes)
 
 
@@ -96,4 +96,4 @@ def stream_relapse_alerts(
 
 
 def _route_bucket() -> Column:
-    return F.pmod(F.xxhash64("route"), F.lit(_ROUTE_BUCKETS))
+    return F.pmod(F.hash("route"), F.lit(_ROUTE_BUCKETS))

@@ -5,6 +5,8 @@ batch reads and rewrites only the partitions that it touches. Each merge keeps t
 union of what it sees, so applying a batch twice changes nothing.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,8 +47,7 @@ def merge_report(report: PartitionedTable, halves: DataFrame) -> None:
         for row_no, values in _REPORT_SIDES.items()
         for name in (row_no, *values)
     ]
-    touched = report.partitions_of(halves)
-    report.replace(report.with_stored(halves, touched).groupBy(*ROUTE_DAY).agg(*newest), touched)
+    report.fold(halves, lambda rows: rows.groupBy(*ROUTE_DAY).agg(*newest))
 
 
 def read_report(report: PartitionedTable) -> DataFrame:
@@ -68,8 +69,7 @@ def merge_board(route_days: PartitionedTable, board: PartitionedTable, rows: Dat
     Both tables are partitioned by week. Totalling again is what takes a restated figure back,
     also from a city that the newer row no longer names.
     """
-    weeks = route_days.partitions_of(rows)
-    route_days.replace(latest_per_key(route_days.with_stored(rows, weeks), ROUTE_DAY), weeks)
+    weeks = route_days.fold(rows, partial(latest_per_key, keys=ROUTE_DAY))
     totals = (
         route_days.read(weeks)
         .filter(F.col("origin_city").isNotNull())
@@ -90,14 +90,12 @@ def one_day_episodes(delay: DataFrame, heavy_misses: int = 100) -> DataFrame:
     )
 
 
-def merge_episodes(episodes: PartitionedTable, rows: DataFrame, max_pause_days: int = 2) -> None:
-    """Chain new and stored heavy days into episodes; a late day may join two of them."""
+def chained(episodes: DataFrame, max_pause_days: int = 2) -> DataFrame:
+    """Episodes joined wherever they are close; a late day may bridge two of them."""
     peak = F.max("peak_missed_qty").alias("peak_missed_qty")
     by_date = Window.partitionBy("route").orderBy("dt")
-    touched = episodes.partitions_of(rows)
-    merged = (
-        episodes.with_stored(rows, touched)
-        .withColumn("dt", F.explode("dates"))
+    return (
+        episodes.withColumn("dt", F.explode("dates"))
         .groupBy(*ROUTE_DAY)
         .agg(peak)
         .withColumn("pause", F.datediff("dt", F.lag("dt").over(by_date)))
@@ -106,7 +104,6 @@ def merge_episodes(episodes: PartitionedTable, rows: DataFrame, max_pause_days:
         .agg(F.collect_list("dt").alias("dates"), peak)
         .drop("episode")
     )
-    episodes.replace(merged, touched)
 
 
 def read_episodes(episodes: PartitionedTable) -> DataFrame:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from parcelclock.runtime import checkpoint, task_count
+from parcelclock.runtime import task_count
 from parcelclock.sinks.partitioned import PartitionedTable
 from parcelclock.sinks.releases import Output
 from parcelclock.sources.tables import Tables
@@ -55,9 +55,9 @@ class StreamJob:
         return PartitionedTable(self._spark, self.root, name, partition)
 
     def apply(self, rows: DataFrame, update: Callable[[DataFrame], None], mode: str) -> None:
-        """Hand each micro-batch, computed once, to an ``update`` that is safe to repeat."""
-        writer = rows.writeStream.outputMode(mode)
-        self._run({"updates": writer.foreachBatch(lambda batch, _: update(checkpoint(batch)))})
+        """Hand each micro-batch to an ``update`` that reads it once and is safe to repeat."""
+        writer = rows.writeStream.outputMode(mode).foreachBatch(lambda batch, _: update(batch))
+        self._run({"updates": writer})
 
     def append(self, **streams: DataFrame) -> dict[str, DataFrame]:
         """Append each stream to a table of its name, exactly once, and return the tables."""

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from parcelclock.errors import InputError, SheetTooLargeError
 from parcelclock.layout import Field
 from parcelclock.operators.ordering import in_order
+from parcelclock.sinks import xlsx
 from parcelclock.sinks.partitioned import PartitionedTable
 from parcelclock.sinks.releases import Output
 from parcelclock.sinks.sheets import Sheet
-from parcelclock.sinks.workbooks import write_workbooks
+from parcelclock.sinks.workbooks import check_sheet_sizes, read_back, write_workbooks
 from parcelclock.sources.xlsx import Workbook
 from tests.support import as_cells, assert_same_rows
 
@@ -59,26 +60,28 @@ def test_a_failed_change_leaves_the_old_table(spark, tmp_path, rows):
 
 
 def test_any_text_and_date_survive_a_workbook(spark, tmp_path):
-    texts = [" 1.00%", "=A1", "<a>&amp;", "a\r\nb\t", "\0\x1f\uffff", "_x0041_", "_x0041\r", "𠮷", None]
+    texts = [" 1.00%", "=A1", '<c s="1">&lt;', "a\r\nb\t", "\0\x1f\uffff", "_x0041_", "_x0041\r", "𠮷", None]
     dates = [date(2024, 2, 29), date(1900, 3, 1), date(1900, 2, 28), date(1000, 1, 1), None] * 2
     values = [(n - 2, dates[n], text) for n, text in enumerate(texts)]
     table = spark.createDataFrame(values, "n long, dt date, text string")
     sheet = Sheet("数据", FIELDS, in_order(table.withColumn("book", F.lit("full")), ["n"]))
     books = spark.createDataFrame([("full",), ("empty",)], "book string")
-    write_workbooks([sheet], books, F.concat(F.lit(f"file:{tmp_path}/"), "book"))
+    written = write_workbooks([sheet], books, F.concat(F.lit(f"file:{tmp_path}/"), "book"))
     header = [field.header for field in FIELDS]
     # Spreadsheets cannot show dates before March 1900, so those are written as text.
     cells = [as_cells(row, " 00:00:00" if row[1] in dates[:2] else "") for row in values]
     assert Workbook(tmp_path / "full").active_grid() == [header, *cells]
     assert Workbook(tmp_path / "empty").active_grid() == [header]
+    lines = read_back(written).select("book", "line_no", F.transform("cells", xlsx.cell_text))
+    assert_same_rows(lines, [("full", n, as_cells(row)) for n, row in enumerate(values, start=1)])
 
 
-def test_a_sheet_over_the_row_limit_fails_before_writing(spark, tmp_path):
+def test_the_row_limit_includes_the_header(spark):
     table = spark.range(1_048_576).select(F.col("id").alias("n"), F.lit("big").alias("book"))
-    sheet = Sheet("数据", FIELDS[:1], in_order(table, ["n"]))
+    ordered = in_order(table, ["n"])
+    check_sheet_sizes([Sheet("数据", FIELDS[:1], ordered.filter("n > 0"))], ["book"])
     with pytest.raises(SheetTooLargeError, match="数据 of big would have 1,048,577 rows"):
-        write_workbooks([sheet], table.select("book").distinct(), F.lit(f"file:{tmp_path}/big"))
-    assert not list(tmp_path.iterdir())
+        check_sheet_sizes([Sheet("数据", FIELDS[:1], ordered)], ["book"])
 
 
 def test_a_sheet_names_every_column_that_it_lacks(spark):

@@ -80,7 +80,9 @@ def network_places(network: DataFrame) -> DataFrame:
     )
 
 
-def arrivals_and_departures(perf: DataFrame, daily_perf: DataFrame, network: DataFrame) -> DataFrame:
+def arrivals_and_departures(
+    perf: DataFrame, daily_perf: DataFrame, network: DataFrame
+) -> DataFrame:
     """Which routes of the period's last week and of the daily export are new, persist or dropped.
 
     Takes export rows rather than current ones, so that only the last week is shuffled.

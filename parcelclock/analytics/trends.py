@@ -101,7 +101,9 @@ def city_incidents(
     """The days on which a city's delays in one stage exceed ``factor`` times their recent mean."""
     charges = [
         F.struct(
-            F.col(city).alias("city"), F.lit(stage).alias("stage"), F.col(f"{stage}_qty").alias("qty")
+            F.col(city).alias("city"),
+            F.lit(stage).alias("stage"),
+            F.col(f"{stage}_qty").alias("qty"),
         )
         for stage, city in CITY_IN_CHARGE.items()
     ]

@@ -1,18 +1,23 @@
-"""The command line: make the reports of real folders, or run any job on staged tables."""
+"""Make the reports of real folders, stage their files as tables, or run a job on such tables."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+import posixpath
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 
-from parcelclock.errors import ParcelClockError, SettingsError
+from pyspark.sql import SparkSession
+
+from parcelclock.errors import InputError, ParcelClockError, SettingsError
 from parcelclock.folders.runs import run_folders
 from parcelclock.folders.settings import CONVERT_CHOICES, FORMAT_CHOICES, REPORT_CHOICES, Settings
+from parcelclock.folders.staging import stage_tables
 from parcelclock.jobs import all_jobs
-from parcelclock.runtime import build_session
+from parcelclock.runtime import build_session, discard_scratch
 from parcelclock.sinks.releases import Output
 from parcelclock.sources.catalog import read_landed_files
 from parcelclock.streaming.runner import Pace
@@ -50,16 +55,35 @@ def _parser() -> argparse.ArgumentParser:
     reports.add_argument("--batches", type=int, help="publish in this many resumable parts")
     reports.set_defaults(command=_make_reports)
 
-    run = commands.add_parser("run", help="run one job on staged Parquet tables")
+    stage = commands.add_parser("stage", help="load the files of all folders into staged tables")
+    stage.add_argument("--input", required=True, help="holds day, week and report folders")
+    stage.add_argument("--output", required=True, help="where the tables go")
+    stage.add_argument("--convert", choices=CONVERT_CHOICES, default="both")
+    stage.set_defaults(command=_stage_tables)
+
+    run = commands.add_parser("run", help="run one job on staged tables")
     run.add_argument("job", help="a name that the list command shows")
     run.add_argument("--data", required=True, help="the folder of the staged tables")
     run.add_argument("--output", required=True, help="where the job's output goes")
     run.add_argument("--strict", action="store_true", help="stop at an unreadable value")
     run.add_argument("--every", metavar="INTERVAL", help="keep a stream running, e.g. '5 minutes'")
     run.set_defaults(command=_run_job)
+
+    releases = commands.add_parser("releases", help="show the current and the superseded releases")
+    releases.add_argument("folder", help="a folder of releases")
+    releases.set_defaults(command=_show_releases)
     return parser
 
 
+@contextmanager
+def _session() -> Iterator[SparkSession]:
+    spark = build_session()
+    try:
+        yield spark
+    finally:
+        discard_scratch(spark)
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in all_jobs().items():
         print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
@@ -69,9 +93,17 @@ def _make_reports(args: argparse.Namespace) -> None:
     settings = Settings.from_file(args.settings) if args.settings else Settings()
     switches = {n: getattr(args, n) for n in ("report", "convert", "output_format", "batches")}
     settings = replace(settings, **{n: value for n, value in switches.items() if value is not None})
-    manifest = run_folders(read_landed_files(build_session(), args.input), settings, args.output)
-    for report, status, runs in sorted(manifest.groupBy("report", "status").count().collect()):
-        print(f"{report}: {runs} {status}")
+    with _session() as spark:
+        output = Output(spark, args.output, settings.report)
+        manifest = run_folders(read_landed_files(spark, args.input), settings, output)
+        for report, status, runs in sorted(manifest.groupBy("report", "status").count().collect()):
+            print(f"{report}: {runs} {status}")
+
+
+def _stage_tables(args: argparse.Namespace) -> None:
+    with _session() as spark, Output(spark, args.output, "staged_tables").publish() as release:
+        stage_tables(read_landed_files(spark, args.input), CONVERT_CHOICES[args.convert], release)
+    print(release.path())
 
 
 def _run_job(args: argparse.Namespace) -> None:
@@ -85,7 +117,19 @@ def _run_job(args: argparse.Namespace) -> None:
     if args.every and "pace" not in accepted:
         raise SettingsError(f"{args.job} is not a stream")
     offered = {"output_dir": args.output, "strict": args.strict, "pace": Pace(args.every)}
-    spark = build_session()
-    result = job(spark, args.data, **{name: offered[name] for name in offered.keys() & accepted})
-    if "output_dir" not in accepted:
-        Output(spark, args.output, args.job).publish_tables(rows=result)
+    options = {name: value for name, value in offered.items() if name in accepted}
+    with _session() as spark:
+        result = job(spark, args.data, **options)
+        if "output_dir" not in accepted:
+            Output(spark, args.output, args.job).publish_tables(rows=result)
+
+
+def _show_releases(args: argparse.Namespace) -> None:
+    parent, name = posixpath.split(args.folder.rstrip("/"))
+    output = Output(build_session(), parent or ".", name)
+    current = output.current()
+    if current is None:
+        raise InputError(f"{args.folder} holds no complete release")
+    print(f"current {current.path()}")
+    for path in output.superseded():
+        print(f"superseded {path}")

@@ -8,41 +8,51 @@ cluster like any other data and a million small ones cost no more than their row
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelclock.folders.settings import Report, Settings
+from parcelclock.folders.settings import REPORT_CHOICES, REVIEW, Report, Settings
 from parcelclock.functions.dates import is_unreadable_date
 from parcelclock.functions.numbers import is_unreadable_number
-from parcelclock.layout import Role
 from parcelclock.operators.joins import skew_safe_join
 from parcelclock.runtime import store
-from parcelclock.sources.catalog import CSV, WORKBOOK, catalog, in_job_folders
+from parcelclock.sources.catalog import catalog, in_job_folders, input_name
 from parcelclock.sources.exports import Exports
-from parcelclock.sources.workbooks import stage_workbooks
+from parcelclock.sources.workbooks import as_csv
 
 logger = logging.getLogger(__name__)
 
 RUN = ("folder", "source")
-_DAILY_SUFFIX = "_daily"
+
+
+def chosen_files(files: DataFrame, settings: Settings) -> DataFrame:
+    """The landed files that lie directly in a folder of a kind that ``settings`` ask for."""
+    return in_job_folders(files).filter(F.col("kind").isin([r.kind for r in settings.reports]))
+
+
+def of_report(value: Callable[[Report], Any]) -> Column:
+    """What ``value`` gives for the report that is made from the row's ``folder``."""
+    kind = F.substring_index("folder", "/", -1)
+    return F.coalesce(*(F.when(kind == r.kind, F.lit(value(r))) for r in REPORT_CHOICES["all"]))
 
 
 class FolderInputs:
-    """Parses the files of all folders of a report's kind once, and judges each run.
+    """Parses the files that the chosen reports need once, and judges each run.
 
     ``runs`` has one row per run with its ``missing_inputs``; a run that misses none can be done.
     """
 
-    def __init__(self, files: DataFrame, report: Report, settings: Settings, staging_dir: str):
-        self._report = report
-        self._roles = {name: _role_of(name, settings) for name in report.inputs}
-        of_kind = F.col("kind") == report.kind
-        exports = catalog(files, settings.layout).filter(of_kind)
-        as_csv = _as_csv(exports, settings.sources, staging_dir)
-        lines = Exports.parse(as_csv, list(dict.fromkeys(self._roles.values()))).lines
-        self._exports = Exports(store(lines.filter(self._input_name().isin(*report.inputs))))
-        folders = in_job_folders(files).filter(of_kind).select("folder").distinct()
+    def __init__(self, files: DataFrame, settings: Settings, staging_dir: str):
+        self._settings = settings
+        files = chosen_files(files, settings)
+        needed = F.filter("roles", lambda role: F.array_contains(_needs(), input_name(role)))
+        exports = catalog(files, settings.layout).withColumn("roles", needed)
+        readable = as_csv(exports, settings.sources, staging_dir)
+        self._exports = Exports.parse(readable, settings.roles).stored()
+        folders = files.select("folder").distinct()
         runs = folders.withColumn("source", F.explode(F.lit(list(settings.sources))))
         self.runs = store(self._judge(runs))
 
@@ -56,12 +66,13 @@ class FolderInputs:
         """The runs that lack an input."""
         return self.runs.filter(F.size("missing_inputs") > 0)
 
-    def rows(self, name: str) -> DataFrame:
-        """One input of the complete runs, with the source order as ``row_no``."""
-        role = self._roles[name]
-        records = self._exports.records(role).filter(self._input_name() == name)
+    def rows(self, role_name: str) -> DataFrame:
+        """A role's records in the complete runs, with the source order as ``row_no``."""
+        role = self._settings.layout.roles[role_name]
+        records = self._exports.records(role)
         if role.snapshot:
-            newest = self.complete_runs.select(*RUN, F.col("last_files")[name].alias("file_name"))
+            last_file = F.col("last_files")[role_name].alias("file_name")
+            newest = self.complete_runs.select(*RUN, last_file)
             used = skew_safe_join(records, newest, [*RUN, "file_name"], "left_semi")
             return used.withColumn("row_no", F.col("record_no"))
         used = skew_safe_join(records, self.failed_runs.select(*RUN), RUN, "left_anti")
@@ -71,7 +82,7 @@ class FolderInputs:
         """Unreadable files, rejected or doubtful records and failed runs, with their reasons."""
         is_plan = F.col("role") == "action_plan"
         reason = F.when(~is_plan & is_unreadable_date(F.col("dt")), "unreadable date")
-        if "action_plan" in self._roles:
+        if REVIEW in self._settings.reports:
             reason = reason.when(is_unreadable_number(F.col("reported_gap")), "gap is no number")
         lacks = F.concat(F.lit("missing inputs: "), F.array_join("missing_inputs", ", "))
         failures = self.failed_runs.select(*RUN, lacks.alias("reason"))
@@ -79,21 +90,18 @@ class FolderInputs:
 
     def log_counts(self) -> None:
         """Log how many files and records were read for each input."""
-        per_input = self._readable_files().groupBy("input").agg(F.count("*"), F.sum("record_count"))
+        per_input = self._used_files().groupBy("input").agg(F.count("*"), F.sum("record_count"))
         for name, files, records in sorted(per_input.collect()):
-            logger.info("%s report, %s: %d files, %d rows", self._report.name, name, files, records)
+            logger.info("%s: %d files, %d rows", name, files, records)
 
     def _judge(self, runs: DataFrame) -> DataFrame:
         """An input is there if each of its headers is in at least one of the files used."""
-        snapshots = [name for name, role in self._roles.items() if role.snapshot]
-        lacking = F.collect_set("missing_headers")
+        lacking = F.collect_set("missing_headers")  # Subsets of a role's few headers.
         lacking_in_all = F.aggregate(lacking, lacking[0], F.array_intersect)
-        lacking_in_last = F.max_by("missing_headers", "file_name")
-        missing = F.when(F.col("input").isin(snapshots), lacking_in_last).otherwise(lacking_in_all)
         present = (
-            self._readable_files()
+            self._used_files()
             .groupBy(*RUN, "input")
-            .agg(F.max("file_name").alias("last_file"), F.size(missing).alias("missing"))
+            .agg(F.max("file_name").alias("last_file"), F.size(lacking_in_all).alias("missing"))
             .filter(F.col("missing") == 0)
             .groupBy(*RUN)
             .agg(F.collect_list(F.struct("input", "last_file")).alias("present"))
@@ -101,29 +109,13 @@ class FolderInputs:
         found = F.coalesce("present.input", F.array())
         return runs.join(present, list(RUN), "left").select(
             *RUN,
-            F.array_except(F.lit(sorted(self._report.inputs)), found).alias("missing_inputs"),
+            F.array_except(_needs(), found).alias("missing_inputs"),
             F.map_from_entries("present").alias("last_files"),
         )
 
-    def _readable_files(self) -> DataFrame:
-        readable = self._exports.files().filter(F.col("problem").isNull())
-        return readable.withColumn("input", self._input_name())
-
-    def _input_name(self) -> Column:
-        """Route exports make a daily and a period input; a snapshot's horizon does not matter."""
-        by_horizon = [role.name for role in self._roles.values() if not role.snapshot]
-        is_daily = F.col("role").isin(by_horizon) & (F.col("horizon") == "daily")
-        return F.concat("role", F.when(is_daily, _DAILY_SUFFIX).otherwise(""))
-
-
-def _role_of(input_name: str, settings: Settings) -> Role:
-    return settings.layout.roles[input_name.removesuffix(_DAILY_SUFFIX)]
+    def _used_files(self) -> DataFrame:
+        return self._exports.used_files().withColumn("input", input_name(F.col("role")))
 
 
-def _as_csv(exports: DataFrame, sources: tuple[str, ...], staging_dir: str) -> DataFrame:
-    """The CSV files, the staged copies of the workbooks, or both."""
-    landed = exports.filter(F.col("source") == CSV)
-    if WORKBOOK not in sources:
-        return landed
-    copies = stage_workbooks(exports.filter(F.col("source") == WORKBOOK), staging_dir)
-    return copies.unionByName(landed) if CSV in sources else copies
+def _needs() -> Column:
+    return of_report(lambda report: sorted(report.inputs))

@@ -5,28 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelclock.folders.inputs import RUN
-from parcelclock.folders.runs import FolderReports, run_folders, run_report
-from parcelclock.folders.settings import DAILY, PERIOD, REVIEW, Report, Settings
+from parcelclock.folders import audits
+from parcelclock.folders.inputs import RUN, of_report
+from parcelclock.folders.runs import FolderReports, make_reports, run_folders
+from parcelclock.folders.settings import REVIEW, Settings
+from parcelclock.folders.staging import stage_tables
 from parcelclock.functions.numbers import total
 from parcelclock.layout import STANDARD_LAYOUT, names
 from parcelclock.operators.joins import skew_safe_join
 from parcelclock.operators.ordering import number_lines
-from parcelclock.runtime import run_together, spread, store
+from parcelclock.runtime import scratch_path, spread, store
+from parcelclock.sinks import xlsx
 from parcelclock.sinks.releases import Output
+from parcelclock.sinks.workbooks import read_back
 from parcelclock.sources.catalog import CSV, WORKBOOK, catalog, csv_files, workbook_files
 from parcelclock.sources.exports import Exports, open_exports
 from parcelclock.sources.tables import Tables
-from parcelclock.sources.workbooks import stage_workbooks, staged_rows
+from parcelclock.sources.workbooks import as_csv, stage_workbooks, staged_rows
 
 _ROLES = STANDARD_LAYOUT.roles
-_CSV_TO_CSV = Settings(convert="no", output_format=CSV)
-_WORKBOOK_TO_WORKBOOK = Settings(convert="yes", output_format=WORKBOOK)
+_ROUTE_ROLES = [_ROLES["route_perf"], _ROLES["stage_delay"]]
 
 
 def file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the landed exports with the roles and the horizon that their names give them."""
-    return catalog(Tables(spark, data_dir).read("export_files")).select(
+    return catalog(_landed(spark, data_dir)).select(
         "file_path",
         "folder",
         "file_name",
@@ -39,7 +42,7 @@ def file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each CSV export's header with what its role needs, before any report runs."""
-    return open_exports(csv_files(_landed(spark, data_dir)), list(_ROLES.values())).select(
+    return _opened(spark, data_dir).select(
         "file_path",
         "role",
         F.col("problem").isNull().alias("readable"),
@@ -52,7 +55,7 @@ def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def input_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep an audit table of the CSV files and records that each folder delivered per input."""
     counts = (
-        open_exports(csv_files(_landed(spark, data_dir)), list(_ROLES.values()))
+        _opened(spark, data_dir)
         .groupBy("folder", "role", "horizon")
         .agg(
             F.count("*").alias("files"),
@@ -63,12 +66,37 @@ def input_counts(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return Output(spark, output_dir, "input_counts").publish_tables(counts=counts)["counts"]
 
 
+def misfiled_export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find CSV exports that the length of their name sends to the wrong report."""
+    return audits.misfiled_exports(csv_files(_landed(spark, data_dir)), _ROUTE_ROLES)
+
+
+def overlapping_export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find CSV exports that repeat part of another in their folder and so multiply its rows."""
+    return audits.overlapping_exports(csv_files(_landed(spark, data_dir)), _ROUTE_ROLES)
+
+
+def lost_figure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the figures of CSV files and workbooks that are no numbers, such as formulas."""
+    exports = catalog(_landed(spark, data_dir))
+    readable = as_csv(exports, (CSV, WORKBOOK), scratch_path(spark, "staged"))
+    return audits.lost_figures(readable, list(_ROLES.values()))
+
+
+def export_table_staging(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load all CSV files and workbooks into staged tables, and return the ledger of files."""
+    with Output(spark, output_dir, "staged_tables").publish() as release:
+        return stage_tables(_landed(spark, data_dir), (CSV, WORKBOOK), release)
+
+
 def route_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load all route performance CSV exports into one typed table with source positions."""
     role = _ROLES["route_perf"]
-    exports = Exports.parse(csv_files(_landed(spark, data_dir)), [role])
+    exports = Exports.parse(csv_files(_landed(spark, data_dir)), [role]).stored()
     output = Output(spark, output_dir, "route_csv_ingest")
     tables = output.publish_tables(rows=exports.dated_records(role), problems=exports.problems())
     return tables["rows"]
@@ -96,7 +124,7 @@ def workbook_staging(
     The copies lie in ``workbook_staging/staged``, laid out like the desks' folders.
     """
     output = Output(spark, output_dir, "workbook_staging")
-    workbooks = workbook_files(Tables(spark, data_dir).read("export_files"))
+    workbooks = workbook_files(_landed(spark, data_dir))
     with output.publish() as release:
         copies = store(stage_workbooks(workbooks, f"{output.root}/staged"), release.path("copies"))
         workbook_path = F.regexp_replace("file_path", rf"{CSV}\z", WORKBOOK).alias("file_path")
@@ -109,8 +137,7 @@ def daily_report_from_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Make and write the daily route report of every ``day`` folder from its CSV files."""
-    output = Output(spark, output_dir, "daily_report_from_csv")
-    sheet = run_report(_landed(spark, data_dir), DAILY, _CSV_TO_CSV, output).sheets[0]
+    [sheet] = _published(spark, data_dir, output_dir, "daily", CSV).sheets
     return sheet.rows.select("folder", *names(sheet.fields))
 
 
@@ -118,8 +145,7 @@ def period_report_from_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Make and write the period route report of every ``week`` folder from its CSV files."""
-    output = Output(spark, output_dir, "period_report_from_csv")
-    sheet = run_report(_landed(spark, data_dir), PERIOD, _CSV_TO_CSV, output).sheets[0]
+    [sheet] = _published(spark, data_dir, output_dir, "period", CSV).sheets
     numbered = number_lines(sheet.rows, "line_no", within=RUN)
     return numbered.select("folder", "line_no", *names(sheet.fields))
 
@@ -128,31 +154,25 @@ def province_review_from_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Make and write the review and both route reports of every ``report`` folder from CSV."""
-    output = Output(spark, output_dir, "province_review_from_csv")
-    sheet = run_report(_landed(spark, data_dir), REVIEW, _CSV_TO_CSV, output).sheets[0]
-    return sheet.rows.select("folder", F.col("row_no").alias("record_no"), *names(sheet.fields))
+    review, *_ = _published(spark, data_dir, output_dir, "review", CSV).sheets
+    return review.rows.select("folder", F.col("row_no").alias("record_no"), *names(review.fields))
 
 
 def route_reports_from_workbooks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Turn the workbooks of every ``day`` and ``week`` folder into one report workbook."""
-    files = Tables(spark, data_dir).read("export_files")
-
-    def rows_of(report: Report) -> DataFrame:
-        sheet = _between_workbooks(files, report, output_dir).sheets[0]
-        return sheet.rows.select("folder", F.lit(report.name).alias("report"), *names(sheet.fields))
-
-    daily, period = run_together(spark, lambda: rows_of(DAILY), lambda: rows_of(PERIOD))
-    return daily.unionByName(period)
+    daily, period = _published(spark, data_dir, output_dir, "routes", WORKBOOK).sheets
+    report = of_report(lambda report: report.name).alias("report")
+    return daily.rows.unionByName(period.rows).select("folder", report, *names(daily.fields))
 
 
 def review_bundle_from_workbooks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Turn each ``report`` folder's workbooks into a three-sheet review, and return its cells."""
-    files = Tables(spark, data_dir).read("export_files")
-    return _between_workbooks(files, REVIEW, output_dir).read_back().drop("source")
+    lines = read_back(_published(spark, data_dir, output_dir, "review", WORKBOOK).workbooks)
+    return lines.select("folder", "sheet", "line_no", xlsx.cells(F.col("xml")).alias("cells"))
 
 
 def run_all_report_folders(
@@ -162,26 +182,35 @@ def run_all_report_folders(
     settings: Settings | None = None,
 ) -> DataFrame:
     """Run the right report for every folder, resuming after a stop, and return the manifest."""
-    return run_folders(_landed(spark, data_dir), settings or Settings(), output_dir)
+    settings = settings or Settings()
+    output = Output(spark, output_dir, settings.report)
+    return run_folders(_landed(spark, data_dir), settings, output).drop("release")
 
 
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(Tables(spark, data_dir).read("export_files"), "file_path")
+    return Tables(spark, data_dir).read("export_files")
+
+
+def _opened(spark: SparkSession, data_dir: str) -> DataFrame:
+    files = csv_files(spread(_landed(spark, data_dir), "file_path"))
+    return open_exports(files, list(_ROLES.values()))
 
 
-def _between_workbooks(files: DataFrame, report: Report, output_dir: str | None) -> FolderReports:
-    output = Output(files.sparkSession, output_dir, f"{report.name}_workbooks")
-    return run_report(files, report, _WORKBOOK_TO_WORKBOOK, output)
+def _published(
+    spark: SparkSession, data_dir: str, output_dir: str | None, report: str, file_format: str
+) -> FolderReports:
+    """Make a report from the files of one format, and publish it in that format."""
+    settings = Settings(report, "yes" if file_format == WORKBOOK else "no", file_format)
+    with Output(spark, output_dir, f"{report}_from_{file_format}").publish() as release:
+        return make_reports(_landed(spark, data_dir), settings, release)
 
 
 def _ingest_snapshot(files: DataFrame, role_name: str, output_dir: str | None) -> DataFrame:
     """The records of the last readable file by name that each report folder has for a role."""
     role = _ROLES[role_name]
-    versions = csv_files(files).filter(F.col("kind") == REVIEW.kind)
-    exports = Exports(store(Exports.parse(versions, [role]).lines))
-    readable = exports.files().filter(F.col("problem").isNull())
-    newest = readable.groupBy("folder").agg(F.max("file_name").alias("file_name"))
-    rows = skew_safe_join(exports.records(role), newest, ["folder", "file_name"], "left_semi")
+    exports = Exports.parse(csv_files(files).filter(F.col("kind") == REVIEW.kind), [role]).stored()
+    newest = exports.used_files().select("file_path")
+    rows = skew_safe_join(exports.records(role), newest, ["file_path"], "left_semi")
     tables = Output(files.sparkSession, output_dir, f"{role_name}_snapshots").publish_tables(
         rows=rows.select("file_path", "record_no", *names(role.fields)),
         problems=exports.problems(),

@@ -1,155 +1,134 @@
-"""Making and publishing a report for every folder of its kind."""
+"""Making and publishing the reports of all folders."""
 
 from __future__ import annotations
 
-import hashlib
 import logging
-from dataclasses import dataclass, replace
-from functools import partial, reduce
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelclock.folders.inputs import RUN, FolderInputs
-from parcelclock.folders.settings import DAILY, PERIOD, Report, Settings
+from parcelclock.folders.inputs import RUN, FolderInputs, chosen_files, of_report
+from parcelclock.folders.settings import REVIEW, Settings
 from parcelclock.functions.paths import contained_path
-from parcelclock.layout import Layout
+from parcelclock.operators.joins import matching
 from parcelclock.plans.filling import fill_plan
 from parcelclock.reports import routes
 from parcelclock.reports.review import review_sheet
-from parcelclock.runtime import checkpoint, run_together
+from parcelclock.runtime import run_together, store
 from parcelclock.sinks.releases import Output, Release
-from parcelclock.sinks.sheets import Sheet, write_csv
-from parcelclock.sinks.workbooks import check_sheet_sizes, read_back, write_workbooks
-from parcelclock.sinks.xlsx import cell_text
-from parcelclock.sources.catalog import WORKBOOK, in_job_folders
+from parcelclock.sinks.sheets import Bundles, Sheet, write_csv_bundles
+from parcelclock.sinks.workbooks import write_workbooks
+from parcelclock.sources.catalog import WORKBOOK
 
 logger = logging.getLogger(__name__)
 
+_INDEX_SCHEMA = (
+    "folder string, source string, report string, status string, missing_inputs array<string>, "
+    "report_rows bigint, fingerprint bigint, release string"
+)
+
 
 @dataclass(frozen=True)
 class FolderReports:
-    """The reports of all ``runs`` that had their inputs. The first sheet is the report itself."""
+    """What was written: the ``sheets`` of all runs, their ``manifest`` and any ``workbooks``."""
 
-    report: Report
-    release: Release
-    runs: DataFrame
     sheets: list[Sheet]
+    manifest: DataFrame
+    workbooks: DataFrame | None
+
+
+def make_reports(files: DataFrame, settings: Settings, release: Release) -> FolderReports:
+    """Write the report of every chosen folder into ``release``.
 
-    def write(self, output_format: str) -> None:
-        """Write each run's sheets, as one workbook or as one folder of CSV files."""
-        if output_format == WORKBOOK:
-            check_sheet_sizes(self.sheets, RUN)
-            write_workbooks(self.sheets, self.runs, self._workbook_path())
-            return
-        for sheet in self.sheets:
-            write_csv(sheet, self.release.path("reports"), split_by=RUN)
-
-    def read_back(self) -> DataFrame:
-        """The data rows of the written workbooks: ``folder, source, sheet, line_no, cells``."""
-        lines = read_back(self.runs.withColumn("workbook_path", self._workbook_path()))
-        return lines.select(*RUN, "sheet", "line_no", F.transform("cells", cell_text).alias("cells"))
-
-    def _workbook_path(self) -> Column:
-        return F.concat_ws(
-            "/",
-            F.lit(self.release.path("reports")),
-            contained_path(F.col("folder")),
-            F.concat(F.lit("from-"), "source"),
-            F.lit(f"{self.report.title}.{WORKBOOK}"),
-        )
-
-
-def run_report(
-    files: DataFrame, report: Report, settings: Settings, output: Output, fingerprint: str = ""
-) -> FolderReports:
-    """Make ``report`` for every folder of its kind and publish all of them as one release.
-
-    The release holds ``reports``, the tables ``manifest`` and ``problems``, and the ``staged``
+    The release gets ``reports``, the tables ``manifest`` and ``problems``, and the ``staged``
     copies of any workbooks. A folder that lacks an input is listed and stops no other.
     """
-    with output.publish() as release:
-        inputs = FolderInputs(files, report, settings, release.path("staged"))
-        sheets = _build_sheets(inputs, report, settings.layout)
-        reports = FolderReports(report, release, inputs.complete_runs.select(*RUN), sheets)
-        run_together(
-            files.sparkSession,
-            lambda: reports.write(settings.output_format),
-            lambda: _manifest(inputs, reports).write.parquet(release.path("manifest")),
-            lambda: inputs.problems().write.parquet(release.path("problems")),
-            inputs.log_counts,
-        )
-        release.notes["fingerprint"] = fingerprint
-    return reports
-
-
-def run_folders(files: DataFrame, settings: Settings, output_dir: str | None) -> DataFrame:
-    """Make the reports that ``settings`` ask for and return the manifest of all runs.
-
-    Each report and batch is a release that notes a fingerprint of its files and settings. One
-    whose fingerprint still holds is not made again, so a stopped run resumes where it was.
+    inputs = FolderInputs(files, settings, release.path("staged"))
+    sheets = _build_sheets(inputs, settings)
+    titles = F.explode(of_report(lambda report: list(report.sheets)))
+    bundles = Bundles(sheets, RUN, required=inputs.complete_runs.withColumn("sheet", titles))
+    workbooks, manifest, *_ = run_together(
+        files.sparkSession,
+        lambda: _write(bundles, settings.output_format, release.path("reports")),
+        lambda: store(_manifest(inputs.runs, bundles.contents), release.path("manifest")),
+        lambda: inputs.problems().write.parquet(release.path("problems")),
+        inputs.log_counts,
+    )
+    return FolderReports(sheets, manifest, workbooks)
+
+
+def run_folders(files: DataFrame, settings: Settings, output: Output) -> DataFrame:
+    """Bring every chosen folder's report up to date; return the manifest with each ``release``.
+
+    Each release has an ``index`` of all runs so far, with a fingerprint of the folder's files and
+    the settings. A folder whose fingerprint still holds is not run again. So a stopped job resumes
+    after its last finished batch, and a new export costs only the run of its own folder.
     """
     spark = files.sparkSession
-    manifests = []
-    for batch in range(settings.batches):
-        steps = [partial(_resume, files, r, batch, settings, output_dir) for r in settings.reports]
-        manifests += run_together(spark, *steps)
-    return reduce(DataFrame.unionByName, manifests)
+    files = chosen_files(files, settings)
+    folders = store(_fingerprints(files, settings))
 
+    def finished() -> DataFrame:
+        return _read_index(spark, output).join(folders, ["folder", "fingerprint"], "left_semi")
 
-def _resume(
-    files: DataFrame, report: Report, batch: int, settings: Settings, output_dir: str | None
-) -> DataFrame:
-    spark = files.sparkSession
-    name = report.name if settings.batches == 1 else f"{report.name}/batch-{batch + 1}"
-    output = Output(spark, output_dir, name)
-    in_batch = F.pmod(F.xxhash64("folder"), F.lit(settings.batches)) == batch
-    own_files = in_job_folders(files).filter((F.col("kind") == report.kind) & in_batch)
-    fingerprint = _fingerprint(own_files, replace(settings, report=report.name))
+    for batch in range(settings.batches):
+        in_batch = F.pmod(F.xxhash64("folder"), F.lit(settings.batches)) == batch
+        pending = store(folders.filter(in_batch).join(finished(), "folder", "left_anti"))
+        if pending.isEmpty():
+            logger.info("batch %d of %d is up to date", batch + 1, settings.batches)
+            continue
+        with output.publish() as release:
+            own_files = matching(files.filter(in_batch), pending, ["folder"])
+            manifest = make_reports(own_files, settings, release).manifest
+            made = manifest.join(pending, "folder").withColumn("release", F.lit(release.name))
+            index = store(finished().unionByName(made), release.path("index"))
+            in_use = index.select("release").distinct().collect()
+            release.notes["builds_on"] = sorted(row.release for row in in_use)
+    return finished().drop("fingerprint")
+
+
+def _fingerprints(files: DataFrame, settings: Settings) -> DataFrame:
+    choices = F.lit(repr((settings.convert, settings.output_format, settings.layout)))
+    digest = F.xxhash64(F.sha2(choices, 256), "file_path", "content")
+    return files.groupBy("folder").agg(F.bit_xor(digest).alias("fingerprint"))
+
+
+def _read_index(spark: SparkSession, output: Output) -> DataFrame:
     release = output.current()
-    if release and release.notes["fingerprint"] == fingerprint:
-        logger.info("%s is up to date", release.path())
-    else:
-        release = run_report(own_files, report, settings, output, fingerprint).release
-    return spark.read.parquet(release.path("manifest"))
-
-
-def _fingerprint(files: DataFrame, settings: Settings) -> str:
-    summary = files.agg(F.count("*"), F.bit_xor(F.xxhash64("file_path", "content"))).first()
-    return hashlib.sha256(repr((tuple(summary), settings)).encode()).hexdigest()
-
-
-def _build_sheets(inputs: FolderInputs, report: Report, layout: Layout) -> list[Sheet]:
-    def daily() -> DataFrame:
-        perf, delay = map(inputs.rows, DAILY.inputs)
-        return routes.in_daily_order(routes.daily_rows(perf, delay, layout, RUN), RUN)
-
-    def period() -> DataFrame:
-        perf, delay = map(inputs.rows, PERIOD.inputs)
-        return routes.in_period_order(routes.period_rows(perf, delay, layout, RUN), RUN)
-
-    def plan() -> DataFrame:
-        return checkpoint(fill_plan(inputs.rows("action_plan"), layout, RUN))
-
-    if report == DAILY:
-        return [routes.daily_sheet(daily(), layout)]
-    if report == PERIOD:
-        return [routes.period_sheet(period(), layout)]
-    plan_rows, daily_rows, period_rows = run_together(inputs.runs.sparkSession, plan, daily, period)
-    return [
-        review_sheet(plan_rows, daily_rows, period_rows, inputs.rows("all_routes"), layout, RUN),
-        routes.daily_sheet(daily_rows, layout),
-        routes.period_sheet(period_rows, layout),
-    ]
-
-
-def _manifest(inputs: FolderInputs, reports: FolderReports) -> DataFrame:
-    done = F.size("missing_inputs") == 0
-    sizes = reports.sheets[0].rows.groupBy(*RUN).count()
-    return inputs.runs.join(sizes, list(RUN), "left").select(
+    paths = [release.path("index")] if release else []
+    return spark.read.schema(_INDEX_SCHEMA).parquet(*paths)
+
+
+def _build_sheets(inputs: FolderInputs, settings: Settings) -> list[Sheet]:
+    layout = settings.layout
+    perf, delay = inputs.rows("route_perf"), inputs.rows("stage_delay")
+    daily, period = routes.both_reports(perf, delay, layout, RUN)
+    sheets = [routes.daily_sheet(daily, layout), routes.period_sheet(period, layout)]
+    if REVIEW in settings.reports:
+        plan = store(fill_plan(inputs.rows("action_plan"), layout, RUN))
+        sheets.insert(0, review_sheet(plan, daily, period, inputs.rows("all_routes"), layout, RUN))
+    wanted = {title for report in settings.reports for title in report.sheets}
+    return [sheet for sheet in sheets if sheet.title in wanted]
+
+
+def _write(bundles: Bundles, output_format: str, root: str) -> DataFrame | None:
+    """Write each run as a folder of CSV files, or as a workbook, which is then listed."""
+    if output_format != WORKBOOK:
+        write_csv_bundles(bundles, root)
+        return None
+    source = F.concat(F.lit("from-"), "source")
+    name = of_report(lambda report: f"{report.title}.{WORKBOOK}")
+    path = F.concat_ws("/", F.lit(root), contained_path(F.col("folder")), source, name)
+    return write_workbooks(bundles, path)
+
+
+def _manifest(runs: DataFrame, contents: DataFrame) -> DataFrame:
+    main_sheets = contents.filter(F.col("sheet") == of_report(lambda report: report.sheets[0]))
+    return runs.join(main_sheets, list(RUN), "left").select(
         *RUN,
-        F.lit(reports.report.name).alias("report"),
-        F.when(done, "done").otherwise("failed").alias("status"),
+        of_report(lambda report: report.name).alias("report"),
+        F.when(F.size("missing_inputs") == 0, "done").otherwise("failed").alias("status"),
         "missing_inputs",
-        F.when(done, F.coalesce("count", F.lit(0))).alias("report_rows"),
+        F.col("data_rows").alias("report_rows"),
     )

@@ -8,32 +8,61 @@ from dataclasses import dataclass
 from pathlib import Path
 
 from parcelclock.errors import SettingsError
-from parcelclock.layout import DAILY_TITLE, PERIOD_TITLE, REVIEW_TITLE, STANDARD_LAYOUT, Layout
-from parcelclock.sources.catalog import CSV, WORKBOOK
+from parcelclock.layout import (
+    DAILY_SHEET,
+    DAILY_TITLE,
+    PERIOD_SHEET,
+    PERIOD_TITLE,
+    REVIEW_SHEET,
+    REVIEW_TITLE,
+    STANDARD_LAYOUT,
+    Layout,
+    Role,
+)
+from parcelclock.sources.catalog import CSV, DAILY_SUFFIX, WORKBOOK
 
 
 @dataclass(frozen=True)
 class Report:
-    """A report, the kind of folder that it is made from and the inputs that it needs there."""
+    """A report, the kind of folder that it is made from and the inputs that it needs there.
+
+    Its first sheet is the report itself.
+    """
 
     name: str
     kind: str
     title: str
+    sheets: tuple[str, ...]
     inputs: tuple[str, ...]
 
 
-_DAILY_INPUTS = ("route_perf_daily", "stage_delay_daily")
-_PERIOD_INPUTS = ("route_perf", "stage_delay")
-_REVIEW_INPUTS = (*_DAILY_INPUTS, *_PERIOD_INPUTS, "action_plan", "all_routes")
-
-DAILY = Report("daily", "day", DAILY_TITLE, _DAILY_INPUTS)
-PERIOD = Report("period", "week", PERIOD_TITLE, _PERIOD_INPUTS)
-REVIEW = Report("review", "report", REVIEW_TITLE, _REVIEW_INPUTS)
+DAILY = Report(
+    name="daily",
+    kind="day",
+    title=DAILY_TITLE,
+    sheets=(DAILY_SHEET,),
+    inputs=("route_perf_daily", "stage_delay_daily"),
+)
+PERIOD = Report(
+    name="period",
+    kind="week",
+    title=PERIOD_TITLE,
+    sheets=(PERIOD_SHEET,),
+    inputs=("route_perf", "stage_delay"),
+)
+REVIEW = Report(
+    name="review",
+    kind="report",
+    title=REVIEW_TITLE,
+    sheets=(REVIEW_SHEET, DAILY_SHEET, PERIOD_SHEET),
+    inputs=(*DAILY.inputs, *PERIOD.inputs, "action_plan", "all_routes"),
+)
 
 REPORT_CHOICES = {
     "daily": (DAILY,),
     "period": (PERIOD,),
     "review": (REVIEW,),
+    "routes": (DAILY, PERIOD),
     "all": (DAILY, PERIOD, REVIEW),
 }
 CONVERT_CHOICES = {"no": (CSV,), "yes": (WORKBOOK,), "both": (CSV, WORKBOOK)}
@@ -76,9 +105,15 @@ class Settings:
         """The reports to make."""
         return REPORT_CHOICES[self.report]
 
+    @property
+    def roles(self) -> list[Role]:
+        """The kinds of export that those reports need."""
+        needed = {name.removesuffix(DAILY_SUFFIX) for r in self.reports for name in r.inputs}
+        return [role for name, role in self.layout.roles.items() if name in needed]
+
     @property
     def sources(self) -> tuple[str, ...]:
-        """The file formats to make them from."""
+        """The file formats to read them from."""
         return CONVERT_CHOICES[self.convert]
 
 

@@ -23,7 +23,8 @@ def clearance_odds(
 
     The daily export supplies the labels and nothing else.
     """
-    routes = flag_members(_features(plan, perf, delay), still_listed(daily_perf), ["route"], "listed")
+    features = _features(plan, perf, delay)
+    routes = flag_members(features, still_listed(daily_perf), ["route"], "listed")
     cleared = ~F.col("listed")
     labelled = routes.withColumn("label", cleared.cast("double"))
     scored = predict_out_of_fold(labelled, F.col("route"), _logistic_regression)

@@ -20,7 +20,8 @@ def predict_out_of_fold(rows: DataFrame, fold_by: Column, learn_and_score: Learn
 
     Rows that are equal in ``fold_by`` share a fold, so copies cannot give each other away.
     """
-    rows = checkpoint(rows.withColumn("fold", F.pmod(F.xxhash64(fold_by), F.lit(FOLDS)).cast("int")))
+    fold_no = F.pmod(F.xxhash64(fold_by), F.lit(FOLDS)).cast("int")
+    rows = checkpoint(rows.withColumn("fold", fold_no))
     labelled = rows.filter(F.col("label").isNotNull())
     sizes = labelled.groupBy("fold", "label").count().collect()
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelclock.operators.joins import skew_safe_join
-from parcelclock.operators.route_days import ROUTE_DAY, plausible_rates
+from parcelclock.operators.route_days import ROUTE_DAY, latest_per_key, plausible_rates
 from parcelclock.runtime import checkpoint, with_totals
 
 _CITIES = ("origin_city", "dest_city")
@@ -21,17 +21,22 @@ _RATE_WITHOUT_HISTORY = 100.0
 
 def backtest(current_perf: DataFrame, days: int = 7) -> DataFrame:
     """Forecast the last ``days`` from all earlier ones: ``route, dt, actual_pct, forecast_pct``."""
-    rates, totals = with_totals(
-        checkpoint,
-        plausible_rates(current_perf).select(*ROUTE_DAY, *_CITIES, "attainment_pct"),
-        last_day=F.max(F.unix_date("dt")),
-    )
-    held_out = F.unix_date("dt") > (totals["last_day"] or 0) - days
+    rates, last_day = _history(current_perf)
+    held_out = F.unix_date("dt") > last_day - days
     wanted = rates.filter(held_out).withColumnRenamed("attainment_pct", "actual_pct")
     forecasts = forecast_rates(rates.filter(~held_out), wanted)
     return forecasts.select(*ROUTE_DAY, "actual_pct", "forecast_pct")
 
 
+def outlook(current_perf: DataFrame, days: int = 7) -> DataFrame:
+    """Forecast every known route for the ``days`` after the last: ``route, dt, forecast_pct``."""
+    rates, last_day = _history(current_perf)
+    routes = latest_per_key(rates, ["route"], "dt").select("route", *_CITIES)
+    first, last = (F.date_from_unix_date(F.lit(last_day + ahead)) for ahead in (1, days))
+    wanted = routes.withColumn("dt", F.explode(F.sequence(first, last)))
+    return forecast_rates(rates, wanted).select(*ROUTE_DAY, "forecast_pct")
+
+
 def forecast_rates(history: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add ``forecast_pct`` to ``wanted``: routes with their cities, on dates after ``history``."""
     routes, network = with_totals(
@@ -56,6 +61,13 @@ def forecast_rates(history: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.select(*wanted.columns, in_range.alias("forecast_pct"))
 
 
+def _history(current_perf: DataFrame) -> tuple[DataFrame, int]:
+    """The plausible rates, and their last date in days since 1970."""
+    rates = plausible_rates(current_perf).select(*ROUTE_DAY, *_CITIES, "attainment_pct")
+    rates, totals = with_totals(checkpoint, rates, last_day=F.max(F.unix_date("dt")))
+    return rates, totals["last_day"] or 0
+
+
 def _route_summaries(history: DataFrame) -> DataFrame:
     """Each route's level and latest deviation, and sums that tell how deviations carry over."""
     route = Window.partitionBy("route")

@@ -17,6 +17,11 @@ def attainment_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.backtest(Tables(spark, data_dir).current("route_perf"))
 
 
+def attainment_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast every route's on-time rate for the seven days after the period ends."""
+    return forecast.outlook(Tables(spark, data_dir).current("route_perf"))
+
+
 def clearance_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict from the period's history which reported routes the next export will not list."""
     tables = Tables(spark, data_dir)

@@ -59,6 +59,16 @@ def left_join_copies(
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
+def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys occur in ``others``, null keys included.
+
+    If ``others`` is a stored table, Spark knows its size beforehand and spares ``rows`` the
+    shuffle whenever that size allows a broadcast.
+    """
+    wanted = others.select(*keys).distinct()
+    return skew_safe_join(rows, wanted, keys, "left_semi", nulls_match=True)
+
+
 def flag_members(rows: DataFrame, members: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add the boolean column ``flag``: whether the row's keys occur in ``members``."""
     marked = members.select(*keys).distinct().withColumn(flag, F.lit(True))

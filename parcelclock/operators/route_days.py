@@ -12,16 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelclock.functions.dates import read_date
+from parcelclock.functions.evaluation import computed_once
+from parcelclock.operators.joins import matching
 
 ROUTE_DAY = ["route", "dt"]
 
 
 def with_date(rows: DataFrame) -> DataFrame:
     """Read the text in ``dt`` as a date, null if unreadable, and keep the text as ``dt_text``."""
-    # Spark copies a plain expression into every filter on it. The output of a generator is not
-    # copied, so each text is parsed once.
-    parsed_once = F.explode(F.array(read_date(F.col("dt"))))
-    return rows.withColumns({"dt_text": F.col("dt"), "dt": parsed_once})
+    return rows.withColumns({"dt_text": F.col("dt"), "dt": computed_once(read_date(F.col("dt")))})
 
 
 def readable_or_undated(rows: DataFrame) -> DataFrame:
@@ -45,6 +44,11 @@ def current_rows(rows: DataFrame) -> DataFrame:
     return latest_per_key(route_day_rows(rows), ROUTE_DAY)
 
 
+def current_rows_for(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``current_rows`` of only the route-days in ``wanted``, which are picked out first."""
+    return latest_per_key(matching(route_day_rows(rows), wanted, ROUTE_DAY), ROUTE_DAY)
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str = "row_no") -> DataFrame:
     """For each key, the whole row with the highest value in the unique column ``order``."""
     values = [name for name in rows.columns if name not in keys]

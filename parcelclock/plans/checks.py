@@ -19,7 +19,7 @@ from parcelclock.functions.stages import (
 from parcelclock.layout import LAGGING_GAP, STAGE_QUANTITIES, STAGES
 from parcelclock.operators.fuzzy import nearest_texts
 from parcelclock.operators.joins import skew_safe_join
-from parcelclock.operators.route_days import ROUTE_DAY
+from parcelclock.operators.route_days import ROUTE_DAY, current_rows_for
 from parcelclock.runtime import checkpoint, store
 
 
@@ -40,11 +40,13 @@ def keyword_counts(plan: DataFrame) -> DataFrame:
 
 
 def discrepancies(
-    plan: DataFrame, current_perf: DataFrame, current_delay: DataFrame, gap_tolerance: float = 0.05
+    plan: DataFrame, perf: DataFrame, delay: DataFrame, gap_tolerance: float = 0.05
 ) -> DataFrame:
     """Each reported count that is not the measured one, and each gap beyond the tolerance."""
-    gaps = current_perf.select(*ROUTE_DAY, "gap_pct")
-    counts = current_delay.select(*ROUTE_DAY, "missed_qty", *STAGE_QUANTITIES)
+    figures = ("reported_missed_qty", "reported_delay_qty", "reported_gap")
+    plan = store(plan.select("row_no", "province", *ROUTE_DAY, "stage", *figures))
+    gaps = current_rows_for(perf, plan).select(*ROUTE_DAY, "gap_pct")
+    counts = current_rows_for(delay, plan).select(*ROUTE_DAY, "missed_qty", *STAGE_QUANTITIES)
     rows = skew_safe_join(skew_safe_join(plan, gaps, ROUTE_DAY, "left"), counts, ROUTE_DAY, "left")
     measures = {
         "missed_qty": (F.col("reported_missed_qty"), F.col("missed_qty"), 0),
@@ -67,14 +69,16 @@ def discrepancies(
     )
 
 
-def blame_matrix(plan: DataFrame, current_delay: DataFrame) -> DataFrame:
+def blame_matrix(plan: DataFrame, delay: DataFrame) -> DataFrame:
     """Per province, how the rows that blame a stage spread over the stages really dominant."""
-    causes = current_delay.select(*ROUTE_DAY, or_no_stage(dominant_stage()).alias("measured_stage"))
+    named = or_no_stage(F.col("stage")).alias("named_stage")
+    measured = or_no_stage(dominant_stage()).alias("measured_stage")
+    blames = store(plan.groupBy("province", *ROUTE_DAY, named).count())
     same_blame = F.sum("plan_rows").over(Window.partitionBy("province", "named_stage"))
     return (
-        skew_safe_join(plan, causes, ROUTE_DAY)
-        .groupBy("province", or_no_stage(F.col("stage")).alias("named_stage"), "measured_stage")
-        .agg(F.count("*").alias("plan_rows"))
+        blames.join(current_rows_for(delay, blames), ROUTE_DAY)
+        .groupBy("province", "named_stage", measured)
+        .agg(F.sum("count").alias("plan_rows"))
         .withColumn("share", F.col("plan_rows") / same_blame)
     )
 

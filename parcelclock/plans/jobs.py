@@ -30,14 +30,14 @@ def reported_figure_discrepancies(spark: SparkSession, data_dir: str) -> DataFra
     """List the figures that provinces reported differently from what was measured."""
     tables = Tables(spark, data_dir)
     return checks.discrepancies(
-        _filled(tables), tables.current("route_perf"), tables.current("stage_delay")
+        _filled(tables), tables.read("route_perf"), tables.read("stage_delay")
     )
 
 
 def named_versus_measured_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-tabulate the stage that each province blamed against the one that caused most delay."""
     tables = Tables(spark, data_dir)
-    return checks.blame_matrix(_filled(tables), tables.current("stage_delay"))
+    return checks.blame_matrix(_filled(tables), tables.read("stage_delay"))
 
 
 def unreported_problem_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def province_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress.scorecard(
         _filled(tables),
         tables.read("route_perf"),
-        tables.current("stage_delay"),
+        tables.read("stage_delay"),
         tables.read("route_perf_daily"),
     )
 

@@ -9,11 +9,12 @@ from parcelclock.functions.stages import of_stage, quantity_of
 from parcelclock.operators.joins import flag_members, skew_safe_join
 from parcelclock.operators.route_days import (
     ROUTE_DAY,
+    current_rows_for,
     dates_of,
     readable_or_undated,
     route_day_rows,
 )
-from parcelclock.runtime import checkpoint
+from parcelclock.runtime import checkpoint, store
 
 
 def with_deadline(plan: DataFrame) -> DataFrame:
@@ -27,15 +28,16 @@ def still_listed(daily_perf: DataFrame) -> DataFrame:
 
 
 def scorecard(
-    plan: DataFrame, perf: DataFrame, current_delay: DataFrame, daily_perf: DataFrame
+    plan: DataFrame, perf: DataFrame, delay: DataFrame, daily_perf: DataFrame
 ) -> DataFrame:
     """Per province: its rows and problems, how many the data confirm, and its cleared routes."""
-    entries = plan.groupBy("province", *ROUTE_DAY).agg(F.count("*").alias("plan_rows"))
-    measured = route_day_rows(perf).select(*ROUTE_DAY, F.lit(True).alias("measured")).distinct()
+    entries = store(plan.groupBy("province", *ROUTE_DAY).agg(F.count("*").alias("plan_rows")))
+    measured = current_rows_for(perf, entries).select(*ROUTE_DAY, F.lit(True).alias("measured"))
+    missed = current_rows_for(delay, entries).select(*ROUTE_DAY, "missed_qty")
     has_route = F.col("route").isNotNull()
     routes = (
         entries.join(measured, ROUTE_DAY, "left")
-        .join(current_delay.select(*ROUTE_DAY, "missed_qty"), ROUTE_DAY, "left")
+        .join(missed, ROUTE_DAY, "left")
         .groupBy("province", "route")
         .agg(
             F.sum("plan_rows").alias("plan_rows"),

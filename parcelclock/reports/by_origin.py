@@ -1,6 +1,6 @@
 """The period report as workbooks, one set for each pickup city."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelclock.errors import SettingsError
@@ -10,10 +10,13 @@ from parcelclock.functions.paths import unique_name
 from parcelclock.layout import STANDARD_LAYOUT, names
 from parcelclock.operators.ordering import POSITION, number_lines
 from parcelclock.reports import routes
+from parcelclock.sinks import xlsx
+from parcelclock.sinks.sheets import Bundles
 from parcelclock.sinks.workbooks import read_back, write_workbooks
-from parcelclock.sinks.xlsx import cell_text
 from parcelclock.sources.xlsx import MAX_SHEET_ROWS
 
+_BOOK = ("origin_city", "workbook_no")
+
 
 def write_origin_workbooks(period: DataFrame, folder: str, sheet_rows: int) -> DataFrame:
     """Write each city's rows, in report order, into as many workbooks as they need.
@@ -31,29 +34,16 @@ def write_origin_workbooks(period: DataFrame, folder: str, sheet_rows: int) -> D
             POSITION: F.col("line_no"),
         }
     )
-    last_book = F.ceil(F.col("count") / data_rows).cast("int")
-    books = (
-        ordered.groupBy("origin_city")
-        .count()
-        .select("origin_city", F.explode(F.sequence(F.lit(1), last_book)).alias("workbook_no"))
-    )
     name = F.concat_ws("-", unique_name(F.col("origin_city")), "workbook_no")
     path = F.concat(F.lit(f"{folder}/"), name, F.lit(".xlsx"))
-    return write_workbooks([routes.period_sheet(lines)], books, path)
+    return write_workbooks(Bundles([routes.period_sheet(lines)], _BOOK), path)
 
 
 def summarise_workbooks(books: DataFrame) -> DataFrame:
     """Open the written workbooks again and total what each of them really holds."""
     columns = names(STANDARD_LAYOUT.report_fields)
-
-    def text_of(name: str) -> Column:
-        return cell_text(F.get("cells", columns.index(name))).alias(name)
-
-    figures = (
-        read_back(books)
-        .select(*books.columns, text_of("dt"), text_of("missed_qty"))
-        .withColumns({"dt": read_date(F.col("dt")), "missed_qty": read_count(F.col("missed_qty"))})
-    )
+    dt, missed = (xlsx.cell(F.col("xml"), columns.index(name)) for name in ("dt", "missed_qty"))
+    figures = read_back(books).withColumns({"dt": read_date(dt), "missed_qty": read_count(missed)})
     summary = {
         "data_rows": F.count("*"),
         "first_dt": F.min("dt"),
@@ -63,5 +53,5 @@ def summarise_workbooks(books: DataFrame) -> DataFrame:
     return (
         figures.groupBy(*books.columns)
         .agg(*(value.alias(name) for name, value in summary.items()))
-        .select("origin_city", "workbook_no", *summary, "workbook_path")
+        .select(*_BOOK, *summary, "workbook_path")
     )

@@ -7,7 +7,7 @@ a report repeats multiplies the plan's rows, and null routes match each other.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelclock.functions.numbers import (
@@ -18,11 +18,11 @@ from parcelclock.functions.numbers import (
 )
 from parcelclock.functions.stages import of_stage, share_points, stage_total
 from parcelclock.layout import CLEARED, REVIEW_SHEET, STANDARD_LAYOUT, Layout
-from parcelclock.operators.joins import has_hot_key, left_join_copies, skew_safe_join
+from parcelclock.operators.joins import has_hot_key, left_join_copies, matching, skew_safe_join
 from parcelclock.operators.ordering import in_order
 from parcelclock.operators.route_days import first_known
 from parcelclock.reports.routes import SOURCE_ORDER
-from parcelclock.runtime import checkpoint, run_together
+from parcelclock.runtime import run_together, store
 from parcelclock.sinks.sheets import Sheet
 
 BASIS_POINTS = 10_000
@@ -85,8 +85,8 @@ def review_sheet(
     rows = _add_follow_up(_add_verified(plan, period_matches, layout), daily_matches, layout)
     rows = compare_with_network(rows, network, scope)
     ordered = in_order(rows, [*scope, "row_no", "verified_order", "review_order", "network_order"])
-    shown = ordered.withColumn("reported_gap", percent_text(read_number(F.col("reported_gap")) * 100))
-    return Sheet(REVIEW_SHEET, layout.review_fields, shown)
+    gap = percent_text(read_number(F.col("reported_gap")) * 100)
+    return Sheet(REVIEW_SHEET, layout.review_fields, ordered.withColumn("reported_gap", gap))
 
 
 def unreadable_gaps(plan: DataFrame) -> DataFrame:
@@ -102,8 +102,7 @@ def _find_matches(
     figures = report.select(
         *keys, F.struct(*SOURCE_ORDER).alias("_order"), "gap_pct", "missed_qty", *quantities
     )
-    asked = plan.select(*keys).distinct()
-    wanted = checkpoint(skew_safe_join(figures, asked, keys, "left_semi", nulls_match=True))
+    wanted = store(matching(figures, plan, keys))
     order = F.col("_order")
     firsts = wanted.groupBy(*keys).agg(
         F.min_by(F.array(*quantities), order).alias("_first_row"),
@@ -146,5 +145,5 @@ def _add_figures(plan: DataFrame, matches: _Matches, prefix: str, layout: Layout
         left_join_copies(plan, matches.rows, matches.keys, hot_right=matches.hot)
         .withColumn("_blamed", blamed)
         .withColumn("_share", share)
-        .select(*plan.columns, *(value.alias(f"{prefix}_{name}") for name, value in figures.items()))
+        .select(*plan.columns, *(figures[name].alias(f"{prefix}_{name}") for name in figures))
     )

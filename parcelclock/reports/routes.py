@@ -5,54 +5,75 @@ until ``render`` turns rates and shares into percent text. Columns named in ``sc
 independent runs, such as the folders of different desks: rows never match across them.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelclock.functions.numbers import percent_text
 from parcelclock.functions.stages import share_points, stage_total
 from parcelclock.layout import DAILY_SHEET, PERIOD_SHEET, STANDARD_LAYOUT, Layout, names
-from parcelclock.operators.joins import has_hot_key, left_join_copies, skew_safe_join
+from parcelclock.operators.joins import flag_members, has_hot_key, left_join_copies, matching
 from parcelclock.operators.ordering import in_order
-from parcelclock.operators.route_days import dated, dates_of, readable_or_undated
+from parcelclock.operators.route_days import ROUTE_DAY, dated, dates_of, readable_or_undated
 from parcelclock.sinks.sheets import Sheet
 
 SOURCE_ORDER = ("row_no", "delay_row_no")
 
 
-def daily_rows(
-    perf: DataFrame, delay: DataFrame, layout: Layout = STANDARD_LAYOUT, scope: Sequence[str] = ()
-) -> DataFrame:
+def daily_rows(perf: DataFrame, delay: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """Each performance row with every delay row of its date and route, or once without any.
 
     Rows with an unreadable date are left out. Null dates match each other, as do null routes.
     """
-    return _pair(readable_or_undated(perf), delay, readable_or_undated, layout, scope)
+    hot = has_hot_key(delay, ["route"])
+    return _pair(readable_or_undated(perf), readable_or_undated(delay), layout, hot=hot)
 
 
 def period_rows(
-    perf: DataFrame, delay: DataFrame, layout: Layout = STANDARD_LAYOUT, scope: Sequence[str] = ()
+    perf: DataFrame,
+    delay: DataFrame,
+    layout: Layout = STANDARD_LAYOUT,
+    only: DataFrame | None = None,
 ) -> DataFrame:
-    """Like ``daily_rows``, but only for the readable dates that occur in both inputs."""
-    delay_dates = dates_of(delay, scope)
-    if not scope:
-        delay_dates = F.broadcast(delay_dates)  # At most one row per calendar day.
-    covered = skew_safe_join(dated(perf), delay_dates, [*scope, "dt"], "left_semi")
-    return _pair(covered, delay, dated, layout, scope)
+    """Like ``daily_rows``, but only for the readable dates that occur in both inputs.
+
+    With ``only``, just the rows for that table's dates and routes are made.
+    """
+    delay_dates = F.broadcast(dates_of(delay))  # At most one row per calendar day.
+    sides = [dated(perf).join(delay_dates, "dt", "left_semi"), dated(delay)]
+    if only is not None:
+        sides = [matching(side, only, ROUTE_DAY) for side in sides]
+    return _pair(*sides, layout, hot=has_hot_key(delay, ["route"]))
+
+
+def both_reports(
+    perf: DataFrame, delay: DataFrame, layout: Layout, scope: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The ordered daily and period rows of inputs with a ``horizon``, from one join and sort."""
+    scope = [*scope, "horizon"]
+    is_period = F.col("horizon") == "period"
+    flagged = flag_members(
+        readable_or_undated(perf), dates_of(delay, scope), [*scope, "dt"], "covered"
+    )
+    accepted = flagged.filter(F.col("covered") | ~is_period)
+    hot = has_hot_key(delay, [*scope, "route"])
+    rows = _pair(accepted, readable_or_undated(delay), layout, scope, hot=hot)
+    ordered = in_order(rows, [*scope, *_by_date_and_route(is_period), *SOURCE_ORDER])
+    return ordered.filter(~is_period), ordered.filter(is_period)
 
 
 def render(rows: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """Add each stage's share of the row's delays, and show shares and rates as percent text."""
     whole = stage_total(layout.stages)
-    points = {field.name: F.col(field.name) for field in layout.perf_fields if field.dtype == "double"}
+    points = {f.name: F.col(f.name) for f in layout.perf_fields if f.dtype == "double"}
     points |= {stage.share: share_points(F.col(stage.qty), whole) for stage in layout.stages}
     return rows.withColumns({name: percent_text(value) for name, value in points.items()})
 
 
-def in_daily_order(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def in_daily_order(rows: DataFrame) -> DataFrame:
     """``daily_rows`` sorted as the exports list them."""
-    return in_order(rows, [*scope, *SOURCE_ORDER])
+    return in_order(rows, SOURCE_ORDER)
 
 
 def in_period_order(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -61,25 +82,24 @@ def in_period_order(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def daily_sheet(ordered: DataFrame, layout: Layout = STANDARD_LAYOUT) -> Sheet:
-    """The result of ``in_daily_order``, ready to be written."""
+    """Ordered daily rows, ready to be written."""
     return Sheet(DAILY_SHEET, layout.report_fields, render(ordered, layout))
 
 
 def period_sheet(ordered: DataFrame, layout: Layout = STANDARD_LAYOUT) -> Sheet:
-    """The result of ``in_period_order``, ready to be written."""
+    """Ordered period rows, ready to be written."""
     return Sheet(PERIOD_SHEET, layout.report_fields, render(ordered, layout))
 
 
+def _by_date_and_route(applies: Column) -> list[Column]:
+    return [F.when(applies, F.col(name)).asc_nulls_last() for name in ("dt", "route")]
+
+
 def _pair(
-    dated_perf: DataFrame,
-    delay: DataFrame,
-    read_dates: Callable[[DataFrame], DataFrame],
-    layout: Layout,
-    scope: Sequence[str],
+    perf: DataFrame, delay: DataFrame, layout: Layout, scope: Sequence[str] = (), *, hot: bool
 ) -> DataFrame:
-    left = dated_perf.select(*scope, "row_no", *names(layout.perf_fields))
-    right = read_dates(delay).select(
+    left = perf.select(*scope, "row_no", *names(layout.perf_fields))
+    right = delay.select(
         *scope, F.col("row_no").alias("delay_row_no"), *names(layout.roles["stage_delay"].fields)
     )
-    hot_right = has_hot_key(delay, [*scope, "route"])
-    return left_join_copies(left, right, [*scope, "dt", "route"], hot_right=hot_right)
+    return left_join_copies(left, right, [*scope, "dt", "route"], hot_right=hot)

@@ -5,8 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
@@ -14,6 +15,7 @@ from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from parcelclock.errors import SettingsError
+from parcelclock.storage import Storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -28,6 +30,7 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_OWN_FOLDER = f"parcelclock-{uuid.uuid4().hex}"
 _checkpoint_lock = threading.Lock()
 
 
@@ -44,26 +47,34 @@ def shared_folder(spark: SparkSession) -> str:
     as long as the process.
     """
     context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None)
     with _checkpoint_lock:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-        if not folder:
-            if not context.master.startswith("local"):
-                raise SettingsError(f"set {CHECKPOINT_SETTING} to a folder that executors share")
-            folder = _temporary_folder().name
         if not context.getCheckpointDir():
-            context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+            if not folder and not context.master.startswith("local"):
+                raise SettingsError(f"set {CHECKPOINT_SETTING} to a folder that executors share")
+            context.setCheckpointDir(folder or _temporary_folder().name)
+    return (folder or context.getCheckpointDir()).rstrip("/")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{_OWN_FOLDER}/{label}-{uuid.uuid4().hex}"
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove the folder that this process made for its intermediate tables, and nothing else.
+
+    DataFrames that jobs have returned may still read from it, so call this last.
+    """
+    storage = Storage(spark, shared_folder(spark))
+    storage.remove(f"{storage.root}/{_OWN_FOLDER}")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, keeping its partitions and their order."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Without fresh column ids, the optimizer can fail on a join of the result with its origin.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -78,6 +89,16 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def stored_for_now(rows: DataFrame) -> Iterator[DataFrame]:
+    """``store`` for the length of a block, so that a long-running stream leaves nothing behind."""
+    path = scratch_path(rows.sparkSession, "batch")
+    try:
+        yield store(rows, path)
+    finally:
+        Storage(rows.sparkSession, path).remove(path)
+
+
 def with_totals(
     save: Callable[[DataFrame], DataFrame], rows: DataFrame, **totals: Column
 ) -> tuple[DataFrame, dict[str, Any]]:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
-from functools import partial, reduce
-from itertools import groupby
+from functools import partial
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,33 +18,24 @@ from parcelclock.layout import headers, names
 from parcelclock.operators.ordering import POSITION
 from parcelclock.runtime import task_count
 from parcelclock.sinks import xlsx
-from parcelclock.sinks.sheets import Sheet
+from parcelclock.sinks.sheets import Bundles
 from parcelclock.sources.xlsx import MAX_SHEET_ROWS
 from parcelclock.storage import create_in_task, open_in_task
 
 
-def check_sheet_sizes(sheets: Sequence[Sheet], keys: Sequence[str]) -> None:
-    """Raise a ``SheetTooLargeError`` if the rows of some value of ``keys`` overfill a sheet."""
-    titled = (sheet.rows.select(*keys, F.lit(sheet.title).alias("title")) for sheet in sheets)
-    sizes = reduce(DataFrame.union, titled).groupBy(*keys, "title").count()
-    too_large = sizes.filter(F.col("count") >= MAX_SHEET_ROWS).first()
-    if too_large:
-        *book, title, data_rows = too_large
-        raise SheetTooLargeError(
-            f"the sheet {title} of {', '.join(map(str, book))} would have {data_rows + 1:,} rows, "
-            f"but a sheet holds {MAX_SHEET_ROWS:,}; write it as CSV instead"
-        )
+def write_workbooks(bundles: Bundles, path: Column) -> DataFrame:
+    """Write each bundle as a workbook, and return the bundles' keys with their ``workbook_path``.
 
-
-def write_workbooks(sheets: Sequence[Sheet], books: DataFrame, path: Column) -> DataFrame:
-    """Write a workbook for each row of ``books``, holding the rows of ``sheets`` with its values.
-
-    The sheets must have the columns of ``books`` and pass ``check_sheet_sizes``, and ``path`` must
-    give a distinct qualified path from those columns. A sheet without rows keeps its header.
-    Returns ``books`` with their ``workbook_path``.
+    ``path`` must make a distinct qualified path from the keys. If any sheet would be too long,
+    a ``SheetTooLargeError`` is raised before anything is written.
     """
-    keys = books.columns
-    lines = books.withColumn("sheet_no", F.explode(F.lit(list(range(len(sheets))))))
+    _check_sizes(bundles)
+    keys, sheets = bundles.keys, bundles.sheets
+    titles = F.lit([sheet.title for sheet in sheets])
+    sheet_no = (F.array_position(titles, F.col("sheet")) - 1).alias("sheet_no")
+
+    # A line without a position sorts before a sheet's rows and tells the writer where they go.
+    lines = bundles.contents.select(*keys, sheet_no, path.alias("workbook_path"))
     xml = F.when(F.col(POSITION).isNull(), "")
     for number, sheet in enumerate(sheets):
         values = F.struct(*names(sheet.fields)).alias(f"values_{number}")
@@ -53,26 +45,34 @@ def write_workbooks(sheets: Sequence[Sheet], books: DataFrame, path: Column) ->
         xml = xml.when(F.col("sheet_no") == number, rendered)
     pack = partial(_pack, tabs=[(sheet.title, headers(sheet.fields)) for sheet in sheets])
     (
-        lines.repartition(task_count(books.sparkSession), *keys)
+        lines.repartition(task_count(lines.sparkSession), *keys)
         .sortWithinPartitions(*keys, "sheet_no", POSITION)
-        .select(path.alias("workbook_path"), "sheet_no", xml.alias("xml"))
+        .select("workbook_path", "sheet_no", xml.alias("xml"))
         .mapInArrow(pack, "workbook_path string")
-        .count()
+        .write.save(format="noop", mode="append")
     )
-    return books.withColumn("workbook_path", path)
+    return bundles.contents.select(*keys).distinct().withColumn("workbook_path", path)
 
 
 def read_back(books: DataFrame) -> DataFrame:
-    """The data rows of written workbooks: the columns of ``books`` and ``sheet, line_no, cells``.
+    """The data rows of written workbooks: the columns of ``books`` and ``sheet, line_no, xml``.
 
-    ``line_no`` counts from 1 below each header, and ``xlsx.cell_text`` decodes one of ``cells``.
+    ``line_no`` counts from 1 below each header; ``xlsx.cells`` and ``xlsx.cell`` decode ``xml``.
     """
     schema = books.schema.toNullable().add("sheet", "string").add("line_no", "long")
-    rows = books.repartition(task_count(books.sparkSession)).mapInArrow(
-        _unpack, schema.add("xml", "string")
+    spread_books = books.repartition(task_count(books.sparkSession), "workbook_path")
+    rows = spread_books.mapInArrow(_unpack, schema.add("xml", "string"))
+    return rows.filter(F.col("line_no") > 0)
+
+
+def _check_sizes(bundles: Bundles) -> None:
+    if bundles.most_rows < MAX_SHEET_ROWS:
+        return
+    *book, title, rows = bundles.contents.filter(F.col("data_rows") == bundles.most_rows).first()
+    raise SheetTooLargeError(
+        f"the sheet {title} of {', '.join(map(str, book))} would have {rows + 1:,} rows, "
+        f"but a sheet holds {MAX_SHEET_ROWS:,}; write it as CSV instead"
     )
-    data_rows = rows.filter(F.col("line_no") > 0)
-    return data_rows.withColumn("cells", xlsx.split_cells(F.col("xml"))).drop("xml")
 
 
 def _pack(
@@ -87,13 +87,14 @@ def _pack(
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, int, pa.Array]]:
     """Each run of rows that a batch holds for one sheet of one workbook."""
+    place = None
     for batch in batches:
         paths, sheet_numbers, xml = batch.columns
-        start = 0
-        for key, run in groupby(zip(paths.to_pylist(), sheet_numbers.to_pylist(), strict=True)):
-            length = sum(1 for _ in run)
-            yield *key, xml.slice(start, length).cast(pa.string())
-            start += length
+        openings = pc.indices_nonzero(paths.is_valid()).to_pylist()
+        for start, end in pairwise(sorted({0, *openings, len(batch)})):
+            if paths[start].is_valid:
+                place = paths[start].as_py(), sheet_numbers[start].as_py()
+            yield *place, xml[start:end].cast(pa.string())
 
 
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,9 +102,10 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for index, path in enumerate(books["workbook_path"].to_pylist()):
             with open_in_task(path) as source:
                 for title, first, rows in xlsx.unpack_rows(source):
+                    line_numbers = pa.array(range(first, first + len(rows)), "int64")
                     yield (
                         books.take(pa.repeat(index, len(rows)))
                         .append_column("sheet", pa.repeat(title, len(rows)))
-                        .append_column("line_no", pa.array(range(first, first + len(rows)), "int64"))
-                        .append_column("xml", pa.array(rows, "string"))
+                        .append_column("line_no", line_numbers)
+                        .append_column("xml", rows)
                     )

@@ -6,7 +6,6 @@ of the zip archive, in chunks, so that no sheet is ever held in memory.
 
 from __future__ import annotations
 
-import io
 import re
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
@@ -43,7 +42,7 @@ _SHEET_START = (
 _TEXT_CELL = ('<c t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>")
 _NUMBER_CELL = ("<c><v>", "</v></c>")
 _DATE_CELL = ('<c s="1"><v>', "</v></c>")
-_CHUNK_CHARACTERS = 4 << 20
+_CHUNK_BYTES = 1 << 20
 
 # Workbooks write characters that XML cannot hold as _xHHHH_, and so must escape look-alikes.
 _NOT_XML = r"\x00-\x08\x0b-\x1f\ufffe\uffff"
@@ -53,23 +52,19 @@ _MAY_NEED_ESCAPES = r"[\x00-\x08\x0b-\x1f\x{fffe}\x{ffff}]|_x"  # A fast first l
 
 def row_xml(row: Column, fields: Sequence[Field]) -> Column:
     """A sheet row from a struct of ``fields``. Counts and dates become real numbers and dates."""
-    cells = [F.coalesce(_cell_xml(row[f.name], f.dtype), F.lit("<c></c>")) for f in fields]
-    return F.concat(F.lit("<row>"), *cells, F.lit("</row>"))
+    pieces = [F.coalesce(_cell_xml(row[f.name], f.dtype), F.lit("<c></c>")) for f in fields]
+    return F.concat(F.lit("<row>"), *pieces, F.lit("</row>"))
 
 
-def split_cells(xml: Column) -> Column:
-    """The XML of each cell in a row that ``row_xml`` made."""
+def cells(xml: Column) -> Column:
+    """The cell texts of a row that ``row_xml`` made: dates as ``yyyy-MM-dd``, blanks empty."""
     pieces = F.split(xml, "</c>")
-    return F.slice(pieces, 1, F.size(pieces) - 1)
+    return F.transform(F.slice(pieces, 1, F.size(pieces) - 1), _cell_text)
 
 
-def cell_text(cell: Column) -> Column:
-    """The text of one of ``split_cells``: a date as ``yyyy-MM-dd``, and empty if blank."""
-    value = text = F.regexp_extract(cell, ">([^<]*+)</[tv]>", 1)
-    for character in "<>&":
-        text = F.replace(text, F.lit(escape(character)), F.lit(character))
-    date = F.date_add(F.lit(EPOCH_1900.date()), value.try_cast("int")).cast("string")
-    return F.when(cell.contains(_DATE_CELL[0]), date).otherwise(text)
+def cell(xml: Column, index: int) -> Column:
+    """One of ``cells``, counted from 0, without decoding the others."""
+    return _cell_text(F.substring_index(F.substring_index(xml, "</c>", index + 1), "</c>", -1))
 
 
 class WorkbookWriter:
@@ -100,32 +95,41 @@ class WorkbookWriter:
         self._archive.close()
 
 
-def unpack_rows(source: BinaryIO) -> Iterator[tuple[str, int, list[str]]]:
+def unpack_rows(source: BinaryIO) -> Iterator[tuple[str, int, pa.Array]]:
     """A written workbook in chunks: the sheet's title, the rows before the chunk, and its rows."""
     archive = zipfile.ZipFile(source)
     for title, part in Workbook(source).sheets.items():
-        rows_before, unfinished = 0, ""
-        with io.TextIOWrapper(archive.open(part), encoding="utf-8", newline="") as xml:
-            while chunk := xml.read(_CHUNK_CHARACTERS):
-                *rows, unfinished = (unfinished + chunk).split("</row>")
-                yield title, rows_before, list(map(unescape_characters, rows))
+        rows_before, unfinished = 0, b""
+        with archive.open(part) as xml:
+            while chunk := xml.read(_CHUNK_BYTES):
+                *rows, unfinished = (unfinished + chunk).split(b"</row>")
+                rows = [unescape_characters(row.decode()) if b"_" in row else row for row in rows]
+                yield title, rows_before, pa.array(rows, "string")
                 rows_before += len(rows)
 
 
 def _cell_xml(value: Column, dtype: str) -> Column:
-    def cell(tags: tuple[str, str], content: Column) -> Column:
+    def tagged(tags: tuple[str, str], content: Column) -> Column:
         return F.concat(F.lit(tags[0]), content, F.lit(tags[1]))
 
     if dtype == "bigint":
-        return cell(_NUMBER_CELL, value)
+        return tagged(_NUMBER_CELL, value)
     if dtype == "date":
         serial = F.datediff(value, F.lit(EPOCH_1900.date()))
-        as_date = F.when(serial > PHANTOM_LEAP_DAY, cell(_DATE_CELL, serial))
-        return as_date.otherwise(cell(_TEXT_CELL, value))
+        as_date = F.when(serial > PHANTOM_LEAP_DAY, tagged(_DATE_CELL, serial))
+        return as_date.otherwise(tagged(_TEXT_CELL, value))
     if dtype != PERCENT_TEXT:
         for character in "&<>":
             value = F.replace(value, F.lit(character), F.lit(escape(character)))
-    return cell(_TEXT_CELL, value)
+    return tagged(_TEXT_CELL, value)
+
+
+def _cell_text(xml: Column) -> Column:
+    value = text = F.regexp_extract(xml, ">([^<]*+)</[tv]>", 1)
+    for character in "<>&":
+        text = F.replace(text, F.lit(escape(character)), F.lit(character))
+    date = F.date_add(F.lit(EPOCH_1900.date()), value.try_cast("int")).cast("string")
+    return F.when(xml.contains(_DATE_CELL[0]), date).otherwise(text)
 
 
 def _sheet_part(index: int) -> str:

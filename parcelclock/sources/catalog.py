@@ -4,7 +4,7 @@ Landed files are rows of ``file_path`` (relative), ``landed_at`` and ``content``
 is one whose last segment, its *kind*, is ``day``, ``week`` or ``report``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelclock.errors import InputError
@@ -14,10 +14,11 @@ from parcelclock.storage import Storage
 JOB_KINDS = ("day", "week", "report")
 CSV = "csv"
 WORKBOOK = "xlsx"
+DAILY_SUFFIX = "_daily"
 
 
 def read_landed_files(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The files below a real folder. Spark skips empty ones and names that start with _ or a dot."""
+    """The files below a real folder, but for empty ones and names that start with _ or a dot."""
     storage = Storage(spark, str(input_dir))
     if not storage.exists(storage.root):
         raise InputError(f"the input folder {input_dir} does not exist")
@@ -62,6 +63,13 @@ def catalog(files: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     return described.filter(F.col("source").isNotNull())
 
 
+def input_name(role: Column) -> Column:
+    """The input that a catalogued file feeds in ``role``. Daily route exports have their own."""
+    by_horizon = [name for name, known in STANDARD_LAYOUT.roles.items() if not known.snapshot]
+    is_daily = role.isin(by_horizon) & (F.col("horizon") == "daily")
+    return F.concat(role, F.when(is_daily, DAILY_SUFFIX).otherwise(""))
+
+
 def csv_files(files: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """The ``catalog`` of the CSV files only."""
     return catalog(files, layout).filter(F.col("source") == CSV)

@@ -12,12 +12,17 @@ from pyspark.sql import functions as F
 
 from parcelclock.functions import csv_text
 from parcelclock.functions.dates import read_date
+from parcelclock.functions.evaluation import computed_once
 from parcelclock.functions.numbers import read_count, read_number
 from parcelclock.layout import Role, headers, names
+from parcelclock.operators.route_days import latest_per_key
+from parcelclock.runtime import store, task_count
 
 FILE_COLUMNS = ("folder", "source", "file_path", "file_name", "role", "horizon")
-_FILE_FACTS = ("problem", "missing_headers", "record_count")
-_READERS = {"string": csv_text.null_if_token, "double": read_number, "bigint": read_count}
+READERS = {"string": csv_text.null_if_token, "double": read_number, "bigint": read_count}
+
+_FILE_FACTS = ("landed_at", "problem", "missing_headers", "record_count")
+_RECORDS_PER_PIECE = 1000
 
 
 def open_exports(files: DataFrame, roles: Sequence[Role]) -> DataFrame:
@@ -26,7 +31,7 @@ def open_exports(files: DataFrame, roles: Sequence[Role]) -> DataFrame:
     An unreadable file has neither, and ``problem`` tells why. Null ``content`` stands for a
     workbook that could not be converted.
     """
-    lines = F.col("lines")
+    text, lines = csv_text.utf8_text(F.col("content")), F.col("lines")
     title_records = _by_role(roles, lambda role: role.title_records, "int")
     needed = _by_role(roles, lambda role: headers(role.fields), "array<string>")
     problem = (
@@ -39,10 +44,11 @@ def open_exports(files: DataFrame, roles: Sequence[Role]) -> DataFrame:
     role_names = F.array_intersect("roles", F.lit([role.name for role in roles]))
     return (
         files.withColumn("role", F.explode(role_names))
-        .withColumn("lines", csv_text.split_records(csv_text.utf8_text(F.col("content"))))
+        .withColumn("lines", computed_once(csv_text.split_records(text)))
         .withColumn("problem", problem)
         .select(
             *FILE_COLUMNS,
+            "landed_at",
             "problem",
             F.when(readable, csv_text.split_fields(F.get(lines, title_records))).alias("header"),
             F.when(readable, F.slice(lines, title_records + 2, F.size(lines))).alias("records"),
@@ -66,24 +72,28 @@ class Exports:
     """
 
     lines: DataFrame
+    roles: Sequence[Role]
 
     @classmethod
     def parse(cls, files: DataFrame, roles: Sequence[Role]) -> Exports:
         """Bind the fields of catalogued CSV files, which may be a stream, by exact header text.
 
         Absent columns, missing trailing fields and null tokens give null, and so does text that
-        is no number in a numeric column. Headers are looked up once per file, not per record.
+        is no number in a numeric column. Headers are looked up once per file. Then the records
+        are dealt out to tasks in pieces, so that a huge file does not stay with one of them.
         """
         dtypes = {field.name: field.dtype for role in roles for field in role.fields}
         by_type = {dtype: [n for n in dtypes if dtypes[n] == dtype] for dtype in dtypes.values()}
         positions = {f"{dtype}_at": _positions(group, roles) for dtype, group in by_type.items()}
-        slots = F.concat(F.lit([""]), F.coalesce("records", F.array()))
+        file_and_records = F.concat(F.lit([""]), F.coalesce("records", F.array()))
+        piece = F.floor(F.col("record_no") / _RECORDS_PER_PIECE)
         describes_file = F.col("record_no") == 0
         lines = (
             open_exports(files, roles)
             .withColumns({"width": F.array_size("header"), **positions})
-            .select("*", F.posexplode(slots).alias("record_no", "record"))
-            .withColumn("fields", csv_text.split_fields(F.col("record")))
+            .select("*", F.posexplode(file_and_records).alias("record_no", "record"))
+            .repartition(task_count(files.sparkSession), "file_path", piece)
+            .withColumn("fields", computed_once(csv_text.split_fields(F.col("record"))))
             .withColumns({f"{dtype}_values": _values_of_type(dtype) for dtype in by_type})
             .select(
                 *FILE_COLUMNS,
@@ -93,16 +103,32 @@ class Exports:
                 *(F.get(f"{t}_values", by_type[t].index(n)).alias(n) for n, t in dtypes.items()),
             )
         )
-        return cls(lines)
+        return cls(lines, roles)
+
+    def stored(self) -> Exports:
+        """The same records, parsed now and kept in the shared folder to be read several times."""
+        return Exports(store(self.lines), self.roles)
 
     def files(self) -> DataFrame:
         """One row per file and role, with its problem, missing headers and number of records."""
         return self.lines.filter(F.col("record_no") == 0).select(*FILE_COLUMNS, *_FILE_FACTS)
 
+    def used_files(self) -> DataFrame:
+        """The readable ``files``; of a folder's versions of a snapshot only the last by name."""
+        snapshots = [role.name for role in self.roles if role.snapshot]
+        part = F.when(~F.col("role").isin(snapshots), F.col("file_name"))
+        readable = self.files().filter(F.col("problem").isNull()).withColumn("part", part)
+        newest = latest_per_key(readable, ["folder", "source", "role", "part"], "file_name")
+        return newest.drop("part")
+
+    def accepted(self) -> DataFrame:
+        """The data records of all roles, but for those with more fields than their header."""
+        return self.lines.filter((F.col("record_no") > 0) & ~F.col("overlong"))
+
     def records(self, role: Role) -> DataFrame:
-        """The accepted records of a role. One with more fields than its header is not accepted."""
-        accepted = (F.col("role") == role.name) & (F.col("record_no") > 0) & ~F.col("overlong")
-        return self.lines.filter(accepted).select(*FILE_COLUMNS, "record_no", *names(role.fields))
+        """The ``accepted`` records of one role, with that role's fields."""
+        own = self.accepted().filter(F.col("role") == role.name)
+        return own.select(*FILE_COLUMNS, "record_no", *names(role.fields))
 
     def dated_records(self, role: Role) -> DataFrame:
         """The accepted records as a table for others to use, with the date read from its text."""
@@ -149,4 +175,4 @@ def _positions(columns: Sequence[str], roles: Sequence[Role]) -> Column:
 def _values_of_type(dtype: str) -> Column:
     """A record's values of one type. Code for each column would be too long for the JIT."""
     texts = F.transform(f"{dtype}_at", lambda position: F.get("fields", position))
-    return F.transform(texts, _READERS[dtype])
+    return F.transform(texts, READERS[dtype])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -40,6 +40,15 @@ def stage_workbooks(workbooks: DataFrame, staging_dir: str) -> DataFrame:
     return copies.mapInArrow(convert, copies.schema.toNullable()).drop("copy_path")
 
 
+def as_csv(exports: DataFrame, sources: Collection[str], staging_dir: str) -> DataFrame:
+    """Of a catalog, the CSV files, the staged copies of the workbooks, or both."""
+    landed = exports.filter(F.col("source") == CSV)
+    if WORKBOOK not in sources:
+        return landed
+    copies = stage_workbooks(exports.filter(F.col("source") == WORKBOOK), staging_dir)
+    return copies.unionByName(landed) if CSV in sources else copies
+
+
 def staged_rows(copies: DataFrame) -> DataFrame:
     """The ``cells`` of every row of the copies; ``record_no`` is the row's number in its sheet."""
     records = csv_text.split_records(F.col("content").cast("string"))

@@ -15,8 +15,13 @@ MAX_SHEET_ROWS = 1_048_576
 
 # What the zip and XML readers raise on damaged, encrypted or foreign files.
 DAMAGE = (
-    *(zipfile.BadZipFile, zlib.error, EOFError, RuntimeError),
-    *(ElementTree.ParseError, LookupError, ValueError),
+    zipfile.BadZipFile,
+    zlib.error,
+    EOFError,
+    RuntimeError,
+    ElementTree.ParseError,
+    LookupError,
+    ValueError,
 )
 
 # Numbers of the built-in date and time formats, the East Asian ones included.

@@ -49,6 +49,10 @@ class Storage:
         if not self._fs.rename(pending, self._path(path)):
             raise OSError(f"could not create {path}")
 
+    def remove(self, folder: str) -> None:
+        """Delete a folder with all that it holds."""
+        self._fs.delete(self._path(folder), True)
+
 
 @contextmanager
 def create_in_task(path: str) -> Iterator[pa.NativeFile]:

@@ -13,7 +13,7 @@ from parcelclock.plans.filling import fill_plan
 from parcelclock.runtime import store
 from parcelclock.sources.catalog import csv_files
 from parcelclock.sources.exports import Exports
-from parcelclock.streaming import merges, stateful
+from parcelclock.streaming import alerts, episodes, routes, totals
 from parcelclock.streaming.runner import Pace, StreamJob
 
 # Part of the stored layout of the tables that are keyed by route. A bucket has any number of files.
@@ -36,9 +36,9 @@ def stream_route_report(
     """Keep a live route report by pairing performance and delay rows as they arrive."""
     job = StreamJob(spark, "stream_route_report", data_dir, output_dir, pace)
     report = job.table("report", week_start("dt"))
-    halves = merges.report_halves(job.source("route_perf"), job.source("stage_delay"))
-    job.apply(halves, partial(merges.merge_report, report), "append")
-    return merges.read_report(report)
+    halves = routes.report_halves(job.source("route_perf"), job.source("stage_delay"))
+    job.apply(halves, partial(routes.merge_report, report))
+    return routes.read_report(report)
 
 
 def stream_stage_totals(
@@ -46,10 +46,11 @@ def stream_stage_totals(
 ) -> DataFrame:
     """Keep the network's delays per stage over sliding seven-day windows, ignoring resent rows."""
     job = StreamJob(spark, "stream_stage_totals", data_dir, output_dir, pace)
-    totals = job.table("totals", F.year("window_start"))
-    days = stateful.daily_stage_totals(job.source("stage_delay"))
-    job.apply(days, lambda batch: totals.replace(stateful.sliding_totals(batch)), "complete")
-    return totals.read()
+    reports, days = (job.table(name, week_start("dt")) for name in ("reports", "days"))
+    windows = job.table("totals", F.year("window_start"))
+    rows = totals.delay_reports(job.source("stage_delay"))
+    job.apply(rows, partial(totals.merge_stage_totals, reports, days, windows))
+    return windows.read()
 
 
 def stream_origin_impact_board(
@@ -59,8 +60,8 @@ def stream_origin_impact_board(
     job = StreamJob(spark, "stream_origin_impact_board", data_dir, output_dir, pace)
     route_days = job.table("route_days", week_start("dt"))
     board = job.table("board", F.col("week_start"))
-    rows = merges.board_inputs(job.source("route_perf"))
-    job.apply(rows, partial(merges.merge_board, route_days, board), "append")
+    rows = totals.board_inputs(job.source("route_perf"))
+    job.apply(rows, partial(totals.merge_board, route_days, board))
     return board.read()
 
 
@@ -70,8 +71,8 @@ def stream_route_status(
     """Keep one status line per route, which late rows for older dates do not overwrite."""
     job = StreamJob(spark, "stream_route_status", data_dir, output_dir, pace)
     status = job.table("status", _route_bucket())
-    lines = stateful.route_status(job.source("route_perf"))
-    job.apply(lines, partial(status.upsert, keys=["route"]), "update")
+    lines = routes.route_status(job.source("route_perf"))
+    job.apply(lines, partial(status.upsert, keys=["route"]))
     return status.read()
 
 
@@ -80,10 +81,10 @@ def stream_delay_episodes(
 ) -> DataFrame:
     """Group each route's days of heavy misses into episodes, merging those a late row bridges."""
     job = StreamJob(spark, "stream_delay_episodes", data_dir, output_dir, pace)
-    episodes = job.table("episodes", _route_bucket())
-    days = merges.one_day_episodes(job.source("stage_delay"))
-    job.apply(days, partial(episodes.fold, condense=merges.chained), "append")
-    return merges.read_episodes(episodes)
+    table = job.table("episodes", _route_bucket())
+    days = episodes.one_day_episodes(job.source("stage_delay"))
+    job.apply(days, partial(table.fold, condense=episodes.chained))
+    return episodes.read_episodes(table)
 
 
 def stream_relapse_alerts(
@@ -91,8 +92,11 @@ def stream_relapse_alerts(
 ) -> DataFrame:
     """Alert a route's owner, once per date, when it lags again after all its actions were due."""
     job = StreamJob(spark, "stream_relapse_alerts", data_dir, output_dir, pace)
-    deadlines = store(stateful.last_deadlines(fill_plan(job.tables.read("action_plan"))))
-    return job.append(alerts=stateful.relapse_alerts(job.source("route_perf"), deadlines))["alerts"]
+    table = job.table("alerts", week_start("dt"))
+    deadlines = store(alerts.last_deadlines(fill_plan(job.tables.read("action_plan"))))
+    days = alerts.lagging_days(job.source("route_perf"))
+    job.apply(days, partial(alerts.raise_alerts, table, deadlines))
+    return table.read()
 
 
 def _route_bucket() -> Column:

@@ -23,7 +23,7 @@ _POLL_SECONDS = 1
 class Pace:
     """How a stream runs: until it has caught up, or for good, once every ``interval``.
 
-    ``max_files_per_batch`` bounds a micro-batch, and with it the rows that one key can bring.
+    ``max_files_per_batch`` bounds a micro-batch, and with it the work that a stop can lose.
     """
 
     interval: str | None = None
@@ -54,9 +54,9 @@ class StreamJob:
         """One of the job's own tables."""
         return PartitionedTable(self._spark, self.root, name, partition)
 
-    def apply(self, rows: DataFrame, update: Callable[[DataFrame], None], mode: str) -> None:
-        """Hand each micro-batch to an ``update`` that reads it once and is safe to repeat."""
-        writer = rows.writeStream.outputMode(mode).foreachBatch(lambda batch, _: update(batch))
+    def apply(self, rows: DataFrame, update: Callable[[DataFrame], object]) -> None:
+        """Hand each batch's new or changed rows to an ``update`` that is safe to repeat."""
+        writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: update(batch))
         self._run({"updates": writer})
 
     def append(self, **streams: DataFrame) -> dict[str, DataFrame]:

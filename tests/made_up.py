@@ -27,6 +27,7 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 _CITIES = ["甲市", "乙市", "𠮷市", "ｚ市", "a", "A", "../x:y"]
+_BLAMES = ["路由", "派签、运输", "交件/出港/进港", "进港", "其他", "出 港"]
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
@@ -150,7 +151,7 @@ class _OddRows:
             "reported_missed_qty": self._pick(3, 40, 100),
             "reported_delay_qty": self._pick(0, 1, 2),
             "reported_delay_share": self._pick("约62%", "0.5", "=G5/E5"),
-            "core_stage": self._pick("路由", "派签、运输", "交件/出港/进港", "进港", "其他", "出 港"),
+            "core_stage": self._pick(*_BLAMES),
             "main_site": self._pick("东库 ", "<西库> & _x0041_"),
             "action": self._pick('落实"当日清",\n增开班车', "加人；加车（8:00前）\r\n", '"', " "),
             "owner_dept": self._pick("调度组", "QC"),
@@ -219,7 +220,8 @@ class _OddRows:
         return self._mostly(text, None, None, "", "2024-02-30", "2024-1/5", "待补", f"{d}\n")
 
     def _route(self) -> str | None:
-        return self._mostly(f"{self._pick(*_CITIES)}-{self._pick(*_CITIES)}", None, "", "甲市-乙市 ")
+        route = f"{self._pick(*_CITIES)}-{self._pick(*_CITIES)}"
+        return self._mostly(route, None, "", "甲市-乙市 ")
 
     def _pick(self, *values):
         return self._random.choice(values)

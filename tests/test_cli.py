@@ -5,7 +5,6 @@ import pytest
 from parcelclock.cli import main
 from parcelclock.jobs import all_jobs
 from tests import brute_force
-from tests.support import current_folder
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -14,23 +13,33 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert [name for name, _ in lines] == list(all_jobs())
 
 
-@pytest.mark.usefixtures("spark")
-def test_reports_from_real_folders(small_dir, tmp_path, capsys):
+@pytest.fixture
+def inbox(spark, small_dir, tmp_path):
+    """The smallest sample's files, laid out in real folders."""
     for path, content in brute_force.job_files(small_dir).items():
         target = tmp_path / "in" / path
         target.parent.mkdir(parents=True, exist_ok=True)
         target.write_bytes(content)
-    folders = ["--input", f"{tmp_path}/in", "--output", f"{tmp_path}/out"]
+    return f"{tmp_path}/in"
+
+
+def test_reports_from_real_folders(inbox, tmp_path, capsys):
+    folders = ["--input", inbox, "--output", f"{tmp_path}/out"]
     assert main(["reports", *folders, "--report", "daily", "--format", "xlsx"]) == 0
     assert capsys.readouterr().out == "daily: 2 done\n"
     books = sorted((tmp_path / "out").rglob("日-GPT报表.xlsx"))
     assert [book.parts[-3:-1] for book in books] == [("day", "from-csv"), ("day", "from-xlsx")]
 
 
-def test_the_result_of_a_job_is_published(spark, small_dir, tmp_path):
-    assert main(["run", "stage_match_counts", "--data", small_dir, "--output", str(tmp_path)]) == 0
-    folder = current_folder(spark, tmp_path, "stage_match_counts")
-    assert spark.read.parquet(f"{folder}/rows").count() == 7
+def test_a_job_runs_on_the_tables_staged_from_real_folders(spark, inbox, tmp_path, capsys):
+    assert main(["stage", "--input", inbox, "--output", str(tmp_path)]) == 0
+    staged = capsys.readouterr().out.strip()
+    for _ in range(2):
+        assert main(["run", "stage_match_counts", "--data", staged, "--output", str(tmp_path)]) == 0
+    assert main(["releases", f"{tmp_path}/stage_match_counts"]) == 0
+    releases = dict(line.split() for line in capsys.readouterr().out.splitlines())
+    assert releases["superseded"] < releases["current"]
+    assert spark.read.parquet(f"{releases['current']}/rows").filter("deciding_rows > 0").count() > 1
 
 
 @pytest.mark.usefixtures("spark")

@@ -17,7 +17,8 @@ def test_quantiles_are_within_one_percent_of_their_rank(spark, data_dir):
            FROM perf WHERE day NOT NULL AND origin_city NOT NULL AND attainment_pct NOT NULL
            GROUP BY ALL""",
     )
-    result = {row[:2]: row[2:] for row in jobs.approx_attainment_quantiles(spark, data_dir).collect()}
+    rows = jobs.approx_attainment_quantiles(spark, data_dir).collect()
+    result = {row[:2]: row[2:] for row in rows}
     assert len(result) == len(groups)
     for city, month, values in groups:
         count, *quantiles = result[city, month]

@@ -185,8 +185,8 @@ def test_staged_copies_stay_inside_their_folder(spark, tmp_path):
 def test_real_folders_keep_their_names(spark, tmp_path):
     folder = tmp_path / "in box" / "台 1" / "day"
     folder.mkdir(parents=True)
-    for name in ("城市线路 +%20a.csv", "城市线路 +%20ab.csv", "城市线路 +%20a.xlsx", "城市线路.CSV"):
-        (folder / name).write_text("x")
+    for ending in (" +%20a.csv", " +%20ab.csv", " +%20a.xlsx", ".CSV"):
+        (folder / f"城市线路{ending}").write_text("x")
     listed = catalog(read_landed_files(spark, tmp_path / "in box"))
     assert_same_rows(
         listed.select("folder", "file_name", "horizon", "roles"),

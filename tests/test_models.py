@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from parcelclock.models import forecast, jobs
 from parcelclock.models.folds import predict_out_of_fold
+from parcelclock.operators.route_days import plausible_rates
 from parcelclock.sources.tables import Tables
 from tests.made_up import day, write_tables
 from tests.support import assert_same_rows, sql_rows
@@ -55,7 +56,7 @@ def test_forecast_beats_the_median(spark, sample_dir):
 
 
 def test_forecast_ignores_the_figures_of_the_test_week(spark, small_dir):
-    rates = Tables(spark, small_dir).current("route_perf").filter("attainment_pct BETWEEN 0 AND 100")
+    rates = plausible_rates(Tables(spark, small_dir).current("route_perf"))
     in_test_week = F.col("dt") > rates.agg(F.max("dt")).first()[0] - timedelta(7)
     spoiled = F.when(in_test_week, 1.0).otherwise(F.col("attainment_pct"))
     assert_same_rows(
@@ -64,6 +65,16 @@ def test_forecast_ignores_the_figures_of_the_test_week(spark, small_dir):
     )
 
 
+def test_the_outlook_is_the_forecast_that_the_test_week_checks(spark, small_dir):
+    rates = plausible_rates(Tables(spark, small_dir).current("route_perf"))
+    rates = rates.withColumns({"origin_city": F.lit("a"), "dest_city": F.lit("b")})
+    history = rates.filter(F.col("dt") <= rates.agg(F.max("dt")).first()[0] - timedelta(7))
+    outlook = forecast.outlook(history)
+    assert outlook.count() == 7 * history.select("route").distinct().count()
+    tested = forecast.backtest(rates).join(history, "route", "left_semi").drop("actual_pct")
+    assert_same_rows(outlook.join(tested, ["route", "dt"], "left_semi"), tested)
+
+
 def test_every_reported_route_gets_a_probability(spark, data_dir):
     rows = jobs.clearance_prediction(spark, data_dir).collect()
     query = "SELECT DISTINCT route, route NOT IN (FROM still_listed) FROM plan WHERE route NOT NULL"
@@ -81,7 +92,8 @@ def test_cleared_routes_rank_above_the_others(spark, sample_dir):
 
 def test_every_action_gets_a_stage(spark, data_dir):
     rows = jobs.stage_from_action_text(spark, data_dir).collect()
-    query = "SELECT row_no, stage FROM plan JOIN action_plan a USING (row_no) WHERE a.action NOT NULL"
+    typed = "SELECT row_no FROM action_plan WHERE action NOT NULL"
+    query = f"SELECT row_no, stage FROM plan WHERE row_no IN ({typed})"
     assert_same_rows([row[:2] for row in rows], sql_rows(data_dir, query))
     assert all(row.predicted_stage for row in rows)
 

@@ -59,7 +59,7 @@ def test_relays_equal_relaxing_every_leg(spark, data_dir):
                 best[b] = max(best.get(b, 0), best[a] * reliability)
 
     result = jobs.most_reliable_relay(spark, data_dir).collect()
-    expected = [(c, source, value, legs.get((source, c))) for c, value in best.items() if c != source]
+    expected = [(c, source, best[c], legs.get((source, c))) for c in best if c != source]
     assert_same_rows([row[:4] for row in result], expected)
     for city, _, value, _, previous in result:
         assert best[previous] * legs[previous, city] == pytest.approx(value)

@@ -57,8 +57,8 @@ def test_forward_fill_equals_one_pass_from_the_top(spark, block_rows, reach):
         group = dice.choice(["a", "a", "b", None])
         rare = dice.choice(["x", "", "y"]) if dice.random() < 0.03 else None
         values = (rare, dice.choice([None, position]))
-        earlier = above.get(group, (None, None))
-        above[group] = [old if new is None else new for old, new in zip(earlier, values, strict=True)]
+        pairs = zip(above.get(group, (None, None)), values, strict=True)
+        above[group] = [old if new is None else new for old, new in pairs]
         rows.append((group, position, *values))
         expected.append((group, position, *above[group]))
     table = spark.createDataFrame(rows, "g string, at long, rare string, often long").repartition(7)
@@ -125,6 +125,7 @@ def test_nearest_texts_equal_a_search_of_all_pairs(spark, lengths):
 def test_route_suggestions_equal_a_search_of_all_pairs(spark, data_dir):
     listed = sql_rows(data_dir, "SELECT route FROM all_perf UNION SELECT route FROM all_routes")
     known = {route for (route,) in listed} - {None}
-    reported = sql_rows(data_dir, "SELECT route, count(*) FROM plan WHERE route NOT NULL GROUP BY 1")
+    query = "SELECT route, count(*) FROM plan WHERE route NOT NULL GROUP BY 1"
+    reported = sql_rows(data_dir, query)
     expected = [(route, n, *nearest(route, known)) for route, n in reported if route not in known]
     assert_same_rows(mistyped_route_suggestions(spark, data_dir), expected)

@@ -12,8 +12,8 @@ from parcelclock.operators.ordering import in_order
 from parcelclock.sinks import xlsx
 from parcelclock.sinks.partitioned import PartitionedTable
 from parcelclock.sinks.releases import Output
-from parcelclock.sinks.sheets import Sheet
-from parcelclock.sinks.workbooks import check_sheet_sizes, read_back, write_workbooks
+from parcelclock.sinks.sheets import Bundles, Sheet
+from parcelclock.sinks.workbooks import read_back, write_workbooks
 from parcelclock.sources.xlsx import Workbook
 from tests.support import as_cells, assert_same_rows
 
@@ -50,6 +50,15 @@ def test_only_the_given_partitions_are_replaced(spark, tmp_path, rows):
     assert ["release-00000002" in path for path in table.output.superseded()] == [True]
 
 
+def test_inserting_adds_only_new_keys_and_rewrites_nothing(spark, tmp_path, rows):
+    table = PartitionedTable(spark, tmp_path, "table", F.col("day"))
+    table.insert_new(rows((1, "a", 1), (1, None, 2)), ["day", "key"])
+    files = set(table.read().inputFiles())
+    assert table.insert_new(rows((1, None, 3), (1, "b", 4)), ["day", "key"]) == ["1"]
+    assert_same_rows(table.read(), [(1, "a", 1), (1, None, 2), (1, "b", 4)])
+    assert files < set(table.read().inputFiles())
+
+
 def test_a_failed_change_leaves_the_old_table(spark, tmp_path, rows):
     table = PartitionedTable(spark, tmp_path, "table", F.col("day"))
     table.replace(rows((1, "a", 1), (2, "a", 2)))
@@ -60,28 +69,36 @@ def test_a_failed_change_leaves_the_old_table(spark, tmp_path, rows):
 
 
 def test_any_text_and_date_survive_a_workbook(spark, tmp_path):
-    texts = [" 1.00%", "=A1", '<c s="1">&lt;', "a\r\nb\t", "\0\x1f\uffff", "_x0041_", "_x0041\r", "𠮷", None]
+    texts = [" 1.00%", "=A1", '<c s="1">&lt;', "a\r\nb\t", "\0\x1f\uffff", "_x0041_", "_x0041\r"]
+    texts += ["𠮷", None]
     dates = [date(2024, 2, 29), date(1900, 3, 1), date(1900, 2, 28), date(1000, 1, 1), None] * 2
     values = [(n - 2, dates[n], text) for n, text in enumerate(texts)]
     table = spark.createDataFrame(values, "n long, dt date, text string")
     sheet = Sheet("数据", FIELDS, in_order(table.withColumn("book", F.lit("full")), ["n"]))
-    books = spark.createDataFrame([("full",), ("empty",)], "book string")
-    written = write_workbooks([sheet], books, F.concat(F.lit(f"file:{tmp_path}/"), "book"))
+    required = spark.createDataFrame([("empty", "数据")], "book string, sheet string")
+    path = F.concat(F.lit(f"file:{tmp_path}/"), "book")
+    written = write_workbooks(Bundles([sheet], ["book"], required), path)
     header = [field.header for field in FIELDS]
     # Spreadsheets cannot show dates before March 1900, so those are written as text.
     cells = [as_cells(row, " 00:00:00" if row[1] in dates[:2] else "") for row in values]
     assert Workbook(tmp_path / "full").active_grid() == [header, *cells]
     assert Workbook(tmp_path / "empty").active_grid() == [header]
-    lines = read_back(written).select("book", "line_no", F.transform("cells", xlsx.cell_text))
+    lines = read_back(written).select("book", "line_no", xlsx.cells(F.col("xml")))
     assert_same_rows(lines, [("full", n, as_cells(row)) for n, row in enumerate(values, start=1)])
 
 
-def test_the_row_limit_includes_the_header(spark):
+def test_the_row_limit_includes_the_header(spark, tmp_path):
     table = spark.range(1_048_576).select(F.col("id").alias("n"), F.lit("big").alias("book"))
     ordered = in_order(table, ["n"])
-    check_sheet_sizes([Sheet("数据", FIELDS[:1], ordered.filter("n > 0"))], ["book"])
+
+    def write(lines):
+        bundles = Bundles([Sheet("数据", FIELDS[:1], lines)], ["book"])
+        return write_workbooks(bundles, F.lit(f"file:{tmp_path}/big.xlsx"))
+
     with pytest.raises(SheetTooLargeError, match="数据 of big would have 1,048,577 rows"):
-        check_sheet_sizes([Sheet("数据", FIELDS[:1], ordered)], ["book"])
+        write(ordered)
+    lines = read_back(write(ordered.filter("n > 0")))
+    assert lines.filter(xlsx.cell(F.col("xml"), 0) == F.col("line_no")).count() == 1_048_575
 
 
 def test_a_sheet_names_every_column_that_it_lacks(spark):

@@ -11,7 +11,6 @@ from parcelclock.streaming.runner import Pace
 from tests.support import assert_same_rows
 
 STREAMS = jobs_of("streaming")
-APPENDING = {"stream_delay_file_ingest", "stream_relapse_alerts"}
 PARTS = 3
 
 
@@ -43,7 +42,7 @@ def test_batches_and_restarts_change_nothing(spark, odd_dir, tmp_path, monkeypat
     run()
     land_part(odd_dir, data, 0)
     land_part(odd_dir, data, 1)
-    if name not in APPENDING:
+    if name != "stream_delay_file_ingest":
         with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
             patched.setattr(PartitionedTable, "replace", replace_then_stop)
             run()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from parcelclock.functions.dates import week_start
 from parcelclock.functions.numbers import total
 from parcelclock.functions.stages import dominant_stage
-from parcelclock.operators.joins import skew_safe_join
+from parcelclock.operators.joins import look_up
 from parcelclock.operators.ordering import in_order, running_totals, top_per_group
 from parcelclock.operators.route_days import (
     ROUTE_DAY,
@@ -75,7 +75,7 @@ def network_places(network: DataFrame) -> DataFrame:
     places = running_totals(ties, {"so_far": F.col("count")}).select(
         "gap_bp", (F.col("so_far") - F.col("count") + 1).alias("network_place")
     )
-    return skew_safe_join(gaps, places, ["gap_bp"]).select(
+    return look_up(gaps, places, ["gap_bp"]).select(
         "route", (F.col("gap_bp") / 100).alias("network_gap_pct"), "network_place"
     )
 

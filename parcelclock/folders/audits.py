@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelclock.layout import Role
-from parcelclock.operators.joins import skew_safe_join
+from parcelclock.operators.joins import look_up
 from parcelclock.operators.route_days import ROUTE_DAY, dated, route_day_rows
 from parcelclock.runtime import store
 from parcelclock.sources.exports import READERS, Exports
@@ -43,7 +43,7 @@ def overlapping_exports(files: DataFrame, roles: Sequence[Role]) -> DataFrame:
     firsts = listed.groupBy(*keys).agg(F.min("file_path").alias("first_path"))
     earlier = F.nullif("first_path", "file_path")
     return (
-        skew_safe_join(listed, firsts, keys)
+        look_up(listed, firsts, keys)
         .groupBy("file_path", "role")
         .agg(
             F.count("*").alias("route_days"),

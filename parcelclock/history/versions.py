@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelclock.layout import STAGE_QUANTITIES
-from parcelclock.operators.joins import has_hot_key
+from parcelclock.operators.hot_keys import has_hot_key
 from parcelclock.operators.ordering import with_previous
 from parcelclock.operators.route_days import ROUTE_DAY, first_known, route_day_rows
 

@@ -14,7 +14,7 @@ from parcelclock.operators.graph import (
     page_rank,
     solve_ridge,
 )
-from parcelclock.operators.joins import skew_safe_join
+from parcelclock.operators.joins import look_up
 from parcelclock.operators.route_days import between_cities, plausible_rates
 from parcelclock.runtime import checkpoint, with_totals
 
@@ -28,7 +28,7 @@ def weekly_clusters(current_perf: DataFrame, severe_gap: float = -30.0) -> DataF
     )
     cluster = ["week_start", "cluster_city"]
     sizes = members.groupBy(*cluster).agg(F.count("*").alias("cluster_size"))
-    sized = skew_safe_join(members, sizes, cluster)
+    sized = look_up(members, sizes, cluster)
     return sized.select("week_start", "city", "cluster_city", "cluster_size")
 
 

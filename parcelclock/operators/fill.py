@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelclock.operators.joins import skew_safe_join
+from parcelclock.operators.joins import look_up
 
 BLOCK_ROWS = 1 << 14
 
@@ -45,7 +45,7 @@ def forward_fill(
             *within, F.col(position).alias("_block"), F.struct(*columns).alias("_inherited")
         )
         return (
-            skew_safe_join(filled, inherited, keys, nulls_match=True)
+            look_up(filled, inherited, keys)
             .withColumns({c: F.coalesce(c, F.col("_inherited")[c]) for c in columns})
             .drop("_block", "_inherited")
         )

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelclock.operators.joins import skew_safe_join
+from parcelclock.operators.joins import look_up, skew_safe_join
 from parcelclock.runtime import checkpoint, store, with_totals
 
 BROADCAST_BYTES = 32 << 20
@@ -173,12 +173,12 @@ def _lowest_neighbours(links: DataFrame, scope: Sequence[str]) -> DataFrame:
 def _large_star(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Move the lower end of each link down to that end's lowest neighbour."""
     lower = _lowest_neighbours(links, scope).withColumnRenamed("node", "root")
-    moved = skew_safe_join(links, lower, [*scope, "root"], "left")
+    moved = look_up(links, lower, [*scope, "root"])
     return moved.select(*scope, "node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
     node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    joined = skew_safe_join(links, _lowest_neighbours(links, scope), [*scope, "node"])
+    joined = look_up(links, _lowest_neighbours(links, scope), [*scope, "node"])
     return joined.select(*scope, node.alias("node"), F.col("lowest").alias("root")).distinct()

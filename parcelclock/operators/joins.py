@@ -5,10 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with about this many rows is more than one task should get.
-HOT_KEY_ROWS = 1_000_000
-_SAMPLED_ROWS_PER_HOT_KEY = 100
-
 
 def skew_safe_join(
     left: DataFrame,
@@ -24,7 +20,7 @@ def skew_safe_join(
     that was just grouped by the same keys would never be split. Joining on a hash of the keys as
     well gives the join shuffles of its own. Spark still broadcasts a side that it finds small.
     """
-    renamed = {key: f"_right_{key}" for key in ["_hash", *keys]}
+    renamed = {key: f"_other_{key}" for key in ["_hash", *keys]}
     equals = "<=>" if nulls_match else "="
     condition = " AND ".join(f"`{key}` {equals} `{other}`" for key, other in renamed.items())
     key_hash = F.xxhash64(*keys)
@@ -33,30 +29,12 @@ def skew_safe_join(
     return joined.drop("_hash", *renamed.values())
 
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some key has around ``HOT_KEY_ROWS`` rows or more, judged from a small sample.
-
-    The answer only picks a join strategy; no result depends on it.
-    """
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    return not sizes.filter(F.col("count") > HOT_KEY_ROWS * fraction / 2).isEmpty()
-
-
-def left_join_copies(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], *, hot_right: bool
-) -> DataFrame:
-    """A left join in which null keys match and repeated keys multiply rows.
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the columns of ``table``, which has at most one row per key, null keys included.
 
-    Spark can split only the left side of a left join. With ``hot_right`` the same rows come from
-    an inner join, both sides of which can be split, plus the left rows that have no partner.
+    As a left join, it never lets Spark broadcast a hot key's ``rows`` to a single task.
     """
-    if not hot_right:
-        return skew_safe_join(left, right, keys, "left", nulls_match=True)
-    matched = skew_safe_join(left, right, keys, nulls_match=True)
-    right_keys = right.select(*keys).distinct()
-    unmatched = skew_safe_join(left, right_keys, keys, "left_anti", nulls_match=True)
-    return matched.unionByName(unmatched, allowMissingColumns=True)
+    return skew_safe_join(rows, table, keys, "left", nulls_match=True)
 
 
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelclock.operators.joins import skew_safe_join
+from parcelclock.operators.joins import look_up
 from parcelclock.runtime import checkpoint, store
 
 SLICE = "_slice"
@@ -38,7 +38,7 @@ def number_lines(ordered: DataFrame, name: str, within: Sequence[str] = ()) -> D
     # Without groups there is one row per slice. With them, Spark decides by the stored size.
     shifts = store(shifts) if within else F.broadcast(shifts)
     return (
-        skew_safe_join(ordered, shifts, keys, nulls_match=True)
+        look_up(ordered, shifts, keys)
         .withColumn(name, F.col(POSITION) + F.col("_shift"))
         .drop(SLICE, POSITION, "_shift")
     )

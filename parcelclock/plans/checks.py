@@ -1,7 +1,7 @@
 """Checking what provinces reported against what was measured. All take the filled plan.
 
 One route can hold a large part of the plan, so plan rows are either counted per key before they
-meet another table or joined with ``skew_safe_join``.
+meet another table or joined with ``look_up``.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -18,7 +18,7 @@ from parcelclock.functions.stages import (
 )
 from parcelclock.layout import LAGGING_GAP, STAGE_QUANTITIES, STAGES
 from parcelclock.operators.fuzzy import nearest_texts
-from parcelclock.operators.joins import skew_safe_join
+from parcelclock.operators.joins import look_up
 from parcelclock.operators.route_days import ROUTE_DAY, current_rows_for
 from parcelclock.runtime import checkpoint, store
 
@@ -47,7 +47,7 @@ def discrepancies(
     plan = store(plan.select("row_no", "province", *ROUTE_DAY, "stage", *figures))
     gaps = current_rows_for(perf, plan).select(*ROUTE_DAY, "gap_pct")
     counts = current_rows_for(delay, plan).select(*ROUTE_DAY, "missed_qty", *STAGE_QUANTITIES)
-    rows = skew_safe_join(skew_safe_join(plan, gaps, ROUTE_DAY, "left"), counts, ROUTE_DAY, "left")
+    rows = look_up(look_up(plan, gaps, ROUTE_DAY), counts, ROUTE_DAY)
     measures = {
         "missed_qty": (F.col("reported_missed_qty"), F.col("missed_qty"), 0),
         "delay_qty": (F.col("reported_delay_qty"), of_stage(F.col("stage"), quantity_of), 0),
@@ -126,8 +126,7 @@ def nearest_measurements(plan: DataFrame, current_perf: DataFrame, reach: int =
         .groupBy(*ROUTE_DAY)
         .agg(*(F.min_by(name, remoteness).alias(name) for name in found))
     )
-    matched = skew_safe_join(rows, nearest, ROUTE_DAY, "left")
-    return matched.filter(~offset.eqNullSafe(0))
+    return look_up(rows, nearest, ROUTE_DAY).filter(~offset.eqNullSafe(0))
 
 
 def route_suggestions(plan: DataFrame, known_routes: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from parcelclock.functions.dates import read_date
 from parcelclock.functions.numbers import total
 from parcelclock.functions.stages import of_stage, quantity_of
-from parcelclock.operators.joins import flag_members, skew_safe_join
+from parcelclock.operators.joins import flag_members, look_up, skew_safe_join
 from parcelclock.operators.route_days import (
     ROUTE_DAY,
     current_rows_for,
@@ -108,7 +108,7 @@ def before_and_after(
             for side, on_side in sides.items()
         )
     )
-    return skew_safe_join(actions, measured, keys, nulls_match=True)
+    return look_up(actions, measured, keys)
 
 
 def recurrences(plan: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ from parcelclock.functions.numbers import (
 )
 from parcelclock.functions.stages import of_stage, share_points, stage_total
 from parcelclock.layout import CLEARED, REVIEW_SHEET, STANDARD_LAYOUT, Layout
-from parcelclock.operators.joins import has_hot_key, left_join_copies, matching, skew_safe_join
+from parcelclock.operators.hot_keys import find_hot_keys, left_join_copies
+from parcelclock.operators.joins import look_up, matching
 from parcelclock.operators.ordering import in_order
 from parcelclock.operators.route_days import first_known
 from parcelclock.reports.routes import SOURCE_ORDER
@@ -34,7 +35,7 @@ class _Matches:
 
     rows: DataFrame
     keys: Sequence[str]
-    hot: bool
+    hot: DataFrame | None
 
 
 def verify(
@@ -59,12 +60,12 @@ def compare_with_network(
     The change starts from the verified gap as shown, with two decimals, or from 0 without one.
     """
     keys = [*scope, "route"]
-    order = F.col("row_no" if "row_no" in network.columns else "gap_bp")
-    gaps = network.select(*keys, "gap_bp", order.alias("network_order"))
+    gaps = network.select(*keys, "gap_bp", F.col("row_no").alias("network_order"))
     gap_now = F.col("gap_bp") / BASIS_POINTS
     gap_then = shown_points(F.col("verified_gap_pct")) / 100
     points = {"network_gap": gap_now * 100, "gap_change": (gap_now - gap_then) * 100}
-    joined = left_join_copies(verified, gaps, keys, hot_right=has_hot_key(network, keys))
+    # Sampling the left side would run the joins before this one. Spark can split that side itself.
+    joined = left_join_copies(verified, gaps, keys, find_hot_keys(gaps.limit(0), gaps, keys))
     return joined.withColumns({name: percent_text(p) for name, p in points.items()}).drop("gap_bp")
 
 
@@ -109,8 +110,8 @@ def _find_matches(
         F.min_by(stage_total(layout.stages), order).alias("_first_total"),
         F.array(*(first_known(quantity, order) for quantity in quantities)).alias("_first_known"),
     )
-    rows = skew_safe_join(wanted.drop(*quantities), firsts, keys, nulls_match=True)
-    return _Matches(rows, keys, has_hot_key(wanted, keys))
+    rows = look_up(wanted.drop(*quantities), firsts, keys)
+    return _Matches(rows, keys, find_hot_keys(plan, wanted, keys))
 
 
 def _add_verified(plan: DataFrame, matches: _Matches, layout: Layout) -> DataFrame:
@@ -142,7 +143,7 @@ def _add_figures(plan: DataFrame, matches: _Matches, prefix: str, layout: Layout
         "delay_share": F.when(F.isnotnull("_blamed"), percent_text(F.col("_share"))),
     }
     return (
-        left_join_copies(plan, matches.rows, matches.keys, hot_right=matches.hot)
+        left_join_copies(plan, matches.rows, matches.keys, matches.hot)
         .withColumn("_blamed", blamed)
         .withColumn("_share", share)
         .select(*plan.columns, *(figures[name].alias(f"{prefix}_{name}") for name in figures))

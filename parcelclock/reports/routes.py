@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from parcelclock.functions.numbers import percent_text
 from parcelclock.functions.stages import share_points, stage_total
 from parcelclock.layout import DAILY_SHEET, PERIOD_SHEET, STANDARD_LAYOUT, Layout, names
-from parcelclock.operators.joins import flag_members, has_hot_key, left_join_copies, matching
+from parcelclock.operators.hot_keys import find_hot_keys, left_join_copies
+from parcelclock.operators.joins import flag_members, matching
 from parcelclock.operators.ordering import in_order
 from parcelclock.operators.route_days import ROUTE_DAY, dated, dates_of, readable_or_undated
 from parcelclock.sinks.sheets import Sheet
@@ -26,8 +27,8 @@ def daily_rows(perf: DataFrame, delay: DataFrame, layout: Layout = STANDARD_LAYO
 
     Rows with an unreadable date are left out. Null dates match each other, as do null routes.
     """
-    hot = has_hot_key(delay, ["route"])
-    return _pair(readable_or_undated(perf), readable_or_undated(delay), layout, hot=hot)
+    hot = find_hot_keys(perf, delay, ROUTE_DAY, readable_or_undated)
+    return _pair(readable_or_undated(perf), readable_or_undated(delay), hot, layout)
 
 
 def period_rows(
@@ -44,7 +45,7 @@ def period_rows(
     sides = [dated(perf).join(delay_dates, "dt", "left_semi"), dated(delay)]
     if only is not None:
         sides = [matching(side, only, ROUTE_DAY) for side in sides]
-    return _pair(*sides, layout, hot=has_hot_key(delay, ["route"]))
+    return _pair(*sides, find_hot_keys(perf, delay, ROUTE_DAY, dated), layout)
 
 
 def both_reports(
@@ -57,8 +58,8 @@ def both_reports(
         readable_or_undated(perf), dates_of(delay, scope), [*scope, "dt"], "covered"
     )
     accepted = flagged.filter(F.col("covered") | ~is_period)
-    hot = has_hot_key(delay, [*scope, "route"])
-    rows = _pair(accepted, readable_or_undated(delay), layout, scope, hot=hot)
+    hot = find_hot_keys(perf, delay, [*scope, *ROUTE_DAY], readable_or_undated)
+    rows = _pair(accepted, readable_or_undated(delay), hot, layout, scope)
     ordered = in_order(rows, [*scope, *_by_date_and_route(is_period), *SOURCE_ORDER])
     return ordered.filter(~is_period), ordered.filter(is_period)
 
@@ -96,10 +97,14 @@ def _by_date_and_route(applies: Column) -> list[Column]:
 
 
 def _pair(
-    perf: DataFrame, delay: DataFrame, layout: Layout, scope: Sequence[str] = (), *, hot: bool
+    perf: DataFrame,
+    delay: DataFrame,
+    hot: DataFrame | None,
+    layout: Layout,
+    scope: Sequence[str] = (),
 ) -> DataFrame:
     left = perf.select(*scope, "row_no", *names(layout.perf_fields))
     right = delay.select(
         *scope, F.col("row_no").alias("delay_row_no"), *names(layout.roles["stage_delay"].fields)
     )
-    return left_join_copies(left, right, [*scope, "dt", "route"], hot_right=hot)
+    return left_join_copies(left, right, [*scope, *ROUTE_DAY], hot)

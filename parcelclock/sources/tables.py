@@ -58,6 +58,11 @@ class Tables:
         """Several tables by name, so that a missing one is noticed before any work starts."""
         return {name: self.read(name) for name in names}
 
+    def read_in_file_order(self, name: str) -> DataFrame:
+        """A table that has no ``row_no``, with each row's place in its files as a stand-in."""
+        place = F.struct("_metadata.file_name", "_metadata.row_index")
+        return self.read(name).withColumn("row_no", place)
+
     def current(self, name: str) -> DataFrame:
         """A route table reduced to the current row of each route-day."""
         return current_rows(self.read(name))

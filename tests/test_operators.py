@@ -6,7 +6,7 @@ from itertools import accumulate, groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from parcelclock.operators import joins
+from parcelclock.operators import hot_keys
 from parcelclock.operators.fill import forward_fill
 from parcelclock.operators.fuzzy import nearest_texts
 from parcelclock.operators.ordering import in_order, number_lines, running_totals, with_previous
@@ -88,19 +88,24 @@ def test_each_row_meets_the_one_before_it(grouped, grouped_rows, hot):
     assert_same_rows(result, expected)
 
 
-@pytest.mark.parametrize("hot_right", [False, True])
-def test_copies_multiply_and_nulls_match(spark, hot_right):
-    left = spark.createDataFrame([("a", 1), ("a", 2), (None, 3), ("b", 4)], "k string, x int")
-    right = spark.createDataFrame([("a", 5), ("a", 5), (None, 6), ("", 7)], "k string, y int")
-    expected = [("a", 1, 5), ("a", 2, 5)] * 2 + [(None, 3, 6), ("b", 4, None)]
-    assert_same_rows(joins.left_join_copies(left, right, ["k"], hot_right=hot_right), expected)
+@pytest.mark.parametrize("piece_rows", [hot_keys.PIECE_ROWS, 1])
+def test_copies_multiply_and_nulls_match(spark, monkeypatch, piece_rows):
+    monkeypatch.setattr(hot_keys, "PIECE_ROWS", piece_rows)
+    lefts = [("a", 1), ("a", 2), (None, 3), ("b", 4), ("b", 4)]
+    rights = [("a", 5), ("a", 5), (None, 6), (None, 8), ("", 7)]
+    left = spark.createDataFrame(lefts, "k string, x int")
+    right = spark.createDataFrame(rights, "k string, y int")
+    hot = hot_keys.find_hot_keys(left, right, ["k"])
+    assert (hot is not None) == (piece_rows == 1)
+    expected = [("a", 1, 5), ("a", 2, 5), ("b", 4, None)] * 2 + [(None, 3, 6), (None, 3, 8)]
+    assert_same_rows(hot_keys.left_join_copies(left, right, ["k"], hot), expected)
 
 
 def test_hot_keys_are_noticed(spark):
-    rows = spark.range(3 * joins.HOT_KEY_ROWS)
-    assert not joins.has_hot_key(rows, ["id"])
+    rows = spark.range(10 * hot_keys.PIECE_ROWS)
+    assert not hot_keys.has_hot_key(rows, ["id"])
     skewed = rows.select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("id"))
-    assert joins.has_hot_key(skewed, ["id"])
+    assert hot_keys.has_hot_key(skewed, ["id"])
 
 
 @pytest.mark.parametrize("lengths", [range(0, 6), range(14, 20), range(60, 64)])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelclock.analytics import estimates, rankings, rollups, trends
-from parcelclock.operators.route_days import current_rows, latest_date
+from parcelclock.operators.route_days import current_rows_by_route, latest_date
 from parcelclock.sinks.releases import Output
 from parcelclock.sources.tables import Tables
 
@@ -35,12 +35,12 @@ def worst_routes_per_origin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missed_parcel_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all routes by missed parcels and mark the few that make up 80 percent of them."""
-    return rankings.pareto(Tables(spark, data_dir).current("stage_delay"))
+    return rankings.pareto(Tables(spark, data_dir).current_by_route("stage_delay"))
 
 
 def week_over_week_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each week's twenty routes that got worse most and the twenty that improved most."""
-    return rankings.weekly_movers(Tables(spark, data_dir).current("stage_delay"))
+    return rankings.weekly_movers(Tables(spark, data_dir).current_by_route("stage_delay"))
 
 
 def daily_versus_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,23 +51,23 @@ def daily_versus_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_rolling_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth each route's on-time rate over the trailing 7 and 28 days."""
-    return trends.rolling_attainment(Tables(spark, data_dir).current("route_perf"))
+    return trends.rolling_attainment(Tables(spark, data_dir).current_by_route("route_perf"))
 
 
 def route_lagging_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find chronic routes: three days or more in a row over ten points behind first place."""
     perf = Tables(spark, data_dir).read("route_perf")
-    return trends.lagging_spells(current_rows(perf), latest_date(perf))
+    return trends.lagging_spells(current_rows_by_route(perf), latest_date(perf))
 
 
 def dominant_stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often a route's main cause of delay stays or moves from one day to the next."""
-    return trends.stage_transitions(Tables(spark, data_dir).current("stage_delay"))
+    return trends.stage_transitions(Tables(spark, data_dir).current_by_route("stage_delay"))
 
 
 def attainment_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the days on which a route's on-time rate fell far below its own usual level."""
-    return trends.unusual_drops(Tables(spark, data_dir).current("route_perf"))
+    return trends.unusual_drops(Tables(spark, data_dir).current_by_route("route_perf"))
 
 
 def city_incident_days(spark: SparkSession, data_dir: str) -> DataFrame:

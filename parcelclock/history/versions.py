@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelclock.layout import STAGE_QUANTITIES
-from parcelclock.operators.hot_keys import has_hot_key
 from parcelclock.operators.ordering import with_previous
-from parcelclock.operators.route_days import ROUTE_DAY, first_known, route_day_rows
+from parcelclock.operators.route_days import ROUTE_DAY, first_known, has_hot_route, route_day_rows
 
 _MEASURES = ("missed_qty", *STAGE_QUANTITIES)
 
@@ -30,7 +29,7 @@ def restatements(delay: DataFrame) -> DataFrame:
         for name in _MEASURES
     ]
     return (
-        with_previous(versions, ROUTE_DAY, "row_no", hot=has_hot_key(delay, ["route"]))
+        with_previous(versions, ROUTE_DAY, "row_no", hot=has_hot_route(delay))
         .select("*", F.col("previous.row_no").alias("previous_row_no"), F.inline(F.array(*changes)))
         .filter(~F.col("old_value").eqNullSafe(F.col("new_value")))
         .select("row_no", "measure", "previous_row_no", "dt", "route", "old_value", "new_value")

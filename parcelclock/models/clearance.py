@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from parcelclock.models.folds import predict_out_of_fold
 from parcelclock.operators.joins import flag_members
-from parcelclock.operators.route_days import current_rows, latest_date
+from parcelclock.operators.route_days import current_rows_by_route, latest_date
 from parcelclock.plans.progress import still_listed, with_deadline
 
 # Days after which a listing counts half; several let the model weigh recent against usual.
@@ -41,10 +41,10 @@ def _features(plan: DataFrame, perf: DataFrame, delay: DataFrame) -> DataFrame:
     summaries = {
         "plan": (with_deadline(plan), [F.log(F.count("*")), F.max(weights[1]), F.avg(past_due)]),
         "perf": (
-            current_rows(perf),
+            current_rows_by_route(perf),
             [*map(F.sum, weights), F.sum(weights[1] * gap), F.avg(gap), F.max_by(gap, "dt")],
         ),
-        "delay": (current_rows(delay), [F.sum(weights[0]), F.sum(weights[1] * missed)]),
+        "delay": (current_rows_by_route(delay), [F.sum(weights[0]), F.sum(weights[1] * missed)]),
     }
     routes, values = None, []
     for source, (rows, figures) in summaries.items():

@@ -9,7 +9,7 @@ from parcelclock.sources.tables import Tables
 
 def route_delay_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn six typical patterns of where routes lose time, and assign every route to one."""
-    return profiles.delay_profiles(Tables(spark, data_dir).current("stage_delay"))
+    return profiles.delay_profiles(Tables(spark, data_dir).current_by_route("stage_delay"))
 
 
 def attainment_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

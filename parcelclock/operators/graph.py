@@ -1,7 +1,7 @@
 """Iterative graph algorithms as joins and aggregations.
 
 Every pass is saved to the shared folder, which keeps plans short and lets the work survive the
-loss of executors. Only a pass's totals come back to the Spark driver.
+loss of executors. Only a pass's totals leave the executors.
 """
 
 from __future__ import annotations

@@ -3,16 +3,17 @@
 Exports repeat and restate rows. A *route-day* is a readable date with a route, and its *current
 row* is the one read last. Copies are collapsed by aggregation, which starts in the map tasks, so
 any number of them is cheap. Afterwards a route has at most one row per calendar day, and that
-bounds every window that is partitioned by route.
+bounds every window over current rows that is partitioned by route.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelclock.functions.dates import read_date
 from parcelclock.functions.evaluation import computed_once
+from parcelclock.operators.hot_keys import has_hot_key
 from parcelclock.operators.joins import matching
 
 ROUTE_DAY = ["route", "dt"]
@@ -44,6 +45,23 @@ def current_rows(rows: DataFrame) -> DataFrame:
     return latest_per_key(route_day_rows(rows), ROUTE_DAY)
 
 
+def current_rows_by_route(rows: DataFrame) -> DataFrame:
+    """``current_rows`` for work that goes on route by route, which then needs no second shuffle.
+
+    That takes all copies of a route to one task, so it is done only if no route is hot.
+    """
+    if has_hot_route(rows):
+        return current_rows(rows)
+    next_dt = F.lead("dt").over(Window.partitionBy("route").orderBy("dt", "row_no"))
+    flagged = route_day_rows(rows).withColumn("superseded", F.col("dt").eqNullSafe(next_dt))
+    return flagged.filter(~F.col("superseded")).drop("superseded")
+
+
+def has_hot_route(rows: DataFrame) -> bool:
+    """Whether some route has too many export rows for one task."""
+    return has_hot_key(rows.filter(F.col("route").isNotNull()), ["route"])
+
+
 def current_rows_for(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """``current_rows`` of only the route-days in ``wanted``, which are picked out first."""
     return latest_per_key(matching(route_day_rows(rows), wanted, ROUTE_DAY), ROUTE_DAY)

@@ -43,7 +43,7 @@ def named_versus_measured_stage(spark: SparkSession, data_dir: str) -> DataFrame
 def unreported_problem_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find routes that lagged badly in a week for which no province reported them."""
     tables = Tables(spark, data_dir)
-    return checks.unreported_weeks(_filled(tables), tables.current("route_perf"))
+    return checks.unreported_weeks(_filled(tables), tables.current_by_route("route_perf"))
 
 
 def plan_nearest_measurement(spark: SparkSession, data_dir: str) -> DataFrame:

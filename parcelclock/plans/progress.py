@@ -9,10 +9,10 @@ from parcelclock.functions.stages import of_stage, quantity_of
 from parcelclock.operators.joins import flag_members, look_up, skew_safe_join
 from parcelclock.operators.route_days import (
     ROUTE_DAY,
+    current_rows_by_route,
     current_rows_for,
     dates_of,
     readable_or_undated,
-    route_day_rows,
 )
 from parcelclock.runtime import checkpoint, store
 
@@ -159,7 +159,7 @@ def clearance_curve(plan: DataFrame, perf: DataFrame) -> DataFrame:
 def _listing_ends(perf: DataFrame) -> DataFrame:
     """For each route-day, the date on which the route's unbroken listing ends, and how."""
     calendar = dates_of(perf).withColumn("next_export", F.lead("dt").over(Window.orderBy("dt")))
-    route_days = route_day_rows(perf).select(*ROUTE_DAY).distinct()
+    route_days = current_rows_by_route(perf).select(*ROUTE_DAY)
     backwards = Window.partitionBy("route").orderBy(F.desc("dt"))
     goes_on = F.lag("dt").over(backwards).eqNullSafe(F.col("next_export"))
     drop_out = F.min(F.when(~F.col("goes_on"), F.col("next_export"))).over(backwards)

@@ -11,33 +11,45 @@ from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from parcelclock.errors import SettingsError
-from parcelclock.storage import Storage
+from parcelclock.storage import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-SESSION_DEFAULTS = {
+_STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs have many short stages. These three settings cut the time to plan and compile each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM interprets methods above this size, which is far slower than not fusing operators.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_OWN_FOLDER = f"parcelclock-{uuid.uuid4().hex}"
 _checkpoint_lock = threading.Lock()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults, overridden by ``settings``."""
-    conf = SparkConf().setAll([*SESSION_DEFAULTS.items(), *(settings or {}).items()])
-    return SparkSession.builder.appName("parcelclock").config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName("parcelclock")
+    spark = builder.config(map=_STARTUP_DEFAULTS | dict(settings or {})).getOrCreate()
+    set_defaults(spark, _SQL_DEFAULTS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply those of ``defaults`` for which the session has no value, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,7 +70,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{_OWN_FOLDER}/{label}-{uuid.uuid4().hex}"
+    return f"{_scratch_folder(spark, shared_folder(spark)).root}/{label}-{uuid.uuid4().hex}"
 
 
 def discard_scratch(spark: SparkSession) -> None:
@@ -66,8 +78,7 @@ def discard_scratch(spark: SparkSession) -> None:
 
     DataFrames that jobs have returned may still read from it, so call this last.
     """
-    storage = Storage(spark, shared_folder(spark))
-    storage.remove(f"{storage.root}/{_OWN_FOLDER}")
+    _scratch_folder(spark, shared_folder(spark)).remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -92,11 +103,11 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
 @contextmanager
 def stored_for_now(rows: DataFrame) -> Iterator[DataFrame]:
     """``store`` for the length of a block, so that a long-running stream leaves nothing behind."""
-    path = scratch_path(rows.sparkSession, "batch")
+    folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession), "parcelclock-batch")
     try:
-        yield store(rows, path)
+        yield store(rows, f"{folder.root}/rows")
     finally:
-        Storage(rows.sparkSession, path).remove(path)
+        folder.remove()
 
 
 def with_totals(
@@ -129,6 +140,11 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
+@cache
+def _scratch_folder(spark: SparkSession, parent: str) -> OwnFolder:
+    return OwnFolder(spark, parent, "parcelclock")
+
+
 @cache
 def _temporary_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="parcelclock-", ignore_cleanup_errors=True)

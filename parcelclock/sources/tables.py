@@ -12,7 +12,7 @@ from parcelclock.errors import InputError
 from parcelclock.functions.numbers import finite
 from parcelclock.layout import STANDARD_LAYOUT
 from parcelclock.operators.columns import require_columns
-from parcelclock.operators.route_days import current_rows
+from parcelclock.operators.route_days import current_rows, current_rows_by_route
 
 
 def _columns_of(role: str) -> dict[str, str]:
@@ -67,6 +67,10 @@ class Tables:
         """A route table reduced to the current row of each route-day."""
         return current_rows(self.read(name))
 
+    def current_by_route(self, name: str) -> DataFrame:
+        """The same rows as ``current``, laid out for work that goes on route by route."""
+        return current_rows_by_route(self.read(name))
+
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the Parquet files that it has now or gets later."""
         self.read(name)

@@ -87,8 +87,8 @@ class Workbook:
     def _cells(self, row: Element) -> list[str]:
         texts: list[str] = []
         for cell in row:
-            if reference := cell.get("r"):
-                texts.extend([""] * (_column_of(reference) - len(texts)))
+            if address := cell.get("r"):
+                texts.extend([""] * (_column_of(address) - len(texts)))
             texts.append(self._cell_text(cell))
         return texts
 
@@ -152,10 +152,10 @@ def _date_styles(styles: Element) -> set[str]:
     return {str(index) for index, xf in cell_styles if is_date.get(int(xf.get("numFmtId", 0)))}
 
 
-def _column_of(reference: str) -> int:
-    """The column of a reference such as 'AB12', from 0."""
+def _column_of(address: str) -> int:
+    """The column of a cell address such as 'AB12', from 0."""
     column = 0
-    for letter in reference.rstrip(_DIGITS):
+    for letter in address.rstrip(_DIGITS):
         column = column * 26 + ord(letter) - ord("A") + 1
     return column - 1
 

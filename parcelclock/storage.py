@@ -16,7 +16,7 @@ _QUALIFIED_PATH = re.compile(r"(?P<scheme>\w+):(?://(?P<authority>[^/]*))?(?P<pa
 
 
 class Storage:
-    """Listings and small files on the Spark driver, on any file system that Hadoop knows.
+    """Listings and small files outside of tasks, on any file system that Hadoop knows.
 
     ``root`` is the given path in its qualified form, with scheme and without a trailing slash.
     """
@@ -49,9 +49,17 @@ class Storage:
         if not self._fs.rename(pending, self._path(path)):
             raise OSError(f"could not create {path}")
 
-    def remove(self, folder: str) -> None:
-        """Delete a folder with all that it holds."""
-        self._fs.delete(self._path(folder), True)
+
+class OwnFolder(Storage):
+    """A folder with a fresh name that is made here: the only kind that is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path(self.root))
+
+    def remove(self) -> None:
+        """Delete the folder with all that it holds."""
+        self._fs.delete(self._path(self.root), True)
 
 
 @contextmanager

@@ -4,28 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelclock.functions.stages import dominant_quantity, dominant_stage, stage_total
+from parcelclock.layout import STAGE_QUANTITIES
 from parcelclock.operators.route_days import ROUTE_DAY, route_day_rows
 from parcelclock.sinks.partitioned import PartitionedTable
 
-# The live report's columns, by the row number that says how new they are.
+# The figures that the live report keeps, by the row number that says how new they are.
 _REPORT_SIDES = {
     "perf_row_no": ("attainment_pct", "gap_pct"),
-    "delay_row_no": ("missed_qty", "stage_total", "dominant_stage", "dominant_share"),
+    "delay_row_no": ("missed_qty", *STAGE_QUANTITIES),
 }
 
 
 def report_halves(perf: DataFrame, delay: DataFrame) -> DataFrame:
     """Both streams as one, in which each row fills its own side of a route-day's report line."""
-    perf_half = perf.select(
-        *ROUTE_DAY, F.col("row_no").alias("perf_row_no"), *_REPORT_SIDES["perf_row_no"]
-    )
-    delay_half = delay.select(
-        *ROUTE_DAY,
-        F.col("row_no").alias("delay_row_no"),
-        "missed_qty",
-        stage_total().alias("stage_total"),
-        dominant_stage().alias("dominant_stage"),
-        F.try_divide(dominant_quantity(), stage_total()).alias("dominant_share"),
+    perf_half, delay_half = (
+        rows.select(*ROUTE_DAY, F.col("row_no").alias(row_no), *_REPORT_SIDES[row_no])
+        for rows, row_no in ((perf, "perf_row_no"), (delay, "delay_row_no"))
     )
     return route_day_rows(perf_half.unionByName(delay_half, allowMissingColumns=True))
 
@@ -42,10 +36,19 @@ def merge_report(report: PartitionedTable, halves: DataFrame) -> None:
 
 def read_report(report: PartitionedTable) -> DataFrame:
     """The live report: every route-day that has a performance row."""
-    matched = F.col("delay_row_no").isNotNull().alias("matched")
-    perf_values, delay_values = _REPORT_SIDES.values()
+    matched = F.col("delay_row_no").isNotNull()
     listed = report.read().filter(F.col("perf_row_no").isNotNull())
-    return listed.select("dt", "route", *perf_values, matched, *delay_values)
+    return listed.select(
+        "dt",
+        "route",
+        "attainment_pct",
+        "gap_pct",
+        matched.alias("matched"),
+        "missed_qty",
+        F.when(matched, stage_total()).alias("stage_total"),
+        dominant_stage().alias("dominant_stage"),
+        F.try_divide(dominant_quantity(), stage_total()).alias("dominant_share"),
+    )
 
 
 def route_status(perf: DataFrame) -> DataFrame:

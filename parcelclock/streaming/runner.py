@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from parcelclock.runtime import task_count
+from parcelclock.runtime import set_defaults, task_count
 from parcelclock.sinks.partitioned import PartitionedTable
 from parcelclock.sinks.releases import Output
 from parcelclock.sources.tables import Tables
@@ -99,9 +99,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
         f"{_STATE_SETTING}.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.shuffle.partitions": str(task_count(spark)),
     }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+    unset = set_defaults(spark, defaults)
     try:
         yield
     finally:

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelclock.jobs import all_jobs
+from parcelclock.operators import hot_keys
 from parcelclock.operators.hot_keys import find_hot_keys, left_join_copies
 from parcelclock.operators.joins import look_up
-from tests.support import configured, final_plan
+from parcelclock.sources.tables import Tables
+from tests.support import assert_same_rows, configured, final_plan
 
 ROWS = 1_200_000
 
@@ -46,8 +48,18 @@ def test_nothing_runs_in_python_or_in_one_task(spark, small_dir, name):
     assert not re.search("Python|InArrow|InPandas|SinglePartition|Cartesian|NestedLoop", plan)
 
 
-def test_scans_read_only_the_columns_that_a_job_needs(spark, small_dir):
+def test_work_by_route_shuffles_once_and_reads_only_its_columns(spark, small_dir):
     plan = final_plan(all_jobs()["route_rolling_attainment"](spark, small_dir))
     [columns] = re.findall(r"FileScan parquet \[(.*?)\]", plan)
     assert re.findall(r"(\w+)#", columns) == ["row_no", "dt", "route", "attainment_pct"]
     assert "PushedFilters: [IsNotNull(route)]" in plan
+    assert plan.count("Exchange") == 1
+
+
+def test_a_hot_route_is_collapsed_before_it_is_shuffled(spark, odd_dir, monkeypatch):
+    tables = Tables(spark, odd_dir)
+    usual = tables.current_by_route("stage_delay")
+    monkeypatch.setattr(hot_keys, "PIECE_ROWS", 10)
+    guarded = tables.current_by_route("stage_delay")
+    assert "partial_max_by" in final_plan(guarded)
+    assert_same_rows(guarded.select(usual.columns), usual)

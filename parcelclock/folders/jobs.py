@@ -137,7 +137,7 @@ def daily_report_from_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Make and write the daily route report of every ``day`` folder from its CSV files."""
-    [sheet] = _published(spark, data_dir, output_dir, "daily", CSV).sheets
+    [sheet] = _published(spark, data_dir, output_dir, Settings("daily", convert="no")).sheets
     return sheet.rows.select("folder", *names(sheet.fields))
 
 
@@ -145,7 +145,7 @@ def period_report_from_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Make and write the period route report of every ``week`` folder from its CSV files."""
-    [sheet] = _published(spark, data_dir, output_dir, "period", CSV).sheets
+    [sheet] = _published(spark, data_dir, output_dir, Settings("period", convert="no")).sheets
     numbered = number_lines(sheet.rows, "line_no", within=RUN)
     return numbered.select("folder", "line_no", *names(sheet.fields))
 
@@ -154,7 +154,7 @@ def province_review_from_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Make and write the review and both route reports of every ``report`` folder from CSV."""
-    review, *_ = _published(spark, data_dir, output_dir, "review", CSV).sheets
+    review, *_ = _published(spark, data_dir, output_dir, Settings("review", convert="no")).sheets
     return review.rows.select("folder", F.col("row_no").alias("record_no"), *names(review.fields))
 
 
@@ -162,7 +162,8 @@ def route_reports_from_workbooks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Turn the workbooks of every ``day`` and ``week`` folder into one report workbook."""
-    daily, period = _published(spark, data_dir, output_dir, "routes", WORKBOOK).sheets
+    settings = Settings("routes", convert="yes", output_format=WORKBOOK)
+    daily, period = _published(spark, data_dir, output_dir, settings).sheets
     report = of_report(lambda report: report.name).alias("report")
     return daily.rows.unionByName(period.rows).select("folder", report, *names(daily.fields))
 
@@ -171,7 +172,8 @@ def review_bundle_from_workbooks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Turn each ``report`` folder's workbooks into a three-sheet review, and return its cells."""
-    lines = read_back(_published(spark, data_dir, output_dir, "review", WORKBOOK).workbooks)
+    settings = Settings("review", convert="yes", output_format=WORKBOOK)
+    lines = read_back(_published(spark, data_dir, output_dir, settings).workbooks)
     return lines.select("folder", "sheet", "line_no", xlsx.cells(F.col("xml")).alias("cells"))
 
 
@@ -197,11 +199,10 @@ def _opened(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _published(
-    spark: SparkSession, data_dir: str, output_dir: str | None, report: str, file_format: str
+    spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings
 ) -> FolderReports:
-    """Make a report from the files of one format, and publish it in that format."""
-    settings = Settings(report, "yes" if file_format == WORKBOOK else "no", file_format)
-    with Output(spark, output_dir, f"{report}_from_{file_format}").publish() as release:
+    [source] = settings.sources
+    with Output(spark, output_dir, f"{settings.report}_from_{source}").publish() as release:
         return make_reports(_landed(spark, data_dir), settings, release)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelclock.folders.inputs import RUN, FolderInputs, chosen_files, of_report
-from parcelclock.folders.settings import REVIEW, Settings
+from parcelclock.folders.settings import BY_SIZE, REVIEW, Settings
 from parcelclock.functions.paths import contained_path
 from parcelclock.operators.joins import matching
 from parcelclock.plans.filling import fill_plan
@@ -19,7 +19,7 @@ from parcelclock.runtime import run_together, store
 from parcelclock.sinks.releases import Output, Release
 from parcelclock.sinks.sheets import Bundles, Sheet, write_csv_bundles
 from parcelclock.sinks.workbooks import write_workbooks
-from parcelclock.sources.catalog import WORKBOOK
+from parcelclock.sources.catalog import CSV, WORKBOOK
 
 logger = logging.getLogger(__name__)
 
@@ -47,7 +47,8 @@ def make_reports(files: DataFrame, settings: Settings, release: Release) -> Fold
     inputs = FolderInputs(files, settings, release.path("staged"))
     sheets = _build_sheets(inputs, settings)
     titles = F.explode(of_report(lambda report: list(report.sheets)))
-    bundles = Bundles(sheets, RUN, required=inputs.complete_runs.withColumn("sheet", titles))
+    required = inputs.complete_runs.withColumn("sheet", titles)
+    bundles = Bundles(sheets, ["source", "folder"], required)
     workbooks, manifest, *_ = run_together(
         files.sparkSession,
         lambda: _write(bundles, settings.output_format, release.path("reports")),
@@ -113,10 +114,13 @@ def _build_sheets(inputs: FolderInputs, settings: Settings) -> list[Sheet]:
 
 
 def _write(bundles: Bundles, output_format: str, root: str) -> DataFrame | None:
-    """Write each run as a folder of CSV files, or as a workbook, which is then listed."""
-    if output_format != WORKBOOK:
+    """Write each run as a folder of CSV files or as a workbook, and list the workbooks."""
+    if output_format == CSV:
         write_csv_bundles(bundles, root)
         return None
+    if output_format == BY_SIZE and bundles.has_long_sheets:
+        bundles, long = bundles.short_and_long()
+        write_csv_bundles(long, root)
     source = F.concat(F.lit("from-"), "source")
     name = of_report(lambda report: f"{report.title}.{WORKBOOK}")
     path = F.concat_ws("/", F.lit(root), contained_path(F.col("folder")), source, name)

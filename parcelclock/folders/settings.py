@@ -66,7 +66,8 @@ REPORT_CHOICES = {
     "all": (DAILY, PERIOD, REVIEW),
 }
 CONVERT_CHOICES = {"no": (CSV,), "yes": (WORKBOOK,), "both": (CSV, WORKBOOK)}
-FORMAT_CHOICES = (CSV, WORKBOOK)
+BY_SIZE = "auto"
+FORMAT_CHOICES = (BY_SIZE, CSV, WORKBOOK)
 
 
 @dataclass(frozen=True)
@@ -74,13 +75,14 @@ class Settings:
     """The switches of a run; an unknown value raises a ``SettingsError``.
 
     ``convert`` picks the inputs: a folder's CSV files ('no'), its workbooks ('yes'), or each as
-    a run of its own ('both'). ``batches`` cuts the folders into that many groups, each published
-    on its own, which limits the work that a stop can lose.
+    a run of its own ('both'). The ``output_format`` 'auto' writes each report as a workbook, or
+    as CSV if it is long. ``batches`` cuts the folders into that many groups, each published on
+    its own, which limits the work that a stop can lose.
     """
 
     report: str = "all"
     convert: str = "both"
-    output_format: str = CSV
+    output_format: str = BY_SIZE
     batches: int = 1
     layout: Layout = STANDARD_LAYOUT
 

@@ -72,6 +72,11 @@ def null_if_token(field: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
+    """Most quoted fields have no further quote, and those need no pattern."""
+    between_ends = F.substr(field, F.lit(2), F.length(field) - 2)
     inside = F.replace(F.regexp_extract(field, _QUOTED_AND_REST, 1), F.lit('""'), F.lit('"'))
-    unquoted = F.concat(inside, F.regexp_extract(field, _QUOTED_AND_REST, 2))
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(~between_ends.contains('"'), between_ends)
+        .otherwise(F.concat(inside, F.regexp_extract(field, _QUOTED_AND_REST, 2)))
+    )

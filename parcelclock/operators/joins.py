@@ -47,6 +47,12 @@ def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
     return skew_safe_join(rows, wanted, keys, "left_semi", nulls_match=True)
 
 
+def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` that ``matching`` leaves out."""
+    unwanted = others.select(*keys).distinct()
+    return skew_safe_join(rows, unwanted, keys, "left_anti", nulls_match=True)
+
+
 def flag_members(rows: DataFrame, members: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add the boolean column ``flag``: whether the row's keys occur in ``members``."""
     marked = members.select(*keys).distinct().withColumn(flag, F.lit(True))

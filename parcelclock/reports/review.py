@@ -1,9 +1,11 @@
 """The province review: each reported problem beside what was measured then and what is now.
 
 All steps take the filled plan and the numeric route reports. Nothing is deduplicated: a key that
-a report repeats multiplies the plan's rows, and null routes match each other.
+a report repeats multiplies the plan's rows, and null routes match each other. Figures stay numbers
+through the joins and the sort, and are shown as percent text last.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,7 +23,7 @@ from parcelclock.layout import CLEARED, REVIEW_SHEET, STANDARD_LAYOUT, Layout
 from parcelclock.operators.hot_keys import find_hot_keys, left_join_copies
 from parcelclock.operators.joins import look_up, matching
 from parcelclock.operators.ordering import in_order
-from parcelclock.operators.route_days import first_known
+from parcelclock.operators.route_days import ROUTE_DAY, first_known
 from parcelclock.reports.routes import SOURCE_ORDER
 from parcelclock.runtime import run_together, store
 from parcelclock.sinks.sheets import Sheet
@@ -38,35 +40,24 @@ class _Matches:
     hot: DataFrame | None
 
 
-def verify(
-    plan: DataFrame, period: DataFrame, layout: Layout = STANDARD_LAYOUT, scope: Sequence[str] = ()
-) -> DataFrame:
+def verify(plan: DataFrame, period: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """Add the four ``verified_`` columns: the period report's figures for the date and route."""
-    return _add_verified(plan, _find_matches(plan, period, [*scope, "dt", "route"], layout), layout)
+    matches = _find_matches(plan, period, ROUTE_DAY, layout)
+    return _show_figures(_join_figures(plan, matches, "verified", layout), "verified")
 
 
-def follow_up(
-    plan: DataFrame, daily: DataFrame, layout: Layout = STANDARD_LAYOUT, scope: Sequence[str] = ()
-) -> DataFrame:
+def follow_up(plan: DataFrame, daily: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """Add the five ``review_`` columns: the route's figures in the daily report, or 'cleared'."""
-    return _add_follow_up(plan, _find_matches(plan, daily, [*scope, "route"], layout), layout)
+    matches = _find_matches(plan, daily, ["route"], layout)
+    return _show_follow_up(_join_figures(plan, matches, "review", layout))
 
 
-def compare_with_network(
-    verified: DataFrame, network: DataFrame, scope: Sequence[str] = ()
-) -> DataFrame:
+def compare_with_network(verified: DataFrame, network: DataFrame) -> DataFrame:
     """Add the route's gap in the network snapshot and its change since the reported date.
 
     The change starts from the verified gap as shown, with two decimals, or from 0 without one.
     """
-    keys = [*scope, "route"]
-    gaps = network.select(*keys, "gap_bp", F.col("row_no").alias("network_order"))
-    gap_now = F.col("gap_bp") / BASIS_POINTS
-    gap_then = shown_points(F.col("verified_gap_pct")) / 100
-    points = {"network_gap": gap_now * 100, "gap_change": (gap_now - gap_then) * 100}
-    # Sampling the left side would run the joins before this one. Spark can split that side itself.
-    joined = left_join_copies(verified, gaps, keys, find_hot_keys(gaps.limit(0), gaps, keys))
-    return joined.withColumns({name: percent_text(p) for name, p in points.items()}).drop("gap_bp")
+    return _show_gap_change(_join_network(verified, network, ["route"]))
 
 
 def review_sheet(
@@ -77,17 +68,23 @@ def review_sheet(
     layout: Layout = STANDARD_LAYOUT,
     scope: Sequence[str] = (),
 ) -> Sheet:
-    """The whole review, in the plan's order and then in that of the rows it matched."""
-    period_matches, daily_matches = run_together(
+    """All three steps, in the plan's order and then in that of the rows it matched."""
+    then, now = run_together(
         plan.sparkSession,
-        lambda: _find_matches(plan, period, [*scope, "dt", "route"], layout),
+        lambda: _find_matches(plan, period, [*scope, *ROUTE_DAY], layout),
         lambda: _find_matches(plan, daily, [*scope, "route"], layout),
     )
-    rows = _add_follow_up(_add_verified(plan, period_matches, layout), daily_matches, layout)
-    rows = compare_with_network(rows, network, scope)
-    ordered = in_order(rows, [*scope, "row_no", "verified_order", "review_order", "network_order"])
-    gap = percent_text(read_number(F.col("reported_gap")) * 100)
-    return Sheet(REVIEW_SHEET, layout.review_fields, ordered.withColumn("reported_gap", gap))
+    rows = _join_figures(plan, then, "verified", layout)
+    rows = _join_figures(rows, now, "review", layout)
+    rows = _join_network(rows, network, [*scope, "route"])
+    shown = (
+        in_order(rows, [*scope, "row_no", "verified_order", "review_order", "network_order"])
+        .withColumn("reported_gap", percent_text(read_number(F.col("reported_gap")) * 100))
+        .transform(_show_figures, "verified")
+        .transform(_show_follow_up)
+        .transform(_show_gap_change)
+    )
+    return Sheet(REVIEW_SHEET, layout.review_fields, shown)
 
 
 def unreadable_gaps(plan: DataFrame) -> DataFrame:
@@ -114,37 +111,51 @@ def _find_matches(
     return _Matches(rows, keys, find_hot_keys(plan, wanted, keys))
 
 
-def _add_verified(plan: DataFrame, matches: _Matches, layout: Layout) -> DataFrame:
-    return _add_figures(plan, matches, "verified", layout)
-
-
-def _add_follow_up(plan: DataFrame, matches: _Matches, layout: Layout) -> DataFrame:
-    listed_route = F.when(F.col("review_order").isNotNull(), F.col("route"))
-    rows = _add_figures(plan, matches, "review", layout)
-    return rows.withColumn("review_result", F.coalesce(listed_route, F.lit(CLEARED)))
-
-
-def _add_figures(plan: DataFrame, matches: _Matches, prefix: str, layout: Layout) -> DataFrame:
-    """Join the matches and show their gap, their missed parcels and the blamed stage's figures.
+def _join_figures(plan: DataFrame, matches: _Matches, prefix: str, layout: Layout) -> DataFrame:
+    """Add each match's gap and missed parcels, and the blamed stage's quantity and share.
 
     Among repeated matches the quantity is the first that is known, while the share is the first
-    match's even if unknown. Both need a plan row with a date, a route and a stage. Texts are null
-    without a match, and ' nan%' where a match lacks the figure.
+    match's even if unknown. Both need a plan row with a date, a route and a stage. Gap and share
+    are null without a match, and NaN where a match lacks the figure.
     """
-    matched = F.col("_order").isNotNull()
+    matched, unknown = F.col("_order").isNotNull(), F.lit(math.nan)
     stage_no = of_stage(F.col("stage"), lambda s: F.lit(layout.stages.index(s)), layout.stages)
     blamed = F.when(matched & F.isnotnull("dt") & F.isnotnull("route"), stage_no)
     share = share_points(F.get("_first_row", "_blamed"), F.col("_first_total"))
     figures = {
         "order": F.col("_order"),
-        "gap_pct": F.when(matched, percent_text(F.col("gap_pct"))),
+        "gap_pct": F.when(matched, F.coalesce("gap_pct", unknown)),
         "missed_qty": F.col("missed_qty"),
         "delay_qty": F.get("_first_known", "_blamed"),
-        "delay_share": F.when(F.isnotnull("_blamed"), percent_text(F.col("_share"))),
+        "delay_share": F.when(F.isnotnull("_blamed"), F.coalesce(share, unknown)),
     }
     return (
         left_join_copies(plan, matches.rows, matches.keys, matches.hot)
         .withColumn("_blamed", blamed)
-        .withColumn("_share", share)
         .select(*plan.columns, *(figures[name].alias(f"{prefix}_{name}") for name in figures))
     )
+
+
+def _join_network(rows: DataFrame, network: DataFrame, keys: Sequence[str]) -> DataFrame:
+    gaps = network.select(*keys, "gap_bp", F.col("row_no").alias("network_order"))
+    # Sampling the left side would run the joins before this one. Spark can split that side itself.
+    return left_join_copies(rows, gaps, keys, find_hot_keys(gaps.limit(0), gaps, keys))
+
+
+def _show_figures(rows: DataFrame, prefix: str) -> DataFrame:
+    points = {name: F.col(name) for name in (f"{prefix}_gap_pct", f"{prefix}_delay_share")}
+    return rows.withColumns({n: F.when(p.isNotNull(), percent_text(p)) for n, p in points.items()})
+
+
+def _show_follow_up(rows: DataFrame) -> DataFrame:
+    listed_route = F.when(F.col("review_order").isNotNull(), F.col("route"))
+    result = F.coalesce(listed_route, F.lit(CLEARED))
+    return _show_figures(rows, "review").withColumn("review_result", result)
+
+
+def _show_gap_change(rows: DataFrame) -> DataFrame:
+    gap_now = F.col("gap_bp") / BASIS_POINTS
+    gap_then = shown_points(F.col("verified_gap_pct")) / 100
+    points = {"network_gap": gap_now * 100, "gap_change": (gap_now - gap_then) * 100}
+    texts = {name: percent_text(F.col(name)) for name in points}
+    return rows.withColumns(points).withColumns(texts).drop("gap_bp")

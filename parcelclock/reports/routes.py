@@ -107,4 +107,6 @@ def _pair(
     right = delay.select(
         *scope, F.col("row_no").alias("delay_row_no"), *names(layout.roles["stage_delay"].fields)
     )
-    return left_join_copies(left, right, [*scope, *ROUTE_DAY], hot)
+    # Both sides grow alike, and their files compress too well for their size to rule out a
+    # broadcast that would not fit in memory.
+    return left_join_copies(left, right.hint("merge"), [*scope, *ROUTE_DAY], hot)

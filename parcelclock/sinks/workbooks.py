@@ -36,13 +36,14 @@ def write_workbooks(bundles: Bundles, path: Column) -> DataFrame:
 
     # A line without a position sorts before a sheet's rows and tells the writer where they go.
     lines = bundles.contents.select(*keys, sheet_no, path.alias("workbook_path"))
-    xml = F.when(F.col(POSITION).isNull(), "")
     for number, sheet in enumerate(sheets):
-        values = F.struct(*names(sheet.fields)).alias(f"values_{number}")
-        rows = sheet.rows.select(*keys, F.lit(number).alias("sheet_no"), POSITION, values)
+        texts = F.array(*(F.col(name).cast("string") for name in names(sheet.fields)))
+        rows = sheet.rows.select(
+            *keys, F.lit(number).alias("sheet_no"), POSITION, texts.alias("texts")
+        )
         lines = lines.unionByName(rows, allowMissingColumns=True)
-        rendered = xlsx.row_xml(F.col(f"values_{number}"), sheet.fields)
-        xml = xml.when(F.col("sheet_no") == number, rendered)
+    dtypes = F.lit([[field.dtype for field in sheet.fields] for sheet in sheets])
+    xml = F.coalesce(xlsx.row_xml(F.col("texts"), dtypes[F.col("sheet_no")]), F.lit(""))
     pack = partial(_pack, tabs=[(sheet.title, headers(sheet.fields)) for sheet in sheets])
     (
         lines.repartition(task_count(lines.sparkSession), *keys)

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from parcelclock.layout import PERCENT_TEXT, Field
+from parcelclock.layout import PERCENT_TEXT
 from parcelclock.sources.xlsx import EPOCH_1900, PHANTOM_LEAP_DAY, Workbook, unescape_characters
 
 # Namespaces, content types and fixed parts of the Office Open XML format.
@@ -42,6 +42,7 @@ _SHEET_START = (
 _TEXT_CELL = ('<c t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>")
 _NUMBER_CELL = ("<c><v>", "</v></c>")
 _DATE_CELL = ('<c s="1"><v>', "</v></c>")
+_BLANK_CELL = "<c></c>"
 _CHUNK_BYTES = 1 << 20
 
 # Workbooks write characters that XML cannot hold as _xHHHH_, and so must escape look-alikes.
@@ -50,10 +51,10 @@ _TO_ESCAPE = re.compile(rf"[{_NOT_XML}]|_(?=x[0-9A-Fa-f]{{4}}[_{_NOT_XML}])")
 _MAY_NEED_ESCAPES = r"[\x00-\x08\x0b-\x1f\x{fffe}\x{ffff}]|_x"  # A fast first look, by Arrow.
 
 
-def row_xml(row: Column, fields: Sequence[Field]) -> Column:
-    """A sheet row from a struct of ``fields``. Counts and dates become real numbers and dates."""
-    pieces = [F.coalesce(_cell_xml(row[f.name], f.dtype), F.lit("<c></c>")) for f in fields]
-    return F.concat(F.lit("<row>"), *pieces, F.lit("</row>"))
+def row_xml(texts: Column, dtypes: Column) -> Column:
+    """A sheet row from arrays of its values and their types; counts and dates become real ones."""
+    pieces = F.array_join(F.zip_with(texts, dtypes, _cell_xml), "", _BLANK_CELL)
+    return F.concat(F.lit("<row>"), pieces, F.lit("</row>"))
 
 
 def cells(xml: Column) -> Column:
@@ -108,20 +109,20 @@ def unpack_rows(source: BinaryIO) -> Iterator[tuple[str, int, pa.Array]]:
                 rows_before += len(rows)
 
 
-def _cell_xml(value: Column, dtype: str) -> Column:
+def _cell_xml(text: Column, dtype: Column) -> Column:
     def tagged(tags: tuple[str, str], content: Column) -> Column:
         return F.concat(F.lit(tags[0]), content, F.lit(tags[1]))
 
-    if dtype == "bigint":
-        return tagged(_NUMBER_CELL, value)
-    if dtype == "date":
-        serial = F.datediff(value, F.lit(EPOCH_1900.date()))
-        as_date = F.when(serial > PHANTOM_LEAP_DAY, tagged(_DATE_CELL, serial))
-        return as_date.otherwise(tagged(_TEXT_CELL, value))
-    if dtype != PERCENT_TEXT:
-        for character in "&<>":
-            value = F.replace(value, F.lit(character), F.lit(escape(character)))
-    return tagged(_TEXT_CELL, value)
+    serial = F.datediff(text.try_cast("date"), F.lit(EPOCH_1900.date()))
+    escaped = text
+    for character in "&<>":
+        escaped = F.replace(escaped, F.lit(character), F.lit(escape(character)))
+    return (
+        F.when(dtype == "bigint", tagged(_NUMBER_CELL, text))
+        .when(dtype == PERCENT_TEXT, tagged(_TEXT_CELL, text))
+        .when((dtype == "date") & (serial > PHANTOM_LEAP_DAY), tagged(_DATE_CELL, serial))
+        .otherwise(tagged(_TEXT_CELL, escaped))
+    )
 
 
 def _cell_text(xml: Column) -> Column:

@@ -12,10 +12,10 @@ from parcelclock.operators.ordering import in_order
 from parcelclock.sinks import xlsx
 from parcelclock.sinks.partitioned import PartitionedTable
 from parcelclock.sinks.releases import Output
-from parcelclock.sinks.sheets import Bundles, Sheet
+from parcelclock.sinks.sheets import Bundles, Sheet, write_csv_bundles
 from parcelclock.sinks.workbooks import read_back, write_workbooks
 from parcelclock.sources.xlsx import Workbook
-from tests.support import as_cells, assert_same_rows
+from tests.support import as_cells, assert_same_rows, read_csv_report
 
 FIELDS = [Field("n", "序号", "bigint"), Field("dt", "日期", "date"), Field("text", "a<b")]
 
@@ -87,6 +87,15 @@ def test_any_text_and_date_survive_a_workbook(spark, tmp_path):
     assert_same_rows(lines, [("full", n, as_cells(row)) for n, row in enumerate(values, start=1)])
 
 
+def test_a_long_sheet_is_written_in_order_by_several_tasks(spark, tmp_path):
+    book = F.when(F.col("n") < 5, "short").otherwise("long")
+    ordered = in_order(spark.range(500_000).toDF("n").withColumn("book", book), ["book", "n"])
+    write_csv_bundles(Bundles([Sheet("data", FIELDS[:1], ordered)], ["book"]), str(tmp_path))
+    folder = tmp_path / "book=long" / "sheet=data"
+    assert len(list(folder.glob("*.csv"))) > 1
+    assert read_csv_report(folder) == (["序号"], [[str(n)] for n in range(5, 500_000)])
+
+
 def test_the_row_limit_includes_the_header(spark, tmp_path):
     table = spark.range(1_048_576).select(F.col("id").alias("n"), F.lit("big").alias("book"))
     ordered = in_order(table, ["n"])

@@ -1,5 +1,7 @@
 """Typical patterns of where routes lose time."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -7,11 +9,14 @@ from pyspark.sql import functions as F
 
 from parcelclock.functions.stages import stage_total
 from parcelclock.layout import STAGE_QUANTITIES
-from parcelclock.runtime import checkpoint
+from parcelclock.runtime import checkpoint, run_together
+
 
+def delay_profiles(current_delay: DataFrame, profiles: int = 6, starts: int = 3) -> DataFrame:
+    """Each delayed route's ``shares`` by stage, with the nearest k-means ``profile`` and centre.
 
-def delay_profiles(current_delay: DataFrame, profiles: int = 6, seed: int = 0) -> DataFrame:
-    """Each delayed route's ``shares`` by stage, with the nearest k-means ``profile`` and centre."""
+    K-means can settle with two patterns merged, so the best of several ``starts`` is taken.
+    """
     sums = current_delay.groupBy("route").agg(
         *(F.sum(F.greatest(name, F.lit(0))).alias(name) for name in STAGE_QUANTITIES)
     )
@@ -20,6 +25,8 @@ def delay_profiles(current_delay: DataFrame, profiles: int = 6, seed: int = 0) -
     if routes.isEmpty():
         return routes.withColumns({"profile": F.lit(0), "centre": F.col("shares")})
     points = routes.withColumn("features", array_to_vector(F.col("shares")))
-    model = KMeans(predictionCol="profile", k=profiles, seed=seed).fit(points)
+    learners = [KMeans(predictionCol="profile", k=profiles, seed=seed) for seed in range(starts)]
+    models = run_together(points.sparkSession, *(partial(each.fit, points) for each in learners))
+    model = min(models, key=lambda fitted: fitted.summary.trainingCost)
     centres = F.lit([centre.tolist() for centre in model.clusterCenters()])
     return model.transform(points).drop("features").withColumn("centre", F.get(centres, "profile"))

@@ -2,9 +2,12 @@
 
 Routes are reported when they are at their worst, so most would recover somewhat anyway. A route's
 change from the week before its deadline's week to the week after is therefore compared with that
-of routes that the plan never mentions and that were alike beforehand: same week, similar gap to
-first place, same dominant stage. Remedies that are applied together share the credit, and a route
-that leaves the exports has no outcome, so ``cases`` and ``matched_cases`` can differ.
+of routes that the plan never mentions and that were alike beforehand: same week, same dominant
+stage, and a similar gap to first place both in that week and in earlier ones. The earlier weeks
+matter because a chronically late route recovers less than one that had a single bad week.
+
+Remedies that are applied together share the credit, and a route that leaves the exports has no
+outcome, so ``cases`` and ``matched_cases`` can differ.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -18,7 +21,7 @@ from parcelclock.operators.route_days import ROUTE_DAY, plausible_rates
 from parcelclock.plans.progress import with_deadline
 from parcelclock.runtime import checkpoint, run_together
 
-_STRATUM = ["due_week", "gap_band", "cause"]
+_STRATUM = ["due_week", "gap_band", "usual_band", "cause"]
 _BETWEEN_REMEDIES = r"[；;。\r\n]+"
 _NUMBERING_AND_ASIDES = r"^\s*\d+[.、)]|（[^（）]*）|\([^()]*\)"
 _NORMAL_95 = 1.96
@@ -79,14 +82,18 @@ def _weekly_changes(
             *(F.sum(name).alias(name) for name in STAGE_QUANTITIES),
         )
     )
-    two_weeks_on = Window.partitionBy("route").orderBy(F.unix_date("week")).rangeBetween(14, 14)
-    return weeks.select(
+    by_week = Window.partitionBy("route").orderBy("day")
+    two_weeks_on = by_week.rangeBetween(14, 14)
+    usual_gap = F.avg("gap").over(by_week.rowsBetween(Window.unboundedPreceding, -1))
+    changes = weeks.withColumn("day", F.unix_date("week")).select(
         "route",
         F.date_add("week", 7).alias("due_week"),
         F.floor(F.col("gap") / band_points).alias("gap_band"),
+        F.floor(F.coalesce(usual_gap, "gap") / band_points).alias("usual_band"),
         or_no_stage(dominant_stage()).alias("cause"),
         (F.max("rate").over(two_weeks_on) - F.col("rate")).alias("change"),
-    ).dropna()
+    )
+    return changes.dropna()
 
 
 def _estimates(matched: DataFrame) -> DataFrame:

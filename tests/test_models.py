@@ -140,3 +140,18 @@ def test_a_planted_effect_is_told_apart_from_recovering_anyway(spark, tmp_path):
         assert row.treated_change > 12
         assert row.effect == pytest.approx(effects[row.remedy], abs=0.6)
         assert row.low_95 < row.effect < row.high_95 < row.effect + 1
+
+
+def test_chronic_routes_are_not_compared_with_those_that_had_one_bad_week(spark, tmp_path):
+    # The rates in an earlier week, in the week before the deadline's and in the week after it.
+    courses = {"reported": (70, 70, 70), "chronic": (70, 70, 70), "unlucky": (90, 70, 90)}
+    perf = [
+        {"route": f"{kind}{n}", "dt": day(offset), "attainment_pct": rate, "gap_pct": rate - 95}
+        for kind, rates in courses.items()
+        for offset, rate in zip((0, 7, 21), rates, strict=True)
+        for n in range(5)
+    ]
+    plan = [{"route": f"reported{n}", "action": "复盘", "due_date": day(16)} for n in range(5)]
+    data = write_tables(tmp_path, route_perf=perf, action_plan=plan)
+    [row] = jobs.action_causal_effect(spark, data).collect()
+    assert (row.matched_cases, row.effect) == (5, 0)

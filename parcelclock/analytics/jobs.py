@@ -11,85 +11,134 @@ from parcelclock.sources.tables import Tables
 
 
 def route_week_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the daily figures up to one line per route and week, and per route and month."""
+    """Roll the daily figures up to one line per route and week, and per route and month.
+
+    Rates are plain means, quantities are sums, and weeks start on Monday.
+    """
     tables = Tables(spark, data_dir)
     return rollups.weeks_and_months(tables.current("route_perf"), tables.current("stage_delay"))
 
 
 def stage_delay_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break delays down by stage, pickup city, service standard and month, with subtotals."""
+    """Break delays down by stage, pickup city, service standard and month, with subtotals.
+
+    Only route-days with a row in both exports count. ``rolled_up`` tells a subtotal from a null.
+    """
     tables = Tables(spark, data_dir)
     return rollups.stage_cube(tables.current("route_perf"), tables.current("stage_delay"))
 
 
 def route_direction_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the two directions between each pair of cities, to find one-way problems."""
+    """Compare the two directions between each pair of cities, to find one-way problems.
+
+    Only dates measured in both directions count, so that a bad day weighs on both alike.
+    """
     return rollups.direction_imbalance(Tables(spark, data_dir).current("route_perf"))
 
 
 def worst_routes_per_origin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each pickup city its daily worklist of the three routes that affected most parcels."""
+    """Give each pickup city its daily worklist of the three routes that affected most parcels.
+
+    Each comes with its share of the city's affected parcels and with its dominant stage.
+    """
     tables = Tables(spark, data_dir)
     return rankings.worst_per_origin(tables.current("route_perf"), tables.current("stage_delay"))
 
 
 def missed_parcel_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all routes by missed parcels and mark the few that make up 80 percent of them."""
+    """Rank all routes by missed parcels and mark the few that make up 80 percent of them.
+
+    The route that crosses the mark still belongs to them.
+    """
     return rankings.pareto(Tables(spark, data_dir).current_by_route("stage_delay"))
 
 
 def week_over_week_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each week's twenty routes that got worse most and the twenty that improved most."""
+    """List each week's twenty routes that got worse most and the twenty that improved most.
+
+    The measure is the change in missed parcels, among routes listed in both weeks.
+    """
     return rankings.weekly_movers(Tables(spark, data_dir).current_by_route("stage_delay"))
 
 
 def daily_versus_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the daily export with the period's last week, and place each route in the network."""
+    """Compare the daily export with the period's last week, and place each route in the network.
+
+    A route is 'new', 'persisting' or 'dropped'. Place 1 is the one furthest behind.
+    """
     inputs = Tables(spark, data_dir).read_all("route_perf", "route_perf_daily", "all_routes")
     return rankings.arrivals_and_departures(*inputs.values())
 
 
 def route_rolling_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smooth each route's on-time rate over the trailing 7 and 28 days."""
+    """Smooth each route's on-time rate over the trailing 7 and 28 days.
+
+    Spans are calendar days, and days without a rate are skipped rather than filled.
+    """
     return trends.rolling_attainment(Tables(spark, data_dir).current_by_route("route_perf"))
 
 
 def route_lagging_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find chronic routes: three days or more in a row over ten points behind first place."""
+    """Find chronic routes: three days or more in a row over ten points behind first place.
+
+    One row per spell. A day without a gap ends it.
+    """
     perf = Tables(spark, data_dir).read("route_perf")
     return trends.lagging_spells(current_rows_by_route(perf), latest_date(perf))
 
 
 def dominant_stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often a route's main cause of delay stays or moves from one day to the next."""
+    """Measure how often a route's main cause of delay stays or moves from one day to the next.
+
+    One row per pair of stages, with its probability given the first. A day without delays is
+    'none'.
+    """
     return trends.stage_transitions(Tables(spark, data_dir).current_by_route("stage_delay"))
 
 
 def attainment_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the days on which a route's on-time rate fell far below its own usual level."""
+    """Flag the days on which a route's on-time rate fell far below its own usual level.
+
+    The level is the route's median and the spread its median absolute deviation, which the bad
+    days themselves hardly move. A route needs ten days of history.
+    """
     return trends.unusual_drops(Tables(spark, data_dir).current_by_route("route_perf"))
 
 
 def city_incident_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect breakdowns of a city's branches or hub from a jump in one stage's delays."""
+    """Detect breakdowns of a city's branches or hub from a jump in one stage's delays.
+
+    A day counts if it covers at least three routes and has over three times the mean of the two
+    weeks before, of which at least seven days must be known.
+    """
     tables = Tables(spark, data_dir)
     return trends.city_incidents(tables.current("route_perf"), tables.current("stage_delay"))
 
 
 def approx_attainment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of on-time rates per pickup city and month."""
+    """Estimate the spread of on-time rates per pickup city and month.
+
+    Gives the 5th, 50th and 95th percentile of all rows, repeats included.
+    """
     return estimates.attainment_quantiles(Tables(spark, data_dir).read("route_perf"))
 
 
 def approx_delayed_route_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store daily sketches, and estimate from them how many routes each stage delayed."""
+    """Store daily sketches, and estimate from them how many routes each stage delayed.
+
+    Distinct counts cannot be added up, but sketches can be merged, so weeks and months need no
+    second look at the rows.
+    """
     sketches = estimates.delayed_route_sketches(Tables(spark, data_dir).read("stage_delay"))
     stored = Output(spark, output_dir, "delayed_route_sketches").publish_tables(rows=sketches)
     return estimates.delayed_route_counts(stored["rows"])
 
 
 def approx_heavy_origins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pickup cities with half a percent or more of all affected parcels."""
+    """Find the pickup cities with half a percent or more of all affected parcels.
+
+    All rows count, whatever their date. The sums are exact.
+    """
     return estimates.heavy_origins(Tables(spark, data_dir).read("route_perf"))

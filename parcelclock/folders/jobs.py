@@ -28,7 +28,10 @@ _ROUTE_ROLES = [_ROLES["route_perf"], _ROLES["stage_delay"]]
 
 
 def file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the landed exports with the roles and the horizon that their names give them."""
+    """List the landed exports with the roles and the horizon that their names give them.
+
+    Only CSV files and workbooks directly in a day, week or report folder count, intact or not.
+    """
     return catalog(_landed(spark, data_dir)).select(
         "file_path",
         "folder",
@@ -41,7 +44,11 @@ def file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each CSV export's header with what its role needs, before any report runs."""
+    """Compare each CSV export's header with what its role needs, before any report runs.
+
+    One row per file and role. A file that is not UTF-8, ends inside quotes or has no header is
+    marked as unreadable.
+    """
     return _opened(spark, data_dir).select(
         "file_path",
         "role",
@@ -53,7 +60,10 @@ def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def input_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep an audit table of the CSV files and records that each folder delivered per input."""
+    """Keep an audit table of the CSV files and records that each folder delivered per input.
+
+    Superseded versions and records that a run would reject are counted too.
+    """
     counts = (
         _opened(spark, data_dir)
         .groupBy("folder", "role", "horizon")
@@ -86,7 +96,11 @@ def lost_figure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_table_staging(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load all CSV files and workbooks into staged tables, and return the ledger of files."""
+    """Load all CSV files and workbooks into staged tables, and return the ledger of files.
+
+    The release is a data folder for all other jobs. Of a folder's plans and snapshots only the
+    last by name is loaded.
+    """
     with Output(spark, output_dir, "staged_tables").publish() as release:
         return stage_tables(_landed(spark, data_dir), (CSV, WORKBOOK), release)
 
@@ -94,7 +108,11 @@ def export_table_staging(
 def route_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load all route performance CSV exports into one typed table with source positions."""
+    """Load all route performance CSV exports into one typed table with source positions.
+
+    Columns are bound by header, so their order does not matter. Unreadable files and records with
+    too many fields go to the table ``problems``.
+    """
     role = _ROLES["route_perf"]
     exports = Exports.parse(csv_files(_landed(spark, data_dir)), [role]).stored()
     output = Output(spark, output_dir, "route_csv_ingest")
@@ -105,7 +123,10 @@ def route_csv_ingest(
 def plan_snapshot_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load each desk's newest action plan from CSV as typed, without its title record."""
+    """Load each desk's newest action plan from CSV as typed, without its title record.
+
+    The newest is the last readable one by name. Blanks are not filled and dates stay text.
+    """
     return _ingest_snapshot(_landed(spark, data_dir), "action_plan", output_dir)
 
 
@@ -136,7 +157,11 @@ def workbook_staging(
 def daily_report_from_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Make and write the daily route report of every ``day`` folder from its CSV files."""
+    """Make and write the daily route report of every ``day`` folder from its CSV files.
+
+    A folder's files of one role are appended in name order, and rows never match across folders. A
+    folder that lacks an input gives no rows and is listed in ``problems``.
+    """
     [sheet] = _published(spark, data_dir, output_dir, Settings("daily", convert="no")).sheets
     return sheet.rows.select("folder", *names(sheet.fields))
 
@@ -144,7 +169,10 @@ def daily_report_from_csv(
 def period_report_from_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Make and write the period route report of every ``week`` folder from its CSV files."""
+    """Make and write the period route report of every ``week`` folder from its CSV files.
+
+    Each folder keeps the dates that both of its own inputs cover, and numbers its lines from 1.
+    """
     [sheet] = _published(spark, data_dir, output_dir, Settings("period", convert="no")).sheets
     numbered = number_lines(sheet.rows, "line_no", within=RUN)
     return numbered.select("folder", "line_no", *names(sheet.fields))
@@ -153,7 +181,11 @@ def period_report_from_csv(
 def province_review_from_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Make and write the review and both route reports of every ``report`` folder from CSV."""
+    """Make and write the review and both route reports of every ``report`` folder from CSV.
+
+    A folder needs both route exports for both horizons, a plan and a snapshot of all routes. The
+    result has the reviews' rows, each with its ``record_no`` in the plan.
+    """
     review, *_ = _published(spark, data_dir, output_dir, Settings("review", convert="no")).sheets
     return review.rows.select("folder", F.col("row_no").alias("record_no"), *names(review.fields))
 
@@ -161,7 +193,10 @@ def province_review_from_csv(
 def route_reports_from_workbooks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Turn the workbooks of every ``day`` and ``week`` folder into one report workbook."""
+    """Turn the workbooks of every ``day`` and ``week`` folder into one report workbook.
+
+    CSV files that lie beside the workbooks are ignored. The result has the rows of all reports.
+    """
     settings = Settings("routes", convert="yes", output_format=WORKBOOK)
     daily, period = _published(spark, data_dir, output_dir, settings).sheets
     report = of_report(lambda report: report.name).alias("report")
@@ -171,7 +206,11 @@ def route_reports_from_workbooks(
 def review_bundle_from_workbooks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Turn each ``report`` folder's workbooks into a three-sheet review, and return its cells."""
+    """Turn each ``report`` folder's workbooks into a three-sheet review, and return its cells.
+
+    The sheets are the review, the daily and the period report. The cells are read back from the
+    written files, one row per data row.
+    """
     settings = Settings("review", convert="yes", output_format=WORKBOOK)
     lines = read_back(_published(spark, data_dir, output_dir, settings).workbooks)
     return lines.select("folder", "sheet", "line_no", xlsx.cells(F.col("xml")).alias("cells"))
@@ -183,7 +222,11 @@ def run_all_report_folders(
     output_dir: str | None = None,
     settings: Settings | None = None,
 ) -> DataFrame:
-    """Run the right report for every folder, resuming after a stop, and return the manifest."""
+    """Run the right report for every folder, resuming after a stop, and return the manifest.
+
+    One row per folder and source, CSV or workbooks: 'done' with its number of report rows, or
+    'failed' with the inputs that it lacks.
+    """
     settings = settings or Settings()
     output = Output(spark, output_dir, settings.report)
     return run_folders(_landed(spark, data_dir), settings, output).drop("release")

@@ -8,12 +8,19 @@ from parcelclock.sources.tables import Tables
 
 
 def route_delay_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn six typical patterns of where routes lose time, and assign every route to one."""
+    """Learn six typical patterns of where routes lose time, and assign every route to one.
+
+    A pattern is a set of shares by stage, so large and small routes can have the same one.
+    """
     return profiles.delay_profiles(Tables(spark, data_dir).current_by_route("stage_delay"))
 
 
 def attainment_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each route's on-time rate for a week, tested on the period's last seven days."""
+    """Forecast each route's on-time rate for a week, tested on the period's last seven days.
+
+    One row per measured route-day of that week, with its actual rate and a forecast that uses
+    earlier days only.
+    """
     return forecast.backtest(Tables(spark, data_dir).current("route_perf"))
 
 
@@ -23,19 +30,30 @@ def attainment_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clearance_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict from the period's history which reported routes the next export will not list."""
+    """Predict from the period's history which reported routes the next export will not list.
+
+    Each route is scored by a logistic regression that was trained on the other folds.
+    """
     tables = Tables(spark, data_dir)
     exports = tables.read_all("route_perf", "stage_delay", "route_perf_daily")
     return clearance.clearance_odds(fill_plan(tables.read("action_plan")), *exports.values())
 
 
 def stage_from_action_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the stage that each remedy addresses, so that rows naming none can be checked."""
+    """Predict the stage that each remedy addresses, so that rows naming none can be checked.
+
+    Rows that name a stage teach a naive Bayes model, and each row is predicted from the other
+    folds.
+    """
     return wording.stages_from_wording(Tables(spark, data_dir).read("action_plan"))
 
 
 def action_causal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how much each remedy improves a route, against similar routes left alone."""
+    """Estimate how much each remedy improves a route, against similar routes left alone.
+
+    One row per wording of a remedy, with its effect in points of on-time rate and a 95 percent
+    interval.
+    """
     tables = Tables(spark, data_dir)
     return remedies.remedy_effects(
         fill_plan(tables.read("action_plan")),

@@ -7,20 +7,34 @@ from parcelclock.sources.tables import Tables
 
 
 def delay_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group cities, week by week, into connected areas of severely delayed routes."""
+    """Group cities, week by week, into connected areas of severely delayed routes.
+
+    A route over 30 points behind first place links its two cities. A cluster is named after its
+    first city.
+    """
     return cities.weekly_clusters(Tables(spark, data_dir).current("route_perf"))
 
 
 def city_delay_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank cities by how much of the network's delayed volume traces back to them."""
+    """Rank cities by how much of the network's delayed volume traces back to them.
+
+    A city scores high if it sends delayed parcels to cities that score high. Scores sum to 1.
+    """
     return cities.delay_rank(Tables(spark, data_dir).current("route_perf"))
 
 
 def most_reliable_relay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the most punctual chain from the busiest city to every other, beside the direct leg."""
+    """Find the most punctual chain from the busiest city to every other, beside the direct leg.
+
+    A chain's reliability is the product of its legs' mean on-time rates, and ``previous_city``
+    leads back along it.
+    """
     return cities.reliable_relays(Tables(spark, data_dir).current("route_perf"))
 
 
 def origin_destination_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate how much of a route's on-time rate is due to each of its two cities."""
+    """Separate how much of a route's on-time rate is due to each of its two cities.
+
+    One row per city and side, with the rate that it would have with an average partner.
+    """
     return cities.city_effects(Tables(spark, data_dir).current("route_perf"))

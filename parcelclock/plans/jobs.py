@@ -12,22 +12,35 @@ from parcelclock.sources.tables import Tables
 
 
 def plan_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the plan's merged cells by filling every blank from above, then read its dates."""
+    """Restore the plan's merged cells by filling every blank from above, then read its dates.
+
+    Each column is filled on its own, however far up its last value is. Empty text is a value.
+    """
     return _filled(Tables(spark, data_dir)).drop("stage")
 
 
 def plan_fill_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find blanks that would inherit from another problem, such as the owner of the route above."""
+    """Find blanks that would inherit from another problem, such as the owner of the route above.
+
+    One row per such cell, with the row that supplies it and whether that is in another province.
+    """
     return fill_leaks(Tables(spark, data_dir).read("action_plan"))
 
 
 def stage_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the plan rows that mention each stage, and those finally attributed to it."""
+    """Count the plan rows that mention each stage, and those finally attributed to it.
+
+    A row can mention several stages but is attributed to one, or to 'none'.
+    """
     return checks.keyword_counts(_filled(Tables(spark, data_dir)))
 
 
 def reported_figure_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the figures that provinces reported differently from what was measured."""
+    """List the figures that provinces reported differently from what was measured.
+
+    One row per plan row and differing figure: missed parcels, the blamed stage's quantity, or the
+    gap if it is off by more than 0.05 points.
+    """
     tables = Tables(spark, data_dir)
     return checks.discrepancies(
         _filled(tables), tables.read("route_perf"), tables.read("stage_delay")
@@ -35,25 +48,39 @@ def reported_figure_discrepancies(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def named_versus_measured_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-tabulate the stage that each province blamed against the one that caused most delay."""
+    """Cross-tabulate the stage that each province blamed against the one that caused most delay.
+
+    Plan rows without a delay row on their date are left out.
+    """
     tables = Tables(spark, data_dir)
     return checks.blame_matrix(_filled(tables), tables.read("stage_delay"))
 
 
 def unreported_problem_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find routes that lagged badly in a week for which no province reported them."""
+    """Find routes that lagged badly in a week for which no province reported them.
+
+    Badly means over ten points behind first place on at least three days. ``ever_reported`` tells
+    whether the plan has the route at all.
+    """
     tables = Tables(spark, data_dir)
     return checks.unreported_weeks(_filled(tables), tables.current_by_route("route_perf"))
 
 
 def plan_nearest_measurement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the nearest measured day for reported problems with no measurement on their date."""
+    """Find the nearest measured day for reported problems with no measurement on their date.
+
+    It may be up to seven days earlier or later; without one the row has nulls.
+    """
     tables = Tables(spark, data_dir)
     return checks.nearest_measurements(_filled(tables), tables.current("route_perf"))
 
 
 def mistyped_route_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest the intended route for entries that match none and would be shown as cleared."""
+    """Suggest the intended route for entries that match none and would be shown as cleared.
+
+    One row per unknown route, with the first of the nearest known routes within two edits and the
+    number of equally near ``candidates``.
+    """
     tables = Tables(spark, data_dir)
     listings = tables.read_all("route_perf", "route_perf_daily", "all_routes").values()
     known = reduce(DataFrame.union, (rows.select("route") for rows in listings))
@@ -61,7 +88,11 @@ def mistyped_route_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def province_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each province by its reported, confirmed and cleared problems."""
+    """Score each province by its reported, confirmed and cleared problems.
+
+    A problem is a date and route. It is confirmed if the period export measured it, and its route
+    has cleared if the daily export no longer lists it.
+    """
     tables = Tables(spark, data_dir)
     return progress.scorecard(
         _filled(tables),
@@ -72,13 +103,20 @@ def province_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overdue_open_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each owner the backlog of overdue actions on routes that are still listed."""
+    """Give each owner the backlog of overdue actions on routes that are still listed.
+
+    Today is the daily export's latest date. Deadlines given in words count as undated.
+    """
     tables = Tables(spark, data_dir)
     return progress.overdue_backlog(_filled(tables), tables.read("route_perf_daily"))
 
 
 def action_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each action's route and blamed stage in the weeks before and after its deadline."""
+    """Compare each action's route and blamed stage in the weeks before and after its deadline.
+
+    One row per action with a readable deadline, with plain means. The deadline's own day is in
+    neither week.
+    """
     tables = Tables(spark, data_dir)
     return progress.before_and_after(
         _filled(tables), tables.current("route_perf"), tables.current("stage_delay")
@@ -86,12 +124,19 @@ def action_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recurring_problems(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find routes reported again and again for the same stage, also after a remedy was due."""
+    """Find routes reported again and again for the same stage, also after a remedy was due.
+
+    One row per route and stage that was reported on at least two dates.
+    """
     return progress.recurrences(_filled(Tables(spark, data_dir)))
 
 
 def time_to_clear_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate, per blamed stage, how long reported routes stay in the exports."""
+    """Estimate, per blamed stage, how long reported routes stay in the exports.
+
+    One row per stage and number of days after which some problem ends. ``still_open`` is the
+    estimated share of problems that last longer.
+    """
     tables = Tables(spark, data_dir)
     return progress.clearance_curve(_filled(tables), tables.read("route_perf"))
 

@@ -10,19 +10,28 @@ from parcelclock.sources.tables import Tables
 
 
 def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which dates each period export covers, and so which ones the period report drops."""
+    """Show which dates each period export covers, and so which ones the period report drops.
+
+    One row per readable date, with each export's rows and distinct routes.
+    """
     tables = Tables(spark, data_dir)
     return coverage.rows_per_date(tables.read("route_perf"), tables.read("stage_delay"))
 
 
 def join_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the dates and routes for which reports lose or multiply rows."""
+    """Find the dates and routes for which reports lose or multiply rows.
+
+    One row per key that lacks a partner or is repeated, with the report rows that it yields.
+    """
     tables = Tables(spark, data_dir)
     return coverage.unpaired_keys(tables.read("route_perf"), tables.read("stage_delay"))
 
 
 def date_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the date notations of every input, to see which values a run would reject."""
+    """Profile the date notations of every input, to see which values a run would reject.
+
+    One row per table and notation, including 'missing' and 'unreadable'.
+    """
     inputs = Tables(spark, data_dir).read_all(
         "route_perf", "stage_delay", "route_perf_daily", "stage_delay_daily", "action_plan"
     )
@@ -30,18 +39,29 @@ def date_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long figures take to arrive, to decide how long a period report should wait."""
+    """Measure how long figures take to arrive, to decide how long a period report should wait.
+
+    One row per table and lag in days; ``complete_share`` is the part of all route-days that had
+    arrived by then.
+    """
     inputs = Tables(spark, data_dir).read_all("route_perf", "stage_delay")
     return coverage.arrival_lags(coverage.stacked(inputs))
 
 
 def worst_stages_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find delay rows whose stated worst stages are not those of their own quantities."""
+    """Find delay rows whose stated worst stages are not those of their own quantities.
+
+    ``same_stages`` marks the rows in which only the order is wrong.
+    """
     return rules.misstated_worst_stages(Tables(spark, data_dir).read("stage_delay"))
 
 
 def free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every date and deadline in whatever wording it has, to rescue what reports reject."""
+    """Read every date and deadline in whatever wording it has, to rescue what reports reject.
+
+    One row per cell with its text, its date and the wording recognised. Text that means no date,
+    such as a note or 30 February, gives null.
+    """
     tables = Tables(spark, data_dir)
     exports = coverage.stacked(tables.read_all("route_perf", "stage_delay"))
     return loose_dates.read_all_dates(exports, tables.read("action_plan"))
@@ -50,7 +70,11 @@ def free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def input_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Set the period exports' bad rows aside with their reasons, and pass the others on."""
+    """Set the period exports' bad rows aside with their reasons, and pass the others on.
+
+    A row is bad if its date or route is unusable, a count is negative, its rate lies outside 0 to
+    100 or it has no stage figures. The result lists the bad rows.
+    """
     faults = {"route_perf": rules.perf_faults(), "stage_delay": rules.delay_faults()}
     parts = {}
     for name, rows in Tables(spark, data_dir).read_all(*faults).items():

@@ -23,7 +23,10 @@ _ROUTE_BUCKETS = 16
 def stream_delay_file_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace | None = None
 ) -> DataFrame:
-    """Ingest delay CSV exports as they land, each exactly once, into one typed table."""
+    """Ingest delay CSV exports as they land, each exactly once, into one typed table.
+
+    Records are read as ``route_csv_ingest`` reads them, and faults go to the table ``problems``.
+    """
     job = StreamJob(spark, "stream_delay_file_ingest", data_dir, output_dir, pace)
     role = STANDARD_LAYOUT.roles["stage_delay"]
     exports = Exports.parse(csv_files(job.source("export_files")), [role])
@@ -33,7 +36,10 @@ def stream_delay_file_ingest(
 def stream_route_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace | None = None
 ) -> DataFrame:
-    """Keep a live route report by pairing performance and delay rows as they arrive."""
+    """Keep a live route report by pairing performance and delay rows as they arrive.
+
+    One row per route-day, from the newest row of each side. Either side may come first.
+    """
     job = StreamJob(spark, "stream_route_report", data_dir, output_dir, pace)
     report = job.table("report", week_start("dt"))
     halves = routes.report_halves(job.source("route_perf"), job.source("stage_delay"))
@@ -44,7 +50,11 @@ def stream_route_report(
 def stream_stage_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace | None = None
 ) -> DataFrame:
-    """Keep the network's delays per stage over sliding seven-day windows, ignoring resent rows."""
+    """Keep the network's delays per stage over sliding seven-day windows, ignoring resent rows.
+
+    A row with the same date, route and quantities as an earlier one counts once. A window starts
+    on every day.
+    """
     job = StreamJob(spark, "stream_stage_totals", data_dir, output_dir, pace)
     reports, days = (job.table(name, week_start("dt")) for name in ("reports", "days"))
     windows = job.table("totals", F.year("window_start"))
@@ -56,7 +66,10 @@ def stream_stage_totals(
 def stream_origin_impact_board(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace | None = None
 ) -> DataFrame:
-    """Keep each pickup city's weekly impact up to date, taking back figures that are restated."""
+    """Keep each pickup city's weekly impact up to date, taking back figures that are restated.
+
+    Only the newest row of a route-day counts, even if it names another city.
+    """
     job = StreamJob(spark, "stream_origin_impact_board", data_dir, output_dir, pace)
     route_days = job.table("route_days", week_start("dt"))
     board = job.table("board", F.col("week_start"))
@@ -68,7 +81,10 @@ def stream_origin_impact_board(
 def stream_route_status(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace | None = None
 ) -> DataFrame:
-    """Keep one status line per route, which late rows for older dates do not overwrite."""
+    """Keep one status line per route, which late rows for older dates do not overwrite.
+
+    The line has the figures of the route's latest date and the worst gap ever seen.
+    """
     job = StreamJob(spark, "stream_route_status", data_dir, output_dir, pace)
     status = job.table("status", _route_bucket())
     lines = routes.route_status(job.source("route_perf"))
@@ -79,7 +95,10 @@ def stream_route_status(
 def stream_delay_episodes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace | None = None
 ) -> DataFrame:
-    """Group each route's days of heavy misses into episodes, merging those a late row bridges."""
+    """Group each route's days of heavy misses into episodes, merging those a late row bridges.
+
+    A heavy day has 100 missed parcels or more, and such days up to two days apart belong together.
+    """
     job = StreamJob(spark, "stream_delay_episodes", data_dir, output_dir, pace)
     table = job.table("episodes", _route_bucket())
     days = episodes.one_day_episodes(job.source("stage_delay"))
@@ -90,7 +109,10 @@ def stream_delay_episodes(
 def stream_relapse_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace | None = None
 ) -> DataFrame:
-    """Alert a route's owner, once per date, when it lags again after all its actions were due."""
+    """Alert a route's owner, once per date, when it lags again after all its actions were due.
+
+    The plan is read when the stream starts. A later restatement takes no alert back.
+    """
     job = StreamJob(spark, "stream_relapse_alerts", data_dir, output_dir, pace)
     table = job.table("alerts", week_start("dt"))
     deadlines = store(alerts.last_deadlines(fill_plan(job.tables.read("action_plan"))))

@@ -1,5 +1,8 @@
 """Streams give the same result whatever the batches, their order and the stops in between."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -23,7 +26,8 @@ def land_part(source_dir, target_dir, part):
         if name == "action_plan":
             pq.write_table(table, folder / "all.parquet")
         else:
-            pq.write_table(table[part::PARTS], folder / f"{part}.parquet")
+            pq.write_table(table[part::PARTS], folder / ".landing")
+            (folder / ".landing").rename(folder / f"{part}.parquet")
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -50,3 +54,21 @@ def test_batches_and_restarts_change_nothing(spark, odd_dir, tmp_path, monkeypat
     assert_same_rows(run(), expected)
     assert_same_rows(run(), expected)
     assert not spark.streams.active
+
+
+def test_files_that_land_while_a_stream_runs_are_picked_up(spark, odd_dir, tmp_path):
+    ingest, data = STREAMS["stream_delay_file_ingest"], tmp_path / "data"
+    land_part(odd_dir, data, 0)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(ingest, spark, str(data), tmp_path, Pace(interval="1 second"))
+        while len(spark.streams.active) < 2 and not running.done():
+            time.sleep(0.1)
+        try:
+            for part in range(1, PARTS):
+                land_part(odd_dir, data, part)
+                for query in spark.streams.active:
+                    query.processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(running.result(), ingest(spark, odd_dir))

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelclock.operators.joins import look_up
-
 BLOCK_ROWS = 1 << 14
 
 
@@ -25,29 +23,31 @@ def forward_fill(
     What a block inherits is found by filling the table of the blocks' last values in the same
     way, so no window outgrows a block, however long a run of nulls or a group is.
     """
+    block_no = F.call_function("div", F.col(position), F.lit(block_rows))
+
+    def block(number: Column) -> Column:
+        """One key for the window and the join, so that both use the same shuffle."""
+        return F.struct(*within, number.alias("_number")).alias("_block")
 
     def fill(level: DataFrame, reach: int, frame_end: int) -> DataFrame:
-        blocked = level.withColumn("_block", F.expr(f"`{position}` div {block_rows}"))
-        keys = [*within, "_block"]
-        above = (
-            Window.partitionBy(*keys)
-            .orderBy(position)
-            .rowsBetween(Window.unboundedPreceding, frame_end)
+        in_block = Window.partitionBy("_block").orderBy(position)
+        above = in_block.rowsBetween(Window.unboundedPreceding, frame_end)
+        filled = level.select("*", block(block_no)).withColumns(
+            {name: F.last(name, ignorenulls=True).over(above) for name in columns}
         )
-        filled = blocked.withColumns({c: F.last(c, ignorenulls=True).over(above) for c in columns})
         if reach < block_rows:
             return filled.drop("_block")
 
-        tails = blocked.groupBy(*within, F.col("_block").alias(position)).agg(
-            *(_last_known(c, position) for c in columns)
+        tails = level.groupBy(*within, block_no.alias(position)).agg(
+            *(_last_known(name, position) for name in columns)
         )
         inherited = fill(tails, reach // block_rows, frame_end=-1).select(
-            *within, F.col(position).alias("_block"), F.struct(*columns).alias("_inherited")
+            block(F.col(position)), *(F.col(name).alias(f"_above_{name}") for name in columns)
         )
         return (
-            look_up(filled, inherited, keys)
-            .withColumns({c: F.coalesce(c, F.col("_inherited")[c]) for c in columns})
-            .drop("_block", "_inherited")
+            filled.join(inherited, "_block", "left")
+            .withColumns({name: F.coalesce(name, f"_above_{name}") for name in columns})
+            .select(*level.columns)
         )
 
     lowest, highest = rows.agg(F.min(position), F.max(position)).first()

@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelclock.functions.dates import read_date
 from parcelclock.functions.stages import named_stage
 from parcelclock.layout import PLAN_FIELDS, STANDARD_LAYOUT, Layout, names
 from parcelclock.operators.fill import forward_fill
-from parcelclock.operators.route_days import with_date
 from parcelclock.runtime import checkpoint
 
 
@@ -25,8 +25,8 @@ def fill_plan(
     """
     columns = names(layout.plan_fields)
     filled = forward_fill(plan.select(*scope, "row_no", *columns), columns, "row_no", within=scope)
-    stage = named_stage(F.col("core_stage")).alias("stage")
-    return with_date(filled).select(*scope, "row_no", *columns, stage)
+    stage = named_stage(F.col("core_stage"))
+    return filled.withColumns({"dt": read_date(F.col("dt")), "stage": stage})
 
 
 def fill_leaks(plan: DataFrame) -> DataFrame:

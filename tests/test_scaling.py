@@ -63,3 +63,10 @@ def test_a_hot_route_is_collapsed_before_it_is_shuffled(spark, odd_dir, monkeypa
     guarded = tables.current_by_route("stage_delay")
     assert "partial_max_by" in final_plan(guarded)
     assert_same_rows(guarded.select(usual.columns), usual)
+
+
+def test_filling_reads_only_the_columns_that_are_used(spark, odd_dir):
+    plan = final_plan(all_jobs()["stage_match_counts"](spark, odd_dir))
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
+    assert len(scans) > 1
+    assert set(re.findall(r"(\w+)#", ",".join(scans))) == {"row_no", "core_stage"}

@@ -106,8 +106,12 @@ class Exports:
         return cls(lines, roles)
 
     def stored(self) -> Exports:
-        """The same records, parsed now and kept in the shared folder to be read several times."""
-        return Exports(store(self.lines), self.roles)
+        """The same records, parsed now and kept in the shared folder to be read several times.
+
+        The files' rows and each role's records lie together, so a scan can skip all the others.
+        """
+        section = F.when(F.col("record_no") > 0, F.col("role"))
+        return Exports(store(self.lines.sortWithinPartitions(section)), self.roles)
 
     def files(self) -> DataFrame:
         """One row per file and role, with its problem, missing headers and number of records."""

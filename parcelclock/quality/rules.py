@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelclock.functions.dates import is_unreadable_date
-from parcelclock.functions.evaluation import computed_once
 from parcelclock.functions.stages import quantity_of
 from parcelclock.layout import STAGE_QUANTITIES, STAGES, Stage
 
@@ -40,7 +39,7 @@ def misstated_worst_stages(delay: DataFrame) -> DataFrame:
     stated = _stages_by(lambda stage: F.instr(text, stage.keyword), ascending=True)
     measured = F.slice(_stages_by(quantity_of, ascending=False), 1, _WORST_STAGES)
     lists = delay.filter(text.isNotNull()).select(
-        "row_no", computed_once(stated).alias("stated"), computed_once(measured).alias("measured")
+        "row_no", stated.alias("stated"), measured.alias("measured")
     )
     same_stages = F.sort_array("stated") == F.sort_array("measured")
     return lists.filter(F.col("stated") != F.col("measured")).withColumn("same_stages", same_stages)

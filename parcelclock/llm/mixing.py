@@ -13,7 +13,7 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import count
+from itertools import count, product
 
 import numpy as np
 import pyarrow as pa
@@ -216,18 +216,19 @@ def _last_blocks(ledger: DataFrame) -> DataFrame:
 
 
 def _fill_room(block: pa.Table) -> pa.Table:
-    """Take each document that still fits, and then the smallest other if that comes nearer."""
-    block = block.sort_by("lot")
-    room, taken, left = block["room"][0].as_py(), [], []
+    """Take each document that still fits, then make the one swap that comes nearest the room."""
+    block, nothing = block.sort_by("lot"), (0, None)
+    room, taken, left = block["room"][0].as_py(), [nothing], [nothing]
     for size, lot in zip(block["size"].to_pylist(), block["lot"].to_pylist(), strict=True):
         if size <= room:
             room -= size
-            taken.append(lot)
+            taken.append((size, lot))
         else:
             left.append((size, lot))
-    taken += [lot for size, lot in sorted(left)[:1] if size < 2 * room]
+    removed, added = min(product(taken, left), key=lambda swap: abs(room + swap[0][0] - swap[1][0]))
+    lots = sorted(lot for _, lot in {*taken, added} - {removed, nothing})
     head = block.select(["number", "block", "epoch"])[:1]
-    return head.append_column("lots", pa.array([taken], pa.list_(pa.int64())))
+    return head.append_column("lots", pa.array([lots], pa.list_(pa.int64())))
 
 
 def _split_nodes(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

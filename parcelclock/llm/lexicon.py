@@ -18,6 +18,7 @@ from parcelclock.llm.words import Words
 FOLDS = 5
 LEAST_WEIGHT = 0.3
 _STEM_LENGTHS = (4, 5, 6, 7)
+_MOST_VOTES = 5
 _CONFIDENCE_Z = 1.96
 
 # Signs that are written in place of letters to slip past filters.
@@ -58,15 +59,17 @@ class Lexicon:
 def learn_lexicons(examples: DataFrame, max_terms: int) -> tuple[Lexicon, list[Lexicon]]:
     """The lexicon of all examples ``text, label, fold``, and for each fold that of the others.
 
-    A term's weight is the lower confidence bound of the toxic share among the texts that have it,
-    on a scale from the share among all texts to 1. The ``max_terms`` heaviest are kept.
+    A text votes for a term once for each of its different words that have it, up to a few, so a
+    stem can be learned from two or three texts. A term's weight is the lower confidence bound of
+    its share of toxic votes, on a scale from the share of toxic texts to 1. The ``max_terms``
+    heaviest are kept.
     """
     prior = examples.agg(F.coalesce(F.sum("label"), F.lit(0)) / (F.count("*") + 1)).first()[0]
-    counts = examples.mapInArrow(_count_terms, "term string, fold long, label long, texts long")
+    counts = examples.mapInArrow(_count_terms, "term string, fold long, label long, votes long")
 
     def weight(left_out: int) -> Column:
-        texts = F.when(F.col("fold") != left_out, F.col("texts"))
-        bound = _wilson_bound(F.sum(texts * F.col("label")), F.sum(texts))
+        votes = F.when(F.col("fold") != left_out, F.col("votes"))
+        bound = _wilson_bound(F.sum(votes * F.col("label")), F.sum(votes))
         return F.coalesce((bound - prior) / (1 - prior), F.lit(0.0))
 
     heaviest = F.array_max("weights")
@@ -99,11 +102,14 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, codes, _ = words.distinct()
         kinds = _terms_of(bare_words(words.vocabulary))
         terms = pa.concat_arrays(kinds).dictionary_encode()
-        of_words = terms.indices.to_numpy().reshape(len(kinds), -1)[:, codes]
-        once_per_text, _ = tally(np.sort((rows << 32 | of_words).ravel()))
-        counts = np.bincount(once_per_text & 0xFFFFFFFF, minlength=len(terms.dictionary))
-        constants = {"fold": np.full(len(counts), fold), "label": np.full(len(counts), label)}
-        yield pa.record_batch({"term": terms.dictionary, **constants, "texts": counts})
+        of_words = terms.indices.to_numpy().reshape(len(kinds), -1)
+        _, forms = np.unique(rows << 32 | of_words[-1, codes], return_index=True)
+        of_forms = of_words[:, codes[forms]]
+        is_longer = np.diff(of_forms, axis=0, prepend=-1) != 0
+        in_texts, votes = tally(np.sort((rows[forms] << 32 | of_forms)[is_longer]))
+        votes = np.bincount(in_texts & 0xFFFFFFFF, np.minimum(votes, _MOST_VOTES)).astype(np.int64)
+        constants = {"fold": np.full(len(votes), fold), "label": np.full(len(votes), label)}
+        yield pa.record_batch({"term": terms.dictionary, **constants, "votes": votes})
 
 
 def _wilson_bound(hits: Column, trials: Column) -> Column:

@@ -170,12 +170,16 @@ def headers(fields: Iterable[Field | Stage]) -> list[str]:
     return [field.header for field in fields]
 
 
+JOB_KINDS = ("day", "week", "report")
+
+
 @dataclass(frozen=True)
 class Layout:
     """The columns that the reports read and write. The defaults are the standard exports.
 
     A file is a daily export if its name has fewer than ``daily_name_limit`` characters, because
-    week and month exports carry a date range in theirs.
+    week and month exports carry a date range in theirs. The snapshot's gaps are ratios times
+    ``gap_divisor``. ``folder_names`` are those of the day, the week and the report folders.
     """
 
     perf_fields: tuple[Field, ...] = PERF_FIELDS
@@ -184,6 +188,15 @@ class Layout:
     plan_fields: tuple[Field, ...] = PLAN_FIELDS
     review_fields: tuple[Field, ...] = REVIEW_FIELDS
     daily_name_limit: int = 15
+    gap_divisor: float = 10_000
+    folder_names: tuple[str, str, str] = JOB_KINDS
+
+    def __post_init__(self) -> None:
+        if not (self.daily_name_limit > 0 and self.gap_divisor > 0):
+            raise SettingsError("daily_name_limit and gap_divisor must be positive")
+        usable = {name for name in self.folder_names if name and "/" not in name}
+        if not len(usable) == len(self.folder_names) == len(JOB_KINDS):
+            raise SettingsError("folder_names must be three different names without a slash")
 
     @classmethod
     def from_headers(

@@ -1,51 +1,81 @@
-"""Finding keys that hold too many rows for one task, and joining on them piece by piece.
+"""Finding keys that give too many rows for one task, and joining on them piece by piece.
 
-Sizes are estimated from a sample. They only decide how work is shared; no result depends on them.
+Sizes may come from a sample. They only decide how work is shared; no result depends on them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelclock.operators.joins import look_up, skew_safe_join
-from parcelclock.runtime import checkpoint
+from parcelclock.runtime import store, task_count, with_totals
 
-# A key with more rows than this on one side of a join is hot, and is cut into pieces of this size.
+# A key that has or gives more rows than this is hot. No piece of one side of a join is larger.
 PIECE_ROWS = 20_000
-_SAMPLED_ROWS_PER_PIECE = 40
-_MAX_PIECES = 100_000
+_SAMPLED_ROWS_PER_PIECE = 200
 
-# Bounds the table of hot keys, which is broadcast. Any further keys are joined without salt.
-_MAX_HOT_KEYS = 10_000
+# Where both sides are large, pieces of this size meet. No two pieces give more than its square.
+_SQUARE_PIECE_ROWS = 400
+
+
+def is_sampled(identity: Column | str) -> Column:
+    """Whether a row, known by a value of its own, is in the sample for ``estimated_rows``."""
+    return F.pmod(F.xxhash64(identity), F.lit(_sampling_step())) == 0
+
+
+def estimated_rows(sampled_rows: Column) -> Column:
+    """How many rows a key has. Its first sampled row stands only for itself."""
+    return F.greatest((sampled_rows - 1) * _sampling_step() + 1, F.lit(0))
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether some key of ``rows`` is hot."""
-    sizes = _sample(rows).groupBy(*keys).agg(_pieces(F.count("*")).alias("pieces"))
-    return not sizes.filter(F.col("pieces") > 1).isEmpty()
+    sizes = rows.sample(1 / _sampling_step(), seed=0).groupBy(*keys).count()
+    return not sizes.filter(estimated_rows(F.col("count")) > PIECE_ROWS).isEmpty()
 
 
-def find_hot_keys(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> DataFrame | None:
-    """The hot keys of a join with the number of pieces on each side, or None if there are none.
+def key_sizes(sides: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Each key with a column for every side that counts its rows there."""
+    tagged = (rows.select(*keys, F.lit(name).alias("_side")) for name, rows in sides.items())
+    counts = (F.count_if(F.col("_side") == name).alias(name) for name in sides)
+    return reduce(DataFrame.union, tagged).groupBy(*keys).agg(*counts)
 
-    ``prepare`` derives the keys, and is applied to the sampled rows only.
-    """
-    samples = [
-        prepare(_sample(rows)).select(*keys, F.lit(side).alias("side"))
-        for side, rows in (("left", left), ("right", right))
-    ]
-    pieces = [_pieces(F.count_if(F.col("side") == s)).alias(f"_{s}") for s in ("left", "right")]
-    cells = F.col("_left") * F.col("_right")
-    hot = DataFrame.union(*samples).groupBy(*keys).agg(*pieces).filter(cells > 1)
-    return None if hot.isEmpty() else checkpoint(hot.orderBy(cells.desc()).limit(_MAX_HOT_KEYS))
+
+def joined_rows(left_rows: Column, right_rows: Column) -> Column:
+    """How many rows a key gives in a left join."""
+    return left_rows.cast("double") * F.greatest(right_rows, F.lit(1))
+
+
+def is_hot(left_rows: Column, right_rows: Column) -> Column:
+    """Whether a key with so many rows on the two sides of a join is hot."""
+    return joined_rows(F.greatest(left_rows, F.lit(1)), right_rows) > PIECE_ROWS
+
+
+def plan_pieces(
+    sizes: DataFrame, keys: Sequence[str], left_rows: Column, right_rows: Column
+) -> DataFrame:
+    """All hot keys of ``sizes``, with the number of pieces into which to cut each side."""
+
+    def piece_rows(partners: Column) -> Column:
+        return F.least(_SQUARE_PIECE_ROWS**2 / F.greatest(partners, F.lit(1)), F.lit(PIECE_ROWS))
+
+    right_piece = piece_rows(F.least(left_rows, F.lit(_SQUARE_PIECE_ROWS)))
+    left_piece = piece_rows(F.least(right_rows, right_piece))
+    pieces = {"_left": left_rows / left_piece, "_right": right_rows / right_piece}
+    counts = (F.greatest(F.ceil(count), F.lit(1)).alias(name) for name, count in pieces.items())
+    return store(sizes.filter(is_hot(left_rows, right_rows)).select(*keys, *counts).distinct())
+
+
+def find_hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """``plan_pieces`` for a join by exact counts, or None if it has no hot key."""
+    counts = F.col("left"), F.col("right")
+    sizes = key_sizes({"left": left, "right": right}, keys).filter(is_hot(*counts))
+    hot, totals = with_totals(store, sizes, keys=F.count("*"))
+    return plan_pieces(hot, keys, *counts) if totals["keys"] else None
 
 
 def left_join_copies(
@@ -53,48 +83,35 @@ def left_join_copies(
 ) -> DataFrame:
     """A left join in which null keys match and repeated keys multiply rows.
 
-    Spark cannot split the right side of a left join, and may even broadcast its copies to the one
-    task that has their partner. So each row of a key in ``hot``, from ``find_hot_keys``, goes to
-    one piece of its own side and is offered to every piece of the other.
+    Spark sizes tasks by what they read, not by what they give, and cannot split the right side of a
+    left join. So each row of a key in ``hot``, from ``plan_pieces``, goes to one piece of its own
+    side and is offered to every piece of the other, in a number of tasks that Spark may not lower.
     """
     if hot is None:
         return skew_safe_join(left, right, keys, "left", nulls_match=True)
-    left = _salted(left, hot, keys, own="_left", other="_right")
-    right = _salted(right, hot, keys, own="_right", other="_left").drop("_left", "_right")
-    salts = ["_left_piece", "_right_piece"]
-    joined = skew_safe_join(
-        left,
-        right.withColumn("_found", F.lit(True)).hint("merge"),
-        [*keys, *salts],
-        "left",
-        nulls_match=True,
-    )
-    # A key that is hot on the right has partners, even if one of its pieces happens to be empty.
+    left = _in_cells(left, hot, keys, own="_left", other="_right")
+    right = _in_cells(right, hot, keys, own="_right", other="_left").drop(*keys, "_left", "_right")
+    joined = left.join(right.withColumn("_found", F.lit(True)).hint("merge"), "_cell", "left")
+    # A key that is cut on the right has partners, even if one of its pieces happens to be empty.
     kept = joined.filter(F.col("_found") | (F.col("_right") == 1))
-    return kept.drop("_found", "_left", "_right", *salts)
+    return kept.drop("_cell", "_found", "_left", "_right")
 
 
-def _salted(
+def _in_cells(
     rows: DataFrame, hot: DataFrame, keys: Sequence[str], own: str, other: str
 ) -> DataFrame:
     """The salt is a hash of the row, so a task that is run again gives each row the same one."""
-    sized = look_up(rows, F.broadcast(hot), keys).fillna(1, [own, other])
-    return sized.withColumns(
-        {
-            f"{own}_piece": F.pmod(F.xxhash64(*rows.columns), F.col(own)),
-            f"{other}_piece": F.explode(F.sequence(F.lit(0), F.col(other) - 1)),
-        }
-    )
-
-
-def _fraction() -> float:
-    return min(1.0, _SAMPLED_ROWS_PER_PIECE / PIECE_ROWS)
-
-
-def _sample(rows: DataFrame) -> DataFrame:
-    return rows.sample(_fraction(), seed=0)
-
-
-def _pieces(sampled_rows: Column) -> Column:
-    pieces = F.ceil(sampled_rows / _fraction() / PIECE_ROWS)
-    return F.least(F.greatest(pieces, F.lit(1)), F.lit(_MAX_PIECES))
+    salts = {
+        f"{own}_piece": F.pmod(F.xxhash64(*rows.columns), F.col(own)),
+        f"{other}_piece": F.explode(F.sequence(F.lit(0), F.col(other) - 1)),
+    }
+    salted = look_up(rows, hot, keys).fillna(1, [own, other]).withColumns(salts)
+    # With fields that differed in nullability, the join would cast them and shuffle once more.
+    parts = [*keys, *sorted(salts)]
+    cell = F.struct(*parts).cast(salted.select(parts).schema.toNullable())
+    in_cells = salted.withColumn("_cell", cell).drop(*salts)
+    return in_cells.repartition(task_count(rows.sparkSession), "_cell")
+
+
+def _sampling_step() -> int:
+    return max(PIECE_ROWS // _SAMPLED_ROWS_PER_PIECE, 1)

@@ -7,9 +7,8 @@ through the joins and the sort, and are shown as percent text last.
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelclock.functions.numbers import (
@@ -20,7 +19,14 @@ from parcelclock.functions.numbers import (
 )
 from parcelclock.functions.stages import of_stage, share_points, stage_total
 from parcelclock.layout import CLEARED, REVIEW_SHEET, STANDARD_LAYOUT, Layout
-from parcelclock.operators.hot_keys import find_hot_keys, left_join_copies
+from parcelclock.operators.hot_keys import (
+    find_hot_keys,
+    is_hot,
+    joined_rows,
+    key_sizes,
+    left_join_copies,
+    plan_pieces,
+)
 from parcelclock.operators.joins import look_up, matching
 from parcelclock.operators.ordering import in_order
 from parcelclock.operators.route_days import ROUTE_DAY, first_known
@@ -28,36 +34,37 @@ from parcelclock.reports.routes import SOURCE_ORDER
 from parcelclock.runtime import run_together, store
 from parcelclock.sinks.sheets import Sheet
 
-BASIS_POINTS = 10_000
-
-
-@dataclass(frozen=True)
-class _Matches:
-    """The report rows that some plan row asks for, and how to join them to the plan."""
-
-    rows: DataFrame
-    keys: Sequence[str]
-    hot: DataFrame | None
+PROBLEM = ("row_no", "dt", "route", "stage")
 
 
 def verify(plan: DataFrame, period: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
-    """Add the four ``verified_`` columns: the period report's figures for the date and route."""
-    matches = _find_matches(plan, period, ROUTE_DAY, layout)
-    return _show_figures(_join_figures(plan, matches, "verified", layout), "verified")
+    """Add the four ``verified_`` columns: the period report's figures for the date and route.
+
+    ``period`` is stored as it is, so it should hold only the plan's dates and routes.
+    """
+    matches = store(_figures(period, ROUTE_DAY, layout))
+    hot = find_hot_keys(plan, matches, ROUTE_DAY)
+    verified = _join_figures(plan, matches, ROUTE_DAY, hot, "verified", layout)
+    return _show_figures(verified, "verified")
 
 
 def follow_up(plan: DataFrame, daily: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """Add the five ``review_`` columns: the route's figures in the daily report, or 'cleared'."""
     matches = _find_matches(plan, daily, ["route"], layout)
-    return _show_follow_up(_join_figures(plan, matches, "review", layout))
+    hot = find_hot_keys(plan, matches, ["route"])
+    return _show_follow_up(_join_figures(plan, matches, ["route"], hot, "review", layout))
 
 
-def compare_with_network(verified: DataFrame, network: DataFrame) -> DataFrame:
+def compare_with_network(
+    verified: DataFrame, network: DataFrame, layout: Layout = STANDARD_LAYOUT
+) -> DataFrame:
     """Add the route's gap in the network snapshot and its change since the reported date.
 
     The change starts from the verified gap as shown, with two decimals, or from 0 without one.
     """
-    return _show_gap_change(_join_network(verified, network, ["route"]))
+    verified = store(verified)
+    hot = find_hot_keys(verified, network, ["route"])
+    return _show_gap_change(_join_network(verified, network, ["route"], hot), layout)
 
 
 def review_sheet(
@@ -68,21 +75,27 @@ def review_sheet(
     layout: Layout = STANDARD_LAYOUT,
     scope: Sequence[str] = (),
 ) -> Sheet:
-    """All three steps, in the plan's order and then in that of the rows it matched."""
+    """All three steps, in the plan's order and then in that of the rows it matched.
+
+    Only each problem's keys pass through the joins. Its long texts are attached afterwards.
+    """
+    by_day, by_route = [*scope, *ROUTE_DAY], [*scope, "route"]
     then, now = run_together(
         plan.sparkSession,
-        lambda: _find_matches(plan, period, [*scope, *ROUTE_DAY], layout),
-        lambda: _find_matches(plan, daily, [*scope, "route"], layout),
+        lambda: _find_matches(plan, period, by_day, layout),
+        lambda: _find_matches(plan, daily, by_route, layout),
     )
-    rows = _join_figures(plan, then, "verified", layout)
-    rows = _join_figures(rows, now, "review", layout)
-    rows = _join_network(rows, network, [*scope, "route"])
+    hot_then, hot_now, hot_network = _hot_keys_of_all_steps(plan, then, now, network, by_route)
+    rows = _join_figures(plan.select(*scope, *PROBLEM), then, by_day, hot_then, "verified", layout)
+    rows = _join_figures(rows, now, by_route, hot_now, "review", layout)
+    rows = _join_network(rows, network, by_route, hot_network)
+    rows = look_up(rows, plan.drop(*ROUTE_DAY, "stage"), [*scope, "row_no"])
     shown = (
         in_order(rows, [*scope, "row_no", "verified_order", "review_order", "network_order"])
         .withColumn("reported_gap", percent_text(read_number(F.col("reported_gap")) * 100))
         .transform(_show_figures, "verified")
         .transform(_show_follow_up)
-        .transform(_show_gap_change)
+        .transform(_show_gap_change, layout)
     )
     return Sheet(REVIEW_SHEET, layout.review_fields, shown)
 
@@ -92,54 +105,89 @@ def unreadable_gaps(plan: DataFrame) -> DataFrame:
     return plan.filter(is_unreadable_number(F.col("reported_gap")))
 
 
+def _figures(report: DataFrame, keys: Sequence[str], layout: Layout) -> DataFrame:
+    order = F.struct(*SOURCE_ORDER).alias("_order")
+    return report.select(*keys, order, "gap_pct", "missed_qty", *(s.qty for s in layout.stages))
+
+
 def _find_matches(
     plan: DataFrame, report: DataFrame, keys: Sequence[str], layout: Layout
-) -> _Matches:
-    """Narrow the report to the plan's keys, and give each row its key's first stage figures."""
-    quantities = [stage.qty for stage in layout.stages]
-    figures = report.select(
-        *keys, F.struct(*SOURCE_ORDER).alias("_order"), "gap_pct", "missed_qty", *quantities
-    )
-    wanted = store(matching(figures, plan, keys))
-    order = F.col("_order")
-    firsts = wanted.groupBy(*keys).agg(
-        F.min_by(F.array(*quantities), order).alias("_first_row"),
-        F.min_by(stage_total(layout.stages), order).alias("_first_total"),
-        F.array(*(first_known(quantity, order) for quantity in quantities)).alias("_first_known"),
+) -> DataFrame:
+    """The figures of the report rows that some plan row asks for."""
+    return store(matching(_figures(report, keys, layout), plan, keys))
+
+
+def _hot_keys_of_all_steps(
+    plan: DataFrame, then: DataFrame, now: DataFrame, network: DataFrame, by_route: Sequence[str]
+) -> list[DataFrame | None]:
+    """Count every key once, and work out from that what each join gives to the next."""
+    undated = F.lit(None).cast("date")
+    sides = {
+        "plan": plan,
+        "then": then,
+        "now": now.withColumn("dt", undated),
+        "network": network.withColumn("dt", undated),
+    }
+    of_route = Window.partitionBy(*by_route)  # One row per calendar day at most.
+    sizes = key_sizes(sides, [*by_route, "dt"]).withColumns(
+        {
+            "verified": F.sum(joined_rows(F.col("plan"), F.col("then"))).over(of_route),
+            "now": F.sum("now").over(of_route),
+            "network": F.sum("network").over(of_route),
+        }
     )
-    rows = look_up(wanted.drop(*quantities), firsts, keys)
-    return _Matches(rows, keys, find_hot_keys(plan, wanted, keys))
+    joins = [
+        ([*by_route, "dt"], F.col("plan"), F.col("then")),
+        (by_route, F.col("verified"), F.col("now")),
+        (by_route, joined_rows(F.col("verified"), F.col("now")), F.col("network")),
+    ]
+    found = sizes.agg(*(F.bool_or(is_hot(*counts)) for _, *counts in joins)).first()
+    return [plan_pieces(sizes, *join) if found[step] else None for step, join in enumerate(joins)]
 
 
-def _join_figures(plan: DataFrame, matches: _Matches, prefix: str, layout: Layout) -> DataFrame:
+def _join_figures(
+    plan: DataFrame,
+    matches: DataFrame,
+    keys: Sequence[str],
+    hot: DataFrame | None,
+    prefix: str,
+    layout: Layout,
+) -> DataFrame:
     """Add each match's gap and missed parcels, and the blamed stage's quantity and share.
 
     Among repeated matches the quantity is the first that is known, while the share is the first
     match's even if unknown. Both need a plan row with a date, a route and a stage. Gap and share
     are null without a match, and NaN where a match lacks the figure.
     """
-    matched, unknown = F.col("_order").isNotNull(), F.lit(math.nan)
+    quantities, order = [stage.qty for stage in layout.stages], F.col("_order")
+    firsts = matches.groupBy(*keys).agg(
+        F.min_by(F.array(*quantities), order).alias("_first_row"),
+        F.min_by(stage_total(layout.stages), order).alias("_first_total"),
+        F.array(*(first_known(quantity, order) for quantity in quantities)).alias("_first_known"),
+    )
+    matched, unknown = order.isNotNull(), F.lit(math.nan)
     stage_no = of_stage(F.col("stage"), lambda s: F.lit(layout.stages.index(s)), layout.stages)
     blamed = F.when(matched & F.isnotnull("dt") & F.isnotnull("route"), stage_no)
     share = share_points(F.get("_first_row", "_blamed"), F.col("_first_total"))
     figures = {
-        "order": F.col("_order"),
+        "order": order,
         "gap_pct": F.when(matched, F.coalesce("gap_pct", unknown)),
         "missed_qty": F.col("missed_qty"),
         "delay_qty": F.get("_first_known", "_blamed"),
         "delay_share": F.when(F.isnotnull("_blamed"), F.coalesce(share, unknown)),
     }
     return (
-        left_join_copies(plan, matches.rows, matches.keys, matches.hot)
+        left_join_copies(plan, look_up(matches.drop(*quantities), firsts, keys), keys, hot)
         .withColumn("_blamed", blamed)
         .select(*plan.columns, *(figures[name].alias(f"{prefix}_{name}") for name in figures))
     )
 
 
-def _join_network(rows: DataFrame, network: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _join_network(
+    rows: DataFrame, network: DataFrame, keys: Sequence[str], hot: DataFrame | None
+) -> DataFrame:
     gaps = network.select(*keys, "gap_bp", F.col("row_no").alias("network_order"))
-    # Sampling the left side would run the joins before this one. Spark can split that side itself.
-    return left_join_copies(rows, gaps, keys, find_hot_keys(gaps.limit(0), gaps, keys))
+    return left_join_copies(rows, gaps, keys, hot)
 
 
 def _show_figures(rows: DataFrame, prefix: str) -> DataFrame:
@@ -153,8 +201,8 @@ def _show_follow_up(rows: DataFrame) -> DataFrame:
     return _show_figures(rows, "review").withColumn("review_result", result)
 
 
-def _show_gap_change(rows: DataFrame) -> DataFrame:
-    gap_now = F.col("gap_bp") / BASIS_POINTS
+def _show_gap_change(rows: DataFrame, layout: Layout) -> DataFrame:
+    gap_now = F.col("gap_bp") / layout.gap_divisor
     gap_then = shown_points(F.col("verified_gap_pct")) / 100
     points = {"network_gap": gap_now * 100, "gap_change": (gap_now - gap_then) * 100}
     texts = {name: percent_text(F.col(name)) for name in points}

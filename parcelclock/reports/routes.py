@@ -10,58 +10,93 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelclock.functions.numbers import percent_text
+from parcelclock.functions.numbers import percent_text, total
 from parcelclock.functions.stages import share_points, stage_total
 from parcelclock.layout import DAILY_SHEET, PERIOD_SHEET, STANDARD_LAYOUT, Layout, names
-from parcelclock.operators.hot_keys import find_hot_keys, left_join_copies
-from parcelclock.operators.joins import flag_members, matching
+from parcelclock.operators import hot_keys
+from parcelclock.operators.joins import flag_members, matching, skew_safe_join
 from parcelclock.operators.ordering import in_order
-from parcelclock.operators.route_days import ROUTE_DAY, dated, dates_of, readable_or_undated
+from parcelclock.operators.route_days import (
+    ROUTE_DAY,
+    dated,
+    dates_of,
+    readable_or_undated,
+    with_date,
+)
+from parcelclock.runtime import run_together, store, with_totals
 from parcelclock.sinks.sheets import Sheet
 
 SOURCE_ORDER = ("row_no", "delay_row_no")
+_SIDES = ("perf", "delay")
 
 
-def daily_rows(perf: DataFrame, delay: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
-    """Each performance row with every delay row of its date and route, or once without any.
+class RouteExports:
+    """The two inputs of a route report, and all that must be known before they are joined.
 
-    Rows with an unreadable date are left out. Null dates match each other, as do null routes.
+    One pass over their keys tells the ``sizes`` of both, their numbers of ``unreadable`` dates, the
+    dates that they cover and their hot keys.
     """
-    hot = find_hot_keys(perf, delay, ROUTE_DAY, readable_or_undated)
-    return _pair(readable_or_undated(perf), readable_or_undated(delay), hot, layout)
 
-
-def period_rows(
-    perf: DataFrame,
-    delay: DataFrame,
-    layout: Layout = STANDARD_LAYOUT,
-    only: DataFrame | None = None,
-) -> DataFrame:
-    """Like ``daily_rows``, but only for the readable dates that occur in both inputs.
-
-    With ``only``, just the rows for that table's dates and routes are made.
-    """
+    def __init__(
+        self,
+        perf: DataFrame,
+        delay: DataFrame,
+        layout: Layout = STANDARD_LAYOUT,
+        scope: Sequence[str] = (),
+    ):
+        self._perf, self._delay, self._layout, self._scope = perf, delay, layout, scope
+        estimates = [hot_keys.estimated_rows(F.col(side)) for side in _SIDES]
+        in_sample = F.col("sampled") & ~F.col("unreadable")
+        census, totals = with_totals(
+            store,
+            _census(perf, delay, scope),
+            sizes=F.array(*map(total, _SIDES)),
+            unreadable=F.array(*(total(F.when(F.col("unreadable"), F.col(s))) for s in _SIDES)),
+            hot=F.count_if(in_sample & hot_keys.is_hot(*estimates)),
+        )
+        self.sizes, self.unreadable = totals["sizes"], totals["unreadable"]
+        self._delay_dates = census.filter(F.col("delay") > 0).select(*scope, "dt")
+        self._hot = None
+        if totals["hot"]:
+            sample = census.filter(in_sample)
+            self._hot = hot_keys.plan_pieces(sample, [*scope, *ROUTE_DAY], *estimates)
+
+    def daily_rows(self) -> DataFrame:
+        """Each performance row with every delay row of its date and route, or once without any.
+
+        Rows with an unreadable date are left out. Null dates match each other, as do null routes.
+        """
+        return self._with_delays(readable_or_undated(self._perf))
+
+    def period_rows(self) -> DataFrame:
+        """Like ``daily_rows``, but only for the readable dates that occur in both inputs."""
+        keys = [*self._scope, "dt"]
+        return self._with_delays(skew_safe_join(dated(self._perf), self._delay_dates, keys, "semi"))
+
+    def ordered_by_horizon(self) -> tuple[DataFrame, DataFrame]:
+        """Ordered daily and period rows from one join and sort. ``horizon`` must be in scope."""
+        is_period = F.col("horizon") == "period"
+        flagged = flag_members(
+            readable_or_undated(self._perf), self._delay_dates, [*self._scope, "dt"], "covered"
+        )
+        rows = self._with_delays(flagged.filter(F.col("covered") | ~is_period))
+        ordered = in_order(rows, [*self._scope, *_by_date_and_route(is_period), *SOURCE_ORDER])
+        return ordered.filter(~is_period), ordered.filter(is_period)
+
+    def _with_delays(self, perf: DataFrame) -> DataFrame:
+        return _pair(perf, readable_or_undated(self._delay), self._hot, self._layout, self._scope)
+
+
+def period_rows_for(perf: DataFrame, delay: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The period rows of only the dates and routes in ``wanted``, which are picked out first."""
     delay_dates = F.broadcast(dates_of(delay))  # At most one row per calendar day.
-    sides = [dated(perf).join(delay_dates, "dt", "left_semi"), dated(delay)]
-    if only is not None:
-        sides = [matching(side, only, ROUTE_DAY) for side in sides]
-    return _pair(*sides, find_hot_keys(perf, delay, ROUTE_DAY, dated), layout)
-
-
-def both_reports(
-    perf: DataFrame, delay: DataFrame, layout: Layout, scope: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """The ordered daily and period rows of inputs with a ``horizon``, from one join and sort."""
-    scope = [*scope, "horizon"]
-    is_period = F.col("horizon") == "period"
-    flagged = flag_members(
-        readable_or_undated(perf), dates_of(delay, scope), [*scope, "dt"], "covered"
+    covered = wanted.join(delay_dates, "dt", "left_semi")
+    sides = run_together(
+        perf.sparkSession,
+        lambda: store(matching(dated(perf), covered, ROUTE_DAY)),
+        lambda: store(matching(dated(delay), wanted, ROUTE_DAY)),
     )
-    accepted = flagged.filter(F.col("covered") | ~is_period)
-    hot = find_hot_keys(perf, delay, [*scope, *ROUTE_DAY], readable_or_undated)
-    rows = _pair(accepted, readable_or_undated(delay), hot, layout, scope)
-    ordered = in_order(rows, [*scope, *_by_date_and_route(is_period), *SOURCE_ORDER])
-    return ordered.filter(~is_period), ordered.filter(is_period)
+    return _pair(*sides, hot_keys.find_hot_keys(*sides, ROUTE_DAY), STANDARD_LAYOUT)
 
 
 def render(rows: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
@@ -72,9 +107,9 @@ def render(rows: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     return rows.withColumns({name: percent_text(value) for name, value in points.items()})
 
 
-def in_daily_order(rows: DataFrame) -> DataFrame:
+def in_daily_order(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """``daily_rows`` sorted as the exports list them."""
-    return in_order(rows, SOURCE_ORDER)
+    return in_order(rows, [*scope, *SOURCE_ORDER])
 
 
 def in_period_order(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -92,6 +127,20 @@ def period_sheet(ordered: DataFrame, layout: Layout = STANDARD_LAYOUT) -> Sheet:
     return Sheet(PERIOD_SHEET, layout.report_fields, render(ordered, layout))
 
 
+def _census(perf: DataFrame, delay: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Both inputs' rows per date, and per route for a sample. Each text is read as a date once."""
+    sampled = hot_keys.is_sampled("row_no")
+    marks = {"sampled": sampled, "route": F.when(sampled, F.col("route"))}
+    sides = {"perf": perf.withColumns(marks), "delay": delay.withColumns(marks)}
+    keys = [*scope, *ROUTE_DAY, "sampled"]
+    unreadable = F.col("dt").isNull() & F.col("dt_text").isNotNull()
+    return (
+        with_date(hot_keys.key_sizes(sides, keys))
+        .groupBy(*keys, unreadable.alias("unreadable"))
+        .agg(*(F.sum(side).alias(side) for side in _SIDES))
+    )
+
+
 def _by_date_and_route(applies: Column) -> list[Column]:
     return [F.when(applies, F.col(name)).asc_nulls_last() for name in ("dt", "route")]
 
@@ -109,4 +158,4 @@ def _pair(
     )
     # Both sides grow alike, and their files compress too well for their size to rule out a
     # broadcast that would not fit in memory.
-    return left_join_copies(left, right.hint("merge"), [*scope, *ROUTE_DAY], hot)
+    return hot_keys.left_join_copies(left, right.hint("merge"), [*scope, *ROUTE_DAY], hot)

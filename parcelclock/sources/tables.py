@@ -21,23 +21,38 @@ def _columns_of(role: str) -> dict[str, str]:
 
 _SOURCE_POSITION = {"row_no": "bigint", "src_file": "string", "landed_at": "timestamp_ntz"}
 
+# A *run* is one folder read from one source, its CSV files or its workbooks.
+RUN = ("folder", "source")
+WORDED_SUFFIX = "_worded"
+
 SCHEMAS = {
     "route_perf": _SOURCE_POSITION | _columns_of("route_perf"),
     "route_perf_daily": _SOURCE_POSITION | _columns_of("route_perf"),
+    "route_perf_worded": _SOURCE_POSITION | _columns_of("route_perf"),
     "stage_delay": _SOURCE_POSITION | _columns_of("stage_delay"),
     "stage_delay_daily": _SOURCE_POSITION | _columns_of("stage_delay"),
+    "stage_delay_worded": _SOURCE_POSITION | _columns_of("stage_delay"),
     "action_plan": {"row_no": "bigint"} | _columns_of("action_plan"),
     "all_routes": _columns_of("all_routes"),
     "export_files": {"file_path": "string", "landed_at": "timestamp_ntz", "content": "binary"},
 }
 
 
+def scope_of(rows: DataFrame) -> tuple[str, ...]:
+    """The columns that tell the runs of ``rows`` apart; none if they are all of one."""
+    return RUN if set(RUN) <= set(rows.columns) else ()
+
+
 @dataclass(frozen=True)
 class Tables:
-    """Reads the tables in ``data_dir`` with their declared columns and types."""
+    """Reads the tables in ``data_dir`` with their declared columns and types.
+
+    Tables that were staged from several runs are given only to a job that works ``by_run``.
+    """
 
     spark: SparkSession
     data_dir: str
+    by_run: bool = False
 
     def read(self, name: str) -> DataFrame:
         """A table as exported: dates are still text, and NaN and infinities are null.
@@ -52,7 +67,9 @@ class Tables:
                 raise
             raise InputError(f"the input {name} is missing: no table at {path}") from error
         require_columns(rows, SCHEMAS[name], f"the input {name}")
-        return _conform(rows, SCHEMAS[name])
+        if scope_of(rows) and not self.by_run:
+            raise InputError(f"the input {name} holds many folders; stage one of them for this job")
+        return _conform(rows, dict.fromkeys(scope_of(rows), "string") | SCHEMAS[name])
 
     def read_all(self, *names: str) -> dict[str, DataFrame]:
         """Several tables by name, so that a missing one is noticed before any work starts."""

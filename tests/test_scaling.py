@@ -9,7 +9,10 @@ from parcelclock.jobs import all_jobs
 from parcelclock.operators import hot_keys
 from parcelclock.operators.hot_keys import find_hot_keys, left_join_copies
 from parcelclock.operators.joins import look_up
+from parcelclock.reports import review
+from parcelclock.reports.routes import RouteExports
 from parcelclock.sources.tables import Tables
+from tests.made_up import write_tables
 from tests.support import assert_same_rows, configured, final_plan
 
 ROWS = 1_200_000
@@ -27,6 +30,39 @@ def test_no_task_gets_most_copies_of_a_hot_key(spark, hot_side):
     assert max(sizes) < ROWS / 2
 
 
+def test_a_key_that_multiplies_is_shared_out_though_neither_side_is_large(spark):
+    left, right = (spark.range(5000).toDF(name).withColumn("key", F.lit("hot")) for name in "ab")
+    joined = left_join_copies(left, right, ["key"], find_hot_keys(left, right, ["key"]))
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(F.expr("a * b")))
+    _, sizes, products = zip(*per_task.collect(), strict=True)
+    assert (sum(sizes), sum(products)) == (5000**2, sum(range(5000)) ** 2)
+    assert max(sizes) < 5000**2 / 4
+
+
+def test_the_reports_notice_such_a_key_in_their_sample(spark, tmp_path):
+    rows = [{"dt": ["2024-01-22", "20240122"][n % 2], "route": "hot"} for n in range(5000)]
+    tables = Tables(spark, write_tables(tmp_path, route_perf=rows, stage_delay=rows))
+    paired = RouteExports(tables.read("route_perf"), tables.read("stage_delay")).period_rows()
+    sizes = [size for _, size in paired.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 5000**2
+    assert max(sizes) < 5000**2 / 4
+
+
+def test_any_number_of_keys_can_be_hot(spark, monkeypatch):
+    monkeypatch.setattr(hot_keys, "PIECE_ROWS", 1)
+    rows = spark.range(60_000).select((F.col("id") % 30_000).alias("key"))
+    assert find_hot_keys(rows, rows, ["key"]).count() == 30_000
+
+
+def test_the_review_sizes_each_join_by_what_the_one_before_gives(spark):
+    def copies(count):
+        return spark.range(count).select(F.lit("a").alias("route"), F.current_date().alias("dt"))
+
+    for daily_rows, hot in ((3, [False, False, True]), (30, [False, True, True])):
+        steps = review._hot_keys_of_all_steps(*map(copies, (30, 30, daily_rows, 30)), ["route"])
+        assert [step is not None for step in steps] == hot
+
+
 def test_spark_can_split_a_look_up_in_a_table_grouped_by_the_same_key(spark):
     rows = spark.range(ROWS, numPartitions=8).withColumn("key", F.least("id", F.lit(ROWS // 10)))
     sizes = rows.groupBy("key").count()

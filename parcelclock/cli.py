@@ -8,11 +8,12 @@ import logging
 import posixpath
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import replace
+from dataclasses import fields, replace
 
 from pyspark.sql import SparkSession
 
 from parcelclock.errors import InputError, ParcelClockError, SettingsError
+from parcelclock.folders.copies import Copies
 from parcelclock.folders.runs import run_folders
 from parcelclock.folders.settings import CONVERT_CHOICES, FORMAT_CHOICES, REPORT_CHOICES, Settings
 from parcelclock.folders.staging import stage_tables
@@ -52,20 +53,22 @@ def _parser() -> argparse.ArgumentParser:
     reports.add_argument("--report", choices=REPORT_CHOICES)
     reports.add_argument("--convert", choices=CONVERT_CHOICES, help="read workbooks, not CSV")
     reports.add_argument("--format", dest="output_format", choices=FORMAT_CHOICES)
-    reports.add_argument("--batches", type=int, help="publish in this many resumable parts")
+    reports.add_argument("--batches", type=int, help="publish each report in this many parts")
+    _add_reading_switches(reports)
     reports.set_defaults(command=_make_reports)
 
-    stage = commands.add_parser("stage", help="load the files of all folders into staged tables")
+    stage = commands.add_parser("stage", help="load the files of folders into staged tables")
     stage.add_argument("--input", required=True, help="holds day, week and report folders")
     stage.add_argument("--output", required=True, help="where the tables go")
     stage.add_argument("--convert", choices=CONVERT_CHOICES, default="both")
+    stage.add_argument("--folder", help="only this one, as a path below the input")
     stage.set_defaults(command=_stage_tables)
 
     run = commands.add_parser("run", help="run one job on staged tables")
     run.add_argument("job", help="a name that the list command shows")
     run.add_argument("--data", required=True, help="the folder of the staged tables")
     run.add_argument("--output", required=True, help="where the job's output goes")
-    run.add_argument("--strict", action="store_true", help="stop at an unreadable value")
+    _add_reading_switches(run)
     run.add_argument("--every", metavar="INTERVAL", help="keep a stream running, e.g. '5 minutes'")
     run.set_defaults(command=_run_job)
 
@@ -75,6 +78,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_reading_switches(command: argparse.ArgumentParser) -> None:
+    helps = {"--strict": "stop at a bad date or gap", "--worded-dates": "read dates in any wording"}
+    for switch, text in helps.items():
+        command.add_argument(switch, action="store_true", default=None, help=text)
+
+
 @contextmanager
 def _session() -> Iterator[SparkSession]:
     spark = build_session()
@@ -91,18 +100,18 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 def _make_reports(args: argparse.Namespace) -> None:
     settings = Settings.from_file(args.settings) if args.settings else Settings()
-    switches = {n: getattr(args, n) for n in ("report", "convert", "output_format", "batches")}
+    switches = {field.name: getattr(args, field.name, None) for field in fields(Settings)}
     settings = replace(settings, **{n: value for n, value in switches.items() if value is not None})
     with _session() as spark:
-        output = Output(spark, args.output, settings.report)
-        manifest = run_folders(read_landed_files(spark, args.input), settings, output)
+        manifest = run_folders(read_landed_files(spark, args.input), settings, args.output)
         for report, status, runs in sorted(manifest.groupBy("report", "status").count().collect()):
             print(f"{report}: {runs} {status}")
 
 
 def _stage_tables(args: argparse.Namespace) -> None:
     with _session() as spark, Output(spark, args.output, "staged_tables").publish() as release:
-        stage_tables(read_landed_files(spark, args.input), CONVERT_CHOICES[args.convert], release)
+        files, copies = read_landed_files(spark, args.input), Copies(spark, args.output)
+        stage_tables(files, args.convert, release, copies, args.folder)
     print(release.path())
 
 
@@ -114,9 +123,16 @@ def _run_job(args: argparse.Namespace) -> None:
     accepted = inspect.signature(job).parameters
     if args.strict and "strict" not in accepted:
         raise SettingsError(f"{args.job} has no strict mode")
+    if args.worded_dates and "worded_dates" not in accepted:
+        raise SettingsError(f"{args.job} has no choice of date wordings")
     if args.every and "pace" not in accepted:
         raise SettingsError(f"{args.job} is not a stream")
-    offered = {"output_dir": args.output, "strict": args.strict, "pace": Pace(args.every)}
+    offered = {
+        "output_dir": args.output,
+        "strict": bool(args.strict),
+        "worded_dates": bool(args.worded_dates),
+        "pace": Pace(args.every),
+    }
     options = {name: value for name, value in offered.items() if name in accepted}
     with _session() as spark:
         result = job(spark, args.data, **options)

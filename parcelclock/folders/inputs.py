@@ -14,57 +14,76 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelclock.folders.settings import REPORT_CHOICES, REVIEW, Report, Settings
+from parcelclock.folders.copies import Copies
+from parcelclock.folders.settings import REVIEW, Report, Settings
 from parcelclock.functions.dates import is_unreadable_date
 from parcelclock.functions.numbers import is_unreadable_number
 from parcelclock.operators.joins import skew_safe_join
+from parcelclock.quality.loose_dates import reworded_export
 from parcelclock.runtime import store
-from parcelclock.sources.catalog import catalog, in_job_folders, input_name
+from parcelclock.sources.catalog import CSV, in_job_folders, input_name, kind_of
 from parcelclock.sources.exports import Exports
-from parcelclock.sources.workbooks import as_csv
+from parcelclock.sources.tables import RUN
 
 logger = logging.getLogger(__name__)
 
-RUN = ("folder", "source")
+DONE, FAILED, STOPPED = "done", "failed", "stopped"
+BAD_CELL = "struct<input: string, file_path: string, record_no: bigint, text: string>"
+
+# The order in which a strict run looks at its inputs.
+_JUDGED = ["stage_delay_daily", "route_perf_daily", "stage_delay", "route_perf", "action_plan"]
 
 
 def chosen_files(files: DataFrame, settings: Settings) -> DataFrame:
     """The landed files that lie directly in a folder of a kind that ``settings`` ask for."""
-    return in_job_folders(files).filter(F.col("kind").isin([r.kind for r in settings.reports]))
+    kinds = [report.kind for report in settings.reports]
+    return in_job_folders(files, settings.layout).filter(F.col("kind").isin(kinds))
 
 
-def of_report(value: Callable[[Report], Any]) -> Column:
+def of_report(settings: Settings, value: Callable[[Report], Any]) -> Column:
     """What ``value`` gives for the report that is made from the row's ``folder``."""
-    kind = F.substring_index("folder", "/", -1)
-    return F.coalesce(*(F.when(kind == r.kind, F.lit(value(r))) for r in REPORT_CHOICES["all"]))
+    kind = kind_of(F.col("folder"), settings.layout)
+    return F.coalesce(*(F.when(kind == r.kind, F.lit(value(r))) for r in settings.reports))
 
 
 class FolderInputs:
     """Parses the files that the chosen reports need once, and judges each run.
 
-    ``runs`` has one row per run with its ``missing_inputs``; a run that misses none can be done.
+    ``runs`` has one row per run with its ``status``. It has 'failed' if it has ``missing_inputs``.
+    In strict mode it is 'stopped' by its first ``bad_cell``: an unreadable date in an export, or a
+    reported gap that is no number. Any other run can be 'done'.
     """
 
-    def __init__(self, files: DataFrame, settings: Settings, staging_dir: str):
+    def __init__(self, files: DataFrame, settings: Settings, copies: Copies):
         self._settings = settings
+        self._needs = of_report(settings, lambda report: sorted(report.inputs))
         files = chosen_files(files, settings)
-        needed = F.filter("roles", lambda role: F.array_contains(_needs(), input_name(role)))
-        exports = catalog(files, settings.layout).withColumn("roles", needed)
-        readable = as_csv(exports, settings.sources, staging_dir)
-        self._exports = Exports.parse(readable, settings.roles).stored()
-        folders = files.select("folder").distinct()
-        runs = folders.withColumn("source", F.explode(F.lit(list(settings.sources))))
-        self.runs = store(self._judge(runs))
+        needed = F.filter("roles", lambda role: F.array_contains(self._needs, input_name(role)))
+        readable = copies.catalog(files, settings.sources, settings.layout)
+        self._exports = Exports.parse(readable.withColumn("roles", needed), settings.roles).stored()
+        if settings.worded_dates:
+            self._exports = Exports(reworded_export(self._exports.lines), settings.roles).stored()
+        sources = F.explode(F.lit(list(settings.sources)))
+        runs = self._with_inputs(files.select("folder").distinct().withColumn("source", sources))
+        if settings.strict:
+            runs = self._with_bad_cells(store(runs))
+        else:
+            runs = runs.withColumn("bad_cell", F.lit(None).cast(BAD_CELL))
+        status = (
+            F.when(F.size("missing_inputs") > 0, FAILED)
+            .when(F.col("bad_cell").isNotNull(), STOPPED)
+            .otherwise(DONE)
+        )
+        self.runs = store(runs.withColumn("status", status))
 
     @property
     def complete_runs(self) -> DataFrame:
-        """The runs that have all their inputs."""
-        return self.runs.filter(F.size("missing_inputs") == 0)
+        """The runs that can be done."""
+        return self.runs.filter(F.col("status") == DONE)
 
-    @property
-    def failed_runs(self) -> DataFrame:
-        """The runs that lack an input."""
-        return self.runs.filter(F.size("missing_inputs") > 0)
+    def used_files(self) -> DataFrame:
+        """The readable files that each run takes, with the ``input`` that they feed."""
+        return self._exports.used_files().withColumn("input", input_name(F.col("role")))
 
     def rows(self, role_name: str) -> DataFrame:
         """A role's records in the complete runs, with the source order as ``row_no``."""
@@ -75,31 +94,30 @@ class FolderInputs:
             newest = self.complete_runs.select(*RUN, last_file)
             used = skew_safe_join(records, newest, [*RUN, "file_name"], "left_semi")
             return used.withColumn("row_no", F.col("record_no"))
-        used = skew_safe_join(records, self.failed_runs.select(*RUN), RUN, "left_anti")
+        left_out = self.runs.filter(F.col("status") != DONE).select(*RUN)
+        used = skew_safe_join(records, left_out, RUN, "left_anti")
         return used.withColumn("row_no", F.struct("file_name", "record_no"))
 
     def problems(self) -> DataFrame:
         """Unreadable files, rejected or doubtful records and failed runs, with their reasons."""
-        is_plan = F.col("role") == "action_plan"
-        reason = F.when(~is_plan & is_unreadable_date(F.col("dt")), "unreadable date")
-        if REVIEW in self._settings.reports:
-            reason = reason.when(is_unreadable_number(F.col("reported_gap")), "gap is no number")
+        doubt = F.when(_is_plan(), "gap is no number").otherwise("unreadable date")
         lacks = F.concat(F.lit("missing inputs: "), F.array_join("missing_inputs", ", "))
-        failures = self.failed_runs.select(*RUN, lacks.alias("reason"))
-        return self._exports.problems(reason).unionByName(failures, allowMissingColumns=True)
+        failures = self.runs.filter(F.col("status") == FAILED).select(*RUN, lacks.alias("reason"))
+        found = self._exports.problems(F.when(self._bad_text().isNotNull(), doubt))
+        return found.unionByName(failures, allowMissingColumns=True)
 
     def log_counts(self) -> None:
         """Log how many files and records were read for each input."""
-        per_input = self._used_files().groupBy("input").agg(F.count("*"), F.sum("record_count"))
+        per_input = self.used_files().groupBy("input").agg(F.count("*"), F.sum("record_count"))
         for name, files, records in sorted(per_input.collect()):
             logger.info("%s: %d files, %d rows", name, files, records)
 
-    def _judge(self, runs: DataFrame) -> DataFrame:
+    def _with_inputs(self, runs: DataFrame) -> DataFrame:
         """An input is there if each of its headers is in at least one of the files used."""
         lacking = F.collect_set("missing_headers")  # Subsets of a role's few headers.
         lacking_in_all = F.aggregate(lacking, lacking[0], F.array_intersect)
         present = (
-            self._used_files()
+            self.used_files()
             .groupBy(*RUN, "input")
             .agg(F.max("file_name").alias("last_file"), F.size(lacking_in_all).alias("missing"))
             .filter(F.col("missing") == 0)
@@ -109,13 +127,35 @@ class FolderInputs:
         found = F.coalesce("present.input", F.array())
         return runs.join(present, list(RUN), "left").select(
             *RUN,
-            F.array_except(_needs(), found).alias("missing_inputs"),
+            F.array_except(self._needs, found).alias("missing_inputs"),
             F.map_from_entries("present").alias("last_files"),
         )
 
-    def _used_files(self) -> DataFrame:
-        return self._exports.used_files().withColumn("input", input_name(F.col("role")))
+    def _bad_text(self) -> Column:
+        """The text of a record's bad cell, or null if it has none."""
+        text = F.when(~_is_plan() & is_unreadable_date(F.col("dt")), F.col("dt"))
+        if REVIEW in self._settings.reports:
+            text = text.when(is_unreadable_number(F.col("reported_gap")), F.col("reported_gap"))
+        return text
+
+    def _with_bad_cells(self, runs: DataFrame) -> DataFrame:
+        cell = F.struct(
+            input_name(F.col("role")).alias("input"),
+            F.concat(F.regexp_replace("file_path", rf"{CSV}\z", ""), "source").alias("file_path"),
+            "record_no",
+            self._bad_text().alias("text"),
+        )
+        cells = self._exports.accepted().select(*RUN, "role", "file_name", cell.alias("cell"))
+        complete = runs.filter(F.size("missing_inputs") == 0)
+        rank = F.array_position(F.lit(_JUDGED), F.col("cell.input"))
+        first_cells = (
+            skew_safe_join(cells.filter(F.col("cell.text").isNotNull()), complete, RUN)
+            .filter(~_is_plan() | (F.col("file_name") == F.col("last_files")["action_plan"]))
+            .groupBy(*RUN)
+            .agg(F.min(F.struct(rank, "cell"))["cell"].alias("bad_cell"))
+        )
+        return runs.join(first_cells, list(RUN), "left")
 
 
-def _needs() -> Column:
-    return of_report(lambda report: sorted(report.inputs))
+def _is_plan() -> Column:
+    return F.col("role") == "action_plan"

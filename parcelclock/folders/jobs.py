@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelclock.folders import audits
-from parcelclock.folders.inputs import RUN, of_report
+from parcelclock.folders.copies import Copies
+from parcelclock.folders.inputs import of_report
 from parcelclock.folders.runs import FolderReports, make_reports, run_folders
 from parcelclock.folders.settings import REVIEW, Settings
 from parcelclock.folders.staging import stage_tables
@@ -14,14 +17,14 @@ from parcelclock.functions.numbers import total
 from parcelclock.layout import STANDARD_LAYOUT, names
 from parcelclock.operators.joins import skew_safe_join
 from parcelclock.operators.ordering import number_lines
-from parcelclock.runtime import scratch_path, spread, store
+from parcelclock.runtime import spread
 from parcelclock.sinks import xlsx
 from parcelclock.sinks.releases import Output
 from parcelclock.sinks.workbooks import read_back
 from parcelclock.sources.catalog import CSV, WORKBOOK, catalog, csv_files, workbook_files
-from parcelclock.sources.exports import Exports, open_exports
-from parcelclock.sources.tables import Tables
-from parcelclock.sources.workbooks import as_csv, stage_workbooks, staged_rows
+from parcelclock.sources.exports import Exports, accepted_records, open_exports
+from parcelclock.sources.tables import RUN, Tables
+from parcelclock.sources.workbooks import staged_rows
 
 _ROLES = STANDARD_LAYOUT.roles
 _ROUTE_ROLES = [_ROLES["route_perf"], _ROLES["stage_delay"]]
@@ -88,21 +91,26 @@ def overlapping_export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lost_figure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the figures of CSV files and workbooks that are no numbers, such as formulas."""
-    exports = catalog(_landed(spark, data_dir))
-    readable = as_csv(exports, (CSV, WORKBOOK), scratch_path(spark, "staged"))
+    readable = Copies(spark, None).catalog(_landed(spark, data_dir), (CSV, WORKBOOK))
     return audits.lost_figures(readable, list(_ROLES.values()))
 
 
 def export_table_staging(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    convert: str = "both",
+    folder: str | None = None,
 ) -> DataFrame:
-    """Load all CSV files and workbooks into staged tables, and return the ledger of files.
+    """Load CSV files and workbooks into staged tables, run by run, and return the ledger of files.
 
-    The release is a data folder for all other jobs. Of a folder's plans and snapshots only the
-    last by name is loaded.
+    The release is a data folder, on which the three reports give every run the report that its own
+    files give. Staged from one ``folder`` and one source, it suits all other jobs too.
     """
+    copies = Copies(spark, output_dir)
     with Output(spark, output_dir, "staged_tables").publish() as release:
-        return stage_tables(_landed(spark, data_dir), (CSV, WORKBOOK), release)
+        return stage_tables(_landed(spark, data_dir), convert, release, copies, folder)
 
 
 def route_csv_ingest(
@@ -111,13 +119,12 @@ def route_csv_ingest(
     """Load all route performance CSV exports into one typed table with source positions.
 
     Columns are bound by header, so their order does not matter. Unreadable files and records with
-    too many fields go to the table ``problems``.
+    too many fields are listed in the same table with a ``reason``, and are not returned.
     """
     role = _ROLES["route_perf"]
-    exports = Exports.parse(csv_files(_landed(spark, data_dir)), [role]).stored()
-    output = Output(spark, output_dir, "route_csv_ingest")
-    tables = output.publish_tables(rows=exports.dated_records(role), problems=exports.problems())
-    return tables["rows"]
+    judged = Exports.parse(csv_files(_landed(spark, data_dir)), [role]).judged_records(role)
+    tables = Output(spark, output_dir, "route_csv_ingest").publish_tables(records=judged)
+    return accepted_records(tables["records"])
 
 
 def plan_snapshot_ingest(
@@ -142,16 +149,11 @@ def workbook_staging(
 ) -> DataFrame:
     """Copy each workbook's active sheet to CSV, so that later runs can skip the conversion.
 
-    The copies lie in ``workbook_staging/staged``, laid out like the desks' folders.
+    The copies lie in ``workbook_staging/staged``, laid out like the desks' folders. Only new and
+    changed workbooks are converted. The table ``index`` has no ``copy_path`` for those that cannot
+    be opened.
     """
-    output = Output(spark, output_dir, "workbook_staging")
-    workbooks = workbook_files(_landed(spark, data_dir))
-    with output.publish() as release:
-        copies = store(stage_workbooks(workbooks, f"{output.root}/staged"), release.path("copies"))
-        workbook_path = F.regexp_replace("file_path", rf"{CSV}\z", WORKBOOK).alias("file_path")
-        unopened = copies.filter(F.col("content").isNull()).select(workbook_path)
-        unopened.write.parquet(release.path("unopened"))
-    return staged_rows(copies)
+    return staged_rows(Copies(spark, output_dir).update(workbook_files(_landed(spark, data_dir))))
 
 
 def daily_report_from_csv(
@@ -199,7 +201,7 @@ def route_reports_from_workbooks(
     """
     settings = Settings("routes", convert="yes", output_format=WORKBOOK)
     daily, period = _published(spark, data_dir, output_dir, settings).sheets
-    report = of_report(lambda report: report.name).alias("report")
+    report = of_report(settings, lambda report: report.name).alias("report")
     return daily.rows.unionByName(period.rows).select("folder", report, *names(daily.fields))
 
 
@@ -216,6 +218,26 @@ def review_bundle_from_workbooks(
     return lines.select("folder", "sheet", "line_no", xlsx.cells(F.col("xml")).alias("cells"))
 
 
+def reports_from_staged_copies(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, convert: bool = True
+) -> DataFrame:
+    """Make every folder's report from the stored copies of its workbooks and its other CSV files.
+
+    First the copies are brought up to date, unless ``convert`` is off; the reports themselves open
+    no landed workbook. A copy takes the place of a landed file with its path. The result has the
+    cells of each written report, or of a bundle's review, as read back.
+    """
+    files, copies = _landed(spark, data_dir), Copies(spark, output_dir)
+    if convert:
+        copies.update(workbook_files(files))
+    settings = Settings(convert="no", output_format=WORKBOOK)
+    with Output(spark, output_dir, "reports_from_staged_copies").publish() as release:
+        books = make_reports(copies.added_to(files), settings, release, copies).workbooks
+    lines = read_back(books).filter(F.col("sheet") == of_report(settings, lambda r: r.sheets[0]))
+    report = of_report(settings, lambda report: report.name).alias("report")
+    return lines.select("folder", report, "line_no", xlsx.cells(F.col("xml")).alias("cells"))
+
+
 def run_all_report_folders(
     spark: SparkSession,
     data_dir: str,
@@ -227,9 +249,27 @@ def run_all_report_folders(
     One row per folder and source, CSV or workbooks: 'done' with its number of report rows, or
     'failed' with the inputs that it lacks.
     """
-    settings = settings or Settings()
-    output = Output(spark, output_dir, settings.report)
-    return run_folders(_landed(spark, data_dir), settings, output).drop("release")
+    manifest = run_folders(_landed(spark, data_dir), settings or Settings(), output_dir)
+    return manifest.drop("bad_cell", "release")
+
+
+def strict_folder_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings | None = None,
+) -> DataFrame:
+    """Run all folders but publish no report built on a bad date or gap, and name the cell at fault.
+
+    A run is 'stopped' by an unreadable date in an export that it uses, or by a reported gap that is
+    no number; its earlier report then stays. The ``bad_`` columns tell the first such cell, taking
+    daily before period inputs, delays before performance, and the plan last.
+    """
+    settings = replace(settings or Settings(), strict=True)
+    manifest = run_folders(_landed(spark, data_dir), settings, output_dir)
+    parts = manifest.select("bad_cell.*").columns
+    bad_cell = [F.col("bad_cell")[part].alias(f"bad_{part}") for part in parts]
+    return manifest.select(*RUN, "report", "status", "report_rows", *bad_cell)
 
 
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,7 +286,7 @@ def _published(
 ) -> FolderReports:
     [source] = settings.sources
     with Output(spark, output_dir, f"{settings.report}_from_{source}").publish() as release:
-        return make_reports(_landed(spark, data_dir), settings, release)
+        return make_reports(_landed(spark, data_dir), settings, release, Copies(spark, output_dir))
 
 
 def _ingest_snapshot(files: DataFrame, role_name: str, output_dir: str | None) -> DataFrame:

@@ -3,29 +3,37 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+import math
+import re
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelclock.folders.inputs import RUN, FolderInputs, chosen_files, of_report
-from parcelclock.folders.settings import BY_SIZE, REVIEW, Settings
+from parcelclock.folders.copies import Copies
+from parcelclock.folders.inputs import BAD_CELL, DONE, FolderInputs, chosen_files, of_report
+from parcelclock.folders.settings import REVIEW, Report, Settings
 from parcelclock.functions.paths import contained_path
 from parcelclock.operators.joins import matching
 from parcelclock.plans.filling import fill_plan
 from parcelclock.reports import routes
 from parcelclock.reports.review import review_sheet
-from parcelclock.runtime import run_together, store
+from parcelclock.runtime import run_together, scratch_path, store
 from parcelclock.sinks.releases import Output, Release
 from parcelclock.sinks.sheets import Bundles, Sheet, write_csv_bundles
 from parcelclock.sinks.workbooks import write_workbooks
 from parcelclock.sources.catalog import CSV, WORKBOOK
+from parcelclock.sources.tables import RUN
+from parcelclock.storage import Storage
 
 logger = logging.getLogger(__name__)
 
+# A batch takes no more landed files than this, unless a single folder holds more.
+BATCH_BYTES = 256 << 30
+
 _INDEX_SCHEMA = (
     "folder string, source string, report string, status string, missing_inputs array<string>, "
-    "report_rows bigint, fingerprint bigint, release string"
+    f"report_rows bigint, bad_cell {BAD_CELL}, fingerprint bigint, release string"
 )
 
 
@@ -38,61 +46,99 @@ class FolderReports:
     workbooks: DataFrame | None
 
 
-def make_reports(files: DataFrame, settings: Settings, release: Release) -> FolderReports:
+def make_reports(
+    files: DataFrame, settings: Settings, release: Release, copies: Copies
+) -> FolderReports:
     """Write the report of every chosen folder into ``release``.
 
-    The release gets ``reports``, the tables ``manifest`` and ``problems``, and the ``staged``
-    copies of any workbooks. A folder that lacks an input is listed and stops no other.
+    The release gets ``reports`` and the tables ``manifest`` and ``problems``. Workbooks are read
+    through their ``copies``. A run that fails or is stopped is listed and stops no other.
     """
-    inputs = FolderInputs(files, settings, release.path("staged"))
-    sheets = _build_sheets(inputs, settings)
-    titles = F.explode(of_report(lambda report: list(report.sheets)))
-    required = inputs.complete_runs.withColumn("sheet", titles)
-    bundles = Bundles(sheets, ["source", "folder"], required)
-    workbooks, manifest, *_ = run_together(
+    inputs = FolderInputs(files, settings, copies)
+    sheets, *_ = run_together(
         files.sparkSession,
-        lambda: _write(bundles, settings.output_format, release.path("reports")),
-        lambda: store(_manifest(inputs.runs, bundles.contents), release.path("manifest")),
+        lambda: _build_sheets(inputs, settings),
         lambda: inputs.problems().write.parquet(release.path("problems")),
         inputs.log_counts,
     )
+    titles = F.explode(of_report(settings, lambda report: list(report.sheets)))
+    required = inputs.complete_runs.withColumn("sheet", titles)
+    bundles = Bundles(sheets, ["source", "folder"], required)
+    workbooks, manifest = run_together(
+        files.sparkSession,
+        lambda: _write(bundles, settings, release.path("reports")),
+        lambda: store(_manifest(inputs.runs, bundles.contents, settings), release.path("manifest")),
+    )
     return FolderReports(sheets, manifest, workbooks)
 
 
-def run_folders(files: DataFrame, settings: Settings, output: Output) -> DataFrame:
+def run_folders(files: DataFrame, settings: Settings, output_dir: str | None) -> DataFrame:
     """Bring every chosen folder's report up to date; return the manifest with each ``release``.
 
-    Each release has an ``index`` of all runs so far, with a fingerprint of the folder's files and
-    the settings. A folder whose fingerprint still holds is not run again. So a stopped job resumes
-    after its last finished batch, and a new export costs only the run of its own folder.
+    The folders are run in batches, at least one for each report. Each batch is a release with an
+    ``index`` of all runs so far: a fingerprint of the folder's files and the settings, and the
+    release that holds its last finished report. A folder whose fingerprint still holds is not run
+    again. So a stopped job resumes after its last finished batch, and a new export costs only the
+    run of its own folder.
+
+    With conversion off, the copies that earlier runs made count among a folder's CSV files.
     """
     spark = files.sparkSession
+    output, copies = Output(spark, output_dir, settings.report), Copies(spark, output_dir)
+    if WORKBOOK not in settings.sources:
+        files = copies.added_to(files)
     files = chosen_files(files, settings)
     folders = store(_fingerprints(files, settings))
-
-    def finished() -> DataFrame:
-        return _read_index(spark, output).join(folders, ["folder", "fingerprint"], "left_semi")
-
-    for batch in range(settings.batches):
-        in_batch = F.pmod(F.xxhash64("folder"), F.lit(settings.batches)) == batch
-        pending = store(folders.filter(in_batch).join(finished(), "folder", "left_anti"))
-        if pending.isEmpty():
-            logger.info("batch %d of %d is up to date", batch + 1, settings.batches)
-            continue
+    index = _read_index(spark, output).join(folders, "folder", "left_semi")
+    pending = store(folders.join(index, ["folder", "fingerprint"], "left_anti"))
+    for batch, own_settings in _in_batches(files, pending, settings):
         with output.publish() as release:
-            own_files = matching(files.filter(in_batch), pending, ["folder"])
-            manifest = make_reports(own_files, settings, release).manifest
-            made = manifest.join(pending, "folder").withColumn("release", F.lit(release.name))
-            index = store(finished().unionByName(made), release.path("index"))
-            in_use = index.select("release").distinct().collect()
+            manifest = make_reports(batch, own_settings, release, copies).manifest
+            holder = F.when(F.col("status") == DONE, release.name).otherwise(F.col("release"))
+            made = (
+                manifest.join(pending.select("folder", "fingerprint"), "folder")
+                .join(index.select(*RUN, "release"), list(RUN), "left")
+                .withColumn("release", holder)
+            )
+            others = index.join(manifest, "folder", "left_anti")
+            index = store(others.unionByName(made), release.path("index"))
+            in_use = index.select("release").dropna().distinct().collect()
             release.notes["builds_on"] = sorted(row.release for row in in_use)
-    return finished().drop("fingerprint")
+    return index.drop("fingerprint")
 
 
 def _fingerprints(files: DataFrame, settings: Settings) -> DataFrame:
-    choices = F.lit(repr((settings.convert, settings.output_format, settings.layout)))
-    digest = F.xxhash64(F.sha2(choices, 256), "file_path", "content")
-    return files.groupBy("folder").agg(F.bit_xor(digest).alias("fingerprint"))
+    choices = F.sha2(F.lit(repr(replace(settings, batches=1))), 256)
+    return files.groupBy("folder", "kind").agg(
+        F.bit_xor(F.xxhash64(choices, "file_path", "content")).alias("fingerprint"),
+        F.sum(F.octet_length("content")).alias("bytes"),
+    )
+
+
+def _in_batches(
+    files: DataFrame, pending: DataFrame, settings: Settings
+) -> Iterator[tuple[DataFrame, Settings]]:
+    """Each batch's files, and the settings for just its report.
+
+    The files of the ``pending`` folders are stored once, so that a batch reads only its own.
+    """
+    spark = files.sparkSession
+    sizes = dict(pending.groupBy("kind").sum("bytes").collect())
+    if not sizes:
+        logger.info("all folders are up to date")
+        return
+
+    def batch_of(report: Report) -> Column:
+        count = max(settings.batches, math.ceil(sizes.get(report.kind, 0) / BATCH_BYTES))
+        return F.concat_ws("-", F.lit(report.name), F.pmod(F.xxhash64("folder"), F.lit(count)))
+
+    place = Storage(spark, scratch_path(spark, "batches"))
+    batched = files.withColumn("batch", of_report(settings, batch_of))
+    matching(batched, pending, ["folder"]).write.partitionBy("batch").parquet(place.root)
+    for name in sorted(place.list_names(place.root)):
+        if batch := re.fullmatch(r"batch=(\w+)-\d+", name):
+            own_files = spark.read.schema(files.schema).parquet(f"{place.root}/{name}")
+            yield own_files, replace(settings, report=batch[1])
 
 
 def _read_index(spark: SparkSession, output: Output) -> DataFrame:
@@ -104,7 +150,7 @@ def _read_index(spark: SparkSession, output: Output) -> DataFrame:
 def _build_sheets(inputs: FolderInputs, settings: Settings) -> list[Sheet]:
     layout = settings.layout
     perf, delay = inputs.rows("route_perf"), inputs.rows("stage_delay")
-    daily, period = routes.both_reports(perf, delay, layout, RUN)
+    daily, period = routes.RouteExports(perf, delay, layout, [*RUN, "horizon"]).ordered_by_horizon()
     sheets = [routes.daily_sheet(daily, layout), routes.period_sheet(period, layout)]
     if REVIEW in settings.reports:
         plan = store(fill_plan(inputs.rows("action_plan"), layout, RUN))
@@ -113,26 +159,24 @@ def _build_sheets(inputs: FolderInputs, settings: Settings) -> list[Sheet]:
     return [sheet for sheet in sheets if sheet.title in wanted]
 
 
-def _write(bundles: Bundles, output_format: str, root: str) -> DataFrame | None:
-    """Write each run as a folder of CSV files or as a workbook, and list the workbooks."""
-    if output_format == CSV:
+def _write(bundles: Bundles, settings: Settings, root: str) -> DataFrame | None:
+    """Write every run as a folder of CSV files, or every run as a workbook and list those."""
+    if settings.output_format == CSV:
         write_csv_bundles(bundles, root)
         return None
-    if output_format == BY_SIZE and bundles.has_long_sheets:
-        bundles, long = bundles.short_and_long()
-        write_csv_bundles(long, root)
     source = F.concat(F.lit("from-"), "source")
-    name = of_report(lambda report: f"{report.title}.{WORKBOOK}")
+    name = of_report(settings, lambda report: f"{report.title}.{WORKBOOK}")
     path = F.concat_ws("/", F.lit(root), contained_path(F.col("folder")), source, name)
     return write_workbooks(bundles, path)
 
 
-def _manifest(runs: DataFrame, contents: DataFrame) -> DataFrame:
-    main_sheets = contents.filter(F.col("sheet") == of_report(lambda report: report.sheets[0]))
+def _manifest(runs: DataFrame, contents: DataFrame, settings: Settings) -> DataFrame:
+    main_sheets = contents.filter(F.col("sheet") == of_report(settings, lambda r: r.sheets[0]))
     return runs.join(main_sheets, list(RUN), "left").select(
         *RUN,
-        of_report(lambda report: report.name).alias("report"),
-        F.when(F.size("missing_inputs") == 0, "done").otherwise("failed").alias("status"),
+        of_report(settings, lambda report: report.name).alias("report"),
+        "status",
         "missing_inputs",
         F.col("data_rows").alias("report_rows"),
+        "bad_cell",
     )

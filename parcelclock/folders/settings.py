@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
 
 from parcelclock.errors import SettingsError
 from parcelclock.layout import (
     DAILY_SHEET,
     DAILY_TITLE,
+    JOB_KINDS,
     PERIOD_SHEET,
     PERIOD_TITLE,
     REVIEW_SHEET,
@@ -66,8 +67,7 @@ REPORT_CHOICES = {
     "all": (DAILY, PERIOD, REVIEW),
 }
 CONVERT_CHOICES = {"no": (CSV,), "yes": (WORKBOOK,), "both": (CSV, WORKBOOK)}
-BY_SIZE = "auto"
-FORMAT_CHOICES = (BY_SIZE, CSV, WORKBOOK)
+FORMAT_CHOICES = (CSV, WORKBOOK)
 
 
 @dataclass(frozen=True)
@@ -75,15 +75,18 @@ class Settings:
     """The switches of a run; an unknown value raises a ``SettingsError``.
 
     ``convert`` picks the inputs: a folder's CSV files ('no'), its workbooks ('yes'), or each as
-    a run of its own ('both'). The ``output_format`` 'auto' writes each report as a workbook, or
-    as CSV if it is long. ``batches`` cuts the folders into that many groups, each published on
-    its own, which limits the work that a stop can lose.
+    a run of its own ('both'). Reports of every size are written in the one ``output_format``.
+    ``batches`` cuts each report's folders into at least that many groups, each published on its
+    own, which limits the work that a stop can lose. A ``strict`` run stops a folder at a bad date
+    or gap. With ``worded_dates``, every wording that ``free_form_dates`` reads is a good date.
     """
 
     report: str = "all"
     convert: str = "both"
-    output_format: str = BY_SIZE
+    output_format: str = CSV
     batches: int = 1
+    strict: bool = False
+    worded_dates: bool = False
     layout: Layout = STANDARD_LAYOUT
 
     def __post_init__(self) -> None:
@@ -92,13 +95,23 @@ class Settings:
         _check_choice("output_format", self.output_format, FORMAT_CHOICES)
         if not isinstance(self.batches, int) or self.batches < 1:
             raise SettingsError(f"batches must be a positive whole number, not {self.batches!r}")
+        if not isinstance(self.strict, bool) or not isinstance(self.worded_dates, bool):
+            raise SettingsError("strict and worded_dates must be true or false")
 
     @classmethod
     def from_file(cls, path: str) -> Settings:
-        """Settings from a JSON object whose ``columns`` go to ``Layout.from_headers``."""
+        """Settings from a JSON object of the switches and of what shapes the ``Layout``.
+
+        That is ``columns`` for ``Layout.from_headers``, ``daily_name_limit``, ``gap_divisor`` and
+        ``folder_names``, an object with other names for any of day, week and report.
+        """
         try:
             values = dict(json.loads(Path(path).read_text(encoding="utf-8")))
-            return cls(layout=Layout.from_headers(**values.pop("columns", {})), **values)
+            folder_names = {kind: kind for kind in JOB_KINDS} | values.pop("folder_names", {})
+            numbers = {n: values.pop(n) for n in ("daily_name_limit", "gap_divisor") if n in values}
+            layout = Layout.from_headers(**values.pop("columns", {}))
+            layout = replace(layout, folder_names=tuple(folder_names.values()), **numbers)
+            return cls(layout=layout, **values)
         except (OSError, ValueError, TypeError) as error:
             raise SettingsError(f"cannot use the settings in {path}: {error}") from error
 

@@ -1,56 +1,80 @@
-"""From landed CSV files and workbooks to the staged tables that all other jobs read."""
+"""From landed CSV files and workbooks to staged tables, without mixing one desk with another."""
 
-from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelclock.layout import STANDARD_LAYOUT
+from parcelclock.errors import InputError, SettingsError
+from parcelclock.folders.copies import Copies
+from parcelclock.folders.inputs import FolderInputs, chosen_files
+from parcelclock.folders.settings import Settings
 from parcelclock.operators.joins import skew_safe_join
 from parcelclock.operators.ordering import in_order, running_totals
 from parcelclock.runtime import run_together, store
 from parcelclock.sinks.releases import Release
-from parcelclock.sources.catalog import DAILY_SUFFIX, catalog, input_name
-from parcelclock.sources.exports import Exports
-from parcelclock.sources.tables import SCHEMAS
-from parcelclock.sources.workbooks import as_csv
+from parcelclock.sources.catalog import DAILY_SUFFIX, input_name
+from parcelclock.sources.tables import RUN, SCHEMAS, WORDED_SUFFIX
 
 _FILE = ["file_path", "source"]
 
 
-def stage_tables(files: DataFrame, sources: Collection[str], release: Release) -> DataFrame:
+def stage_tables(
+    files: DataFrame, convert: str, release: Release, copies: Copies, folder: str | None = None
+) -> DataFrame:
     """Make ``release`` a data folder, and return the ledger of the files that went into it.
 
-    Rows are numbered in the order in which their files landed, so a restated figure has the
-    higher ``row_no``. The ledger leads back to the source: a row's ``row_no`` is its file's
-    ``rows_before`` plus its number in that file. What was left out is listed in ``problems``.
+    Each complete run gives just the rows that its report would read, in the same order: by file
+    name, and of its plans and snapshots only the last. The ledger leads back to the source: a row's
+    ``row_no`` is its file's ``rows_before`` plus its number in that file. What was left out is
+    listed in ``problems``.
+
+    The tables of a single ``folder``, read from one source, suit every job. Otherwise each row has
+    its run's ``folder`` and ``source``; the three reports then work run by run, and other jobs
+    refuse the tables.
     """
-    readable = as_csv(catalog(files), sources, release.path("staged"))
-    exports = Exports.parse(readable, list(STANDARD_LAYOUT.roles.values())).stored()
-    ledger = store(_ledger(exports), release.path("ledger"))
-    outputs = {"problems": exports.problems()}
+    settings = Settings(convert=convert)
+    if folder is not None:
+        if len(settings.sources) > 1:
+            raise SettingsError("stage a folder from its CSV files or its workbooks, not from both")
+        files = chosen_files(files, settings).filter(F.col("folder") == folder)
+    inputs = FolderInputs(files, settings, copies)
+    if folder is not None and inputs.complete_runs.isEmpty():
+        raise InputError(f"{folder} is no job folder with all its inputs")
+    ledger = store(_ledger(inputs), release.path("ledger"))
+    scope = RUN if folder is None else ()
+    outputs = {"problems": inputs.problems()}
     for name, columns in SCHEMAS.items():
-        rows = files if name == "export_files" else _numbered_rows(exports, ledger, name)
-        outputs[f"{name}.parquet"] = rows.select(*columns)
+        if name == "export_files":
+            rows = files.select(*columns)
+        else:
+            rows = _numbered_rows(inputs, ledger, name).select(*scope, *columns)
+        outputs[f"{name}.parquet"] = rows
     writes = [partial(rows.write.parquet, release.path(name)) for name, rows in outputs.items()]
     run_together(files.sparkSession, *writes)
     return ledger
 
 
-def _ledger(exports: Exports) -> DataFrame:
-    records = F.col("record_count").cast("bigint").alias("records")
-    used = exports.used_files().select(
-        input_name(F.col("role")).alias("staged_table"), *_FILE, "landed_at", records
+def _ledger(inputs: FolderInputs) -> DataFrame:
+    used = inputs.used_files().join(inputs.complete_runs, list(RUN), "left_semi")
+    entries = used.select(
+        F.col("input").alias("staged_table"),
+        *_FILE,
+        "landed_at",
+        F.col("record_count").cast("bigint").alias("records"),
     )
-    ordered = in_order(used, ["staged_table", "landed_at", *_FILE])
+    ordered = in_order(entries, ["staged_table", "source", "file_path"])
     totalled = running_totals(ordered, {"so_far": F.col("records")})
     return totalled.withColumn("rows_before", F.col("so_far") - F.col("records")).drop("so_far")
 
 
-def _numbered_rows(exports: Exports, ledger: DataFrame, table: str) -> DataFrame:
-    role = STANDARD_LAYOUT.roles[table.removesuffix(DAILY_SUFFIX)]
-    records = exports.records(role).filter(input_name(F.col("role")) == table)
-    rows = skew_safe_join(records, ledger.filter(F.col("staged_table") == table), _FILE)
+def _numbered_rows(inputs: FolderInputs, ledger: DataFrame, table: str) -> DataFrame:
+    role_name = table.removesuffix(DAILY_SUFFIX).removesuffix(WORDED_SUFFIX)
+    records = inputs.rows(role_name).filter(input_name(F.col("role")) == table)
+    starts = ledger.filter(F.col("staged_table") == table).select(*_FILE, "rows_before")
     row_no = F.col("rows_before") + F.col("record_no")
-    return rows.withColumns({"row_no": row_no, "src_file": F.col("file_path")})
+    rows = skew_safe_join(records, starts, _FILE).withColumns(
+        {"row_no": row_no, "src_file": F.col("file_path")}
+    )
+    # A table that does not keep its row numbers holds its order in its files.
+    return rows if "row_no" in SCHEMAS[table] else rows.orderBy("row_no")

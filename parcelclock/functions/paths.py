@@ -3,24 +3,33 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters that file systems reserve, and leading ones that would hide a file or climb upwards.
-_UNSAFE = r'[\x00-\x1f\x7f/\\:*?"<>|]|^[._]'
-_MAX_NAME_BYTES = 200
+# What file systems reserve, and the longest name that they take.
+_RESERVED = r'[\x00-\x1f\x7f/\\:*?"<>|]'
+_MAX_NAME_BYTES = 255
+
+_HIDING = "^[._]"
+_CLIMBING = r"^\.\.?\z"
+_SUFFIX = r"\.\w{1,8}\z"
 _KEPT_CHARACTERS = 40
 
 
 def unique_name(text: Column) -> Column:
     """A readable file name for any text or null, distinct even where letter case is ignored."""
-    readable = F.substring(F.regexp_replace(text, _UNSAFE, "-"), 1, _KEPT_CHARACTERS)
+    readable = F.regexp_replace(text, f"{_RESERVED}|{_HIDING}", "-").substr(1, _KEPT_CHARACTERS)
     digest = F.substring(F.sha2(text, 256), 1, 24)
     return F.coalesce(F.concat(readable, F.lit("~"), digest), F.lit("unknown"))
 
 
 def contained_path(path: Column) -> Column:
-    """A relative path unchanged, except that unsafe segments such as '..' get a safe name."""
+    """A relative path with every legal name unchanged.
+
+    A segment that cannot be a file's name, such as '..', gets a ``unique_name`` with its suffix.
+    """
 
     def safe_segment(segment: Column) -> Column:
-        is_safe = F.octet_length(segment).between(1, _MAX_NAME_BYTES) & ~segment.rlike(_UNSAFE)
-        return F.when(is_safe, segment).otherwise(unique_name(segment))
+        fits = F.octet_length(segment).between(1, _MAX_NAME_BYTES)
+        is_legal = fits & ~segment.rlike(f"{_RESERVED}|{_CLIMBING}")
+        stand_in = F.concat(unique_name(segment), F.regexp_extract(segment, _SUFFIX, 0))
+        return F.when(is_legal, segment).otherwise(stand_in)
 
     return F.array_join(F.transform(F.split(path, "/"), safe_segment), "/")

@@ -1,46 +1,61 @@
 """Which landed files are exports, and what their names say about them.
 
 Landed files are rows of ``file_path`` (relative), ``landed_at`` and ``content``. A *job folder*
-is one whose last segment, its *kind*, is ``day``, ``week`` or ``report``.
+is of the *kind* ``day``, ``week`` or ``report``, which by default is also its name.
 """
 
+from urllib.parse import unquote, urlsplit
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelclock.errors import InputError
-from parcelclock.layout import STANDARD_LAYOUT, Layout
+from parcelclock.layout import JOB_KINDS, STANDARD_LAYOUT, Layout
 from parcelclock.storage import Storage
 
-JOB_KINDS = ("day", "week", "report")
 CSV = "csv"
 WORKBOOK = "xlsx"
 DAILY_SUFFIX = "_daily"
 
 
 def read_landed_files(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The files below a real folder, but for empty ones and names that start with _ or a dot."""
+    """The files below a real folder, but for hidden ones, whose names start with _ or a dot."""
     storage = Storage(spark, str(input_dir))
     if not storage.exists(storage.root):
         raise InputError(f"the input folder {input_dir} does not exist")
     files = spark.read.format("binaryFile").load(storage.root, recursiveFileLookup=True)
-    return files.select(
+    read = files.select(
         F.substr("path", F.lit(len(storage.root) + 2)).alias("file_path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
         "content",
     )
+    # Spark lists empty files but gives no row for them.
+    start = len(storage.root_path) + 1
+    paths = [unquote(urlsplit(uri).path)[start:] for uri in files.inputFiles()]
+    listed = spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
+    empty = listed.join(read, "file_path", "left_anti").withColumn("content", F.lit(b""))
+    return read.unionByName(empty, allowMissingColumns=True)
+
+
+def kind_of(folder: Column, layout: Layout) -> Column:
+    """The kind of a job folder, and null for any other."""
+    name = F.substring_index(folder, "/", -1)
+    named = zip(layout.folder_names, JOB_KINDS, strict=True)
+    return F.coalesce(*(F.when(name == given, kind) for given, kind in named))
 
 
-def in_job_folders(files: DataFrame) -> DataFrame:
+def in_job_folders(files: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """The files that lie directly in a job folder, with ``folder``, ``kind`` and ``file_name``."""
     folder = F.regexp_extract("file_path", r"(?s)^(.*)/", 1)
     located = files.withColumns(
         {
             "folder": folder,
-            "kind": F.substring_index(folder, "/", -1),
+            "kind": kind_of(folder, layout),
             "file_name": F.substring_index("file_path", "/", -1),
         }
     )
-    return located.filter(F.col("kind").isin(*JOB_KINDS))
+    return located.filter(F.col("kind").isNotNull())
 
 
 def catalog(files: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
@@ -53,7 +68,7 @@ def catalog(files: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     source = F.coalesce(*(F.when(name.endswith(f".{end}"), end) for end in (CSV, WORKBOOK)))
     roles = [F.when(name.contains(role.keyword), role.name) for role in layout.roles.values()]
     is_daily = F.length(name) - F.length(source) + len(CSV) < layout.daily_name_limit
-    described = in_job_folders(files).withColumns(
+    described = in_job_folders(files, layout).withColumns(
         {
             "source": source,
             "roles": F.array_compact(F.array(*roles)),

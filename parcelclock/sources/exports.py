@@ -18,10 +18,10 @@ from parcelclock.layout import Role, headers, names
 from parcelclock.operators.route_days import latest_per_key
 from parcelclock.runtime import store, task_count
 
-FILE_COLUMNS = ("folder", "source", "file_path", "file_name", "role", "horizon")
+FILE_COLUMNS = ("folder", "source", "file_path", "file_name", "landed_at", "role", "horizon")
 READERS = {"string": csv_text.null_if_token, "double": read_number, "bigint": read_count}
 
-_FILE_FACTS = ("landed_at", "problem", "missing_headers", "record_count")
+_FILE_FACTS = ("problem", "missing_headers", "record_count")
 _RECORDS_PER_PIECE = 1000
 
 
@@ -48,7 +48,6 @@ def open_exports(files: DataFrame, roles: Sequence[Role]) -> DataFrame:
         .withColumn("problem", problem)
         .select(
             *FILE_COLUMNS,
-            "landed_at",
             "problem",
             F.when(readable, csv_text.split_fields(F.get(lines, title_records))).alias("header"),
             F.when(readable, F.slice(lines, title_records + 2, F.size(lines))).alias("records"),
@@ -85,14 +84,14 @@ class Exports:
         dtypes = {field.name: field.dtype for role in roles for field in role.fields}
         by_type = {dtype: [n for n in dtypes if dtypes[n] == dtype] for dtype in dtypes.values()}
         positions = {f"{dtype}_at": _positions(group, roles) for dtype, group in by_type.items()}
-        file_and_records = F.concat(F.lit([""]), F.coalesce("records", F.array()))
-        piece = F.floor(F.col("record_no") / _RECORDS_PER_PIECE)
         describes_file = F.col("record_no") == 0
         lines = (
             open_exports(files, roles)
             .withColumns({"width": F.array_size("header"), **positions})
-            .select("*", F.posexplode(file_and_records).alias("record_no", "record"))
-            .repartition(task_count(files.sparkSession), "file_path", piece)
+            .select("*", F.inline(_pieces()))
+            .repartition(task_count(files.sparkSession), "file_path", "first_no")
+            .select("*", F.posexplode("piece").alias("place", "record"))
+            .withColumn("record_no", F.col("first_no") + F.col("place"))
             .withColumn("fields", computed_once(csv_text.split_fields(F.col("record"))))
             .withColumns({f"{dtype}_values": _values_of_type(dtype) for dtype in by_type})
             .select(
@@ -134,21 +133,26 @@ class Exports:
         own = self.accepted().filter(F.col("role") == role.name)
         return own.select(*FILE_COLUMNS, "record_no", *names(role.fields))
 
-    def dated_records(self, role: Role) -> DataFrame:
-        """The accepted records as a table for others to use, with the date read from its text."""
-        return self.records(role).select(
+    def judged_records(self, role: Role) -> DataFrame:
+        """A role's records as a table for others to use, with the date read from its text.
+
+        Rejected records and unreadable files, which have no ``record_no``, come with a ``reason``.
+        """
+        reason, record_no = _reason(), F.nullif("record_no", F.lit(0))
+        own = self.lines.filter(F.col("role") == role.name)
+        return own.filter(record_no.isNotNull() | reason.isNotNull()).select(
             "file_path",
-            "record_no",
+            record_no.alias("record_no"),
             "horizon",
             F.col("dt").alias("dt_text"),
             read_date(F.col("dt")).alias("dt"),
             *(name for name in names(role.fields) if name != "dt"),
+            reason.alias("reason"),
         )
 
     def problems(self, further_reason: Column | None = None) -> DataFrame:
         """Unreadable files (no ``record_no``) and rejected records, each with its ``reason``."""
-        overlong = F.when(F.col("overlong"), "more fields than the header")
-        reasons = ["problem", overlong, *([] if further_reason is None else [further_reason])]
+        reasons = [_reason(), *([] if further_reason is None else [further_reason])]
         return self.lines.select(
             "folder",
             "source",
@@ -159,6 +163,29 @@ class Exports:
         ).filter(F.col("reason").isNotNull())
 
 
+def accepted_records(judged: DataFrame) -> DataFrame:
+    """Those of the ``judged_records`` that have no ``reason`` against them."""
+    return judged.filter(F.col("reason").isNull()).drop("reason")
+
+
+def _reason() -> Column:
+    return F.coalesce("problem", F.when(F.col("overlong"), "more fields than the header"))
+
+
+def _pieces() -> Column:
+    """A file's records in pieces, each with its ``first_no``. An empty record 0 leads the first."""
+    records = F.coalesce("records", F.array())
+
+    def piece(skipped: Column) -> Column:
+        own = F.slice(records, skipped + 1, _RECORDS_PER_PIECE)
+        return F.struct(
+            F.when(skipped > 0, skipped + 1).otherwise(0).alias("first_no"),
+            F.when(skipped > 0, own).otherwise(F.array_prepend(own, "")).alias("piece"),
+        )
+
+    return F.transform(F.sequence(F.lit(0), F.size(records), F.lit(_RECORDS_PER_PIECE)), piece)
+
+
 def _by_role(roles: Sequence[Role], value: Callable[[Role], Any], dtype: str) -> Column:
     """A constant that depends on the row's role."""
     constants = json.dumps({role.name: value(role) for role in roles})

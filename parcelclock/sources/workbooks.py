@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import csv
 import io
-from collections.abc import Collection, Iterable, Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelclock.functions import csv_text
@@ -16,64 +15,68 @@ from parcelclock.functions.paths import contained_path
 from parcelclock.runtime import task_count
 from parcelclock.sources.catalog import CSV, WORKBOOK
 from parcelclock.sources.xlsx import DAMAGE, Workbook
-from parcelclock.storage import Storage, create_in_task, open_in_task
+from parcelclock.storage import create_in_task, open_in_task
 
 
-def stage_workbooks(workbooks: DataFrame, staging_dir: str) -> DataFrame:
-    """Copy the active sheet of each catalogued workbook to a CSV file below ``staging_dir``.
+def csv_name(workbook_name: Column | str) -> Column:
+    """The name or path of a workbook with the suffix of its copy."""
+    return F.regexp_replace(workbook_name, rf"\.{WORKBOOK}\z", f".{CSV}")
 
-    A copy keeps its workbook's relative path and takes the place of an earlier copy. The result
-    is the catalog of the copies, with ``content`` as read back, or null where the workbook could
-    not be opened. The files are written whenever the result is computed.
+
+def convert_workbooks(workbooks: DataFrame, staging_root: str) -> DataFrame:
+    """Copy the active sheet of each workbook to a CSV file below the qualified ``staging_root``.
+
+    A copy keeps its workbook's relative path and takes the place of an earlier copy. The result has
+    its ``copy_path`` instead of the ``content``, or null where the workbook could not be opened.
+    The files are written whenever the result is computed.
     """
-    spark = workbooks.sparkSession
-    renamed = {
-        name: F.regexp_replace(name, rf"\.{WORKBOOK}\z", f".{CSV}")
-        for name in ("file_path", "file_name")
-    }
-    copies = (
-        workbooks.repartition(task_count(spark), "file_path")
-        .withColumns(renamed)
-        .withColumn("copy_path", contained_path(F.col("file_path")))
-    )
-    convert = partial(_convert, staging_root=Storage(spark, str(staging_dir)).root)
-    return copies.mapInArrow(convert, copies.schema.toNullable()).drop("copy_path")
+    copy_path = F.concat(F.lit(f"{staging_root}/"), contained_path(csv_name("file_path")))
+    shared_out = workbooks.repartition(task_count(workbooks.sparkSession), "file_path")
+    planned = shared_out.withColumn("copy_path", copy_path)
+    return planned.mapInArrow(_convert, planned.drop("content").schema.toNullable())
 
 
-def as_csv(exports: DataFrame, sources: Collection[str], staging_dir: str) -> DataFrame:
-    """Of a catalog, the CSV files, the staged copies of the workbooks, or both."""
-    landed = exports.filter(F.col("source") == CSV)
-    if WORKBOOK not in sources:
-        return landed
-    copies = stage_workbooks(exports.filter(F.col("source") == WORKBOOK), staging_dir)
-    return copies.unionByName(landed) if CSV in sources else copies
+def read_copies(converted: DataFrame) -> DataFrame:
+    """Replace each ``copy_path`` by the ``content`` of that file, which is null without a path."""
+    shared_out = converted.repartition(task_count(converted.sparkSession), "file_path")
+    content = F.arrow_udf(_read_files, "binary")("copy_path")
+    return shared_out.withColumn("content", content).drop("copy_path")
 
 
-def staged_rows(copies: DataFrame) -> DataFrame:
+def staged_rows(converted: DataFrame) -> DataFrame:
     """The ``cells`` of every row of the copies; ``record_no`` is the row's number in its sheet."""
-    records = csv_text.split_records(F.col("content").cast("string"))
-    return copies.select("file_path", F.posexplode(records).alias("index", "record")).select(
-        F.col("file_path").alias("csv_path"),
+    records = F.posexplode(csv_text.split_records(F.col("content").cast("string")))
+    lines = read_copies(converted).select("file_path", records.alias("index", "record"))
+    return lines.select(
+        csv_name("file_path").alias("csv_path"),
         (F.col("index").cast("bigint") + 1).alias("record_no"),
         csv_text.split_fields(F.col("record")).alias("cells"),
     )
 
 
-def _convert(batches: Iterable[pa.RecordBatch], staging_root: str) -> Iterator[pa.RecordBatch]:
+def _convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for file in batch.to_pylist():
-            file["content"] = _stage(file["content"], f"{staging_root}/{file['copy_path']}")
-            yield pa.RecordBatch.from_pylist([file], batch.schema)
+        files = zip(batch["content"], batch["copy_path"].to_pylist(), strict=True)
+        written = pa.array([_copy(content.as_py(), path) for content, path in files], pa.string())
+        yield batch.drop_columns(["content", "copy_path"]).append_column("copy_path", written)
 
 
-def _stage(workbook: bytes, copy_path: str) -> bytes | None:
+def _copy(workbook: bytes, path: str) -> str | None:
     try:
-        grid = Workbook(io.BytesIO(workbook)).active_grid()
+        rows = Workbook(io.BytesIO(workbook)).active_rows()
+        with create_in_task(path) as copy, io.TextIOWrapper(copy, "utf-8", newline="") as text:
+            csv.writer(text).writerows(rows)
     except DAMAGE:
         return None
-    text = io.StringIO()
-    csv.writer(text).writerows(grid)
-    with create_in_task(copy_path) as copy:
-        copy.write(text.getvalue().encode())
-    with open_in_task(copy_path) as copy:
+    return path
+
+
+def _read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for paths in batches:
+        for path in paths.to_pylist():
+            yield pa.array([path and _read(path)], pa.binary())
+
+
+def _read(path: str) -> bytes:
+    with open_in_task(path) as copy:
         return copy.read()

@@ -6,10 +6,12 @@ import posixpath
 import re
 import zipfile
 import zlib
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
+from xml.parsers import expat
 
 MAX_SHEET_ROWS = 1_048_576
 
@@ -20,6 +22,7 @@ DAMAGE = (
     EOFError,
     RuntimeError,
     ElementTree.ParseError,
+    expat.ExpatError,
     LookupError,
     ValueError,
 )
@@ -61,10 +64,23 @@ class Workbook:
         self._strings = [self._text(item) for item in self._optional("xl/sharedStrings.xml")]
         self._date_styles = _date_styles(self._optional("xl/styles.xml"))
 
-    def active_grid(self) -> list[list[str]]:
-        """The active sheet as a rectangle from A1; blank and merged-over cells are empty."""
-        row_tag, merge_tag = f"{self._ns}row", f"{self._ns}mergeCell"
-        held, merges, number = {}, [], 0
+    def active_rows(self) -> Iterator[list[str]]:
+        """The active sheet as a rectangle from A1; blank and merged-over cells are empty.
+
+        The sheet is read twice, first for its outline, so that only one row is held at a time.
+        """
+        outline, given = _Outline(), 0
+        with self._archive.open(self.sheets[self._active]) as part:
+            outline.scan(part)
+        for number, cells in self._held_rows():
+            if number <= given:
+                raise ValueError(f"row {number} comes after row {given}")
+            yield from (outline.fit([], blank) for blank in range(given + 1, number))
+            yield outline.fit(cells, number)
+            given = number
+
+    def _held_rows(self) -> Iterator[tuple[int, list[str]]]:
+        row_tag, number = f"{self._ns}row", 0
         with self._archive.open(self.sheets[self._active]) as part:
             for _, element in ElementTree.iterparse(part):
                 if element.tag == row_tag:
@@ -72,17 +88,8 @@ class Workbook:
                     if number > MAX_SHEET_ROWS:
                         raise ValueError(f"no sheet has a row {number}")
                     if len(element):
-                        held[number] = self._cells(element)
+                        yield number, self._cells(element)
                     element.clear()
-                elif element.tag == merge_tag:
-                    merges.append(element.attrib["ref"])
-        width = max(map(len, held.values()), default=0)
-        grid = [held.get(number, []) for number in range(1, max(held, default=0) + 1)]
-        for row in grid:
-            row.extend([""] * (width - len(row)))
-        for merge in merges:
-            _blank_covered_cells(grid, merge)
-        return grid
 
     def _cells(self, row: Element) -> list[str]:
         texts: list[str] = []
@@ -135,6 +142,45 @@ class Workbook:
         return self._parse(part) if part in self._archive.namelist() else Element("absent")
 
 
+class _Outline:
+    """A sheet's width and merged ranges, which its rows need but which only its end tells."""
+
+    def __init__(self) -> None:
+        self._width = self._column = 0
+        self._merges: list[tuple[int, int, int, int]] = []
+        self._open_merges: list[tuple[int, int, int, int]] = []
+
+    def scan(self, part: BinaryIO) -> None:
+        """Read them from the sheet's XML, without its values."""
+        parser = expat.ParserCreate()
+        parser.StartElementHandler = self._note
+        parser.ParseFile(part)
+        self._merges.sort(reverse=True)
+
+    def fit(self, cells: list[str], number: int) -> list[str]:
+        """Pad a row and blank its merged-over cells. Rows must come from the top down."""
+        cells += [""] * (self._width - len(cells))
+        while self._merges and self._merges[-1][0] <= number:
+            self._open_merges.append(self._merges.pop())
+        self._open_merges = [merge for merge in self._open_merges if merge[1] >= number]
+        for top, _, left, right in self._open_merges:
+            covered = slice(left + (number == top), right + 1)
+            cells[covered] = [""] * len(cells[covered])
+        return cells
+
+    def _note(self, tag: str, attributes: dict[str, str]) -> None:
+        match tag.rpartition(":")[2]:
+            case "c":
+                self._column = max(self._column, _column_of(attributes.get("r", ""))) + 1
+                self._width = max(self._width, self._column)
+            case "row":
+                self._column = 0
+            case "mergeCell":
+                corners = [attributes["ref"].split(":")[end] for end in (0, -1)]
+                rows = [int(re.sub(r"\D", "", corner)) for corner in corners]
+                self._merges.append((*rows, *map(_column_of, corners)))
+
+
 def unescape_characters(text: str) -> str:
     """Restore the characters that a workbook writes as ``_xHHHH_``."""
     if "_x" not in text:
@@ -158,12 +204,3 @@ def _column_of(address: str) -> int:
     for letter in address.rstrip(_DIGITS):
         column = column * 26 + ord(letter) - ord("A") + 1
     return column - 1
-
-
-def _blank_covered_cells(grid: list[list[str]], merge: str) -> None:
-    corners = merge.split(":")
-    top, bottom = (int(re.sub(r"\D", "", corners[end])) - 1 for end in (0, -1))
-    left, right = (_column_of(corners[end]) for end in (0, -1))
-    for offset, row in enumerate(grid[top : bottom + 1]):
-        covered = slice(left if offset else left + 1, right + 1)
-        row[covered] = [""] * len(row[covered])

@@ -19,12 +19,15 @@ class Storage:
     """Listings and small files outside of tasks, on any file system that Hadoop knows.
 
     ``root`` is the given path in its qualified form, with scheme and without a trailing slash.
+    ``root_path`` is the same without scheme and authority.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
-        self.root = self._fs.makeQualified(self._path(root)).toString().rstrip("/")
+        qualified = self._fs.makeQualified(self._path(root))
+        self.root = qualified.toString().rstrip("/")
+        self.root_path = qualified.toUri().getPath().rstrip("/")
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
@@ -72,8 +75,13 @@ def create_in_task(path: str) -> Iterator[pa.NativeFile]:
     folder = posixpath.dirname(target)
     pending = f"{folder}/.{uuid.uuid4().hex}.pending"
     filesystem.create_dir(folder)
-    with filesystem.open_output_stream(pending, compression=None) as stream:
-        yield stream
+    stream = filesystem.open_output_stream(pending, compression=None)
+    try:
+        with stream:
+            yield stream
+    except BaseException:
+        filesystem.delete_file(pending)
+        raise
     filesystem.move(pending, target)
 
 

@@ -7,6 +7,7 @@ import pytest
 from parcelclock.cli import main
 from parcelclock.jobs import all_jobs
 from tests import brute_force
+from tests.support import current_folder
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -38,8 +39,19 @@ def test_reports_from_real_folders(inbox, tmp_path, capsys):
     assert [book.parts[-3:-1] for book in books] == [("day", "from-csv"), ("day", "from-xlsx")]
 
 
+def test_an_empty_file_in_a_real_folder_is_a_problem(spark, inbox, tmp_path):
+    (next(Path(inbox).glob("*/day")) / "延误量 +%.csv").touch()
+    switches = ["--report", "daily", "--convert", "no"]
+    assert main(["reports", "--input", inbox, "--output", str(tmp_path), *switches]) == 0
+    problems = spark.read.parquet(f"{current_folder(spark, tmp_path, 'daily')}/problems")
+    [empty] = problems.filter(problems.file_path.endswith("/延误量 +%.csv")).collect()
+    assert empty.reason == "no header record"
+
+
 def test_a_job_runs_on_the_tables_staged_from_real_folders(spark, inbox, tmp_path, capsys):
-    assert main(["stage", "--input", inbox, "--output", str(tmp_path)]) == 0
+    [folder, *_] = sorted(path.relative_to(inbox) for path in Path(inbox).glob("*/report"))
+    one_run = ["--folder", str(folder), "--convert", "no"]
+    assert main(["stage", "--input", inbox, "--output", str(tmp_path), *one_run]) == 0
     staged = capsys.readouterr().out.strip()
     for _ in range(2):
         assert main(["run", "stage_match_counts", "--data", staged, "--output", str(tmp_path)]) == 0
@@ -55,6 +67,7 @@ def test_a_job_runs_on_the_tables_staged_from_real_folders(spark, inbox, tmp_pat
     [
         (["nonsense"], "no job named nonsense"),
         (["date_coverage", "--strict"], "no strict mode"),
+        (["date_coverage", "--worded-dates"], "no choice of date wordings"),
         (["date_coverage", "--every", "1 minute"], "not a stream"),
         (["date_coverage"], "route_perf is missing"),
     ],

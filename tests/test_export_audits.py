@@ -2,10 +2,9 @@
 
 from collections import Counter
 
-import pyarrow.parquet as pq
-
 from parcelclock.folders import jobs
-from parcelclock.sources.tables import SCHEMAS, Tables
+from parcelclock.layout import names
+from parcelclock.sources.tables import RUN, Tables
 from tests import brute_force
 from tests.brute_force import ROLES, read_date, read_value
 from tests.support import assert_same_rows, current_folder
@@ -70,24 +69,23 @@ def test_lost_figures(spark, data_dir):
     assert_same_rows(jobs.lost_figure_audit(spark, data_dir), expected)
 
 
-def test_staged_tables_hold_every_used_record_in_landing_order(spark, data_dir, tmp_path):
+def test_staged_tables_hold_the_records_of_each_complete_run_in_order(spark, data_dir, tmp_path):
     ledger = jobs.export_table_staging(spark, data_dir, tmp_path)
-    staged = Tables(spark, str(current_folder(spark, tmp_path, "staged_tables")))
-    files = pq.read_table(f"{data_dir}/export_files.parquet").to_pydict()
-    landed_at = dict(zip(files["file_path"], files["landed_at"], strict=True))
+    staged = Tables(spark, str(current_folder(spark, tmp_path, "staged_tables")), by_run=True)
     runs = [(source, run) for source in SOURCES for run in brute_force.runs(data_dir, source)]
     entries, before = [], 0
-    for table in sorted(SCHEMAS.keys() - {"export_files"}):
+    for table in sorted(brute_force.NEEDED["report"]):
+        columns, rows = names(ROLES[table.removesuffix("_daily")].fields), []
         used = {
-            (landed_at[export.path.removesuffix("csv") + source], export.path, source): export
+            (source, export.path, run.folder): export
             for source, run in runs
+            if table in brute_force.NEEDED[run.kind] and not run.missing()
             for export in run.used(table)
         }
-        rows = []
-        for (landed, path, source), export in sorted(used.items()):
-            entries.append((table, path, source, landed, len(export.records), before))
-            origin = {"src_file": path, "landed_at": landed}
-            rows += [row | origin | {"row_no": before + row["record_no"]} for row in export.rows()]
+        for (source, path, folder), export in sorted(used.items()):
+            entries.append((table, path, source, len(export.records), before))
+            rows += [(folder, source, *map(row.get, columns)) for row in export.rows()]
             before += len(export.records)
-        assert_same_rows(staged.read(table), [map(row.get, SCHEMAS[table]) for row in rows])
-    assert_same_rows(ledger, entries)
+        stored = staged.read_in_file_order(table) if table == "all_routes" else staged.read(table)
+        assert stored.orderBy("row_no").select(*RUN, *columns).collect() == rows
+    assert_same_rows(ledger.drop("landed_at"), entries)

@@ -101,8 +101,9 @@ def test_unreadable_files_and_overlong_records_are_listed(spark, tmp_path):
     rows = jobs.route_csv_ingest(spark, data, tmp_path)
     assert_same_rows(rows.select("record_no", "dt_text", "standard"), [(2, '5" pipe', 'x"yz')])
     folder = current_folder(spark, tmp_path, "route_csv_ingest")
+    problems = spark.read.parquet(f"{folder}/records").dropna(subset="reason")
     assert_same_rows(
-        spark.read.parquet(f"{folder}/problems").select("file_path", "record_no", "reason"),
+        problems.select("file_path", "record_no", "reason"),
         [
             ("day/城市线路1.csv", None, "not UTF-8"),
             ("day/城市线路2.csv", None, "ends inside quotes"),
@@ -171,7 +172,41 @@ def test_a_workbook_that_cannot_be_opened_is_listed(spark, tmp_path):
     # A lock file, made up for the test.
     assert staged_cells(spark, tmp_path, b"\x04desk") == []
     folder = current_folder(spark, tmp_path / "out", "workbook_staging")
-    assert_same_rows(spark.read.parquet(f"{folder}/unopened"), [("day/a.xlsx",)])
+    index = spark.read.parquet(f"{folder}/index")
+    assert_same_rows(index.select("file_path", "copy_path"), [("day/a.xlsx", None)])
+
+
+def test_damage_halfway_down_a_sheet_leaves_no_copy(spark, tmp_path):
+    # The second row points at a shared text that is missing, which is made up for the test.
+    rows = '<sheetData><row><c><v>1</v></c></row><row><c t="s"><v>7</v></c></row></sheetData>'
+    assert staged_cells(spark, tmp_path, workbook_bytes(rows)) == []
+    assert list((tmp_path / "out/workbook_staging/staged/day").iterdir()) == []
+
+
+def test_only_new_and_changed_workbooks_are_converted(spark, tmp_path):
+    long_name = "长" * 80
+
+    def convert(**texts):
+        books = {f"day/{n}.xlsx": workbook_bytes(sheet_xml([[t]])) for n, t in texts.items()}
+        files.update(books)
+        data = write_tables(tmp_path / f"data{len(files)}", export_files=landed(files))
+        rows = jobs.workbook_staging(spark, data, tmp_path).collect()
+        cells = sorted(row.cells[0] for row in rows)
+        return cells, {path.stem: path.stat().st_mtime_ns for path in tmp_path.rglob("*.csv")}
+
+    files = {}
+    _, before = convert(_same="1", changed="2")
+    cells, after = convert(changed="3", **{long_name: "4"})
+    assert cells == ["1", "3", "4"]
+    assert {name for name in after if after[name] != before.get(name)} == {"changed", long_name}
+    assert "_same" in after
+
+
+def test_records_keep_their_numbers_across_pieces(spark, tmp_path):
+    lines = "\n".join(["影响量", *map(str, range(1, 3001))])
+    data = write_tables(tmp_path, export_files=landed({"day/城市线路.csv": lines.encode()}))
+    rows = jobs.route_csv_ingest(spark, data).select("record_no", "impact_qty")
+    assert_same_rows(rows, [(n, n) for n in range(1, 3001)])
 
 
 def test_staged_copies_stay_inside_their_folder(spark, tmp_path):

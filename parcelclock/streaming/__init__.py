@@ -2,7 +2,7 @@
 
 Exports arrive weeks late, so no stream has a watermark and no row is dropped for its age. State
 of one line per route lives in Spark's state store. State that is as large as the history itself
-lives in partitioned tables, of which a batch reads only the part that it touches. Every batch is
-aggregated before it is shuffled, and applying it twice changes nothing, which makes results
-independent of batch sizes, arrival order and restarts.
+lives in tables to which a batch appends only what it changes. Every batch is aggregated before it
+is shuffled, and a table takes each batch once, which makes results independent of batch sizes,
+arrival order and restarts.
 """

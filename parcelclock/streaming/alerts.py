@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelclock.layout import LAGGING_GAP
+from parcelclock.operators.joins import not_matching
 from parcelclock.operators.route_days import ROUTE_DAY, route_day_rows
 from parcelclock.plans.progress import with_deadline
-from parcelclock.sinks.partitioned import PartitionedTable
+from parcelclock.runtime import stored_for_now
+from parcelclock.streaming.changes import ChangeTable
 
 
 def last_deadlines(plan: DataFrame) -> DataFrame:
@@ -25,7 +27,7 @@ def lagging_days(perf: DataFrame) -> DataFrame:
     return route_day_rows(perf.filter(F.col("gap_pct") < LAGGING_GAP)).select(*ROUTE_DAY)
 
 
-def raise_alerts(alerts: PartitionedTable, deadlines: DataFrame, days: DataFrame) -> None:
+def raise_alerts(alerts: ChangeTable, deadlines: DataFrame, days: DataFrame, batch_id: int) -> None:
     """Append an alert for each lagging day after its route's deadline, unless it has one."""
     relapses = (
         days.distinct()
@@ -34,4 +36,5 @@ def raise_alerts(alerts: PartitionedTable, deadlines: DataFrame, days: DataFrame
         .filter(F.col("days_after_due") > 0)
         .select(*ROUTE_DAY, "due_dt", "days_after_due", "province", "owner")
     )
-    alerts.insert_new(relapses, ROUTE_DAY)
+    with stored_for_now(relapses) as due:
+        alerts.append(not_matching(due, alerts.look_up(due, ROUTE_DAY), ROUTE_DAY), batch_id)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelclock.operators.route_days import ROUTE_DAY, route_day_rows
-from parcelclock.sinks.partitioned import PartitionedTable
 
 
 def one_day_episodes(delay: DataFrame, heavy_misses: int = 100) -> DataFrame:
@@ -30,9 +29,9 @@ def chained(episodes: DataFrame, max_pause_days: int = 2) -> DataFrame:
     )
 
 
-def read_episodes(episodes: PartitionedTable) -> DataFrame:
-    """The stored episodes with their first and last date."""
-    return episodes.read().select(
+def with_ends(episodes: DataFrame) -> DataFrame:
+    """Episodes with their first and last date."""
+    return episodes.select(
         "route",
         F.array_min("dates").alias("start_dt"),
         F.array_max("dates").alias("end_dt"),

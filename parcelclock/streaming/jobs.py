@@ -4,33 +4,28 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from parcelclock.functions.dates import week_start
 from parcelclock.layout import STANDARD_LAYOUT
 from parcelclock.plans.filling import fill_plan
 from parcelclock.runtime import store
 from parcelclock.sources.catalog import csv_files
-from parcelclock.sources.exports import Exports
+from parcelclock.sources.exports import Exports, accepted_records
 from parcelclock.streaming import alerts, episodes, routes, totals
 from parcelclock.streaming.runner import Pace, StreamJob
 
-# Part of the stored layout of the tables that are keyed by route. A bucket has any number of files.
-_ROUTE_BUCKETS = 16
-
 
 def stream_delay_file_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace | None = None
 ) -> DataFrame:
     """Ingest delay CSV exports as they land, each exactly once, into one typed table.
 
-    Records are read as ``route_csv_ingest`` reads them, and faults go to the table ``problems``.
+    Records are read as ``route_csv_ingest`` reads them, and faults are listed with a ``reason``.
     """
     job = StreamJob(spark, "stream_delay_file_ingest", data_dir, output_dir, pace)
     role = STANDARD_LAYOUT.roles["stage_delay"]
     exports = Exports.parse(csv_files(job.source("export_files")), [role])
-    return job.append(rows=exports.dated_records(role), problems=exports.problems())["rows"]
+    return accepted_records(job.append("records", exports.judged_records(role)))
 
 
 def stream_route_report(
@@ -41,10 +36,10 @@ def stream_route_report(
     One row per route-day, from the newest row of each side. Either side may come first.
     """
     job = StreamJob(spark, "stream_route_report", data_dir, output_dir, pace)
-    report = job.table("report", week_start("dt"))
+    report = job.table("report", routes.newest_halves)
     halves = routes.report_halves(job.source("route_perf"), job.source("stage_delay"))
-    job.apply(halves, partial(routes.merge_report, report))
-    return routes.read_report(report)
+    job.apply(halves, report.append)
+    return routes.live_report(report.read())
 
 
 def stream_stage_totals(
@@ -56,11 +51,10 @@ def stream_stage_totals(
     on every day.
     """
     job = StreamJob(spark, "stream_stage_totals", data_dir, output_dir, pace)
-    reports, days = (job.table(name, week_start("dt")) for name in ("reports", "days"))
-    windows = job.table("totals", F.year("window_start"))
+    reports, windows = job.table("reports"), job.table("totals", totals.summed_windows)
     rows = totals.delay_reports(job.source("stage_delay"))
-    job.apply(rows, partial(totals.merge_stage_totals, reports, days, windows))
-    return windows.read()
+    job.apply(rows, partial(totals.add_to_windows, reports, windows))
+    return totals.by_stage(windows.read())
 
 
 def stream_origin_impact_board(
@@ -71,11 +65,11 @@ def stream_origin_impact_board(
     Only the newest row of a route-day counts, even if it names another city.
     """
     job = StreamJob(spark, "stream_origin_impact_board", data_dir, output_dir, pace)
-    route_days = job.table("route_days", week_start("dt"))
-    board = job.table("board", F.col("week_start"))
+    route_days = job.table("route_days", totals.counting_rows)
+    board = job.table("board", totals.summed_board)
     rows = totals.board_inputs(job.source("route_perf"))
-    job.apply(rows, partial(totals.merge_board, route_days, board))
-    return board.read()
+    job.apply(rows, partial(totals.update_board, route_days, board))
+    return board.read().filter("route_days > 0")
 
 
 def stream_route_status(
@@ -86,9 +80,9 @@ def stream_route_status(
     The line has the figures of the route's latest date and the worst gap ever seen.
     """
     job = StreamJob(spark, "stream_route_status", data_dir, output_dir, pace)
-    status = job.table("status", _route_bucket())
+    status = job.table("status", routes.newest_status)
     lines = routes.route_status(job.source("route_perf"))
-    job.apply(lines, partial(status.upsert, keys=["route"]))
+    job.apply(lines, status.append)
     return status.read()
 
 
@@ -100,10 +94,10 @@ def stream_delay_episodes(
     A heavy day has 100 missed parcels or more, and such days up to two days apart belong together.
     """
     job = StreamJob(spark, "stream_delay_episodes", data_dir, output_dir, pace)
-    table = job.table("episodes", _route_bucket())
+    table = job.table("episodes", episodes.chained)
     days = episodes.one_day_episodes(job.source("stage_delay"))
-    job.apply(days, partial(table.fold, condense=episodes.chained))
-    return episodes.read_episodes(table)
+    job.apply(days, table.append)
+    return episodes.with_ends(table.read())
 
 
 def stream_relapse_alerts(
@@ -114,12 +108,8 @@ def stream_relapse_alerts(
     The plan is read when the stream starts. A later restatement takes no alert back.
     """
     job = StreamJob(spark, "stream_relapse_alerts", data_dir, output_dir, pace)
-    table = job.table("alerts", week_start("dt"))
+    table = job.table("alerts")
     deadlines = store(alerts.last_deadlines(fill_plan(job.tables.read("action_plan"))))
     days = alerts.lagging_days(job.source("route_perf"))
     job.apply(days, partial(alerts.raise_alerts, table, deadlines))
     return table.read()
-
-
-def _route_bucket() -> Column:
-    return F.pmod(F.hash("route"), F.lit(_ROUTE_BUCKETS))

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from parcelclock.functions.stages import dominant_quantity, dominant_stage, stage_total
 from parcelclock.layout import STAGE_QUANTITIES
-from parcelclock.operators.route_days import ROUTE_DAY, route_day_rows
-from parcelclock.sinks.partitioned import PartitionedTable
+from parcelclock.operators.route_days import ROUTE_DAY, latest_per_key, route_day_rows
 
 # The figures that the live report keeps, by the row number that says how new they are.
 _REPORT_SIDES = {
@@ -24,20 +23,20 @@ def report_halves(perf: DataFrame, delay: DataFrame) -> DataFrame:
     return route_day_rows(perf_half.unionByName(delay_half, allowMissingColumns=True))
 
 
-def merge_report(report: PartitionedTable, halves: DataFrame) -> None:
+def newest_halves(halves: DataFrame) -> DataFrame:
     """Keep the newest row of each side; a delay row waits in the table for its partner."""
     newest = [
         F.max_by(name, row_no).alias(name)
         for row_no, values in _REPORT_SIDES.items()
         for name in (row_no, *values)
     ]
-    report.fold(halves, lambda rows: rows.groupBy(*ROUTE_DAY).agg(*newest))
+    return halves.groupBy(*ROUTE_DAY).agg(*newest)
 
 
-def read_report(report: PartitionedTable) -> DataFrame:
+def live_report(lines: DataFrame) -> DataFrame:
     """The live report: every route-day that has a performance row."""
     matched = F.col("delay_row_no").isNotNull()
-    listed = report.read().filter(F.col("perf_row_no").isNotNull())
+    listed = lines.filter(F.col("perf_row_no").isNotNull())
     return listed.select(
         "dt",
         "route",
@@ -66,3 +65,8 @@ def route_status(perf: DataFrame) -> DataFrame:
             F.min("gap_pct").alias("worst_gap"),
         )
     )
+
+
+def newest_status(lines: DataFrame) -> DataFrame:
+    """Of each route's status lines, the one that has seen most rows."""
+    return latest_per_key(lines, ["route"], "rows_seen")

@@ -6,17 +6,16 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from parcelclock.runtime import set_defaults, task_count
-from parcelclock.sinks.partitioned import PartitionedTable
 from parcelclock.sinks.releases import Output
 from parcelclock.sources.tables import Tables
+from parcelclock.streaming.changes import ChangeTable, Condense
 
 _STATE_SETTING = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_POLL_SECONDS = 1
 
 
 @dataclass(frozen=True)
@@ -50,45 +49,29 @@ class StreamJob:
         """A staged table as a stream."""
         return self.tables.stream(name, self._pace.max_files_per_batch)
 
-    def table(self, name: str, partition: Column) -> PartitionedTable:
+    def table(self, name: str, condense: Condense | None = None) -> ChangeTable:
         """One of the job's own tables."""
-        return PartitionedTable(self._spark, self.root, name, partition)
-
-    def apply(self, rows: DataFrame, update: Callable[[DataFrame], object]) -> None:
-        """Hand each batch's new or changed rows to an ``update`` that is safe to repeat."""
-        writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: update(batch))
-        self._run({"updates": writer})
-
-    def append(self, **streams: DataFrame) -> dict[str, DataFrame]:
-        """Append each stream to a table of its name, exactly once, and return the tables."""
-        paths = {name: f"{self.root}/{name}" for name in streams}
-        self._run(
-            {
-                name: rows.writeStream.format("parquet").option("path", paths[name])
-                for name, rows in streams.items()
-            }
-        )
-        return {
-            name: self._spark.read.schema(rows.schema).parquet(paths[name])
-            for name, rows in streams.items()
-        }
-
-    def _run(self, writers: dict[str, DataStreamWriter]) -> None:
-        """Run the writers side by side until all have finished or one has failed."""
+        return ChangeTable(self._spark, self.root, name, condense)
+
+    def apply(self, rows: DataFrame, update: Callable[[DataFrame, int], None]) -> None:
+        """Hand each batch's new or changed rows, and its id, to an ``update``."""
+        self._run(rows.writeStream.outputMode("update").foreachBatch(update))
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Append a stream to a plain Parquet table, exactly once, and return the table."""
+        path = f"{self.root}/{name}"
+        self._run(rows.writeStream.format("parquet").option("path", path))
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def _run(self, writer: DataStreamWriter) -> None:
         interval = self._pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        queries = []
+        with _state_defaults(self._spark):
+            query = writer.trigger(**trigger).start(checkpointLocation=f"{self.root}/progress")
         try:
-            with _state_defaults(self._spark):
-                for name, writer in writers.items():
-                    progress = f"{self.root}/progress/{name}"
-                    queries.append(writer.trigger(**trigger).start(checkpointLocation=progress))
-            running = queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
 
 
 @contextmanager

@@ -1,11 +1,9 @@
 """Running totals of the network and of each pickup city.
 
-Both keep the rows that count in a table that is partitioned by week, and total the weeks that a
-batch touches afresh.
+Both keep the rows that count, and add to the totals only the difference that a batch makes to
+those. The totals are written first, so a batch that is repeated after a stop finds the same one.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +11,14 @@ from parcelclock.functions.dates import week_start
 from parcelclock.functions.numbers import total
 from parcelclock.functions.stages import stage_shares
 from parcelclock.layout import LAGGING_GAP, STAGE_QUANTITIES
+from parcelclock.operators.joins import not_matching
 from parcelclock.operators.route_days import ROUTE_DAY, latest_per_key, route_day_rows
-from parcelclock.sinks.partitioned import PartitionedTable
+from parcelclock.runtime import stored_for_now
+from parcelclock.streaming.changes import ChangeTable
+
+WINDOW_DAYS = 7
+_WINDOW_SUMS = ("reports", *STAGE_QUANTITIES)
+_BOARD_SUMS = ("route_days", "lagging_days", "impact_qty")
 
 
 def delay_reports(delay: DataFrame) -> DataFrame:
@@ -22,28 +26,30 @@ def delay_reports(delay: DataFrame) -> DataFrame:
     return route_day_rows(delay).select(*ROUTE_DAY, *STAGE_QUANTITIES)
 
 
-def merge_stage_totals(
-    reports: PartitionedTable, days: PartitionedTable, windows: PartitionedTable, rows: DataFrame
+def add_to_windows(
+    reports: ChangeTable, windows: ChangeTable, rows: DataFrame, batch_id: int
 ) -> None:
-    """Add the reports that were not sent before, and bring the days and windows up to date."""
-    weeks = reports.insert_new(rows.distinct(), rows.columns)
-    sums = [F.count("*").alias("reports"), *(total(qty).alias(qty) for qty in STAGE_QUANTITIES)]
-    days.replace(reports.read(weeks).groupBy("dt").agg(*sums), weeks)
-    windows.replace(sliding_totals(days.read()))
-
-
-def sliding_totals(daily_totals: DataFrame, days: int = 7) -> DataFrame:
-    """Each stage's quantity and share in the window that starts on each day.
+    """Add the reports that were not sent before to the windows that hold their dates.
 
     Sliding over the daily totals rather than the rows spares copying every row seven times.
     """
-    return (
-        daily_totals.withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-        .groupBy(F.date_sub("dt", "back").alias("window_start"))
-        .agg(*(F.sum(name).alias(name) for name in ("reports", *STAGE_QUANTITIES)))
-        .select("window_start", "reports", stage_shares())
-        .select("window_start", "stage", "reports", "qty", "share")
-    )
+    with stored_for_now(rows.distinct()) as sent:
+        fresh = not_matching(sent, reports.look_up(sent, sent.columns), sent.columns)
+        days = _summed(fresh.withColumn("reports", F.lit(1)), ["dt"], _WINDOW_SUMS)
+        starts = F.explode(F.sequence(F.date_sub("dt", WINDOW_DAYS - 1), "dt"))
+        windows.append(days.select(starts.alias("window_start"), *_WINDOW_SUMS), batch_id)
+        reports.append(fresh, batch_id)
+
+
+def summed_windows(changes: DataFrame) -> DataFrame:
+    """One row per window, with all that was added to it."""
+    return _summed(changes, ["window_start"], _WINDOW_SUMS)
+
+
+def by_stage(windows: DataFrame) -> DataFrame:
+    """Each stage's quantity and share in each window."""
+    stages = windows.select("window_start", "reports", stage_shares())
+    return stages.select("window_start", "stage", "reports", "qty", "share")
 
 
 def board_inputs(perf: DataFrame) -> DataFrame:
@@ -51,20 +57,36 @@ def board_inputs(perf: DataFrame) -> DataFrame:
     return route_day_rows(perf).select(*ROUTE_DAY, "row_no", "origin_city", "gap_pct", "impact_qty")
 
 
-def merge_board(route_days: PartitionedTable, board: PartitionedTable, rows: DataFrame) -> None:
-    """Update the counting row of each route-day, then total the touched weeks afresh.
+def counting_rows(rows: DataFrame) -> DataFrame:
+    """The newest row of each route-day."""
+    return latest_per_key(rows, ROUTE_DAY)
+
 
-    That is what takes a restated figure back, also from a city that the newer row does not name.
+def update_board(
+    route_days: ChangeTable, board: ChangeTable, rows: DataFrame, batch_id: int
+) -> None:
+    """For the batch's route-days, take back the row that counted and add the one that counts now.
+
+    That also corrects a city which the newer row does not name.
     """
-    weeks = route_days.fold(rows, partial(latest_per_key, keys=ROUTE_DAY))
-    totals = (
-        route_days.read(weeks)
-        .filter(F.col("origin_city").isNotNull())
-        .groupBy("origin_city", week_start("dt").alias("week_start"))
-        .agg(
-            F.count("*").alias("route_days"),
-            F.count_if(F.col("gap_pct") < LAGGING_GAP).alias("lagging_days"),
-            total("impact_qty").alias("impact_qty"),
-        )
-    )
-    board.replace(totals, weeks)
+    with stored_for_now(counting_rows(rows)) as arrived:
+        before = route_days.look_up(arrived, ROUTE_DAY)
+        after = counting_rows(before.unionByName(arrived))
+        board.append(_on_board(after, 1).union(_on_board(before, -1)), batch_id)
+        route_days.append(arrived, batch_id)
+
+
+def summed_board(changes: DataFrame) -> DataFrame:
+    """One row per city and week. It has no route-days if all were taken back."""
+    return _summed(changes, ["origin_city", "week_start"], _BOARD_SUMS)
+
+
+def _on_board(rows: DataFrame, sign: int) -> DataFrame:
+    figures = [F.lit(1), F.col("gap_pct") < LAGGING_GAP, F.col("impact_qty")]
+    signed = [(sign * f.cast("bigint")).alias(n) for n, f in zip(_BOARD_SUMS, figures, strict=True)]
+    in_cities = rows.dropna(subset="origin_city")
+    return in_cities.select("origin_city", week_start("dt").alias("week_start"), *signed)
+
+
+def _summed(rows: DataFrame, keys: list[str], figures: tuple[str, ...]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(total(name).alias(name) for name in figures))

@@ -50,15 +50,6 @@ def test_only_the_given_partitions_are_replaced(spark, tmp_path, rows):
     assert ["release-00000002" in path for path in table.output.superseded()] == [True]
 
 
-def test_inserting_adds_only_new_keys_and_rewrites_nothing(spark, tmp_path, rows):
-    table = PartitionedTable(spark, tmp_path, "table", F.col("day"))
-    table.insert_new(rows((1, "a", 1), (1, None, 2)), ["day", "key"])
-    files = set(table.read().inputFiles())
-    assert table.insert_new(rows((1, None, 3), (1, "b", 4)), ["day", "key"]) == ["1"]
-    assert_same_rows(table.read(), [(1, "a", 1), (1, None, 2), (1, "b", 4)])
-    assert files < set(table.read().inputFiles())
-
-
 def test_a_failed_change_leaves_the_old_table(spark, tmp_path, rows):
     table = PartitionedTable(spark, tmp_path, "table", F.col("day"))
     table.replace(rows((1, "a", 1), (2, "a", 2)))
@@ -81,8 +72,8 @@ def test_any_text_and_date_survive_a_workbook(spark, tmp_path):
     header = [field.header for field in FIELDS]
     # Spreadsheets cannot show dates before March 1900, so those are written as text.
     cells = [as_cells(row, " 00:00:00" if row[1] in dates[:2] else "") for row in values]
-    assert Workbook(tmp_path / "full").active_grid() == [header, *cells]
-    assert Workbook(tmp_path / "empty").active_grid() == [header]
+    assert list(Workbook(tmp_path / "full").active_rows()) == [header, *cells]
+    assert list(Workbook(tmp_path / "empty").active_rows()) == [header]
     lines = read_back(written).select("book", "line_no", xlsx.cells(F.col("xml")))
     assert_same_rows(lines, [("full", n, as_cells(row)) for n, row in enumerate(values, start=1)])
 

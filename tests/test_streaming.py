@@ -8,8 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from parcelclock.jobs import jobs_of
-from parcelclock.sinks.partitioned import PartitionedTable
 from parcelclock.sources.tables import SCHEMAS
+from parcelclock.streaming.changes import ChangeTable
 from parcelclock.streaming.runner import Pace
 from tests.support import assert_same_rows
 
@@ -33,13 +33,13 @@ def land_part(source_dir, target_dir, part):
 @pytest.mark.parametrize("name", STREAMS)
 def test_batches_and_restarts_change_nothing(spark, odd_dir, tmp_path, monkeypatch, name):
     data, output = tmp_path / "data", tmp_path / "output"
-    replace = PartitionedTable.replace
+    append = ChangeTable.append
 
     def run():
         return STREAMS[name](spark, str(data), output, Pace(max_files_per_batch=1))
 
-    def replace_then_stop(*args, **kwargs):
-        replace(*args, **kwargs)
+    def append_then_stop(*args):
+        append(*args)
         raise InterruptedError
 
     land_part(odd_dir, data, 2)
@@ -48,7 +48,7 @@ def test_batches_and_restarts_change_nothing(spark, odd_dir, tmp_path, monkeypat
     land_part(odd_dir, data, 1)
     if name != "stream_delay_file_ingest":
         with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-            patched.setattr(PartitionedTable, "replace", replace_then_stop)
+            patched.setattr(ChangeTable, "append", append_then_stop)
             run()
     expected = STREAMS[name](spark, odd_dir).collect()
     assert_same_rows(run(), expected)
@@ -56,12 +56,38 @@ def test_batches_and_restarts_change_nothing(spark, odd_dir, tmp_path, monkeypat
     assert not spark.streams.active
 
 
+@pytest.mark.parametrize("name", sorted(STREAMS.keys() - {"stream_delay_file_ingest"}))
+def test_a_small_batch_writes_in_proportion_to_its_rows(spark, sample_dir, tmp_path, name):
+    data, output = tmp_path / "data", tmp_path / "output"
+
+    def rows_written():
+        STREAMS[name](spark, str(data), output)
+        return sum(pq.read_metadata(path).num_rows for path in output.rglob("part-*.parquet"))
+
+    land_part(sample_dir, data, 0)
+    history = rows_written()
+    for table in ("route_perf", "stage_delay"):
+        rows = pq.read_table(f"{sample_dir}/{table}.parquet")[1::PARTS]
+        pq.write_table(rows[:: len(rows) // 50][:50], data / f"{table}.parquet" / "late.parquet")
+    assert rows_written() - history <= 3 * 50
+
+
+def test_many_batches_leave_few_releases_and_are_rewritten_seldom(spark, tmp_path):
+    table, batches = ChangeTable(spark, tmp_path, "table"), 24
+    for batch_id in [*range(batches), batches - 1]:
+        table.append(spark.range(10 * batch_id, 10 * batch_id + 10, numPartitions=1), batch_id)
+        assert len(table.output.current().notes["builds_on"]) <= 5
+    assert_same_rows(table.read(), spark.range(10 * batches))
+    written = sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("part-*.parquet"))
+    assert written <= 10 * batches * 4
+
+
 def test_files_that_land_while_a_stream_runs_are_picked_up(spark, odd_dir, tmp_path):
     ingest, data = STREAMS["stream_delay_file_ingest"], tmp_path / "data"
     land_part(odd_dir, data, 0)
     with ThreadPoolExecutor() as pool:
         running = pool.submit(ingest, spark, str(data), tmp_path, Pace(interval="1 second"))
-        while len(spark.streams.active) < 2 and not running.done():
+        while not spark.streams.active and not running.done():
             time.sleep(0.1)
         try:
             for part in range(1, PARTS):

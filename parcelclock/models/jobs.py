@@ -52,11 +52,8 @@ def action_causal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how much each remedy improves a route, against similar routes left alone.
 
     One row per wording of a remedy, with its effect in points of on-time rate and a 95 percent
-    interval.
+    interval, and its effect on the chance that the route leaves the exports.
     """
     tables = Tables(spark, data_dir)
-    return remedies.remedy_effects(
-        fill_plan(tables.read("action_plan")),
-        tables.current("route_perf"),
-        tables.current("stage_delay"),
-    )
+    plan = fill_plan(tables.read("action_plan"))
+    return remedies.remedy_effects(plan, tables.current("route_perf"))

@@ -1,107 +1,148 @@
 """How much each kind of remedy really helps: a matched difference in differences.
 
 Routes are reported when they are at their worst, so most would recover somewhat anyway. A route's
-change from the week before its deadline's week to the week after is therefore compared with that
-of routes that the plan never mentions and that were alike beforehand: same week, same dominant
-stage, and a similar gap to first place both in that week and in earlier ones. The earlier weeks
-matter because a chronically late route recovers less than one that had a single bad week.
+course from the seven days up to its deadline to the seven days after is therefore compared with
+that of routes that nobody had acted on yet, and that were alike up to a day of the same week: in
+their usual gap to first place, in the trend of their on-time rate, and in how often they had been
+listed, lately and in all. Only what was known on that day decides whether a route is a control.
 
-Remedies that are applied together share the credit, and a route that leaves the exports has no
-outcome, so ``cases`` and ``matched_cases`` can differ.
+There are two outcomes. A route has *cleared* if it has left the exports. These list routes under
+strain, so for the *change* in its on-time rate it then counts as level with the best that remain.
+
+Remedies that are applied together share the credit. A deadline before its problem's date must be
+mistyped, and makes no case. A case is unmatched if its route was not listed in the two weeks up to
+the deadline, the exports end there, or no control is like it.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelclock.functions.dates import week_start
-from parcelclock.functions.stages import dominant_stage, or_no_stage
-from parcelclock.layout import STAGE_QUANTITIES
 from parcelclock.operators.joins import skew_safe_join
-from parcelclock.operators.route_days import ROUTE_DAY, plausible_rates
+from parcelclock.operators.route_days import plausible_rates
 from parcelclock.plans.progress import with_deadline
-from parcelclock.runtime import checkpoint, run_together
+from parcelclock.runtime import run_together, store
 
-_STRATUM = ["due_week", "gap_band", "usual_band", "cause"]
+_DAYS = 7
+_STRATUM = ["outcome", "week", "export_days", "gap_band", "trend_band", "lately_listed", "listed"]
+_GAP_BAND, _TREND_BAND, _DAYS_BAND, _SHARE_BAND = 5.0, 2.0, 2, 0.2
+_CLEARED_QUANTILE = 0.95
 _BETWEEN_REMEDIES = r"[；;。\r\n]+"
 _NUMBERING_AND_ASIDES = r"^\s*\d+[.、)]|（[^（）]*）|\([^()]*\)"
 _NORMAL_95 = 1.96
 
 
-def remedy_effects(
-    plan: DataFrame, current_perf: DataFrame, current_delay: DataFrame, band_points: float = 5.0
-) -> DataFrame:
-    """Per remedy, its effect on the on-time rate in points, with a 95 percent interval."""
-    cases, changes = run_together(
-        plan.sparkSession,
-        lambda: checkpoint(_cases(plan)),
-        lambda: checkpoint(_weekly_changes(current_perf, current_delay, band_points)),
+def remedy_effects(plan: DataFrame, current_perf: DataFrame) -> DataFrame:
+    """Per remedy, its effect on the on-time rate in points and on the chance of clearing."""
+    actions, courses = run_together(
+        plan.sparkSession, lambda: store(_actions(plan)), lambda: store(_courses(current_perf))
     )
-    controls = (
-        changes.join(plan.select("route").distinct(), "route", "left_anti")
-        .groupBy(*_STRATUM)
-        .agg(
-            F.avg("change").alias("control_change"),
-            (F.var_samp("change") / F.count("*")).alias("control_variance"),
-        )
-        .dropna()
+    outcomes = _outcomes(courses)
+    cases = actions.dropna().groupBy("route", "remedy").agg(F.min("due_dt").alias("due_dt"))
+    treated = skew_safe_join(cases, outcomes, ["route", "due_dt"])
+    estimates = store(_estimates(skew_safe_join(treated, _controls(outcomes, actions), _STRATUM)))
+    of_change = estimates.filter(F.col("outcome") == "change").drop("outcome")
+    of_clearing = estimates.filter(F.col("outcome") == "cleared").select(
+        "remedy",
+        F.col("effect").alias("clearing_effect"),
+        F.col("std_error").alias("clearing_std_error"),
     )
-    matched = skew_safe_join(cases.join(changes, ["route", "due_week"]), controls, _STRATUM)
-    all_cases = cases.groupBy("remedy").agg(F.count("*").alias("cases"))
     margin = _NORMAL_95 * F.col("std_error")
     return (
-        all_cases.join(_estimates(matched), "remedy", "left")
+        cases.groupBy("remedy")
+        .agg(F.count("*").alias("cases"))
+        .join(of_change, "remedy", "left")
         .fillna({"matched_cases": 0})
         .withColumns({"low_95": F.col("effect") - margin, "high_95": F.col("effect") + margin})
+        .join(of_clearing, "remedy", "left")
     )
 
 
-def _cases(plan: DataFrame) -> DataFrame:
-    """Each remedy of each route, once, with the week in which it was first due."""
-    remedy = F.trim(F.regexp_replace("remedy", _NUMBERING_AND_ASIDES, ""))
+def _actions(plan: DataFrame) -> DataFrame:
+    """Each ``remedy`` with its deadline, and from when it is known to be due within a week."""
+    remedy = F.nullif(F.trim(F.regexp_replace("remedy", _NUMBERING_AND_ASIDES, "")), F.lit(""))
+    impending = F.greatest("dt", F.date_sub("due_dt", _DAYS)).alias("impending")
     return (
         with_deadline(plan)
-        .dropna(subset=["route", "due_dt"])
-        .withColumn("remedy", F.explode(F.split("action", _BETWEEN_REMEDIES)))
-        .groupBy("route", remedy.alias("remedy"))
-        .agg(week_start(F.min("due_dt")).alias("due_week"))
-        .filter(F.col("remedy") != "")
+        .filter(F.col("route").isNotNull() & (F.col("due_dt") >= F.coalesce("dt", "due_dt")))
+        .withColumn("remedy", F.explode_outer(F.split("action", _BETWEEN_REMEDIES)))
+        .select("route", remedy.alias("remedy"), "due_dt", impending)
+        .distinct()
     )
 
 
-def _weekly_changes(
-    current_perf: DataFrame, current_delay: DataFrame, band_points: float
-) -> DataFrame:
-    """For any week in which a remedy could be due: a route's state before, and its change."""
-    weeks = (
+def _courses(current_perf: DataFrame) -> DataFrame:
+    """For any day on which a remedy could be due: a route's state up to it, and its rate after."""
+    days_later = F.explode(F.sequence(F.lit(0), F.lit(2 * _DAYS - 1)))
+    measured = F.col("days_later") == 0
+    days = (
         plausible_rates(current_perf)
-        .join(current_delay, ROUTE_DAY, "left")
-        .groupBy("route", week_start("dt").alias("week"))
+        .repartition("route")
+        .withColumn("days_later", days_later)
+        .groupBy("route", F.date_add("dt", "days_later").alias("due_dt"))
         .agg(
-            F.avg("attainment_pct").alias("rate"),
-            F.avg("gap_pct").alias("gap"),
-            *(F.sum(name).alias(name) for name in STAGE_QUANTITIES),
+            F.max(F.when(measured, F.col("attainment_pct"))).alias("rate"),
+            F.max(F.when(measured, F.col("gap_pct"))).alias("gap"),
         )
     )
-    by_week = Window.partitionBy("route").orderBy("day")
-    two_weeks_on = by_week.rangeBetween(14, 14)
-    usual_gap = F.avg("gap").over(by_week.rowsBetween(Window.unboundedPreceding, -1))
-    changes = weeks.withColumn("day", F.unix_date("week")).select(
+    so_far = Window.partitionBy("route").orderBy("day")
+    week, fortnight = (so_far.rangeBetween(1 - span, 0) for span in (_DAYS, 2 * _DAYS))
+    earlier = so_far.rangeBetween(Window.unboundedPreceding, -_DAYS)
+    after = so_far.rangeBetween(1, _DAYS)
+    rate = F.coalesce(F.avg("rate").over(week), F.avg("rate").over(fortnight))
+    trend = F.coalesce(rate - F.avg("rate").over(earlier), F.lit(0))
+    return days.withColumn("day", F.unix_date("due_dt")).select(
         "route",
-        F.date_add("week", 7).alias("due_week"),
-        F.floor(F.col("gap") / band_points).alias("gap_band"),
-        F.floor(F.coalesce(usual_gap, "gap") / band_points).alias("usual_band"),
-        or_no_stage(dominant_stage()).alias("cause"),
-        (F.max("rate").over(two_weeks_on) - F.col("rate")).alias("change"),
+        "due_dt",
+        F.floor(F.avg("gap").over(so_far) / _GAP_BAND).alias("gap_band"),
+        F.floor(trend / _TREND_BAND).alias("trend_band"),
+        F.floor(F.count("rate").over(week) / _DAYS_BAND).alias("lately_listed"),
+        F.count("rate").over(so_far).alias("days_before"),
+        rate.alias("rate_before"),
+        F.avg("rate").over(after).alias("rate_after"),
+        F.count("rate").over(after).alias("days_after"),
+    )
+
+
+def _outcomes(courses: DataFrame) -> DataFrame:
+    """The ``value`` of each ``outcome`` of the courses after which there is an export."""
+    calendar = courses.groupBy("due_dt").agg(
+        F.max("days_before").alias("export_days_before"),
+        F.max("days_after").alias("export_days"),
+        F.percentile_approx("rate_after", _CLEARED_QUANTILE).alias("best_rate"),
+    )
+    rate_after = F.coalesce("rate_after", F.greatest("best_rate", "rate_before"))
+    outcomes = {
+        "change": rate_after - F.col("rate_before"),
+        "cleared": F.col("rate_after").isNull().cast("double"),
+    }
+    listed = F.ceil(F.col("days_before") / F.col("export_days_before") / _SHARE_BAND)
+    return (
+        courses.join(F.broadcast(calendar.dropna()), "due_dt")  # One row per calendar day.
+        .withColumns({"week": week_start("due_dt"), "listed": listed, **outcomes})
+        .unpivot(["route", "due_dt", *_STRATUM[1:]], list(outcomes), "outcome", "value")
+    )
+
+
+def _controls(outcomes: DataFrame, actions: DataFrame) -> DataFrame:
+    """Each stratum's mean among routes not yet acted on. A route's days in it count as one."""
+    first_actions = actions.groupBy("route").agg(F.min("impending").alias("impending"))
+    variance_of_mean = F.try_divide(F.var_pop("value"), F.count_distinct("route") - 1)
+    return (
+        outcomes.join(first_actions, "route", "left")
+        .filter(F.col("impending").isNull() | (F.col("due_dt") < F.col("impending")))
+        .groupBy(*_STRATUM)
+        .agg(F.avg("value").alias("control_value"), variance_of_mean.alias("control_variance"))
+        .dropna()
     )
-    return changes.dropna()
 
 
 def _estimates(matched: DataFrame) -> DataFrame:
     """Mean differences per remedy. Cases of one stratum share its controls, and so their error."""
-    excess = F.col("change") - F.col("control_change")
+    excess = F.col("value") - F.col("control_value")
     strata = matched.groupBy("remedy", *_STRATUM).agg(
         F.count("*").alias("size"),
-        F.sum("change").alias("change"),
+        F.sum("value").alias("value"),
         F.sum(excess).alias("excess"),
         F.sum(excess * excess).alias("squares"),
         F.max("control_variance").alias("control_variance"),
@@ -110,10 +151,10 @@ def _estimates(matched: DataFrame) -> DataFrame:
     effect = F.sum("excess") / cases
     own_variance = F.try_divide(F.abs(F.sum("squares") / cases - effect * effect), cases - 1)
     shared_variance = F.sum(size * (size - 1.0) * F.col("control_variance")) / cases / cases
-    return strata.groupBy("remedy").agg(
+    return strata.groupBy("remedy", "outcome").agg(
         cases.alias("matched_cases"),
-        (F.sum("change") / cases).alias("treated_change"),
-        (F.sum("change") / cases - effect).alias("control_change"),
+        (F.sum("value") / cases).alias("treated_change"),
+        (F.sum("value") / cases - effect).alias("control_change"),
         effect.alias("effect"),
         F.sqrt(own_variance + shared_variance).alias("std_error"),
     )

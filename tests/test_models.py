@@ -7,9 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from parcelclock.functions.dates import read_date
 from parcelclock.models import forecast, jobs
 from parcelclock.models.folds import predict_out_of_fold
+from parcelclock.models.remedies import remedy_effects
 from parcelclock.operators.route_days import plausible_rates
+from parcelclock.plans.filling import fill_plan
 from parcelclock.sources.tables import Tables
 from tests.made_up import day, write_tables
 from tests.support import assert_same_rows, sql_rows
@@ -142,6 +145,35 @@ def test_a_planted_effect_is_told_apart_from_recovering_anyway(spark, tmp_path):
         assert row.low_95 < row.effect < row.high_95 < row.effect + 1
 
 
+def test_an_effect_shows_although_the_improved_routes_leave_the_exports(spark, tmp_path):
+    dice = random.Random(7)
+    perf, plan = [], []
+    for number in range(900):
+        route, helped = f"r{number}", number % 3 == 0
+        # The remedy lifts half of its routes by 12 points, and half of those are no longer listed.
+        after = 70 + dice.gauss(0, 1) + 12 * (dice.random() < (0.6 if helped else 0.1))
+        for offset, rate in [(0, 70), (14, after)][: 1 if after > 82 else 2]:
+            perf.append({"route": route, "dt": day(offset), "attainment_pct": rate, "gap_pct": -25})
+        if helped:
+            plan.append({"route": route, "action": "增开班车", "due_date": day(9)})
+    data = write_tables(tmp_path, route_perf=perf, action_plan=plan)
+    [row] = jobs.action_causal_effect(spark, data).collect()
+    assert row.matched_cases == row.cases
+    assert row.low_95 < 6 < row.high_95 < row.low_95 + 2
+    assert row.clearing_effect == pytest.approx(0.25, abs=2 * row.clearing_std_error)
+
+
+@pytest.mark.parametrize("days", [-28, 28])
+def test_placebo_deadlines_show_no_effect(spark, large_dir, days):
+    tables = Tables(spark, large_dir)
+    moved = F.date_add(read_date(F.col("due_date")), days).cast("string")
+    plan = fill_plan(tables.read("action_plan")).withColumn("due_date", moved)
+    rows = remedy_effects(plan, tables.current("route_perf")).dropna().collect()
+    assert len(rows) > 30
+    assert abs(np.mean([row.effect for row in rows])) < np.mean([row.std_error for row in rows])
+    assert sum(not row.low_95 < 0 < row.high_95 for row in rows) <= 0.1 * len(rows)
+
+
 def test_chronic_routes_are_not_compared_with_those_that_had_one_bad_week(spark, tmp_path):
     # The rates in an earlier week, in the week before the deadline's and in the week after it.
     courses = {"reported": (70, 70, 70), "chronic": (70, 70, 70), "unlucky": (90, 70, 90)}

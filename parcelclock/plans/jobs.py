@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelclock.plans import checks, progress
+from parcelclock.plans import checks, progress, replay
 from parcelclock.plans.filling import fill_leaks, fill_plan
 from parcelclock.sources.tables import Tables
 
@@ -141,5 +141,16 @@ def time_to_clear_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress.clearance_curve(_filled(tables), tables.read("route_perf"))
 
 
+def review_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count for every export date how many of a province's routes were listed, cleared or back.
+
+    A reported route is reviewed on each export date after the province first reported it. It has
+    returned if it is listed, but was reviewed and not listed on the export date before.
+    """
+    tables = Tables(spark, data_dir)
+    perf = tables.read("route_perf").union(tables.read("route_perf_daily"))
+    return replay.daily_standing(_filled(tables), perf)
+
+
 def _filled(tables: Tables) -> DataFrame:
     return fill_plan(tables.read("action_plan"))

@@ -5,6 +5,9 @@
 2. Each owner answers with a bitmap of the fingerprints that another partition sent as well.
 3. Only the rows so marked, and those repeated within their partition, are *suspects*. Their texts
    are shuffled and compared byte by byte, so a chance match of fingerprints never merges texts.
+
+Suspects are picked out by a join on ``doc_id``. It moves no other text if they are few enough to be
+broadcast, or at any size if the table is bucketed by ``doc_id``.
 """
 
 from collections.abc import Callable, Iterator
@@ -50,12 +53,12 @@ def exact_duplicates(
     digest = F.sha2("text", 256).alias("text_sha256")
     ledger, totals = with_totals(store, texts.select("doc_id", digest), size=F.count("*"))
     suspects = _find_suspects(ledger, F.col("text_sha256"), totals["size"], spare_bits)
-    unique = ledger.join(suspects, _key(ledger) == suspects["key"], "left_anti").withColumns(
+    unique = _unsuspected(ledger, suspects).withColumns(
         {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
     )
     # A group of copies is gathered sender by sender, and only the totals of these pieces meet.
     pieces = store(
-        texts.join(suspects, _key(texts) == suspects["key"])
+        _suspected(texts, suspects)
         .groupBy("text", "sender")
         .agg(F.sort_array(F.collect_list(F.struct("doc_id")), asc=False)["doc_id"].alias("ids"))
         .select("*", digest, F.col("ids")[0].alias("top"), F.size("ids").alias("size"))
@@ -88,30 +91,35 @@ def drop_exact_copies(
     texts = texts_of(docs)
     text = _comparable(F.col("text"), normalise)
     suspects = _find_suspects(texts, text, texts.count(), spare_bits)
-    is_suspect = _key(docs) == suspects["key"]
     winners = (
-        docs.join(suspects, is_suspect, "left_semi")
-        .select(text.alias("text"), F.struct("doc_id").alias("rank"), F.struct("*").alias("row"))
-        .groupBy("text")
-        .agg(F.max_by("row", "rank").alias("row"))
+        _suspected(docs.select("doc_id", F.struct("*").alias("row")), suspects)
+        .groupBy(_comparable(F.col("row.text"), normalise))
+        .agg(F.max_by("row", F.struct("doc_id")).alias("row"))
     )
-    return docs.join(suspects, is_suspect, "left_anti").union(winners.select("row.*"))
+    return _unsuspected(docs, suspects).union(winners.select("row.*"))
 
 
 def _comparable(text: Column, normalise: Normaliser | None) -> Column:
     return F.coalesce(normalise(text) if normalise else text, F.lit(""))
 
 
-def _key(rows: DataFrame) -> Column:
-    """Rows that share a key become suspects together, which costs a comparison and no more."""
-    return F.coalesce(rows["doc_id"].cast("long"), F.lit(-1))
+def _suspected(rows: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The suspects among ``rows`` with their ``sender``. A row without an id is always one."""
+    marked = rows.join(suspects, rows["doc_id"] == suspects["key"], "left")
+    return marked.filter(F.col("key").eqNullSafe(F.col("doc_id")))
+
+
+def _unsuspected(rows: DataFrame, suspects: DataFrame) -> DataFrame:
+    others = rows.join(suspects, rows["doc_id"] == suspects["key"], "left_anti")
+    return others.filter(F.col("doc_id").isNotNull())
 
 
 def _find_suspects(rows: DataFrame, content: Column, size: int, spare_bits: int) -> DataFrame:
-    """The ``key`` of each row whose ``content`` may occur twice, and the ``sender`` that had it."""
+    """The id, as ``key``, and the ``sender`` of each row whose ``content`` may occur twice."""
     owners = max(task_count(rows.sparkSession), -(-size // _FINGERPRINTS_PER_OWNER))
     space = FingerprintSpace.holding(size, spare_bits, owners)
-    hashes = rows.select(_key(rows).alias("key"), F.xxhash64(content).alias("hash"))
+    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1))  # At worst one needless suspect.
+    hashes = rows.select(key.alias("key"), F.xxhash64(content).alias("hash"))
     # Stored, so that bitmaps meet the very lists that they answer even if tasks are run again.
     outbox = store(
         hashes.mapInArrow(

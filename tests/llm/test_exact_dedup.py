@@ -6,10 +6,10 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from parcelclock.llm import exact_dedup
+from parcelclock.llm import exact_dedup, tables
 from parcelclock.llm.exact_dedup import drop_exact_copies, exact_duplicates
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, configured, final_plan
 
 HOT_GROUP = [(1000 + n, "the hot text") for n in range(300)]
 ROWS = [*ODD_ROWS, *HOT_GROUP, *((100 + n, prose(n % 450, 5)) for n in range(600))]
@@ -46,6 +46,18 @@ def test_only_copies_become_suspects(spark):
     assert {row.key for row in suspects.collect()} == {*range(10), *range(1990, 2000)}
 
 
+def test_a_bucketed_table_stays_in_place_however_many_suspects_it_has(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", 0)
+    bucketed = documents(spark, ROWS).write.bucketBy(8, "doc_id").option("path", f"{tmp_path}/docs")
+    bucketed.saveAsTable("bucketed_documents")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        left = drop_exact_copies(spark.table("bucketed_documents"))
+        plan = final_plan(left)
+    assert "SortMergeJoin" in plan
+    assert "hashpartitioning(doc_id" not in plan
+    assert left.count() == len({text or "" for _, text in ROWS})
+
+
 def test_texts_can_be_normalised_first(spark):
     docs = documents(spark, [(1, "Same"), (2, "sAME"), (3, "other")])
     left = drop_exact_copies(docs, normalise=F.lower)

@@ -39,6 +39,7 @@ BLOCK_WORDS = 1_000_000
 _SPARE_BITS = 25
 _UNSEEN_COUNT = 0.5
 _NO_BLOCK = -1
+_MOST_WAVES = 4
 
 _NGRAMS = f"block int, partition int, ngrams {RUN_TYPE}, counts {COUNTS_TYPE}"
 _SCORES = "doc_id long, n_words long, n_backoffs long, n_unseen long, log_score double"
@@ -107,7 +108,9 @@ class _Blocks:
 
 
 def _grouped(rows: DataFrame, number: str, count: int) -> GroupedData:
-    return rows.repartitionById(count, number).groupBy(number)
+    """Deal ``count`` groups to tasks in turn. The session, not the corpus, bounds the tasks."""
+    tasks = min(count, _MOST_WAVES * task_count(rows.sparkSession))
+    return rows.repartitionById(tasks, number).groupBy(number)
 
 
 def _count_and_join(lists: pa.Table) -> pa.Table:

@@ -48,7 +48,7 @@ def test_a_hand_worked_score(spark):
 
 def test_each_row_is_scored_by_all_the_others(spark):
     rows = [*ODD_ROWS, *PLAIN_ROWS]
-    scores = backoff_scores(with_clashing_columns(documents(spark, rows)), block_words=30_000)
+    scores = backoff_scores(with_clashing_columns(documents(spark, rows)), block_words=10_000)
     assert_same_rows(scores, by_definition(rows, None, 3), tolerance=1e-6)
 
 

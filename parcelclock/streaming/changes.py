@@ -52,6 +52,8 @@ class ChangeTable:
         """Add the rows of a batch, unless that batch was added before."""
         notes = self._notes()
         if batch_id <= notes.get("batch_id", -1):
+            # A stream saves its state only when the batch is computed.
+            rows.write.save(format="noop", mode="append")
             return
         kept, absorbed = _split_for_compaction(notes.get("builds_on", {}))
         merged = self._condense(rows.union(self._rows(rows.schema, absorbed)) if absorbed else rows)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelclock.operators.joins import look_up, skew_safe_join
-from parcelclock.runtime import store, task_count, with_totals
+from parcelclock.runtime import checkpoint, store, task_count, with_totals
 
 # A key that has or gives more rows than this is hot. No piece of one side of a join is larger.
 PIECE_ROWS = 20_000
@@ -74,7 +74,7 @@ def find_hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     """``plan_pieces`` for a join by exact counts, or None if it has no hot key."""
     counts = F.col("left"), F.col("right")
     sizes = key_sizes({"left": left, "right": right}, keys).filter(is_hot(*counts))
-    hot, totals = with_totals(store, sizes, keys=F.count("*"))
+    hot, totals = with_totals(checkpoint, sizes, keys=F.count("*"))
     return plan_pieces(hot, keys, *counts) if totals["keys"] else None
 
 

@@ -4,6 +4,7 @@ A table is sorted into range slices. Each slice is counted on its own, and only
 totals, one row each, are accumulated in order.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,14 +17,39 @@ SLICE = "_slice"
 POSITION = "_position"
 
 
-def in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def in_order(
+    rows: DataFrame, order: Sequence[Column | str], slices: int | None = None
+) -> DataFrame:
     """Sort ``rows`` and add each row's ``SLICE`` and an increasing ``POSITION``.
 
-    The result is checkpointed: slice bounds come from sampling, so computing it a second time
-    could cut it differently.
+    Spark chooses the number of ``slices`` by their bytes unless it is given. The result is
+    checkpointed: slice bounds come from sampling, so computing it again could cut it differently.
     """
-    marks = {SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}
-    return checkpoint(rows.orderBy(*order).withColumns(marks))
+    if slices is None:
+        return _marked(rows.orderBy(*order))
+    return _marked(rows.repartitionByRange(slices, *order).sortWithinPartitions(*order))
+
+
+def left_join_in_order(
+    left: DataFrame, right: DataFrame, key: str, bounds: Sequence[str], then_by: Sequence[str]
+) -> DataFrame:
+    """``in_order`` of a left join on the text ``key`` that also leads the order, in one shuffle.
+
+    Both sides are cut at the same sorted ``bounds``, so each slice is joined and sorted where it
+    lies. All rows of a key are in one slice, so no key may be hot.
+    """
+
+    def sliced(rows: DataFrame) -> DataFrame:
+        known = F.from_json(F.lit(json.dumps(bounds)), "array<string>")
+        rows = rows.withColumn(SLICE, F.lit(0))
+        for power in reversed(range(len(bounds).bit_length())):
+            further = F.col(SLICE) + 2**power
+            reaches = F.get(known, further - 1) <= F.col(key)
+            rows = rows.withColumn(SLICE, F.when(reaches, further).otherwise(F.col(SLICE)))
+        return rows.repartitionById(len(bounds) + 1, SLICE)
+
+    joined = sliced(left).join(sliced(right).hint("merge"), [SLICE, key], "left")
+    return _marked(joined.sortWithinPartitions(key, *then_by).drop(key))
 
 
 def number_lines(ordered: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
@@ -83,3 +109,8 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: str, *, hot: bool
     lines = number_lines(in_order(rows, [*keys, order]), "_line")
     before = lines.select(*keys, (F.col("_line") + 1).alias("_line"), values.alias("previous"))
     return lines.join(before, ["_line", *keys]).select(*rows.columns, "previous")
+
+
+def _marked(ordered: DataFrame) -> DataFrame:
+    marks = {SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}
+    return checkpoint(ordered.withColumns(marks))

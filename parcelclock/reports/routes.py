@@ -15,19 +15,14 @@ from parcelclock.functions.stages import share_points, stage_total
 from parcelclock.layout import DAILY_SHEET, PERIOD_SHEET, STANDARD_LAYOUT, Layout, names
 from parcelclock.operators import hot_keys
 from parcelclock.operators.joins import flag_members, matching, skew_safe_join
-from parcelclock.operators.ordering import in_order
-from parcelclock.operators.route_days import (
-    ROUTE_DAY,
-    dated,
-    dates_of,
-    readable_or_undated,
-    with_date,
-)
-from parcelclock.runtime import run_together, store, with_totals
+from parcelclock.operators.ordering import in_order, left_join_in_order
+from parcelclock.operators.route_days import ROUTE_DAY, dated, readable_or_undated, with_date
+from parcelclock.runtime import store, task_count, with_totals
 from parcelclock.sinks.sheets import Sheet
 
 SOURCE_ORDER = ("row_no", "delay_row_no")
 _SIDES = ("perf", "delay")
+_KEYS_PER_SLICE = 20
 
 
 class RouteExports:
@@ -56,22 +51,40 @@ class RouteExports:
         )
         self.sizes, self.unreadable = totals["sizes"], totals["unreadable"]
         self._delay_dates = census.filter(F.col("delay") > 0).select(*scope, "dt")
-        self._hot = None
+        self._sample, self._hot = census.filter(in_sample), None
         if totals["hot"]:
-            sample = census.filter(in_sample)
-            self._hot = hot_keys.plan_pieces(sample, [*scope, *ROUTE_DAY], *estimates)
+            self._hot = hot_keys.plan_pieces(self._sample, [*scope, *ROUTE_DAY], *estimates)
 
     def daily_rows(self) -> DataFrame:
         """Each performance row with every delay row of its date and route, or once without any.
 
         Rows with an unreadable date are left out. Null dates match each other, as do null routes.
         """
-        return self._with_delays(readable_or_undated(self._perf))
+        return self._paired(readable_or_undated(self._perf), readable_or_undated(self._delay))
 
-    def period_rows(self) -> DataFrame:
-        """Like ``daily_rows``, but only for the readable dates that occur in both inputs."""
-        keys = [*self._scope, "dt"]
-        return self._with_delays(skew_safe_join(dated(self._perf), self._delay_dates, keys, "semi"))
+    def period_rows(self, only: DataFrame | None = None) -> DataFrame:
+        """Like ``daily_rows``, but only for the readable dates that occur in both inputs.
+
+        With ``only``, just the rows for that table's dates and routes are joined.
+        """
+        sides = self._period_sides()
+        if only is not None:
+            sides = [matching(side, only, [*self._scope, *ROUTE_DAY]) for side in sides]
+        return self._paired(*sides)
+
+    def ordered_daily_rows(self) -> DataFrame:
+        """``daily_rows`` sorted as the exports list them."""
+        return in_order(self.daily_rows(), [*self._scope, *SOURCE_ORDER])
+
+    def ordered_period_rows(self) -> DataFrame:
+        """``period_rows`` in period order. Without hot keys, one shuffle joins and sorts."""
+        bounds = self._slice_bounds() if self._hot is None else None
+        if not bounds:
+            return in_period_order(self.period_rows(), self._scope)
+        sides = self._reported_columns(*self._period_sides())
+        perf, delay = (side.withColumn("_key", self._period_key()) for side in sides)
+        delay = delay.drop(*self._scope, *ROUTE_DAY)
+        return left_join_in_order(perf, delay, "_key", bounds, SOURCE_ORDER)
 
     def ordered_by_horizon(self) -> tuple[DataFrame, DataFrame]:
         """Ordered daily and period rows from one join and sort. ``horizon`` must be in scope."""
@@ -79,24 +92,42 @@ class RouteExports:
         flagged = flag_members(
             readable_or_undated(self._perf), self._delay_dates, [*self._scope, "dt"], "covered"
         )
-        rows = self._with_delays(flagged.filter(F.col("covered") | ~is_period))
-        ordered = in_order(rows, [*self._scope, *_by_date_and_route(is_period), *SOURCE_ORDER])
+        accepted = flagged.filter(F.col("covered") | ~is_period)
+        order = [*self._scope, *_by_date_and_route(is_period), *SOURCE_ORDER]
+        # Many small reports cost by the file, so their few bytes must not decide on the tasks.
+        slices = task_count(accepted.sparkSession)
+        ordered = in_order(self._paired(accepted, readable_or_undated(self._delay)), order, slices)
         return ordered.filter(~is_period), ordered.filter(is_period)
 
-    def _with_delays(self, perf: DataFrame) -> DataFrame:
-        return _pair(perf, readable_or_undated(self._delay), self._hot, self._layout, self._scope)
-
-
-def period_rows_for(perf: DataFrame, delay: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The period rows of only the dates and routes in ``wanted``, which are picked out first."""
-    delay_dates = F.broadcast(dates_of(delay))  # At most one row per calendar day.
-    covered = wanted.join(delay_dates, "dt", "left_semi")
-    sides = run_together(
-        perf.sparkSession,
-        lambda: store(matching(dated(perf), covered, ROUTE_DAY)),
-        lambda: store(matching(dated(delay), wanted, ROUTE_DAY)),
-    )
-    return _pair(*sides, hot_keys.find_hot_keys(*sides, ROUTE_DAY), STANDARD_LAYOUT)
+    def _period_sides(self) -> list[DataFrame]:
+        perf = skew_safe_join(dated(self._perf), self._delay_dates, [*self._scope, "dt"], "semi")
+        return [perf, dated(self._delay)]
+
+    def _reported_columns(self, perf: DataFrame, delay: DataFrame) -> list[DataFrame]:
+        delay_fields = self._layout.roles["stage_delay"].fields
+        return [
+            perf.select(*self._scope, "row_no", *names(self._layout.perf_fields)),
+            delay.select(*self._scope, F.col("row_no").alias("delay_row_no"), *names(delay_fields)),
+        ]
+
+    def _paired(self, perf: DataFrame, delay: DataFrame) -> DataFrame:
+        left, right = self._reported_columns(perf, delay)
+        keys = [*self._scope, *ROUTE_DAY]
+        # Both sides grow alike, and their files compress too well for their size to rule out a
+        # broadcast that would not fit in memory.
+        return hot_keys.left_join_copies(left, right.hint("merge"), keys, self._hot)
+
+    def _period_key(self) -> Column:
+        """A text that tells keys apart and sorts as the period report does, null routes last."""
+        route = F.coalesce(F.concat(F.lit("0"), "route"), F.lit("1"))
+        return F.concat_ws("\0", *self._scope, F.col("dt").cast("string"), route)
+
+    def _slice_bounds(self) -> list[str]:
+        """Keys that cut the period report into even slices, from a few sampled keys for each."""
+        slices = task_count(self._sample.sparkSession)
+        keys = self._sample.dropna(subset="dt").select(self._period_key().alias("key"))
+        drawn = keys.orderBy(F.xxhash64("key")).take(_KEYS_PER_SLICE * slices)
+        return sorted(key for (key,) in drawn)[_KEYS_PER_SLICE::_KEYS_PER_SLICE]
 
 
 def render(rows: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
@@ -107,11 +138,6 @@ def render(rows: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     return rows.withColumns({name: percent_text(value) for name, value in points.items()})
 
 
-def in_daily_order(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """``daily_rows`` sorted as the exports list them."""
-    return in_order(rows, [*scope, *SOURCE_ORDER])
-
-
 def in_period_order(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """``period_rows`` sorted by date, then route, then as the exports list them."""
     return in_order(rows, [*scope, "dt", F.asc_nulls_last("route"), *SOURCE_ORDER])
@@ -143,19 +169,3 @@ def _census(perf: DataFrame, delay: DataFrame, scope: Sequence[str]) -> DataFram
 
 def _by_date_and_route(applies: Column) -> list[Column]:
     return [F.when(applies, F.col(name)).asc_nulls_last() for name in ("dt", "route")]
-
-
-def _pair(
-    perf: DataFrame,
-    delay: DataFrame,
-    hot: DataFrame | None,
-    layout: Layout,
-    scope: Sequence[str] = (),
-) -> DataFrame:
-    left = perf.select(*scope, "row_no", *names(layout.perf_fields))
-    right = delay.select(
-        *scope, F.col("row_no").alias("delay_row_no"), *names(layout.roles["stage_delay"].fields)
-    )
-    # Both sides grow alike, and their files compress too well for their size to rule out a
-    # broadcast that would not fit in memory.
-    return hot_keys.left_join_copies(left, right.hint("merge"), [*scope, *ROUTE_DAY], hot)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelclock.jobs import all_jobs
-from parcelclock.operators import hot_keys
+from parcelclock.operators import hot_keys, ordering
 from parcelclock.operators.hot_keys import find_hot_keys, left_join_copies
 from parcelclock.operators.joins import look_up
 from parcelclock.reports import review
@@ -48,6 +48,16 @@ def test_the_reports_notice_such_a_key_in_their_sample(spark, tmp_path):
     assert max(sizes) < 5000**2 / 4
 
 
+def test_the_period_report_is_joined_and_sorted_in_one_shuffle(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(ordering, "checkpoint", lambda rows: rows)
+    inputs = Tables(spark, sample_dir).read_all("route_perf", "stage_delay")
+    ordered = RouteExports(*inputs.values()).ordered_period_rows()
+    assert final_plan(ordered).count(" Exchange ") == len(inputs)
+    sizes = [size for _, size in ordered.groupBy(ordering.SLICE).count().collect()]
+    assert len(sizes) >= 8
+    assert max(sizes) < 2 * sum(sizes) / len(sizes)
+
+
 def test_any_number_of_keys_can_be_hot(spark, monkeypatch):
     monkeypatch.setattr(hot_keys, "PIECE_ROWS", 1)
     rows = spark.range(60_000).select((F.col("id") % 30_000).alias("key"))

@@ -19,11 +19,12 @@ from parcelclock.llm.minhash import SKETCH_TYPE, Similarity
 from parcelclock.llm.tables import stored_for_join, texts_of
 from parcelclock.operators.graph import connected_components
 from parcelclock.operators.joins import look_up
-from parcelclock.runtime import store, with_totals
+from parcelclock.runtime import store, task_count, with_totals
 
 # A piece holds about this many shingles. Each document counts for some more, to bound their number.
 PIECE_LOAD = 250_000
 _LOAD_OF_A_DOCUMENT = 250
+_KEYS_PER_TASK = 2_000_000
 
 
 def near_duplicates(
@@ -41,13 +42,16 @@ def near_duplicates(
     sketch = column_function(similarity.sketch, SKETCH_TYPE)("text").alias("sketch")
     sketches = store(texts.select("doc_id", sketch).select("doc_id", "sketch.*"))
     has_id = F.col("doc_id").isNotNull()
-    originals = store(
+    originals, totals = with_totals(
+        store,
         sketches.filter(has_id & (F.col("n_shingles") > 0))
         .groupBy("digest")
         .agg(F.min(F.struct("doc_id", "n_shingles", "left", "right")).alias("first"))
-        .select("digest", "first.*")
+        .select("digest", "first.*"),
+        keys=F.count("*") * similarity.halves**2,
     )
-    components = _components(texts, _neighbourhoods(originals), similarity, piece_load)
+    members = _neighbourhoods(originals, totals["keys"])
+    components = _components(texts, members, similarity, piece_load)
     of_sets = originals.join(components, "doc_id", "left").select(
         "digest", F.coalesce("component", "doc_id").alias("component")
     )
@@ -67,11 +71,13 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
-def _neighbourhoods(sketches: DataFrame) -> DataFrame:
+def _neighbourhoods(sketches: DataFrame, key_count: int) -> DataFrame:
     """``leader, doc_id, load`` for each document that shares a table key with another."""
     load = (F.col("n_shingles") + _LOAD_OF_A_DOCUMENT).alias("load")
+    tasks = max(task_count(sketches.sparkSession), key_count // _KEYS_PER_TASK)
     keys = (
-        sketches.withColumn("left", F.explode("left"))
+        sketches.repartition(tasks, "doc_id")
+        .withColumn("left", F.explode("left"))
         .withColumn("right", F.explode("right"))
         .select(F.xxhash64("left", "right").alias("key"), "doc_id", load)
     )

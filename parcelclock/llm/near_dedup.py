@@ -94,8 +94,8 @@ def _components(
     texts = store(texts.join(candidates, "doc_id", "left_semi"))
 
     def merged(components: DataFrame, seats: DataFrame) -> DataFrame:
-        seated = seats.join(texts, "doc_id").withColumn("tile", F.explode("tiles"))
-        tiles = seated.select("leader", "tile", "component", "text").groupBy("leader", "tile")
+        seats = stored_for_join(seats.withColumn("tile", F.explode("tiles")).drop("tiles"))
+        tiles = texts.join(seats, "doc_id").drop("doc_id").groupBy("leader", "tile")
         links = tiles.applyInArrow(lambda tile: similarity.link(tile), "src long, dst long")
         roots = connected_components(links).withColumnRenamed("node", "component")
         moved = look_up(components, roots, ["component"])

@@ -47,11 +47,15 @@ class RouteExports:
             _census(perf, delay, scope),
             sizes=F.array(*map(total, _SIDES)),
             unreadable=F.array(*(total(F.when(F.col("unreadable"), F.col(s))) for s in _SIDES)),
+            sampled=F.count_if(in_sample),
             hot=F.count_if(in_sample & hot_keys.is_hot(*estimates)),
         )
         self.sizes, self.unreadable = totals["sizes"], totals["unreadable"]
-        self._delay_dates = census.filter(F.col("delay") > 0).select(*scope, "dt")
-        self._sample, self._hot = census.filter(in_sample), None
+        self._delay_dates = census.filter(F.col("delay") > 0).select(*scope, "dt").distinct()
+        if not scope:
+            self._delay_dates = F.broadcast(self._delay_dates)  # At most one row per calendar day.
+        self._sample, self._sampled_keys = census.filter(in_sample), totals["sampled"]
+        self._hot = None
         if totals["hot"]:
             self._hot = hot_keys.plan_pieces(self._sample, [*scope, *ROUTE_DAY], *estimates)
 
@@ -124,9 +128,9 @@ class RouteExports:
 
     def _slice_bounds(self) -> list[str]:
         """Keys that cut the period report into even slices, from a few sampled keys for each."""
-        slices = task_count(self._sample.sparkSession)
+        step = max(self._sampled_keys // (_KEYS_PER_SLICE * task_count(self._perf.sparkSession)), 1)
         keys = self._sample.dropna(subset="dt").select(self._period_key().alias("key"))
-        drawn = keys.orderBy(F.xxhash64("key")).take(_KEYS_PER_SLICE * slices)
+        drawn = keys.filter(F.xxhash64("key") % step == 0).collect()
         return sorted(key for (key,) in drawn)[_KEYS_PER_SLICE::_KEYS_PER_SLICE]
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,7 @@ from parcelclock.functions.numbers import finite
 from parcelclock.layout import STANDARD_LAYOUT
 from parcelclock.operators.columns import require_columns
 from parcelclock.operators.route_days import current_rows, current_rows_by_route
+from parcelclock.runtime import run_together
 
 
 def _columns_of(role: str) -> dict[str, str]:
@@ -73,7 +75,8 @@ class Tables:
 
     def read_all(self, *names: str) -> dict[str, DataFrame]:
         """Several tables by name, so that a missing one is noticed before any work starts."""
-        return {name: self.read(name) for name in names}
+        tables = run_together(self.spark, *(partial(self.read, name) for name in names))
+        return dict(zip(names, tables, strict=True))
 
     def read_in_file_order(self, name: str) -> DataFrame:
         """A table that has no ``row_no``, with each row's place in its files as a stand-in."""

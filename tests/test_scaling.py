@@ -54,7 +54,7 @@ def test_the_period_report_is_joined_and_sorted_in_one_shuffle(spark, sample_dir
     ordered = RouteExports(*inputs.values()).ordered_period_rows()
     assert final_plan(ordered).count(" Exchange ") == len(inputs)
     sizes = [size for _, size in ordered.groupBy(ordering.SLICE).count().collect()]
-    assert len(sizes) >= 8
+    assert len(sizes) == pytest.approx(8, abs=3)
     assert max(sizes) < 2 * sum(sizes) / len(sizes)
 
 

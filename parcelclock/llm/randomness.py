@@ -4,7 +4,7 @@ A token's encoding is taken to be the smallest alphabet that holds it. Against u
 that alphabet, the battery measures the chi-squared of its symbols and of their classes, the number
 of its runs, and the correlation of neighbouring symbols.
 
-Passing proves little for a short token, so the burden of proof is turned round: the hypothesis to
+Passing proves little for a short token, so the burden of proof is reversed: the hypothesis to
 reject is that the token is *ordinary* text, whose misfit grows with every character. The longer a
 token fits, the smaller its p-value. False discoveries are then controlled on these p-values.
 """

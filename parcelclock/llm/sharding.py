@@ -4,7 +4,7 @@ Every shard has many virtual nodes on a ring. A row goes to the first node clock
 whose shard is not yet full. Balance is thus guaranteed, and one more shard moves few rows besides
 those that it takes.
 
-All rows on the arc before a node take the same way round the ring. So it is enough to count each
+All rows on the arc before a node take the same way along the ring. So it is enough to count each
 arc's rows, work out from these counts where the queue of all rows is cut, and give each row its
 place in that queue. Rows are handled by Spark's own functions only, and no shard or key is ever
 gathered in one task.

@@ -119,7 +119,7 @@ class ToxicityModel:
         if self.trees is None:
             return texts_of(docs).select("doc_id", F.lit(self.prior).alias("score"))
         describe = column_function(partial(toxicity_features, self.lexicon), "array<double>")
-        described = texts_of(docs).withColumn("features", array_to_vector(describe("text")))
+        described = _readable(docs).withColumn("features", array_to_vector(describe("text")))
         calibrated = self.calibration.transform(_with_votes(self.trees, described))
         return calibrated.select("doc_id", "score")
 
@@ -142,7 +142,7 @@ def fit_toxicity_model(
     fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS))
     examples, totals = with_totals(
         store,
-        labelled_texts(docs, labels, max_examples).select("text", "label", fold.alias("fold")),
+        labelled_texts(_readable(docs), labels, max_examples).withColumn("fold", fold),
         prior=F.coalesce(F.avg("label"), F.lit(0.0)),
         spread=F.var_pop(F.when(for_trees, F.col("label"))),
     )
@@ -165,6 +165,11 @@ def fit_toxicity_model(
     return ToxicityModel(totals["prior"], lexicon, fitted, calibration)
 
 
+def _readable(docs: DataFrame) -> DataFrame:
+    """Changing the case of a word fails on bytes that are no UTF-8, so those are replaced."""
+    return texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
+
+
 def _describe(
     lexicons: list[Lexicon], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,6 @@
 """The quality and the toxicity classifier on texts that they have not seen.
 
-The junk and the insults here are made up for the tests.
+The junk, the insults and the broken bytes here are made up for the tests.
 """
 
 import random
@@ -111,3 +111,5 @@ def test_toxicity_is_learned_also_for_new_endings_and_disguises(spark):
     assert all(np.diff(model.calibration.predictions.toArray()) >= 0)
     odd = model.score(with_clashing_columns(documents(spark, ODD_ROWS)))
     assert_odd_rows_are_scored(odd.collect())
+    not_utf8 = spark.sql("SELECT 1 AS doc_id, string(x'61ff') AS text")
+    assert 0 <= model.score(not_utf8).first().score <= 1

@@ -52,7 +52,8 @@ def test_the_period_report_is_joined_and_sorted_in_one_shuffle(spark, sample_dir
     monkeypatch.setattr(ordering, "checkpoint", lambda rows: rows)
     inputs = Tables(spark, sample_dir).read_all("route_perf", "stage_delay")
     ordered = RouteExports(*inputs.values()).ordered_period_rows()
-    assert final_plan(ordered).count(" Exchange ") == len(inputs)
+    shuffle_keys = re.findall(r" Exchange .*?(\w+)#", final_plan(ordered))
+    assert sorted(shuffle_keys) == [ordering.SLICE, ordering.SLICE, "dt"]  # Inputs and dates.
     sizes = [size for _, size in ordered.groupBy(ordering.SLICE).count().collect()]
     assert len(sizes) == pytest.approx(8, abs=3)
     assert max(sizes) < 2 * sum(sizes) / len(sizes)

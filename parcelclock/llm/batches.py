@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_SIZE = 2 << 20
+SLICE_SIZE = 1 << 20
 _SIZE_OF_A_ROW = 16
 
 
@@ -33,10 +33,17 @@ def column_function(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
             yield from map(compute, slices(values, limit))
+            release_memory()
 
     return F.arrow_udf(apply, return_type)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers outlive their tasks, and would keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def is_first(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it."""
     first = np.ones(len(values), bool)

@@ -20,6 +20,7 @@ from parcelclock.llm.batches import (
     column_function,
     flat_bytes,
     offsets_of,
+    release_memory,
     run_sums,
     slices,
     starts_of,
@@ -62,11 +63,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encode_and_check(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         segmenter, spellings = Segmenter(vocabulary), pa.array(vocabulary.spellings)
         for batch in batches:
-            for texts in slices(batch, _SEARCH_BYTES):
-                ids = _encode_texts(segmenter, texts)
-                back = pa.concat_arrays([_decode_ids(spellings, part) for part in slices(ids)])
-                same = pc.equal(back, texts).fill_null(True)
-                yield pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
+            for searched in slices(batch, _SEARCH_BYTES):
+                for texts, ids in _encode_texts(segmenter, searched):
+                    same = pc.equal(_decode_ids(spellings, ids), texts).fill_null(True)
+                    yield pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
+                release_memory()
 
     encoded = F.arrow_udf(encode_and_check, "struct<ids: array<int>, round_trip: boolean>")("text")
     return docs.withColumns(
@@ -89,7 +90,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("text", spell("token_ids"))
 
 
-def _marked_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _marked_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words of all texts, each with the spaces before it, and their number for each text.
 
     A text's first word gets a space, so that it is cut as it would be anywhere else.
@@ -101,20 +102,23 @@ def _marked_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     begins[1:] &= data[:-1] != ord(" ")
     begins[starts_of(sizes)[sizes > 0]] = True
     starts = np.flatnonzero(begins)
-    words = as_binaries(data, np.diff(starts, append=len(data)))
+    words = as_binaries(data, np.diff(starts, append=len(data))).dictionary_encode()
     return words, np.diff(np.searchsorted(starts, offsets_of(sizes)))
 
 
-def _encode_texts(segmenter: Segmenter, texts: pa.Array) -> pa.ListArray:
-    words, word_counts = _marked_words(texts)
-    words = words.dictionary_encode()
-    order = pc.sort_indices(words.dictionary).to_numpy()
-    in_order = words.dictionary.take(order).to_numpy(zero_copy_only=False)
-    ids, sizes = segmenter.segment(word.decode(errors="replace") for word in in_order)
-    ranks = np.argsort(order).astype(np.int32)[words.indices.to_numpy()]
-    offsets = pa.array(offsets_of(run_sums(sizes[ranks], word_counts)), pa.int32())
-    tokens = as_lists(ids, sizes).take(ranks).flatten()
-    return pa.ListArray.from_arrays(offsets, tokens, mask=texts.is_null())
+def _encode_texts(segmenter: Segmenter, texts: pa.Array) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Small slices of ``texts`` with their ids. Only the search handles all of them at once."""
+    parts = [(part, *_marked_words(part)) for part in slices(texts)]
+    distinct = pa.concat_arrays([words.dictionary for _, words, _ in parts]).dictionary_encode()
+    order = pc.sort_indices(distinct.dictionary).to_numpy()
+    in_order = distinct.dictionary.take(order)
+    ids, sizes = segmenter.segment(word.as_py().decode(errors="replace") for word in in_order)
+    ids_by_rank, ranks = as_lists(ids, sizes), np.argsort(order)[distinct.indices.to_numpy()]
+    for part, words, word_counts in parts:
+        own, ranks = ranks[words.indices.to_numpy()], ranks[len(words.dictionary) :]
+        offsets = pa.array(offsets_of(run_sums(sizes[own], word_counts)), pa.int32())
+        tokens = ids_by_rank.take(own).flatten()
+        yield part, pa.ListArray.from_arrays(offsets, tokens, mask=part.is_null())
 
 
 def _decode_ids(spellings: pa.Array, ids: pa.ListArray) -> pa.Array:

@@ -24,6 +24,9 @@ SOURCE_ORDER = ("row_no", "delay_row_no")
 _SIDES = ("perf", "delay")
 _KEYS_PER_SLICE = 20
 
+# Gives every day's number eight digits. Those sort like the date and are far cheaper to write.
+_DAYS_OF_EQUAL_WIDTH = 20_000_000
+
 
 class RouteExports:
     """The two inputs of a route report, and all that must be known before they are joined.
@@ -47,13 +50,13 @@ class RouteExports:
             _census(perf, delay, scope),
             sizes=F.array(*map(total, _SIDES)),
             unreadable=F.array(*(total(F.when(F.col("unreadable"), F.col(s))) for s in _SIDES)),
+            days=F.collect_set(F.when(F.col("delay") > 0, F.unix_date("dt"))),
             sampled=F.count_if(in_sample),
             hot=F.count_if(in_sample & hot_keys.is_hot(*estimates)),
         )
         self.sizes, self.unreadable = totals["sizes"], totals["unreadable"]
         self._delay_dates = census.filter(F.col("delay") > 0).select(*scope, "dt").distinct()
-        if not scope:
-            self._delay_dates = F.broadcast(self._delay_dates)  # At most one row per calendar day.
+        self._delay_days = totals["days"]  # At most one number per calendar day.
         self._sample, self._sampled_keys = census.filter(in_sample), totals["sampled"]
         self._hot = None
         if totals["hot"]:
@@ -104,7 +107,9 @@ class RouteExports:
         return ordered.filter(~is_period), ordered.filter(is_period)
 
     def _period_sides(self) -> list[DataFrame]:
-        perf = skew_safe_join(dated(self._perf), self._delay_dates, [*self._scope, "dt"], "semi")
+        perf = dated(self._perf).filter(F.unix_date("dt").isin(self._delay_days))
+        if self._scope:
+            perf = skew_safe_join(perf, self._delay_dates, [*self._scope, "dt"], "left_semi")
         return [perf, dated(self._delay)]
 
     def _reported_columns(self, perf: DataFrame, delay: DataFrame) -> list[DataFrame]:
@@ -124,7 +129,8 @@ class RouteExports:
     def _period_key(self) -> Column:
         """A text that tells keys apart and sorts as the period report does, null routes last."""
         route = F.coalesce(F.concat(F.lit("0"), "route"), F.lit("1"))
-        return F.concat_ws("\0", *self._scope, F.col("dt").cast("string"), route)
+        day = (F.unix_date("dt") + _DAYS_OF_EQUAL_WIDTH).cast("string")
+        return F.concat_ws("\0", *self._scope, day, route)
 
     def _slice_bounds(self) -> list[str]:
         """Keys that cut the period report into even slices, from a few sampled keys for each."""

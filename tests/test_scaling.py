@@ -53,7 +53,7 @@ def test_the_period_report_is_joined_and_sorted_in_one_shuffle(spark, sample_dir
     inputs = Tables(spark, sample_dir).read_all("route_perf", "stage_delay")
     ordered = RouteExports(*inputs.values()).ordered_period_rows()
     shuffle_keys = re.findall(r" Exchange .*?(\w+)#", final_plan(ordered))
-    assert sorted(shuffle_keys) == [ordering.SLICE, ordering.SLICE, "dt"]  # Inputs and dates.
+    assert shuffle_keys == [ordering.SLICE] * len(inputs)
     sizes = [size for _, size in ordered.groupBy(ordering.SLICE).count().collect()]
     assert len(sizes) == pytest.approx(8, abs=3)
     assert max(sizes) < 2 * sum(sizes) / len(sizes)

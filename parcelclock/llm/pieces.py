@@ -10,6 +10,7 @@ word is then left, the one that BPE finds (Berglund and van der Merwe, 2023).
 """
 
 import math
+import sys
 from array import array
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -23,7 +24,7 @@ from parcelclock.errors import SettingsError
 SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
 _UNKNOWN_TEXT = " ⁇ "
-_MOST_REMEMBERED_PAIRS = 500_000
+_MOST_REMEMBERED_PAIRS = 340_000
 _NEVER = -math.inf
 
 
@@ -146,7 +147,7 @@ class Segmenter:
         right = self._history(piece)
         can_be_made = right[-1][0] == piece
         allowed = can_be_made and (not before or self._stay_apart(self._history(before), right))
-        self._neighbours[before, piece] = allowed
+        self._neighbours[sys.intern(before), sys.intern(piece)] = allowed
         return allowed
 
     def _stay_apart(self, left: list[tuple], right: list[tuple]) -> bool:

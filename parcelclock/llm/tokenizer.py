@@ -30,8 +30,9 @@ from parcelclock.llm.pieces import Segmenter, Vocabulary
 DEFAULT_MODEL = "piece_bpe_32k.model"
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# The more text is searched at once, the fewer of its words and prefixes are distinct.
-_SEARCH_BYTES = 16 << 20
+# The more text is searched at once, the fewer of its words and prefixes are distinct, but the
+# more memory a worker needs.
+_SEARCH_BYTES = 6 << 20
 
 
 def load_vocabulary(spark: SparkSession, path: str | None = None) -> Vocabulary:

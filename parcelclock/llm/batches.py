@@ -9,9 +9,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from parcelclock.runtime import set_defaults
+
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 6_000_000
 SLICE_SIZE = 1 << 20
 _SIZE_OF_A_ROW = 16
 
@@ -25,6 +29,18 @@ def slices(values: pa.Array, limit: int = SLICE_SIZE) -> Iterator[pa.Array]:
         yield values[start:stop]
 
 
+def batch_function(
+    apply: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], return_type: str
+) -> Callable[[Column | str], Column]:
+    """A Spark function that hands ``apply`` its column in batches of about ``BATCH_BYTES``.
+
+    A batch is held several times outside the heap, and Spark's own bound suits short rows rather
+    than whole texts. So the active session gets this bound, unless it has a ``BATCH_SETTING``.
+    """
+    set_defaults(SparkSession.active(), {BATCH_SETTING: str(BATCH_BYTES)})
+    return F.arrow_udf(apply, return_type)
+
+
 def column_function(
     compute: Callable[[pa.Array], pa.Array], return_type: str, limit: int = SLICE_SIZE
 ) -> Callable[[Column | str], Column]:
@@ -35,7 +51,7 @@ def column_function(
             yield from map(compute, slices(values, limit))
             release_memory()
 
-    return F.arrow_udf(apply, return_type)
+    return batch_function(apply, return_type)
 
 
 def release_memory() -> None:

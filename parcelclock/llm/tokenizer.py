@@ -17,6 +17,7 @@ from parcelclock.errors import InputError, SettingsError
 from parcelclock.llm.batches import (
     as_binaries,
     as_lists,
+    batch_function,
     column_function,
     flat_bytes,
     offsets_of,
@@ -30,6 +31,8 @@ from parcelclock.llm.pieces import Segmenter, Vocabulary
 DEFAULT_MODEL = "piece_bpe_32k.model"
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
+_ENCODED_TYPE = "struct<ids: array<int>, round_trip: boolean>"
+
 # The more text is searched at once, the fewer of its words and prefixes are distinct, but the
 # more memory a worker needs.
 _SEARCH_BYTES = 6 << 20
@@ -70,7 +73,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                     yield pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
                 release_memory()
 
-    encoded = F.arrow_udf(encode_and_check, "struct<ids: array<int>, round_trip: boolean>")("text")
+    encoded = batch_function(encode_and_check, _ENCODED_TYPE)("text")
     return docs.withColumns(
         {
             "token_ids": encoded["ids"],

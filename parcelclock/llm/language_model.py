@@ -7,7 +7,8 @@
 
 No task holds more than one partition of the model, and nothing is pruned from it. A block lists an
 n-gram once, so the commonest word costs no more than any other. The n-grams that travel between a
-block and a partition are packed into one row, at about five bytes each.
+block and a partition are packed into one row, at about five bytes each. If the repeats of a row
+would overfill its block, it travels once, with their number.
 """
 
 import math
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from parcelclock.errors import SettingsError
+from parcelclock.functions.numbers import total
 from parcelclock.llm.batches import run_sums, tally
 from parcelclock.llm.golomb import (
     COUNTS_TYPE,
@@ -40,9 +42,12 @@ _SPARE_BITS = 25
 _UNSEEN_COUNT = 0.5
 _NO_BLOCK = -1
 _MOST_WAVES = 4
+_REPEATS_PER_PIECE = 100_000
 
 _NGRAMS = f"block int, partition int, ngrams {RUN_TYPE}, counts {COUNTS_TYPE}"
-_SCORES = "doc_id long, n_words long, n_backoffs long, n_unseen long, log_score double"
+_SCORES = (
+    "doc_id long, n_words long, n_backoffs long, n_unseen long, log_score double, repeats long"
+)
 
 
 def backoff_scores(
@@ -86,25 +91,52 @@ def backoff_scores(
     scores = scored.groups.cogroup(_grouped(joined, "block", scored.count)).applyInArrow(
         lambda block, counts: model.sum_scores(block, counts), _SCORES
     )
+    scores = _repeated(scores) if scored.collapsed else scores.drop("repeats")
     return scores.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
 
 
 @dataclass(frozen=True)
 class _Blocks:
-    """Documents dealt into ``count`` groups by their content, so that a rerun deals them alike."""
+    """Documents dealt into ``count`` groups by their content, so that a rerun deals them alike.
+
+    Each row stands for itself and its ``repeats``, which are 0 unless the rows were ``collapsed``.
+    """
 
     groups: GroupedData
     count: int
     words: int
+    collapsed: bool
 
     @classmethod
     def of(cls, docs: DataFrame, block_words: int) -> "_Blocks":
-        texts = texts_of(docs)
-        sizes = texts.select(word_count("text").alias("words"))
-        rows, words = sizes.agg(F.count("*"), F.coalesce(F.sum("words"), F.lit(0))).first()
+        texts, lot = texts_of(docs), F.xxhash64("doc_id", "text")
+        overfills = (F.col("rows") > 1) & (F.col("rows") + F.col("words") > block_words)
+        rows, words, collapsed = (
+            texts.select(lot.alias("lot"), word_count("text").alias("words"))
+            .groupBy("lot")
+            .agg(F.count("*").alias("rows"), F.sum("words").alias("words"))
+            .agg(total("rows"), total("words"), F.count_if(overfills) > 0)
+            .first()
+        )
+        if collapsed:
+            texts = texts.groupBy("doc_id", "text").agg((F.count("*") - 1).alias("repeats"))
+        else:
+            texts = texts.withColumn("repeats", F.lit(0).cast("long"))
         count = max(task_count(docs.sparkSession), math.ceil((words + rows) / block_words))
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
-        return cls(_grouped(texts.withColumn("block", block), "block", count), count, words)
+        dealt = texts.withColumn("block", F.pmod(lot, F.lit(count)).cast("int"))
+        return cls(_grouped(dealt, "block", count), count, words, collapsed)
+
+
+def _repeated(rows: DataFrame) -> DataFrame:
+    """Each row and its ``repeats``, which many tasks make piece by piece."""
+    firsts = F.sequence(F.lit(0), "repeats", F.lit(_REPEATS_PER_PIECE))
+    piece = F.sequence("first", F.least("repeats", F.col("first") + _REPEATS_PER_PIECE - 1))
+    return (
+        rows.withColumn("first", F.explode(firsts))
+        .repartition(task_count(rows.sparkSession), "first", *rows.columns)
+        .withColumn("copy", F.explode(piece))
+        .drop("repeats", "first", "copy")
+    )
 
 
 def _grouped(rows: DataFrame, number: str, count: int) -> GroupedData:
@@ -138,20 +170,22 @@ class _Model:
     leave_out: bool
 
     def explode(self, block: pa.Table, scored: bool) -> pa.Table:
-        """A block's distinct n-grams and what they add to the counts, as a row per partition."""
-        _, fingerprints, complete = self._ngrams(block)
+        """A block's distinct n-grams and what they add to the counts, as a row per partition.
+
+        The repeats of its rows are listed apart, as if they lay outside all blocks.
+        """
+        words, fingerprints, complete = self._ngrams(block)
         ngrams, counts = tally(np.sort(fingerprints[complete]))
-        partitions, sizes, runs = self.space.encode(ngrams)
         number = block["block"][0].as_py() if scored else _NO_BLOCK
         is_counted = self.leave_out or not scored
-        return pa.table(
-            {
-                "block": np.full(len(partitions), number, np.int32),
-                "partition": partitions.astype(np.int32),
-                "ngrams": runs,
-                "counts": encode_counts(counts * is_counted, sizes),
-            }
-        )
+        lists = [self._by_partition(number, ngrams, counts * is_counted)]
+        repeats = np.broadcast_to(block["repeats"].to_numpy()[words.rows], complete.shape)
+        repeated = complete & (repeats > 0)
+        if is_counted and repeated.any():
+            ngrams, entries = np.unique(fingerprints[repeated], return_inverse=True)
+            counts = np.bincount(entries, weights=repeats[repeated]).astype(np.int64)
+            lists.append(self._by_partition(_NO_BLOCK, ngrams, counts))
+        return pa.concat_tables(lists)
 
     def sum_scores(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         """Score a block's documents, given how often its n-grams occur outside it."""
@@ -162,9 +196,9 @@ class _Model:
 
         # An n-gram occurs no more often than its ending, so the known orders have no gaps.
         known, place = (counts > 0).sum(axis=0), np.arange(len(words.rows))
-        total = np.maximum(self.total_words - self.leave_out * words.counts, 1)[words.rows]
+        others = np.maximum(self.total_words - self.leave_out * words.counts, 1)[words.rows]
         seen = np.where(known > 0, counts[known - 1, place], _UNSEEN_COUNT)
-        context = np.where(known > 1, counts[np.maximum(known - 2, 0), place - 1], total)
+        context = np.where(known > 1, counts[np.maximum(known - 2, 0), place - 1], others)
         backoffs = complete.sum(axis=0) - np.maximum(known, 1)
         logs = np.log(seen / context) + backoffs * math.log(self.penalty)
         return pa.table(
@@ -174,6 +208,18 @@ class _Model:
                 "n_backoffs": run_sums(backoffs, words.counts),
                 "n_unseen": run_sums(known == 0, words.counts),
                 "log_score": np.bincount(words.rows, logs, len(block)).astype(float),
+                "repeats": block["repeats"],
+            }
+        )
+
+    def _by_partition(self, block: int, ngrams: np.ndarray, counts: np.ndarray) -> pa.Table:
+        partitions, sizes, runs = self.space.encode(ngrams)
+        return pa.table(
+            {
+                "block": np.full(len(partitions), block, np.int32),
+                "partition": partitions.astype(np.int32),
+                "ngrams": runs,
+                "counts": encode_counts(counts, sizes),
             }
         )
 

@@ -5,11 +5,13 @@ from collections import Counter
 
 import pytest
 
+from parcelclock.llm import language_model
 from parcelclock.llm.language_model import backoff_scores
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows, final_plan
 
 PLAIN_ROWS = [(100 + n, prose(n, 3 * n, vocabulary=12 + n)) for n in range(60)]
+REPEATED_ROWS = [*PLAIN_ROWS, *[PLAIN_ROWS[5], (None, prose(1, 9, 12)), (None, None)] * 500]
 
 
 def ngram_counts(texts, order):
@@ -59,6 +61,19 @@ def test_other_orders_and_a_corpus_of_its_own(spark, order):
     assert_same_rows(scores, by_definition(rows, corpus, order))
 
 
+@pytest.mark.parametrize("corpus", [None, REPEATED_ROWS[30:]], ids=["others", "own"])
+def test_repeated_rows_all_count_and_all_are_scored(spark, monkeypatch, corpus):
+    monkeypatch.setattr(language_model, "_REPEATS_PER_PIECE", 250)
+    counted = corpus and documents(spark, corpus)
+    scores = backoff_scores(documents(spark, REPEATED_ROWS), counted, block_words=2000)
+    assert_same_rows(scores, by_definition(REPEATED_ROWS, corpus, 3), tolerance=1e-6)
+
+
+def test_the_repeats_of_a_row_do_not_fill_its_block(spark):
+    blocks = language_model._Blocks.of(documents(spark, REPEATED_ROWS), block_words=2000)
+    assert sum(size for _, size in blocks.groups.count().collect()) == len(set(REPEATED_ROWS))
+
+
 def test_an_empty_corpus_knows_no_word(spark):
     [row] = backoff_scores(documents(spark, [(1, "a b")]), documents(spark, [])).collect()
     assert (row.n_unseen, row.log_score) == (2, pytest.approx(math.log(0.5 * 0.4 * 0.5)))

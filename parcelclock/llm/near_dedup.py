@@ -90,8 +90,7 @@ def _components(
     texts: DataFrame, members: DataFrame, similarity: Similarity, piece_load: int
 ) -> DataFrame:
     """``doc_id, component`` for each member of a neighbourhood."""
-    candidates = stored_for_join(members.select("doc_id").distinct())
-    texts = store(texts.join(candidates, "doc_id", "left_semi"))
+    texts = _texts_of_members(texts, members)
 
     def merged(components: DataFrame, seats: DataFrame) -> DataFrame:
         seats = stored_for_join(seats.withColumn("tile", F.explode("tiles")).drop("tiles"))
@@ -112,6 +111,13 @@ def _components(
     return merged(components, _seats_across_pieces(crowds, piece_load))
 
 
+def _texts_of_members(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The members' rows without repeats, which would all take the same seat in a tile."""
+    ids = stored_for_join(members.select("doc_id").distinct())
+    texts, totals = with_totals(store, texts.join(ids, "doc_id", "left_semi"), size=F.count("*"))
+    return store(texts.distinct()) if totals["size"] > ids.count() else texts
+
+
 def _piece_among(pieces: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), pieces)
 

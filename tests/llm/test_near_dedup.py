@@ -94,3 +94,16 @@ def test_how_often_pairs_share_a_table_key(shared_words, low, high):
 def test_impossible_settings_are_refused():
     with pytest.raises(SettingsError):
         Similarity(threshold=0)
+
+
+def test_the_repeats_of_a_row_take_one_seat(spark):
+    class InSmallTiles(Similarity):
+        def link(self, tile):
+            if len(tile) > 2:
+                raise ValueError(f"a tile of {len(tile)} rows")
+            return Similarity.link(self, tile)
+
+    text = prose(1, 200)
+    docs = documents(spark, [(1, edited(text, 1, 1)), *[(2, text)] * 500])
+    found = near_duplicates(docs, InSmallTiles()).groupBy("doc_id", "component_id").count()
+    assert sorted(found.collect()) == [(1, 1, 1), (2, 1, 500)]

@@ -66,7 +66,9 @@ def assign_shards(
     if min(shards, virtual_nodes) < 1 or shards * virtual_nodes > _MOST_NODES or slack < 0:
         raise SettingsError(f"a ring has 1 to {_MOST_NODES} nodes, and slack cannot be negative")
     ring = ring_nodes(shards, virtual_nodes)
-    rows = store(docs.select(F.struct("*").alias("row"), ring_position(key).alias("position")))
+    # The serial number lets the sort cut between the repeats of a row. Once stored, it is stable.
+    marks = ring_position(key).alias("position"), F.monotonically_increasing_id().alias("serial")
+    rows = store(docs.select(F.struct("*").alias("row"), *marks))
     groups = rows.groupBy("position").agg(-F.ceil(F.log2(F.count("*")))).toDF("position", "tier")
     rows = rows.join(stored_for_join(groups.filter(F.col("tier") < 0)), "position", "left")
 
@@ -78,8 +80,8 @@ def assign_shards(
     capacities = [room // shards + (shard < room % shards) for shard in range(shards)]
     cuts = list(_walk_clockwise(ring, ((arc, size) for _, arc, size in counts), capacities))
 
-    queue = number_lines(in_order(rows.drop("arc"), ["tier", "position", "row.doc_id"]), "line")
-    placed = _join_ranges(queue, "line", cuts, "shard int, shift long")
+    queue = in_order(rows.drop("arc"), ["tier", "position", "row.doc_id", "serial"])
+    placed = _join_ranges(number_lines(queue, "line"), "line", cuts, "shard int, shift long")
     slot = F.col("line") + F.col("shift")
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", slot)
     return placed.select(row.alias("row")).select("row.*")

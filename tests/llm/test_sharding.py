@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from parcelclock.errors import SettingsError
 from parcelclock.llm.sharding import assign_shards, ring_nodes, ring_position, write_shards
 from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, configured
 
 
 def numbered(spark, count):
@@ -67,3 +67,12 @@ def test_odd_rows_are_placed_and_written_in_slot_order(spark, tmp_path):
 def test_a_ring_needs_a_shard(spark):
     with pytest.raises(SettingsError):
         assign_shards(numbered(spark, 1), 0)
+
+
+def test_the_repeats_of_a_row_are_shared_among_tasks(spark):
+    docs = documents(spark, [(1, "one row")] * 8000)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = assign_shards(docs, 4).select("shard", "slot", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in placed) == [divmod(line, 2000) for line in range(8000)]
+    tasks = [task for *_, task in placed]
+    assert max(map(tasks.count, set(tasks))) < 2000

@@ -18,7 +18,7 @@ from parcelclock.llm.tables import texts_of
 
 @dataclass(frozen=True)
 class Rule:
-    """A ``kind`` of secret: the ``group`` that ends each match of ``pattern``, if long enough.
+    """A ``kind`` of secret: each whole match of ``pattern`` whose ``group`` is long enough.
 
     Matches are taken from the left and do not overlap, so even a short one uses up its text.
     """
@@ -77,7 +77,7 @@ def find_secrets(
 
 
 def _spans_by_rule(text: Column, rule: Rule, rank: int) -> Column:
-    long_enough = F.filter(_matches(text, rule), lambda m: m["end"] - m["start"] >= rule.shortest)
+    long_enough = F.filter(_matches(text, rule), lambda m: F.length(m["value"]) >= rule.shortest)
     untested = F.lit(None).cast("double")
     return F.transform(long_enough, lambda found: _ranked_span(found, rule.kind, rank, untested))
 
@@ -89,26 +89,29 @@ def _ranked_span(found: Column, kind: str, rank: int, p_value: Column) -> Column
 
 
 def _matches(text: Column, rule: Rule) -> Column:
-    """``value, start, end`` of the rule's group in each match.
+    """``start, end`` of each whole match, and the ``value`` of the rule's group in it.
 
     Spark gives no positions for matches, so they are added up from the lengths of the matches and
     of the gaps between them.
     """
     pattern = F.lit(rule.pattern)
 
-    def locate(values: Column) -> Column:
+    def locate(matches: Column) -> Column:
+        values = F.regexp_extract_all(text, pattern, rule.group) if rule.group else matches
         steps = F.zip_with(
             F.split(text, rule.pattern),
-            F.regexp_extract_all(text, pattern, 0) if rule.group else values,
+            matches,
             lambda gap, match: F.length(gap) + F.coalesce(F.length(match), F.lit(0)),
         )
         located = F.zip_with(
-            values,
-            F.slice(running_sums(steps), 1, F.size(values)),
-            lambda value, end: F.struct(
-                value.alias("value"), (end - F.length(value)).alias("start"), end.alias("end")
+            F.zip_with(matches, values, lambda m, v: F.struct(m.alias("whole"), v.alias("value"))),
+            F.slice(running_sums(steps), 1, F.size(matches)),
+            lambda match, end: F.struct(
+                match["value"].alias("value"),
+                (end - F.length(match["whole"])).alias("start"),
+                end.alias("end"),
             ),
         )
-        return F.when(F.size(values) > 0, located).otherwise(F.array())
+        return F.when(F.size(matches) > 0, located).otherwise(F.array())
 
-    return let(F.regexp_extract_all(text, pattern, rule.group), locate)
+    return let(F.regexp_extract_all(text, pattern, 0), locate)

@@ -98,7 +98,7 @@ def test_secrets_are_listed_without_python_or_a_shuffle(spark, tmp_path):
     # A key made up for the test. It is too regular to pass as random.
     rows = [(1, f"é token = '{'ab' * 12}'"), (2, None)]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
-    found, spans = jobs.secret_spans(spark, str(tmp_path)), "assign:11:35,hex:11:35"
+    found, spans = jobs.secret_spans(spark, str(tmp_path)), "assign:2:35,hex:11:35"
     digest, empty = (hashlib.sha256(text.encode()).hexdigest() for text in (spans, ""))
     assert_same_rows(found, [(1, 1, 0, 1, digest, spans, 0), (2, 0, 0, 0, empty, "", 0)])
     assert not any(node in final_plan(found) for node in ("Python", "Exchange"))

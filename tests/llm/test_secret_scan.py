@@ -28,7 +28,7 @@ WORDS = "user account value request handler config index build report parse tota
 
 def by_patterns(text):
     spans = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, group, shortest) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -58,6 +58,12 @@ def test_spans_are_those_of_the_patterns(spark):
     assert {span[0] for _, of_text in spans for span in of_text} == {"assign", "access", "hex"}
 
 
+def test_an_assignment_spans_its_name_but_is_judged_by_its_value(spark):
+    rows = [(1, "𠀀 password = 'abcde' Token:abcdef")]
+    [found] = find_secrets(documents(spark, rows)).collect()
+    assert [span[:3] for span in found.spans] == [("assign", 21, 33)]
+
+
 def test_random_tokens_are_found_more_surely_the_longer_they_are(spark):
     chance = random.Random(1)
     alphabets = [*ALPHABETS.values(), ALPHABETS["base62"] + "-_"] * 40

@@ -27,11 +27,11 @@ from parcelclock.operators.hot_keys import (
     left_join_copies,
     plan_pieces,
 )
-from parcelclock.operators.joins import look_up, matching
+from parcelclock.operators.joins import look_up, matching, sieved
 from parcelclock.operators.ordering import in_order
 from parcelclock.operators.route_days import ROUTE_DAY, first_known
 from parcelclock.reports.routes import SOURCE_ORDER
-from parcelclock.runtime import run_together, store
+from parcelclock.runtime import fits_one_task, run_together, store
 from parcelclock.sinks.sheets import Sheet
 
 PROBLEM = ("row_no", "dt", "route", "stage")
@@ -113,8 +113,14 @@ def _figures(report: DataFrame, keys: Sequence[str], layout: Layout) -> DataFram
 def _find_matches(
     plan: DataFrame, report: DataFrame, keys: Sequence[str], layout: Layout
 ) -> DataFrame:
-    """The figures of the report rows that some plan row asks for."""
-    return store(matching(_figures(report, keys, layout), plan, keys))
+    """The figures of the report rows that some plan row asks for.
+
+    A long plan is not broadcast, so the report is thinned out before it is shuffled and sorted.
+    """
+    figures = _figures(report, keys, layout)
+    if not fits_one_task(plan.count()):
+        figures = store(sieved(figures, plan, keys))
+    return store(matching(figures, plan, keys))
 
 
 def _hot_keys_of_all_steps(

@@ -9,7 +9,7 @@ from parcelclock.operators import joins
 from parcelclock.reports.routes import RouteExports
 from parcelclock.sources.tables import Tables
 from tests.made_up import day, write_tables
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, configured
 
 TASK_ROWS = 4000
 ROUTES, DAYS = 3000, 30
@@ -59,3 +59,22 @@ def test_the_sieve_keeps_every_match_and_little_else(spark):
 def test_a_long_plan_gets_the_same_review(spark, odd_dir, monkeypatch):
     task_rows = Tables(spark, odd_dir).read("action_plan").count() - 1
     assert_same_in_small_tasks(spark, odd_dir, monkeypatch, "province_review", task_rows)
+
+
+def test_rows_of_common_keys_are_looked_up_where_they_lie(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "TASK_ROWS", 500)
+    monkeypatch.setattr(joins, "_BROADCAST_KEYS", 10)
+    key = F.when(F.col("id") % 10 == 0, F.col("id"))
+    rows = spark.range(40_000, numPartitions=10).withColumn("key", key)
+    table = rows.groupBy("key").count().withColumn("value", F.coalesce("key", F.lit(-1)))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = joins.look_up_by_use(rows, table, ["key"])
+        assert_small_tasks(found.filter("value = coalesce(key, -1)"), 40_000)
+
+
+def test_many_wordings_give_the_same_report(spark, small_dir, monkeypatch):
+    report = all_jobs()["worded_date_report"]
+    expected = report(spark, small_dir).collect()
+    monkeypatch.setattr(runtime, "TASK_ROWS", 500)
+    monkeypatch.setattr(joins, "_BROADCAST_KEYS", 100)
+    assert_same_rows(report(spark, small_dir), expected)

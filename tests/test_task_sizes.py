@@ -9,7 +9,7 @@ from parcelclock.operators import joins
 from parcelclock.reports.routes import RouteExports
 from parcelclock.sources.tables import Tables
 from tests.made_up import day, write_tables
-from tests.support import assert_same_rows, configured
+from tests.support import assert_same_rows, configured, final_plan
 
 TASK_ROWS = 4000
 ROUTES, DAYS = 3000, 30
@@ -78,3 +78,21 @@ def test_many_wordings_give_the_same_report(spark, small_dir, monkeypatch):
     monkeypatch.setattr(runtime, "TASK_ROWS", 500)
     monkeypatch.setattr(joins, "_BROADCAST_KEYS", 100)
     assert_same_rows(report(spark, small_dir), expected)
+
+
+def with_hot_key(rows):
+    """The same number of rows, of which half are copies of one route-day."""
+    hot = {"route": "r0", "dt": day(0)}
+    is_copy = F.col("row_no") % 2 == 1
+    return rows.withColumns({n: F.when(is_copy, v).otherwise(F.col(n)) for n, v in hot.items()})
+
+
+def test_long_exports_are_paired_in_small_tasks_and_shuffled_once(exports):
+    paired = RouteExports(*exports).period_rows()
+    assert_small_tasks(paired)
+    assert final_plan(paired.select("row_no", "delay_row_no")).count("Exchange") == len(exports)
+
+
+def test_a_period_report_with_a_hot_key_has_small_slices_too(exports):
+    perf, delay = exports
+    assert_small_tasks(RouteExports(with_hot_key(perf), delay).ordered_period_rows())

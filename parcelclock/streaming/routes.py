@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from parcelclock.functions.stages import dominant_quantity, dominant_stage, stage_total
 from parcelclock.layout import STAGE_QUANTITIES
+from parcelclock.operators.hot_keys import collapse
 from parcelclock.operators.route_days import ROUTE_DAY, latest_per_key, route_day_rows
 
 # The figures that the live report keeps, by the row number that says how new they are.
@@ -30,7 +31,7 @@ def newest_halves(halves: DataFrame) -> DataFrame:
         for row_no, values in _REPORT_SIDES.items()
         for name in (row_no, *values)
     ]
-    return halves.groupBy(*ROUTE_DAY).agg(*newest)
+    return collapse(halves, ROUTE_DAY, newest, F.coalesce(*_REPORT_SIDES))
 
 
 def live_report(lines: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from parcelclock.jobs import all_jobs
 from parcelclock.operators import joins
 from parcelclock.reports.routes import RouteExports
 from parcelclock.sources.tables import Tables
+from parcelclock.streaming.routes import newest_halves, report_halves
 from tests.made_up import day, write_tables
 from tests.support import assert_same_rows, configured, final_plan
 
@@ -96,3 +97,11 @@ def test_long_exports_are_paired_in_small_tasks_and_shuffled_once(exports):
 def test_a_period_report_with_a_hot_key_has_small_slices_too(exports):
     perf, delay = exports
     assert_small_tasks(RouteExports(with_hot_key(perf), delay).ordered_period_rows())
+
+
+def test_a_long_batch_of_the_live_report_is_grouped_in_small_tasks(exports):
+    assert_small_tasks(newest_halves(report_halves(*exports)))
+    lines = newest_halves(report_halves(*map(with_hot_key, exports)))
+    assert_small_tasks(lines, ROUTES * DAYS // 2 + 1)
+    hot_line = lines.filter("route = 'r0'").select("perf_row_no", "delay_row_no")
+    assert_same_rows(hot_line, [(ROUTES * DAYS - 1,) * 2])

@@ -21,9 +21,10 @@ from parcelclock.functions.dates import week_start
 from parcelclock.operators.joins import skew_safe_join
 from parcelclock.operators.route_days import plausible_rates
 from parcelclock.plans.progress import with_deadline
-from parcelclock.runtime import run_together, store
+from parcelclock.runtime import run_together, store, task_count, with_totals
 
 _DAYS = 7
+_OUTCOMES = ("change", "cleared")
 _STRATUM = ["outcome", "week", "export_days", "gap_band", "trend_band", "lately_listed", "listed"]
 _GAP_BAND, _TREND_BAND, _DAYS_BAND, _SHARE_BAND = 5.0, 2.0, 2, 0.2
 _CLEARED_QUANTILE = 0.95
@@ -34,13 +35,16 @@ _NORMAL_95 = 1.96
 
 def remedy_effects(plan: DataFrame, current_perf: DataFrame) -> DataFrame:
     """Per remedy, its effect on the on-time rate in points and on the chance of clearing."""
-    actions, courses = run_together(
-        plan.sparkSession, lambda: store(_actions(plan)), lambda: store(_courses(current_perf))
+    actions, (rates, route_days) = run_together(
+        plan.sparkSession, lambda: store(_actions(plan)), lambda: _rates(current_perf)
     )
-    outcomes = _outcomes(courses)
+    tasks = task_count(plan.sparkSession, route_days * len(_OUTCOMES))
+    courses = store(_courses(rates.repartition(tasks, "route")))
+    calendar = store(_calendar(courses))
     cases = actions.dropna().groupBy("route", "remedy").agg(F.min("due_dt").alias("due_dt"))
-    treated = skew_safe_join(cases, outcomes, ["route", "due_dt"])
-    estimates = store(_estimates(skew_safe_join(treated, _controls(outcomes, actions), _STRATUM)))
+    treated = skew_safe_join(cases, courses, ["route", "due_dt"], size=route_days)
+    controls = store(_controls(_outcomes(courses.repartition(tasks, "route"), calendar), actions))
+    estimates = store(_estimates(skew_safe_join(_outcomes(treated, calendar), controls, _STRATUM)))
     of_change = estimates.filter(F.col("outcome") == "change").drop("outcome")
     of_clearing = estimates.filter(F.col("outcome") == "cleared").select(
         "remedy",
@@ -71,14 +75,21 @@ def _actions(plan: DataFrame) -> DataFrame:
     )
 
 
-def _courses(current_perf: DataFrame) -> DataFrame:
+def _rates(current_perf: DataFrame) -> tuple[DataFrame, int]:
+    """The plausible rates, stored, and about how many days their routes' courses can have."""
+    rates = plausible_rates(current_perf).select("route", "dt", "attainment_pct", "gap_pct")
+    span = F.datediff(F.max("dt"), F.min("dt")) + 2 * _DAYS
+    route_days = F.least(F.count("*") * 2 * _DAYS, F.approx_count_distinct("route") * span)
+    rates, totals = with_totals(store, rates, route_days=route_days)
+    return rates, totals["route_days"]
+
+
+def _courses(rates: DataFrame) -> DataFrame:
     """For any day on which a remedy could be due: a route's state up to it, and its rate after."""
     days_later = F.explode(F.sequence(F.lit(0), F.lit(2 * _DAYS - 1)))
     measured = F.col("days_later") == 0
     days = (
-        plausible_rates(current_perf)
-        .repartition("route")
-        .withColumn("days_later", days_later)
+        rates.withColumn("days_later", days_later)
         .groupBy("route", F.date_add("dt", "days_later").alias("due_dt"))
         .agg(
             F.max(F.when(measured, F.col("attainment_pct"))).alias("rate"),
@@ -104,33 +115,41 @@ def _courses(current_perf: DataFrame) -> DataFrame:
     )
 
 
-def _outcomes(courses: DataFrame) -> DataFrame:
-    """The ``value`` of each ``outcome`` of the courses after which there is an export."""
-    calendar = courses.groupBy("due_dt").agg(
+def _calendar(courses: DataFrame) -> DataFrame:
+    """For each day, the exports up to it and in the week after, and the best rates of that week."""
+    return courses.groupBy("due_dt").agg(
         F.max("days_before").alias("export_days_before"),
         F.max("days_after").alias("export_days"),
         F.percentile_approx("rate_after", _CLEARED_QUANTILE).alias("best_rate"),
     )
+
+
+def _outcomes(courses: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The ``value`` of each ``outcome`` of the courses after which there is an export."""
     rate_after = F.coalesce("rate_after", F.greatest("best_rate", "rate_before"))
-    outcomes = {
-        "change": rate_after - F.col("rate_before"),
-        "cleared": F.col("rate_after").isNull().cast("double"),
-    }
+    values = rate_after - F.col("rate_before"), F.col("rate_after").isNull().cast("double")
+    outcomes = [
+        F.struct(F.lit(name).alias("outcome"), value.alias("value"))
+        for name, value in zip(_OUTCOMES, values, strict=True)
+    ]
     listed = F.ceil(F.col("days_before") / F.col("export_days_before") / _SHARE_BAND)
     return (
         courses.join(F.broadcast(calendar.dropna()), "due_dt")  # One row per calendar day.
-        .withColumns({"week": week_start("due_dt"), "listed": listed, **outcomes})
-        .unpivot(["route", "due_dt", *_STRATUM[1:]], list(outcomes), "outcome", "value")
+        .withColumns({"week": week_start("due_dt"), "listed": listed})
+        .select("*", F.inline(F.array(*outcomes)))
     )
 
 
 def _controls(outcomes: DataFrame, actions: DataFrame) -> DataFrame:
     """Each stratum's mean among routes not yet acted on. A route's days in it count as one."""
     first_actions = actions.groupBy("route").agg(F.min("impending").alias("impending"))
-    variance_of_mean = F.try_divide(F.var_pop("value"), F.count_distinct("route") - 1)
+    # A route is counted in its own task. A distinct count would shuffle nearly every row again.
+    visit = F.row_number().over(Window.partitionBy("route", *_STRATUM).orderBy("due_dt"))
+    variance_of_mean = F.try_divide(F.var_pop("value"), F.count_if(F.col("visit") == 1) - 1)
     return (
         outcomes.join(first_actions, "route", "left")
         .filter(F.col("impending").isNull() | (F.col("due_dt") < F.col("impending")))
+        .withColumn("visit", visit)
         .groupBy(*_STRATUM)
         .agg(F.avg("value").alias("control_value"), variance_of_mean.alias("control_variance"))
         .dropna()

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from parcelclock import runtime
 from parcelclock.jobs import all_jobs
+from parcelclock.models import remedies
 from parcelclock.operators import joins
+from parcelclock.operators.route_days import current_rows
 from parcelclock.reports.routes import RouteExports
 from parcelclock.sources.tables import Tables
 from parcelclock.streaming.routes import newest_halves, report_halves
@@ -105,3 +107,19 @@ def test_a_long_batch_of_the_live_report_is_grouped_in_small_tasks(exports):
     assert_small_tasks(lines, ROUTES * DAYS // 2 + 1)
     hot_line = lines.filter("route = 'r0'").select("perf_row_no", "delay_row_no")
     assert_same_rows(hot_line, [(ROUTES * DAYS - 1,) * 2])
+
+
+def test_current_rows_are_picked_in_small_tasks(exports):
+    assert_small_tasks(current_rows(exports[0]))
+
+
+def test_the_courses_of_many_routes_are_traced_in_small_tasks(spark, long_dir, monkeypatch):
+    traced, courses = [], remedies._courses
+    monkeypatch.setattr(runtime, "TASK_ROWS", 2 * TASK_ROWS)
+    monkeypatch.setattr(remedies, "_courses", lambda rows: traced.append(rows) or courses(rows))
+    all_jobs()["action_causal_effect"](spark, long_dir)
+    assert_small_tasks(courses(*traced), ROUTES * (DAYS + 13))
+
+
+def test_effects_do_not_depend_on_the_tasks(spark, sample_dir, monkeypatch):
+    assert_same_in_small_tasks(spark, sample_dir, monkeypatch, "action_causal_effect", 8000)

@@ -8,27 +8,41 @@ from parcelclock.functions.dates import read_date
 from parcelclock.functions.numbers import read_count, total
 from parcelclock.functions.paths import unique_name
 from parcelclock.layout import STANDARD_LAYOUT, names
-from parcelclock.operators.ordering import POSITION, number_lines
+from parcelclock.operators.joins import skew_safe_join
+from parcelclock.operators.ordering import POSITION, SLICE, number_lines
 from parcelclock.reports import routes
+from parcelclock.runtime import run_together, store
 from parcelclock.sinks import xlsx
 from parcelclock.sinks.sheets import Bundles
-from parcelclock.sinks.workbooks import read_back, write_workbooks
+from parcelclock.sinks.workbooks import read_back, write_workbooks, write_workbooks_in_place
 from parcelclock.sources.xlsx import MAX_SHEET_ROWS
 
-_BOOK = ("origin_city", "workbook_no")
+_CITY = ["origin_city"]
+_BOOK = (*_CITY, "workbook_no")
 
 
-def write_origin_workbooks(period: DataFrame, folder: str, sheet_rows: int) -> DataFrame:
+def write_origin_workbooks(
+    period: DataFrame, folder: str, sheet_rows: int, slices: int | None = None
+) -> DataFrame:
     """Write each city's rows, in report order, into as many workbooks as they need.
 
-    Lines are numbered across range slices first, so even the busiest city is shared among
-    tasks, one sheetful each. Returns ``origin_city, workbook_no, workbook_path``.
+    The rows are sorted into range ``slices``. A city that lies in one slice and fits on one sheet
+    is written from there. Only the others are numbered across slices and shuffled again, so even
+    the busiest city is shared among tasks, one sheetful each.
+    Returns ``origin_city, workbook_no, workbook_path``.
     """
     if not 2 <= sheet_rows <= MAX_SHEET_ROWS:
         raise SettingsError(f"sheet_rows must lie from 2 to {MAX_SHEET_ROWS}, not {sheet_rows}")
     data_rows = sheet_rows - 1
-    ordered = routes.in_period_order(period, ["origin_city"])
-    lines = number_lines(ordered, "line_no", within=["origin_city"]).withColumns(
+    ordered = routes.in_period_order(period, _CITY, slices)
+    is_cut = (F.min(SLICE) < F.max(SLICE)) | (F.count("*") > data_rows)
+    cities = store(ordered.groupBy(*_CITY).agg(is_cut.alias("cut")))
+    cut_cities = F.broadcast(cities.filter("cut"))  # At most one per slice or sheetful of rows.
+    cut, whole = (
+        skew_safe_join(ordered, cut_cities, _CITY, how, nulls_match=True)
+        for how in ("left_semi", "left_anti")
+    )
+    lines = number_lines(cut, "line_no", within=_CITY).withColumns(
         {
             "workbook_no": F.expr(f"(line_no - 1) div {data_rows} + 1").cast("int"),
             POSITION: F.col("line_no"),
@@ -36,7 +50,14 @@ def write_origin_workbooks(period: DataFrame, folder: str, sheet_rows: int) -> D
     )
     name = F.concat_ws("-", unique_name(F.col("origin_city")), "workbook_no")
     path = F.concat(F.lit(f"{folder}/"), name, F.lit(".xlsx"))
-    return write_workbooks(Bundles([routes.period_sheet(lines)], _BOOK), path)
+    only_book = {"workbook_no": F.lit(1)}
+    cut_books, _ = run_together(
+        period.sparkSession,
+        lambda: write_workbooks(Bundles([routes.period_sheet(lines)], _BOOK), path),
+        lambda: write_workbooks_in_place(routes.period_sheet(whole.withColumns(only_book)), path),
+    )
+    whole_books = cities.filter(~F.col("cut")).select(*_CITY).withColumns(only_book)
+    return cut_books.unionByName(whole_books.withColumn("workbook_path", path))
 
 
 def summarise_workbooks(books: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelclock.errors import SheetTooLargeError
+from parcelclock.functions.evaluation import computed_once
 from parcelclock.layout import headers, names
 from parcelclock.operators.ordering import POSITION
 from parcelclock.runtime import task_count
@@ -37,24 +38,22 @@ def write_workbooks(bundles: Bundles, path: Column) -> DataFrame:
     # A line without a position sorts before a sheet's rows and tells the writer where they go.
     lines = bundles.contents.select(*keys, sheet_no, path.alias("workbook_path"))
     for number, sheet in enumerate(sheets):
-        texts = F.array(*(F.col(name).cast("string") for name in names(sheet.fields)))
-        rows = sheet.rows.select(
-            *keys, F.lit(number).alias("sheet_no"), POSITION, texts.alias("texts")
-        )
+        rows = sheet.rows.select(*keys, F.lit(number).alias("sheet_no"), POSITION, _texts(sheet))
         lines = lines.unionByName(rows, allowMissingColumns=True)
-    dtypes = F.lit([[field.dtype for field in sheet.fields] for sheet in sheets])
-    xml = F.coalesce(xlsx.row_xml(F.col("texts"), dtypes[F.col("sheet_no")]), F.lit(""))
-    pack = partial(_pack, tabs=[(sheet.title, headers(sheet.fields)) for sheet in sheets])
-    (
-        lines.repartition(task_count(lines.sparkSession), *keys)
-        .sortWithinPartitions(*keys, "sheet_no", POSITION)
-        .select("workbook_path", "sheet_no", xml.alias("xml"))
-        .mapInArrow(pack, "workbook_path string")
-        .write.save(format="noop", mode="append")
-    )
+    gathered = lines.repartition(task_count(lines.sparkSession, bundles.size), *keys)
+    _write_lines(gathered.sortWithinPartitions(*keys, "sheet_no", POSITION), sheets)
     return bundles.contents.select(*keys).distinct().withColumn("workbook_path", path)
 
 
+def write_workbooks_in_place(sheet: Sheet, path: Column) -> None:
+    """Write one-sheet workbooks without a shuffle.
+
+    The rows of each ``path`` must follow each other in one slice, and fit on a sheet.
+    """
+    place = path.alias("workbook_path"), F.lit(0).alias("sheet_no")
+    _write_lines(sheet.rows.select(*place, _texts(sheet)), [sheet])
+
+
 def read_back(books: DataFrame) -> DataFrame:
     """The data rows of written workbooks: the columns of ``books`` and ``sheet, line_no, xml``.
 
@@ -66,6 +65,22 @@ def read_back(books: DataFrame) -> DataFrame:
     return rows.filter(F.col("line_no") > 0)
 
 
+def _texts(sheet: Sheet) -> Column:
+    texts = F.array(*(F.col(name).cast("string") for name in names(sheet.fields)))
+    return computed_once(texts).alias("texts")
+
+
+def _write_lines(lines: DataFrame, sheets: Sequence[Sheet]) -> None:
+    dtypes = F.lit([[field.dtype for field in sheet.fields] for sheet in sheets])
+    xml = F.coalesce(xlsx.row_xml(F.col("texts"), dtypes[F.col("sheet_no")]), F.lit(""))
+    pack = partial(_pack, tabs=[(sheet.title, headers(sheet.fields)) for sheet in sheets])
+    (
+        lines.select("workbook_path", "sheet_no", xml.alias("xml"))
+        .mapInArrow(pack, "workbook_path string")
+        .write.save(format="noop", mode="append")
+    )
+
+
 def _check_sizes(bundles: Bundles) -> None:
     if bundles.most_rows < MAX_SHEET_ROWS:
         return
@@ -91,7 +106,9 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, int, pa.Ar
     place = None
     for batch in batches:
         paths, sheet_numbers, xml = batch.columns
-        openings = pc.indices_nonzero(paths.is_valid()).to_pylist()
+        moves_on = pc.or_(*(pc.not_equal(part[1:], part[:-1]) for part in (paths, sheet_numbers)))
+        opens = pc.and_(paths[1:].is_valid(), moves_on.fill_null(True))
+        openings = [index + 1 for index in pc.indices_nonzero(opens).to_pylist()]
         for start, end in pairwise(sorted({0, *openings, len(batch)})):
             if paths[start].is_valid:
                 place = paths[start].as_py(), sheet_numbers[start].as_py()

@@ -8,6 +8,7 @@ from parcelclock.jobs import all_jobs
 from parcelclock.models import remedies
 from parcelclock.operators import joins
 from parcelclock.operators.route_days import current_rows
+from parcelclock.reports import by_origin
 from parcelclock.reports.routes import RouteExports
 from parcelclock.sources.tables import Tables
 from parcelclock.streaming.routes import newest_halves, report_halves
@@ -123,3 +124,17 @@ def test_the_courses_of_many_routes_are_traced_in_small_tasks(spark, long_dir, m
 
 def test_effects_do_not_depend_on_the_tasks(spark, sample_dir, monkeypatch):
     assert_same_in_small_tasks(spark, sample_dir, monkeypatch, "action_causal_effect", 8000)
+
+
+def test_only_cities_that_span_slices_are_shuffled_to_their_workbooks(spark, long_dir, monkeypatch):
+    shuffled, write = [], by_origin.write_workbooks
+
+    def count_and_write(bundles, path):
+        shuffled.append(bundles.sheets[0].rows.count())
+        return write(bundles, path)
+
+    monkeypatch.setattr(by_origin, "write_workbooks", count_and_write)
+    books = all_jobs()["origin_report_workbooks"](spark, long_dir)
+    expected = [(f"c{n}", 1, ROUTES * DAYS // 50) for n in range(50)]
+    assert_same_rows(books.select("origin_city", "workbook_no", "data_rows"), expected)
+    assert sum(shuffled) < ROUTES * DAYS / 4

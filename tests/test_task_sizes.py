@@ -10,6 +10,7 @@ from parcelclock.operators import joins
 from parcelclock.operators.route_days import current_rows
 from parcelclock.reports import by_origin
 from parcelclock.reports.routes import RouteExports
+from parcelclock.sinks.partitioned import PartitionedTable
 from parcelclock.sources.tables import Tables
 from parcelclock.streaming.routes import newest_halves, report_halves
 from tests.made_up import day, write_tables
@@ -138,3 +139,16 @@ def test_only_cities_that_span_slices_are_shuffled_to_their_workbooks(spark, lon
     expected = [(f"c{n}", 1, ROUTES * DAYS // 50) for n in range(50)]
     assert_same_rows(books.select("origin_city", "workbook_no", "data_rows"), expected)
     assert sum(shuffled) < ROUTES * DAYS / 4
+
+
+def test_the_stored_report_is_written_by_the_tasks_that_join_it(spark, long_dir, monkeypatch):
+    pieces, replace = [], PartitionedTable.replace
+
+    def count_and_replace(table, rows, *args, **options):
+        pieces.append(rows.select(F.spark_partition_id(), "dt").distinct().count())
+        replace(table, rows, *args, **options)
+
+    monkeypatch.setattr(PartitionedTable, "replace", count_and_replace)
+    report = all_jobs()["period_report_refresh"](spark, long_dir)
+    assert report.count() == ROUTES * DAYS
+    assert len(report.inputFiles()) == sum(pieces) < 2 * DAYS

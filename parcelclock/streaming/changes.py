@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelclock.errors import InputError
-from parcelclock.operators.joins import matching
-from parcelclock.runtime import store, with_totals
+from parcelclock.operators.joins import skew_safe_join
+from parcelclock.runtime import fits_one_task, store, with_totals
 from parcelclock.sinks.releases import Output
 
 Condense = Callable[[DataFrame], DataFrame]
@@ -42,11 +42,18 @@ class ChangeTable:
         """The resolved rows with the ``keys`` of a stored ``batch`` that has the table's columns.
 
         ``dt`` must be among the keys. Only the batch's dates are read, and a small batch is
-        broadcast, so that no stored row is shuffled.
+        broadcast, so that no stored row is shuffled. The batch must not have a hot key.
         """
-        dates = [row.dt for row in batch.select("dt").distinct().collect()]
-        stored = self._rows(batch.schema, self._notes().get("builds_on", {}))
-        return self._condense(matching(stored.filter(F.col("dt").isin(dates)), batch, keys))
+        releases = self._notes().get("builds_on", {})
+        if not releases:
+            return batch.limit(0)
+        per_date = dict(batch.groupBy("dt").count().collect())
+        stored = self._rows(batch.schema, releases).filter(F.col("dt").isin(list(per_date)))
+        arrived = sum(per_date.values())
+        size = 0 if fits_one_task(arrived) else arrived + stored.count()
+        wanted = batch.select(*keys)
+        found = skew_safe_join(stored, wanted, keys, "left_semi", nulls_match=True, size=size)
+        return self._condense(found)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a batch, unless that batch was added before."""

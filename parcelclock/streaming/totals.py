@@ -12,7 +12,7 @@ from parcelclock.functions.numbers import total
 from parcelclock.functions.stages import stage_shares
 from parcelclock.layout import LAGGING_GAP, STAGE_QUANTITIES
 from parcelclock.operators.joins import not_matching
-from parcelclock.operators.route_days import ROUTE_DAY, latest_per_key, route_day_rows
+from parcelclock.operators.route_days import ROUTE_DAY, latest_per_route_day, route_day_rows
 from parcelclock.runtime import stored_for_now
 from parcelclock.streaming.changes import ChangeTable
 
@@ -59,7 +59,7 @@ def board_inputs(perf: DataFrame) -> DataFrame:
 
 def counting_rows(rows: DataFrame) -> DataFrame:
     """The newest row of each route-day."""
-    return latest_per_key(rows, ROUTE_DAY)
+    return latest_per_route_day(rows)
 
 
 def update_board(

@@ -12,6 +12,8 @@ from parcelclock.reports import by_origin
 from parcelclock.reports.routes import RouteExports
 from parcelclock.sinks.partitioned import PartitionedTable
 from parcelclock.sources.tables import Tables
+from parcelclock.streaming import totals
+from parcelclock.streaming.changes import ChangeTable
 from parcelclock.streaming.routes import newest_halves, report_halves
 from tests.made_up import day, write_tables
 from tests.support import assert_same_rows, configured, final_plan
@@ -152,3 +154,15 @@ def test_the_stored_report_is_written_by_the_tasks_that_join_it(spark, long_dir,
     report = all_jobs()["period_report_refresh"](spark, long_dir)
     assert report.count() == ROUTES * DAYS
     assert len(report.inputFiles()) == sum(pieces) < 2 * DAYS
+
+
+def test_long_batches_restate_the_board_in_small_tasks(spark, exports, tmp_path):
+    first = totals.board_inputs(exports[0])
+    assert_small_tasks(totals.counting_rows(first))
+    restated = first.withColumns({"row_no": F.col("row_no") + 10**6, "origin_city": F.lit("new")})
+    route_days = ChangeTable(spark, tmp_path, "route_days", totals.counting_rows)
+    board = ChangeTable(spark, tmp_path, "board", totals.summed_board)
+    for batch_id, rows in enumerate([first, restated]):
+        totals.update_board(route_days, board, rows.filter(F.col("dt") < day(3)), batch_id)
+    listed = board.read().filter("route_days > 0").select("origin_city", "route_days")
+    assert_same_rows(listed, [("new", 3 * ROUTES)])

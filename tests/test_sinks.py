@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from parcelclock.errors import InputError, SheetTooLargeError
 from parcelclock.layout import Field
 from parcelclock.operators.ordering import in_order
-from parcelclock.sinks import xlsx
+from parcelclock.sinks import sheets, xlsx
 from parcelclock.sinks.partitioned import PartitionedTable
 from parcelclock.sinks.releases import Output
 from parcelclock.sinks.sheets import Bundles, Sheet, write_csv_bundles
 from parcelclock.sinks.workbooks import read_back, write_workbooks
 from parcelclock.sources.xlsx import Workbook
-from tests.support import as_cells, assert_same_rows, read_csv_report
+from tests.support import as_cells, assert_same_rows, configured, read_csv_report
 
 FIELDS = [Field("n", "序号", "bigint"), Field("dt", "日期", "date"), Field("text", "a<b")]
 
@@ -87,6 +87,25 @@ def test_a_long_sheet_is_written_in_order_by_several_tasks(spark, tmp_path):
     assert read_csv_report(folder) == (["序号"], [[str(n)] for n in range(5, 500_000)])
 
 
+def test_files_made_in_place_equal_those_of_sparks_writer(spark, tmp_path):
+    texts = [" 1.00% ", 'a "b", c', "a\r\nb\t", "a\rb", "\\", "#𠮷", "", None]
+    books = ["../a b", "甲%=:#?*'[]{}^\\", None]
+    values = [(n, date(2024, 2, 1 + n), texts[n % 8], books[n % 3]) for n in range(24)]
+    table = spark.createDataFrame(values, "n long, dt date, text string, book string")
+    sheet = Sheet("数据", FIELDS, in_order(table, ["book", "n"], slices=2))
+    required = spark.createDataFrame([("empty", "数据")], "book string, sheet string")
+    bundles = Bundles([sheet], ["book"], required)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        write_csv_bundles(bundles, str(tmp_path / "direct"))
+    sheets._write_through_hadoop(bundles, str(tmp_path / "hadoop"))
+
+    def contents(root):
+        return [(p.parent.relative_to(root), p.read_bytes()) for p in sorted(root.rglob("*.csv"))]
+
+    assert contents(tmp_path / "direct") == contents(tmp_path / "hadoop") != []
+    assert not list((tmp_path / "direct").glob("*/*/.*"))
+
+
 def test_the_row_limit_includes_the_header(spark, tmp_path):
     table = spark.range(1_048_576).select(F.col("id").alias("n"), F.lit("big").alias("book"))
     ordered = in_order(table, ["n"])

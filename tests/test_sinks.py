@@ -106,6 +106,16 @@ def test_files_made_in_place_equal_those_of_sparks_writer(spark, tmp_path):
     assert not list((tmp_path / "direct").glob("*/*/.*"))
 
 
+@pytest.mark.parametrize("write", [write_csv_bundles, sheets._write_through_hadoop])
+def test_empty_sheets_are_made_by_several_tasks(spark, tmp_path, write):
+    table = spark.range(40).select(F.col("id").alias("n"), F.col("id").cast("string").alias("book"))
+    sheet = Sheet("data", FIELDS[:1], in_order(table.filter("n = 0"), ["n"]))
+    write(Bundles([sheet], ["book"], table.withColumn("sheet", F.lit("data"))), str(tmp_path))
+    folders = [tmp_path / f"book={n}" / "sheet=data" for n in range(1, 40)]
+    assert all(read_csv_report(folder) == (["序号"], []) for folder in folders)
+    assert len({part.name.split("-")[1] for f in folders for part in f.glob("*.csv")}) > 4
+
+
 def test_the_row_limit_includes_the_header(spark, tmp_path):
     table = spark.range(1_048_576).select(F.col("id").alias("n"), F.lit("big").alias("book"))
     ordered = in_order(table, ["n"])

@@ -9,7 +9,7 @@ from parcelclock.functions.numbers import read_count, total
 from parcelclock.functions.paths import unique_name
 from parcelclock.layout import STANDARD_LAYOUT, names
 from parcelclock.operators.joins import skew_safe_join
-from parcelclock.operators.ordering import POSITION, SLICE, number_lines
+from parcelclock.operators.ordering import POSITION, number_lines
 from parcelclock.reports import routes
 from parcelclock.runtime import run_together, store
 from parcelclock.sinks import xlsx
@@ -26,22 +26,24 @@ def write_origin_workbooks(
 ) -> DataFrame:
     """Write each city's rows, in report order, into as many workbooks as they need.
 
-    The rows are sorted into range ``slices``. A city that lies in one slice and fits on one sheet
-    is written from there. Only the others are numbered across slices and shuffled again, so even
-    the busiest city is shared among tasks, one sheetful each.
+    The rows are stored and counted first. A city that fits on one sheet goes whole to one of the
+    ``slices`` and is written from there. Only the others are numbered across range slices and
+    shuffled again, so even the busiest city is shared among tasks, one sheetful each.
     Returns ``origin_city, workbook_no, workbook_path``.
     """
     if not 2 <= sheet_rows <= MAX_SHEET_ROWS:
         raise SettingsError(f"sheet_rows must lie from 2 to {MAX_SHEET_ROWS}, not {sheet_rows}")
     data_rows = sheet_rows - 1
-    ordered = routes.in_period_order(period, _CITY, slices)
-    is_cut = (F.min(SLICE) < F.max(SLICE)) | (F.count("*") > data_rows)
-    cities = store(ordered.groupBy(*_CITY).agg(is_cut.alias("cut")))
-    cut_cities = F.broadcast(cities.filter("cut"))  # At most one per slice or sheetful of rows.
+    period = store(period)
+    cities = store(period.groupBy(*_CITY).count())
+    fits = F.col("count") <= data_rows
+    cut_cities = F.broadcast(cities.filter(~fits))  # At most one per sheetful of rows.
     cut, whole = (
-        skew_safe_join(ordered, cut_cities, _CITY, how, nulls_match=True)
+        skew_safe_join(period, cut_cities, _CITY, how, nulls_match=True)
         for how in ("left_semi", "left_anti")
     )
+    cut = routes.in_period_order(cut, _CITY, slices)
+    whole = routes.whole_in_period_order(whole, _CITY, cities.filter(fits), slices)
     lines = number_lines(cut, "line_no", within=_CITY).withColumns(
         {
             "workbook_no": F.expr(f"(line_no - 1) div {data_rows} + 1").cast("int"),
@@ -56,7 +58,7 @@ def write_origin_workbooks(
         lambda: write_workbooks(Bundles([routes.period_sheet(lines)], _BOOK), path),
         lambda: write_workbooks_in_place(routes.period_sheet(whole.withColumns(only_book)), path),
     )
-    whole_books = cities.filter(~F.col("cut")).select(*_CITY).withColumns(only_book)
+    whole_books = cities.filter(fits).select(*_CITY).withColumns(only_book)
     return cut_books.unionByName(whole_books.withColumn("workbook_path", path))
 
 

route_week_month_rollup: shuffle each export once, by route

Symptom: Rolling up 0.08 GB of exports wrote and read 436 MB of shuffle.
Evidence: Current rows were placed by route and date, which scattered a route's days over all tasks, so 4.0 million partial sums took a second shuffle of 217 MB, as much as both exports.
Fix: Give both exports one placement by route, with a task count that grows with their rows, and pick current rows, join and sum in those tasks; hot routes are collapsed first, and tables that fit one task keep their plan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 731 -> 545 s, shuffle 6.62 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.91 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 537 -> 436 MB; at 6 GB of input CPU 3184 -> 2260 s, shuffle 42.11 -> 11.20 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 5.46 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 738 -> 772 MB; with hot keys, at 1 GB of input CPU 658 -> 547 s, shuffle 6.61 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.90 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 537 -> 436 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelclock.analytics import estimates, rankings, rollups, trends
-from parcelclock.operators.route_days import current_rows_by_route, latest_date
+from parcelclock.operators.route_days import current_rows_by_route, latest_date, placement_by_route
 from parcelclock.sinks.releases import Output
 from parcelclock.sources.tables import Tables
 
@@ -16,7 +16,10 @@ def route_week_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     Rates are plain means, quantities are sums, and weeks start on Monday.
     """
     tables = Tables(spark, data_dir)
-    return rollups.weeks_and_months(tables.current("route_perf"), tables.current("stage_delay"))
+    by_route = placement_by_route(tables.read("route_perf"), tables.read("stage_delay"))
+    return rollups.weeks_and_months(
+        tables.current("route_perf", by_route), tables.current("stage_delay", by_route)
+    )
 
 
 def stage_delay_cube(spark: SparkSession, data_dir: str) -> DataFrame:

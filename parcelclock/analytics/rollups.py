@@ -7,22 +7,27 @@ from parcelclock.functions.dates import month_start, periods_of
 from parcelclock.functions.numbers import total
 from parcelclock.functions.stages import dominant_stage, stage_shares
 from parcelclock.layout import STAGE_QUANTITIES
-from parcelclock.operators.route_days import ROUTE_DAY, between_cities
+from parcelclock.operators.route_days import ROUTE_DAY, between_cities, task_of
 
 
 def weeks_and_months(current_perf: DataFrame, current_delay: DataFrame) -> DataFrame:
-    """One line per route and week and per route and month, over the days on which it is listed."""
+    """One line per route and week and per route and month, over the days on which it is listed.
+
+    Rows that share a ``placement_by_route`` are joined and summed without another shuffle.
+    """
     quantities = ("impact_qty", "missed_qty", *STAGE_QUANTITIES)
+    task = task_of(current_perf)
     return (
-        current_perf.join(current_delay, ROUTE_DAY, "left")
-        .select("route", "attainment_pct", *quantities, periods_of("dt", "week", "month"))
-        .groupBy("grain", "period_start", "route")
+        current_perf.join(current_delay, [*ROUTE_DAY, *task], "left")
+        .select("route", *task, "attainment_pct", *quantities, periods_of("dt", "week", "month"))
+        .groupBy("grain", "period_start", "route", *task)
         .agg(
             F.count("*").alias("days_listed"),
             F.avg("attainment_pct").alias("mean_attainment"),
             *(total(name).alias(name) for name in quantities),
         )
         .withColumn("dominant_stage", dominant_stage())
+        .drop(*task)
     )
 
 

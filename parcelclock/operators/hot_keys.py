@@ -6,6 +6,7 @@ Sizes may come from a sample. They only decide how work is shared; no result dep
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,27 @@ _SAMPLED_ROWS_PER_PIECE = 200
 # Where both sides are large, pieces of this size meet. No two pieces give more than its square.
 _SQUARE_PIECE_ROWS = 400
 
+TASK = "_task_no"
+
+
+@dataclass(frozen=True)
+class Placement:
+    """How several tables are shared out alike: by ``key``, among the same number of ``tasks``.
+
+    ``hot`` lists the values of the key that have too many rows for a task, if there are any.
+    Tables that each fit one task get no ``tasks`` and are left to Spark: doing all steps in the
+    same task would take them more memory, as every step holds at least one page.
+    """
+
+    key: str
+    tasks: int | None = None
+    hot: DataFrame | None = None
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Shuffle ``rows`` to their ``TASK``. Joins and groups by that column then stay there."""
+        task = F.pmod(F.hash(self.key), F.lit(self.tasks))
+        return rows.withColumn(TASK, task).repartitionById(self.tasks, TASK)
+
 
 def is_sampled(identity: Column | str) -> Column:
     """Whether a row, known by a value of its own, is in the sample for ``estimated_rows``."""
@@ -38,18 +60,48 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     return not sizes.filter(estimated_rows(F.col("count")) > PIECE_ROWS).isEmpty()
 
 
+def plan_placement(tables: Sequence[DataFrame], key: str, identity: Column | str) -> Placement:
+    """One placement for all ``tables``, sized by a sample of their rows by ``identity``.
+
+    Each row counts twice, because its task collapses it and then also joins and groups it.
+    """
+    sides = {f"table_{n}": rows.filter(is_sampled(identity)) for n, rows in enumerate(tables)}
+    sample = key_sizes(sides, [key])
+    has_many = estimated_rows(sum(map(F.col, sides))) > PIECE_ROWS
+    *sampled, any_hot = sample.agg(*map(F.sum, sides), F.bool_or(has_many)).first()
+    sizes = [(count or 0) * _sampling_step() for count in sampled]
+    if fits_one_task(max(sizes)):
+        return Placement(key)
+    tasks = task_count(sample.sparkSession, 2 * sum(sizes))
+    return Placement(key, tasks, store(sample.filter(has_many).select(key)) if any_hot else None)
+
+
 def collapse(
-    rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], identity: Column | str
+    rows: DataFrame,
+    keys: Sequence[str],
+    aggregates: Sequence[Column],
+    identity: Column | str,
+    placement: Placement | None = None,
 ) -> DataFrame:
     """Group ``rows`` by ``keys`` that are nearly as many as the rows, in tasks of bounded size.
 
     Grouping such rows before the shuffle would hold a whole split in memory and save nothing. So
     only hot keys, which a sample by ``identity`` shows, are collapsed where their rows lie.
+
+    A ``placement`` by one of the keys stands in for that sample, and the result keeps its ``TASK``.
+    Hot keys are then collapsed twice, so the ``aggregates`` must also apply to their own results.
     """
 
     def grouped(part: DataFrame) -> DataFrame:
         return part.groupBy(*keys).agg(*aggregates)
 
+    if placement is not None:
+        if placement.tasks is None:
+            return grouped(rows)
+        if placement.hot is not None:
+            copies, others = _split_off(rows, placement.hot, [placement.key])
+            rows = others.unionByName(grouped(copies))
+        return placement.apply(rows).groupBy(*keys, TASK).agg(*aggregates)
     sample = rows.filter(is_sampled(identity)).groupBy(*keys).count()
     has_many = estimated_rows(F.col("count")) > PIECE_ROWS
     sampled, any_hot = sample.agg(F.sum("count"), F.bool_or(has_many)).first()
@@ -59,10 +111,7 @@ def collapse(
     tasks = task_count(rows.sparkSession, size)
     if not any_hot:
         return grouped(rows.repartition(tasks, *keys))
-    hot = F.broadcast(store(sample.filter(has_many).select(*keys)))
-    copies, others = (
-        skew_safe_join(rows, hot, keys, how, nulls_match=True) for how in ("left_semi", "left_anti")
-    )
+    copies, others = _split_off(rows, store(sample.filter(has_many).select(*keys)), keys)
     return grouped(others.repartition(tasks, *keys)).union(grouped(copies))
 
 
@@ -136,6 +185,14 @@ def left_join_copies(
     return kept.drop("_cell", "_found", "_left", "_right")
 
 
+def _split_off(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    """The rows of the ``hot`` keys and all others, without a shuffle."""
+    return [
+        skew_safe_join(rows, F.broadcast(hot), keys, how, nulls_match=True)
+        for how in ("left_semi", "left_anti")
+    ]
+
+
 def _in_cells(
     rows: DataFrame, hot: DataFrame, keys: Sequence[str], own: str, other: str
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from parcelclock.functions.dates import read_date
 from parcelclock.functions.evaluation import computed_once
-from parcelclock.operators.hot_keys import collapse, has_hot_key
+from parcelclock.operators.hot_keys import TASK, Placement, collapse, has_hot_key, plan_placement
 from parcelclock.operators.joins import matching
 
 ROUTE_DAY = ["route", "dt"]
@@ -40,15 +40,25 @@ def route_day_rows(rows: DataFrame) -> DataFrame:
     return dated(rows.filter(F.col("route").isNotNull()))
 
 
-def current_rows(rows: DataFrame) -> DataFrame:
-    """The row with the highest ``row_no`` of each route-day."""
-    return latest_per_route_day(route_day_rows(rows))
+def current_rows(rows: DataFrame, placement: Placement | None = None) -> DataFrame:
+    """The row with the highest ``row_no`` of each route-day, where ``placement`` puts it."""
+    return latest_per_route_day(route_day_rows(rows), placement)
 
 
-def latest_per_route_day(rows: DataFrame) -> DataFrame:
+def latest_per_route_day(rows: DataFrame, placement: Placement | None = None) -> DataFrame:
     """``current_rows`` of rows whose dates have been read."""
     values = [F.max_by(n, "row_no").alias(n) for n in rows.columns if n not in ROUTE_DAY]
-    return collapse(rows, ROUTE_DAY, values, "row_no")
+    return collapse(rows, ROUTE_DAY, values, "row_no", placement)
+
+
+def placement_by_route(*exports: DataFrame) -> Placement:
+    """A placement that takes a route's current rows of all ``exports`` to the same task."""
+    return plan_placement([rows.dropna(subset="route") for rows in exports], "route", "row_no")
+
+
+def task_of(rows: DataFrame) -> list[str]:
+    """The column that keeps a join or a grouping of placed ``rows`` in their tasks, if any."""
+    return [TASK] if TASK in rows.columns else []
 
 
 def current_rows_by_route(rows: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from parcelclock.errors import InputError
 from parcelclock.functions.numbers import finite
 from parcelclock.layout import STANDARD_LAYOUT
 from parcelclock.operators.columns import require_columns
+from parcelclock.operators.hot_keys import Placement
 from parcelclock.operators.route_days import current_rows, current_rows_by_route
 from parcelclock.runtime import run_together
 
@@ -83,9 +84,9 @@ class Tables:
         place = F.struct("_metadata.file_name", "_metadata.row_index")
         return self.read(name).withColumn("row_no", place)
 
-    def current(self, name: str) -> DataFrame:
+    def current(self, name: str, placement: Placement | None = None) -> DataFrame:
         """A route table reduced to the current row of each route-day."""
-        return current_rows(self.read(name))
+        return current_rows(self.read(name), placement)
 
     def current_by_route(self, name: str) -> DataFrame:
         """The same rows as ``current``, laid out for work that goes on route by route."""

@@ -5,8 +5,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from parcelclock import runtime
+from parcelclock.jobs import all_jobs
 from parcelclock.operators import hot_keys
 from parcelclock.operators.ordering import POSITION, SLICE, in_whole_groups
+from parcelclock.operators.route_days import current_rows, placement_by_route
 from parcelclock.reports import by_origin
 from parcelclock.reports import jobs as reports
 from parcelclock.reports.routes import RouteExports
@@ -14,10 +16,11 @@ from parcelclock.sources.tables import Tables
 from parcelclock.sources.xlsx import MAX_SHEET_ROWS, Workbook
 from parcelclock.statements import statement
 from tests.made_up import day, write_tables
-from tests.support import as_cells, run_sql
+from tests.support import as_cells, assert_same_rows, configured, final_plan, run_sql
 
 TASK_ROWS = 2000
 ROUTES, DAYS = 400, 30
+SHUFFLES = {"route_week_month_rollup": 2}
 
 
 @pytest.fixture(scope="module")
@@ -97,3 +100,38 @@ def test_odd_rows_keep_their_order_in_workbooks_made_by_many_tasks(spark, odd_di
     }
     assert None in books and len(report) > runtime.TASK_ROWS
     assert books == expected
+
+
+@pytest.mark.parametrize("name", SHUFFLES)
+def test_exports_of_unequal_length_are_placed_alike(spark, routes_dir, monkeypatch, name):
+    monkeypatch.setattr(runtime, "TASK_ROWS", TASK_ROWS)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert final_plan(all_jobs()[name](spark, routes_dir)).count(" Exchange ") == SHUFFLES[name]
+
+
+@pytest.mark.parametrize("name", SHUFFLES)
+def test_odd_rows_and_hot_routes_keep_their_placement(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(runtime, "TASK_ROWS", 500)
+    monkeypatch.setattr(hot_keys, "PIECE_ROWS", 50)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = all_jobs()[name](spark, odd_dir)
+        plan = final_plan(result)
+    assert "LeftSemi" in plan
+    # Each export has one more, for the collapsed rows of its hot routes alone.
+    assert plan.count(" Exchange ") == SHUFFLES[name] + 2
+    assert_same_rows(result, run_sql(odd_dir, statement("analytics", name))[1])
+
+
+def test_placed_rows_lie_in_small_tasks_though_a_route_is_hot(exports, monkeypatch):
+    monkeypatch.setattr(hot_keys, "PIECE_ROWS", TASK_ROWS)
+    sent, apply = [], hot_keys.Placement.apply
+
+    def count_and_apply(placement, rows):
+        sent.extend(task_sizes(apply(placement, rows)))
+        return apply(placement, rows)
+
+    monkeypatch.setattr(hot_keys.Placement, "apply", count_and_apply)
+    perf = with_hot_route(exports[0], "r0")
+    placed = current_rows(perf, placement_by_route(perf))
+    assert_same_rows(placed.drop(hot_keys.TASK), current_rows(perf))
+    assert max(sent) < TASK_ROWS

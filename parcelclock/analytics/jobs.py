city_incident_days: sum where rows are paired and shuffle once by city

Symptom: Finding the incidents in 0.08 GB of exports wrote and read 385 MB of shuffle.
Evidence: Each pair became four rows that hardly combined, so 7.2 million partial sums took 141 MB, and the baseline window shuffled 49 MB more, on top of 193 MB for the exports.
Fix: Pair the exports by route, sum both stages of a route's end in one row within those tasks, and let a single shuffle by city serve the daily totals and the window.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 905 -> 668 s, shuffle 5.42 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.79 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4282 -> 2834 s, shuffle 34.18 -> 12.41 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 4.73 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 705 -> 738 MB; with hot keys, at 1 GB of input CPU 841 -> 623 s, shuffle 5.27 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.80 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 369 -> 403 MB.

@@ -115,7 +115,12 @@ def city_incident_days(spark: SparkSession, data_dir: str) -> DataFrame:
     weeks before, of which at least seven days must be known.
     """
     tables = Tables(spark, data_dir)
-    return trends.city_incidents(tables.current("route_perf"), tables.current("stage_delay"))
+    by_route = placement_by_route(tables.read("route_perf"), tables.read("stage_delay"))
+    return trends.city_incidents(
+        tables.current("route_perf", by_route),
+        tables.current("stage_delay", by_route),
+        tasks=by_route.tasks,
+    )
 
 
 def approx_attainment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,15 +9,13 @@ from pyspark.sql import functions as F
 from parcelclock.functions.numbers import total
 from parcelclock.functions.stages import dominant_stage, or_no_stage
 from parcelclock.layout import LAGGING_GAP
-from parcelclock.operators.route_days import ROUTE_DAY, plausible_rates
+from parcelclock.operators.route_days import ROUTE_DAY, plausible_rates, task_of
+from parcelclock.runtime import task_count
 
-# The city whose branches or hub carry out a stage; routing and line haul belong to neither.
-CITY_IN_CHARGE = {
-    "handover": "origin_city",
-    "hub_out": "origin_city",
-    "hub_in": "dest_city",
-    "delivery": "dest_city",
-}
+# The cities at a route's two ends, and the stage that the branches and the hub of each carry out.
+# Routing and line haul belong to neither.
+_END_CITIES = ("origin_city", "dest_city")
+_END_STAGES = {"branches": ["handover", "delivery"], "hub": ["hub_out", "hub_in"]}
 
 # Scales a median absolute deviation so that scores of normal data are standard scores.
 _NORMAL_QUARTILE = 0.6745
@@ -97,23 +95,11 @@ def city_incidents(
     min_routes: int = 3,
     lookback_days: int = 14,
     min_baseline_days: int = 7,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The days on which a city's delays in one stage exceed ``factor`` times their recent mean."""
-    charges = [
-        F.struct(
-            F.col(city).alias("city"),
-            F.lit(stage).alias("stage"),
-            F.col(f"{stage}_qty").alias("qty"),
-        )
-        for stage, city in CITY_IN_CHARGE.items()
-    ]
-    days = (
-        current_perf.join(current_delay, ROUTE_DAY)
-        .select("dt", F.inline(F.array(*charges)))
-        .filter(F.col("city").isNotNull())
-        .groupBy("city", "stage", "dt")
-        .agg(F.count("*").alias("routes"), total("qty").alias("qty"))
-    )
+    pairs = current_perf.join(current_delay, [*ROUTE_DAY, *task_of(current_perf)])
+    days = _city_days(pairs, tasks or task_count(pairs.sparkSession))
     before = (
         Window.partitionBy("city", "stage")
         .orderBy(F.unix_date("dt"))
@@ -129,3 +115,35 @@ def city_incidents(
         .withColumn("baseline_mean", baseline_qty / baseline_days)
         .drop("baseline_qty")
     )
+
+
+def _city_days(pairs: DataFrame, tasks: int) -> DataFrame:
+    """The ``routes`` and ``qty`` of each city, stage and date, with a city's rows in one task.
+
+    Pairs are summed where they lie, so a task sends few rows even of the busiest city. The two
+    stages of a route's end travel in one row and are parted only after the shuffle.
+    """
+    ends = [
+        F.struct(
+            F.col(city).alias("city"),
+            F.lit(end).alias("end"),
+            *(F.col(f"{stages[end]}_qty").alias(site) for site, stages in _END_STAGES.items()),
+        )
+        for end, city in enumerate(_END_CITIES)
+    ]
+    charges = [
+        F.struct(F.lit(stages)[F.col("end")].alias("stage"), F.col(site).alias("qty"))
+        for site, stages in _END_STAGES.items()
+    ]
+    sums = [total(name).alias(name) for name in ("routes", *_END_STAGES)]
+    return (
+        pairs.select(*task_of(pairs), "dt", F.lit(1).alias("routes"), F.inline(F.array(*ends)))
+        .filter(F.col("city").isNotNull())
+        .groupBy(*task_of(pairs), "city", "end", "dt")
+        .agg(*sums)
+        .repartition(tasks, "city")
+        .groupBy("city", "end", "dt")
+        .agg(*sums)
+        .select("city", "dt", "routes", F.inline(F.array(*charges)))
+        .select("city", "stage", "dt", "routes", "qty")
+    )

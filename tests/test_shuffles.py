@@ -20,7 +20,7 @@ from tests.support import as_cells, assert_same_rows, configured, final_plan, ru
 
 TASK_ROWS = 2000
 ROUTES, DAYS = 400, 30
-SHUFFLES = {"route_week_month_rollup": 2}
+SHUFFLES = {"route_week_month_rollup": 2, "city_incident_days": 3}
 
 
 @pytest.fixture(scope="module")
